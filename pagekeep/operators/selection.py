@@ -116,7 +116,17 @@ def harvest(
     done: DataFrame | None = None,
     link_prefix: str = LINK_PREFIX,
 ) -> DataFrame:
-    """The manifest of what the links of `seeds` ask for and `done` doesn't note yet, each row once."""
+    """The manifest of what the links of `seeds` ask for and `done` doesn't note yet.
+
+    It has one row for each distinct `HARVEST_COLUMNS`, with the least of their `redirect_url` values.
+    """
     require_columns(captures, "the capture index", *HARVEST_COLUMNS)
     selected = selected_rows(usable_seeds(seeds, link_prefix), sound_rows(captures), reach_of(period))
-    return pending_captures(selected.select(HARVEST_COLUMNS), done).distinct()
+    pending = pending_captures(as_manifest(selected), done)
+    return pending.groupBy(HARVEST_COLUMNS).agg(F.min("redirect_url").alias("redirect_url"))
+
+
+def as_manifest(rows: DataFrame) -> DataFrame:
+    """The columns that a download notes. Only `redirect_url` may be absent from `rows`."""
+    redirect_url = "redirect_url" if "redirect_url" in rows.columns else "string(NULL) AS redirect_url"
+    return rows.selectExpr(*HARVEST_COLUMNS, redirect_url)

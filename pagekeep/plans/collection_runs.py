@@ -4,7 +4,7 @@ The arguments are rows of a table and travel with the data, so the index and the
 collections there are.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagekeep.functions.text import path_safe
@@ -15,10 +15,11 @@ from pagekeep.operators.seeds import LINK_PREFIX, PERIODS, rejected_seeds, usabl
 from pagekeep.operators.selection import HARVEST_COLUMNS, pending_captures, selected_rows
 from pagekeep.plans.convert import grouped_for_writing
 from pagekeep.scratch import store
-from pagekeep.sources.manifests import write_manifest
+from pagekeep.sources.files import write_files
+from pagekeep.sources.manifests import MANIFEST_HEADERS, write_manifest
 from pagekeep.sources.outputs import Output
 from pagekeep.sources.tables import require_columns
-from pagekeep.sources.warc_writer import frame_records, write_part
+from pagekeep.sources.warc_writer import SUFFIX, frame_records, write_part
 
 _STATE = """
     CASE WHEN NOT (downloads OR converts) THEN 'bad_mode'
@@ -79,8 +80,7 @@ def run_all(
 
         rows = of_collections(earlier.unionByName(downloaded.select(earlier.columns)), "converts", "output_name")
         framed = frame_records(grouped_for_writing(build_records(rows, payloads), "collection_id"), fallback_date)
-        stem = F.format_string("archives/collection_id=%d/%s", "collection_id", path_safe(F.col("output_name")))
-        written = write_part(framed, part, stem).index()
+        written = write_part(framed, part, _archive_stem()).index()
 
         report = (
             checked.join(downloaded.groupBy("collection_id").agg(F.count("*").alias("new")), "collection_id", "left")
@@ -92,4 +92,20 @@ def run_all(
                 "IF(state = 'done' AND converts, coalesce(written, 0), NULL) AS records",
             )
         )
-        return store(report, f"{part}/report")
+        report = store(report, f"{part}/report")
+        write_files(_empty_outputs(report.join(checked.select("collection_id", "output_name"), "collection_id")), part)
+    return report
+
+
+def _archive_stem() -> Column:
+    return F.format_string("archives/collection_id=%d/%s", "collection_id", path_safe(F.col("output_name")))
+
+
+def _empty_outputs(report: DataFrame) -> DataFrame:
+    """A manifest with just a header, or an archive without records, for each collection that found nothing."""
+    header = ",".join(MANIFEST_HEADERS[name] for name in HARVEST_COLUMNS) + "\n"
+    manifests = report.where("downloaded = 0").select(
+        F.format_string("manifests/collection_id=%d/empty.csv", "collection_id"), F.lit(header)
+    )
+    archives = report.where("records = 0").select(F.concat(_archive_stem(), F.lit(SUFFIX)), F.lit(""))
+    return manifests.union(archives).toDF("file_name", "content")

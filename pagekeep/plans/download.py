@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from pagekeep.operators.joins import skew_join
 from pagekeep.operators.records import payloads_for
 from pagekeep.operators.seeds import LINK_PREFIX, reach_of, rejected_seeds
-from pagekeep.operators.selection import HARVEST_COLUMNS, harvest
+from pagekeep.operators.selection import HARVEST_COLUMNS, as_manifest, harvest
 from pagekeep.scratch import materialize, store
 from pagekeep.sources.csv_files import read_headers
 from pagekeep.sources.manifests import LINK_HEADER, LIST_SEPARATOR, read_seeds, write_manifest
 from pagekeep.sources.outputs import Output
 from pagekeep.sources.tables import require_columns
 
-_ROWS_SCHEMA = ", ".join(f"{name} string" for name in HARVEST_COLUMNS)
+_ROWS_SCHEMA = ", ".join(f"{name} string" for name in (*HARVEST_COLUMNS, "redirect_url"))
 
 
 class DownloadFolder(Output):
@@ -44,7 +44,7 @@ class DownloadFolder(Output):
 
 def note_rows(rows: DataFrame, part: str) -> DataFrame:
     """Write a run's manifest in both forms and return the stored rows."""
-    noted = store(rows.select(HARVEST_COLUMNS), f"{part}/rows")
+    noted = store(as_manifest(rows), f"{part}/rows")
     write_manifest(noted, f"{part}/manifest")
     return noted
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagekeep.operators import seeds
 from pagekeep.operators.records import conversion_summary
-from pagekeep.operators.selection import harvest, select_captures
+from pagekeep.operators.selection import HARVEST_COLUMNS, harvest, select_captures
 from pagekeep.plans import curation
 from pagekeep.plans.collection_runs import run_all
 from pagekeep.plans.download import DownloadFolder, download
@@ -48,7 +48,8 @@ def harvest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def download_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Go on with a download: note only the captures that no earlier manifest has."""
     curated, captures, manifests = load_all(spark, tables_dir, "curated_urls", "captures", "manifests")
-    return download(curated, captures, DownloadFolder(spark, scratch_path(spark, "download")), earlier=manifests)
+    folder = DownloadFolder(spark, scratch_path(spark, "download"))
+    return download(curated, captures, folder, earlier=manifests).select(HARVEST_COLUMNS)
 
 
 def download_week_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def download_week_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = DownloadFolder(spark, scratch_path(spark, "download"))
     folder.adopt(manifests)
     download(curated, captures, folder, period="week", reset=True)
-    return folder.manifest()
+    return folder.manifest().select(HARVEST_COLUMNS)
 
 
 def run_collections(spark: SparkSession, tables_dir: str) -> DataFrame:

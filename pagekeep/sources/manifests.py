@@ -20,6 +20,7 @@ MANIFEST_COLUMNS = {
     "response": "response",
     "file": "file_path",
 }
+MANIFEST_HEADERS = {name: header for header, name in MANIFEST_COLUMNS.items()}
 REQUIRED_HEADERS = ("file", "response", "timestamp", "url_origin")
 
 # The same for a list file.
@@ -69,8 +70,7 @@ def read_manifest(files: DataFrame) -> DataFrame:
 
 def write_manifest(manifest: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write a new folder of manifest files that `read_manifest` reads."""
-    headers = {name: header for header, name in MANIFEST_COLUMNS.items()}
-    write_csv(manifest.withColumnsRenamed(headers), path, partition_by=partition_by)
+    write_csv(manifest.withColumnsRenamed(MANIFEST_HEADERS), path, partition_by=partition_by)
 
 
 @dataclass(frozen=True)
