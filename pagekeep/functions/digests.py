@@ -14,12 +14,12 @@ def sha256(content: ColumnOrName) -> Column:
     return F.sha2(content, 256)
 
 
-def base32(sha1_hex: ColumnOrName) -> Column:
+def base32(sha1_column: str) -> Column:
     """A hexadecimal SHA-1 in upper-case base 32. Ten hex digits are 40 bits, which make eight base 32 digits."""
-    pieces = (F.lpad(F.conv(F.substring(sha1_hex, start, 10), 16, 32), 8, "0") for start in (1, 11, 21, 31))
-    return F.translate(F.concat(*pieces), _CONV_DIGITS, _BASE32_DIGITS)
+    pieces = " || ".join(f"lpad(conv(substr({sha1_column}, {start}, 10), 16, 32), 8, '0')" for start in (1, 11, 21, 31))
+    return F.translate(F.expr(pieces), _CONV_DIGITS, _BASE32_DIGITS)
 
 
-def warc_digest(sha1_hex: ColumnOrName) -> Column:
+def warc_digest(sha1_column: str) -> Column:
     """A hexadecimal SHA-1 as the value of a WARC digest header."""
-    return F.concat(F.lit("sha1:"), base32(sha1_hex))
+    return F.concat(F.lit("sha1:"), base32(sha1_column))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagekeep.functions.text import ColumnOrName, label
+from pagekeep.functions.text import ColumnOrName, label, look_up
 
 HTML = "text/html"
 
@@ -28,12 +28,6 @@ TYPE_BY_SIGNATURE = {
 }
 
 
-def look_up(table: dict[str, str], key: Column, default: str | None) -> Column:
-    """The value of `key` in a small literal `table`."""
-    entries = F.create_map(*(F.lit(item) for entry in table.items() for item in entry))
-    return F.coalesce(F.try_element_at(entries, key), F.lit(default))
-
-
 def extension_of(file_path: ColumnOrName) -> Column:
     """What follows the last dot of the file's name, in lower case. Dots that lead the name don't count."""
     return F.lower(F.regexp_extract(F.substring_index(file_path, "/", -1), r"(?s)^\.*+.+\.([^.]*)\z", 1))

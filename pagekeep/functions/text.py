@@ -27,6 +27,12 @@ def label(text: ColumnOrName, default: str | None = None) -> Column:
     return F.coalesce(null_if_empty(F.lower(stripped(text))), F.lit(default))
 
 
+def look_up(table: dict[str, str], key: Column, default: str | None) -> Column:
+    """The value of `key` in a small `table`, which becomes one constant of the plan."""
+    entries = F.str_to_map(F.lit("\n".join(map("\t".join, table.items()))), F.lit("\n"), F.lit("\t"))
+    return F.coalesce(F.try_element_at(entries, key), F.lit(default))
+
+
 def path_safe(text: Column) -> Column:
     """A file name for `text`. Text that had to be changed ends in its hash, so that different names stay apart."""
     readable = F.regexp_replace(F.substring(text, 1, 60), "[^A-Za-z0-9_-]", "-")

@@ -15,24 +15,32 @@ WEEK = 7 * DAY
 FIRST_EPOCH = -62_135_596_800
 LAST_EPOCH = 253_402_300_799
 
-_FIELDS = r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)\z"
+_DIGITS = r"(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)"
+_FIELDS = rf"^{_DIGITS}\z"
+_START_OF_1970 = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def timestamp_of(time: ColumnOrName) -> Column:
-    """The moment that `time` names, or null. White space around the digits is ignored."""
-    digits = stripped(time)
-    zoned = F.when(digits.rlike(r"^(?!0000)\d{14}\z"), F.concat(digits, F.lit("Z")))
-    return F.try_to_timestamp(zoned, F.lit("yyyyMMddHHmmssX"))
+def _clock_time(time: ColumnOrName) -> Column:
+    # One pass strips, checks and punctuates; other text loses its fields. A cast is much faster than a date pattern.
+    punctuated = F.regexp_replace(time, rf"(?s)^(?:\s*+(?!0000){_DIGITS}\s*+\z|.*)", "$1-$2-$3 $4:$5:$6")
+    return punctuated.try_cast("timestamp_ntz")
 
 
 def epoch_of(time: ColumnOrName) -> Column:
-    return F.unix_seconds(timestamp_of(time))
+    """The epoch that `time` names, or null if there is no such moment. White space around the digits is ignored."""
+    return (_clock_time(time) - F.expr(_START_OF_1970)).cast("bigint")
+
+
+def timestamp_of(time: ColumnOrName) -> Column:
+    return F.timestamp_seconds(epoch_of(time))
 
 
 def time_of(epoch: Column) -> Column:
     """The 14 digits of `epoch`, or null outside the years 0001 to 9999."""
-    moment = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(secs=epoch)
-    return F.when(epoch.between(FIRST_EPOCH, LAST_EPOCH), F.translate(moment.cast("string"), "- :", ""))
+    text = (F.expr(_START_OF_1970) + F.expr("INTERVAL 1 SECOND") * epoch).cast("string")
+    for mark in "- :":
+        text = F.replace(text, F.lit(mark))
+    return F.when(epoch.between(FIRST_EPOCH, LAST_EPOCH), text)
 
 
 def year_of(valid_time: ColumnOrName) -> Column:
@@ -51,7 +59,7 @@ def readable_form(valid_time: ColumnOrName) -> Column:
 
 def valid_or_null(time: ColumnOrName) -> Column:
     """The stripped `time` if it names a real moment."""
-    return F.when(F.isnotnull(timestamp_of(time)), stripped(time))
+    return F.when(F.isnotnull(_clock_time(time)), stripped(time))
 
 
 def time_from_iso(text: ColumnOrName) -> Column:
@@ -71,5 +79,5 @@ def time_problem(time: ColumnOrName) -> Column:
     return (
         F.when(digits.isNull() | (digits == ""), "missing")
         .when(~digits.rlike(_FIELDS), "bad_form")
-        .when(F.isnull(timestamp_of(time)), "no_such_time")
+        .when(F.isnull(_clock_time(time)), "no_such_time")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pagekeep.functions.text import ColumnOrName, null_if_empty
 
 _SCHEME = r"^(?i:https?://)?+"
-_HOST = _SCHEME + r"(?i:www\.)?+((?:[^/?#:]++|:(?!80(?:[/?#]|\z)))*+)"
+_HOST = _SCHEME + r"(?i:www\.)?+([^/?#:]*+(?::(?!80(?:[/?#]|\z))[^/?#:]*+)*+)"
 _PATH = _SCHEME + r"[^/?#]*+/?([^#]*)"
 _DEFAULT_PORT = r"(http://[^/:?#]+):80(?=[/?#]|\z)"
 

@@ -76,10 +76,11 @@ def host_words(captures: DataFrame, payloads: DataFrame) -> DataFrame:
 
 def _word_weights(words: DataFrame, train_hosts: DataFrame) -> DataFrame:
     scale = f"least(1, {_FULL_WEIGHT_WORDS} / host_uses)"
-    counts = (
+    counts = materialize(
         skew_join(words.where("word IS NOT NULL"), train_hosts, "host")
         .groupBy("label", "word")
-        .agg(F.expr(f"sum(uses * {scale}) AS uses"))
+        .agg(F.expr(f"sum(uses * {scale}) AS uses")),
+        "label-words",
     )
     by_word = counts.groupBy("word").agg(F.sum("uses").alias("word_uses"))
     by_label = counts.groupBy("label").agg(F.sum("uses").alias("label_uses"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagekeep.functions import times
-from pagekeep.functions.text import stripped
+from pagekeep.functions.text import empty_if_null, stripped
 from pagekeep.functions.urls import host_of, page_of, without_default_port, without_literal_port
 from pagekeep.sources.tables import require_columns
 
@@ -40,10 +40,18 @@ def sound_rows(rows: DataFrame, *statuses: str) -> DataFrame:
     rows = rows.withColumn("status", stripped("response"))
     if statuses:
         rows = rows.where(F.col("status").isin(*statuses))
+    # The defaults are never used. They tell the optimizer that later joins need no null checks, which would parse the
+    # URL again and keep two branches of a plan from sharing a shuffle.
+    never_null = {
+        "host": empty_if_null("host"),
+        "epoch": F.expr("coalesce(epoch, 0)"),
+        "page": empty_if_null(page_of("url_origin", "host")),
+        "capture_time": empty_if_null(stripped("capture_time")),
+    }
     return (
         computed_once(rows.drop("host", "epoch"), host=host_of("url_origin"), epoch=times.epoch_of("capture_time"))
         .where("host IS NOT NULL AND epoch IS NOT NULL")
-        .withColumns({"page": page_of("url_origin", "host"), "capture_time": stripped("capture_time")})
+        .withColumns(never_null)
     )
 
 

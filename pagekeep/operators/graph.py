@@ -99,33 +99,35 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         raise ValueError("damping must be from 0 to below 1, and the tolerance positive")
     edges = materialize(edges.select("source", "target"), "edges")
     ends = edges.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (node, arriving, leaving)")
-    degrees = materialize(
+    degrees, counted = materialize_measured(
         ends.unionByName(nodes.selectExpr("node", "0 AS arriving", "0 AS leaving"))
         .groupBy("node")
         .agg(F.sum("arriving").alias("in_edges"), F.sum("leaving").alias("out_edges")),
         "degrees",
+        nodes=F.count("*"),
     )
     shares = degrees.where("out_edges > 0").selectExpr("node AS source", f"{damping}D / out_edges AS share")
     links = materialize(skew_join(edges, shares, "source").withColumnRenamed("source", "node"), "links")
 
-    state, steps, error = degrees.selectExpr("node", "1D AS total", "1D AS fresh"), 0, float("inf")
+    # Only nodes with arriving edges have a state; the others keep their one unit.
+    state, steps, error = degrees.selectExpr("node", "0D AS received", "1D AS fresh"), 0, float("inf")
     while error > tolerance:
-        fresh = state.where("fresh > 0").select("node", "fresh")
-        received = state.selectExpr("node", "total", "0D AS fresh")
-        for step in range(1, _RANK_STEPS_PER_PASS + 1):
-            fresh = (
-                skew_join(links, fresh, "node")
+        for _ in range(_RANK_STEPS_PER_PASS):
+            state = (
+                skew_join(links, state, "node", "left")
                 .groupBy(F.expr("target AS node"))
-                .agg(F.expr("sum(fresh * share) AS fresh"))
+                .agg(
+                    F.expr("sum((1 + coalesce(received, 0)) * share) AS received"),
+                    F.expr("sum(coalesce(fresh, 0) * share) AS fresh"),
+                )
             )
-            kept = "fresh" if step == _RANK_STEPS_PER_PASS else "0D AS fresh"
-            received = received.unionByName(fresh.selectExpr("node", "fresh AS total", kept))
         steps += _RANK_STEPS_PER_PASS
         state, measured = materialize_measured(
-            received.groupBy("node").agg(F.sum("total").alias("total"), F.sum("fresh").alias("fresh")),
+            state,
             "ranks",
-            mass=F.expr("coalesce(sum(total), 1)"),
-            error=F.expr(f"coalesce(least(max(fresh), {steps + 1} * max(fresh / total)), 0)"),
+            received=F.expr("coalesce(sum(received), 0)"),
+            error=F.expr(f"coalesce(least(max(fresh), {steps + 1} * max(fresh / (1 + received))), 0)"),
         )
         error = measured["error"]
-    return degrees.join(state.select("node", (F.col("total") / measured["mass"]).alias("score")), "node")
+    score = f"(1 + coalesce(received, 0)) / {counted['nodes'] + measured['received']!r}D AS score"
+    return degrees.join(state, "node", "left").selectExpr(*degrees.columns, score)

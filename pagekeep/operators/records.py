@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagekeep.functions import times
-from pagekeep.functions.media import HTML, declared_type, look_up
-from pagekeep.functions.text import empty_if_null, null_if_empty, stripped
+from pagekeep.functions.media import HTML, declared_type
+from pagekeep.functions.text import empty_if_null, look_up, null_if_empty, stripped
 from pagekeep.functions.urls import header_safe
 from pagekeep.operators.captures import URL_COLUMNS
 from pagekeep.operators.joins import skew_join
 from pagekeep.sources.tables import require_columns
 
 RECORD_SOURCE_COLUMNS = ["url_origin", "capture_time", "response", "file_path"]
+SALT = "payload_salt"
 
 # The HTTP status line that each outcome is written with.
 STATUS_LINES = {
@@ -28,9 +29,6 @@ STATUS_LINES = {
 OUTCOMES = (*STATUS_LINES, "skipped")
 COUNTERS = (*OUTCOMES, "total")
 
-# Up to this many path hashes, of eight bytes each, may be broadcast.
-MOST_BROADCAST_PATHS = 2_000_000
-
 
 def route_responses(manifest: DataFrame) -> DataFrame:
     """Add `status` and the `route` that it leads to: `not_found`, `internal_errors` or `payload`."""
@@ -42,37 +40,24 @@ def route_responses(manifest: DataFrame) -> DataFrame:
 def attach_payloads(routed: DataFrame, payloads: DataFrame) -> DataFrame:
     """Add the columns of `payloads` to the rows on the payload route, and to every row its `outcome`.
 
-    The number of rows stays the same. Payload bytes are only read if a later step uses `content`.
+    The number of rows stays the same. Payload bytes are only read if a later step uses `content`. Both tables may
+    bring the `SALT` of `balance_payload_join`.
     """
     require_columns(payloads, "the payload table", "file_path")
+    if SALT not in payloads.columns:
+        routed, payloads = (table.selectExpr("*", f"0L AS {SALT}") for table in (routed, payloads))
     # Rows that want no file get keys of their own, or all of them would meet in the task of the null key.
+    row_hash = f"xxhash64({', '.join(name for name in RECORD_SOURCE_COLUMNS if name in routed.columns)})"
     wanted = routed.withColumn("stored_path", F.expr("IF(route = 'payload', file_path, NULL)")).withColumn(
-        "salt", F.when(F.isnull("stored_path"), _row_hash(routed)).otherwise(0)
+        SALT, F.expr(f"IF(stored_path IS NULL, {row_hash}, {SALT})")
     )
-    stored = payloads.withColumnRenamed("file_path", "stored_path").selectExpr("*", "0L AS salt", "true AS stored")
+    stored = payloads.withColumnRenamed("file_path", "stored_path").selectExpr("*", "true AS stored")
     if "content" in payloads.columns:
         # The size of compressed files says too little about their bytes in memory to risk a broadcast.
         stored = stored.hint("merge")
     outcome = "CASE WHEN route != 'payload' THEN route WHEN stored THEN 'successful' ELSE 'skipped' END"
-    joined = skew_join(wanted, stored, ["stored_path", "salt"], "left")
-    return joined.withColumn("outcome", F.expr(outcome)).drop("stored_path", "salt", "stored")
-
-
-def _row_hash(manifest: DataFrame) -> Column:
-    return F.xxhash64(*(name for name in RECORD_SOURCE_COLUMNS if name in manifest.columns))
-
-
-def payloads_for(manifest: DataFrame, payloads: DataFrame, most_paths: int = MOST_BROADCAST_PATHS) -> DataFrame:
-    """`payloads`, less files that `manifest` is known not to name. This counts the manifest's rows.
-
-    For a small manifest, the hashes of its paths are broadcast and drop the other files at the scan, so that a large
-    store isn't shuffled for a few records. For a larger one the store is returned whole and the join does the work.
-    """
-    payloads = _contents(payloads)
-    if _checked(manifest).count() > most_paths:
-        return payloads
-    wanted = F.broadcast(manifest.select(F.xxhash64("file_path").alias("path_hash")))
-    return payloads.join(wanted, F.expr("xxhash64(file_path) = path_hash"), "left_semi")
+    joined = skew_join(wanted, stored, ["stored_path", SALT], "left")
+    return joined.withColumn("outcome", F.expr(outcome)).drop("stored_path", SALT, "stored")
 
 
 def payload_sizes(payloads: DataFrame) -> DataFrame:
@@ -182,7 +167,7 @@ def _checked(manifest: DataFrame) -> DataFrame:
 
 def _contents(payloads: DataFrame) -> DataFrame:
     require_columns(payloads, "the payload table", "file_path", "content")
-    return payloads.select("file_path", "content")
+    return payloads.select([name for name in ("file_path", "content", SALT) if name in payloads.columns])
 
 
 def _error_records(manifest: DataFrame, route: str) -> DataFrame:

@@ -13,7 +13,7 @@ To tell whether *any* request selects a capture, the windows of one page and buc
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagekeep.functions.text import stripped
@@ -26,6 +26,8 @@ from pagekeep.sources.tables import require_columns
 HARVEST_COLUMNS = ["url_origin", "capture_time", "url_archive", "response", "file_path"]
 IS_COVERED = "epoch <= covered_until OR epoch >= covered_from"
 
+_CELL = ["prefix", "bucket"]
+
 
 def bucket_of(epoch: str, reach: int) -> Column:
     return F.expr(f"floor(({epoch}) / {2 * reach})")
@@ -78,20 +80,46 @@ def selected_rows(
     else:
         raise ValueError(f"match must be prefix or exact, not {match!r}")
     cover = window_cover(windows, [*groups, "prefix"], reach)
-    return skew_join(cut, cover, ["prefix", "bucket"]).where(IS_COVERED).drop("covered_until", "covered_from")
+    return skew_join(cut, cover, _CELL).where(IS_COVERED).drop("covered_until", "covered_from")
 
 
 def pair_with_requests(requests: DataFrame, selected: DataFrame, reach: int = DAY) -> DataFrame:
     """Repeat each row of `selected_rows` for every request that selects it, adding `offset_seconds` from that one."""
     windows = windows_by_bucket(requests, reach).withColumnsRenamed({"page": "prefix", "epoch": "request_epoch"})
     return (
-        skew_join(selected, windows.drop("host"), ["prefix", "bucket"])
+        skew_join(selected, windows.drop("host"), _CELL)
         .where("epoch BETWEEN start_epoch AND end_epoch")
         .withColumn("offset_seconds", F.expr("epoch - request_epoch"))
         .drop("start_epoch", "end_epoch", "request_epoch")
     )
 
 
+def sum_open_windows(points: DataFrame, windows: DataFrame, weights: Sequence[str], reach: int) -> DataFrame:
+    """Add to each point the summed `weights` of the windows of its `prefix` and `bucket` that hold its `epoch`.
+
+    A running total over the windows' ends replaces pairing points with windows. It sees one row for each second of a
+    bucket at most.
+    """
+    bucket_start = f"bucket * {2 * reach}"
+    opening = ", ".join(["start_epoch AS epoch", *(f"{name} AS {name}" for name in weights)])
+    closing = ", ".join(["end_epoch + 1 AS epoch", *(f"-{name} AS {name}" for name in weights)])
+    changes = (
+        windows.selectExpr(*_CELL, f"inline(array(struct({opening}), struct({closing})))")
+        .where(f"epoch < {bucket_start} + {2 * reach}")
+        .selectExpr(*_CELL, f"greatest(epoch, {bucket_start}) AS epoch", *weights, "false AS probed")
+    )
+    so_far = Window.partitionBy(_CELL).orderBy("epoch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = (
+        changes.union(points.selectExpr(*_CELL, "epoch", *["0" for _ in weights], "true"))
+        .groupBy(*_CELL, "epoch")
+        .agg(F.max("probed").alias("probed"), *(F.sum(name).alias(name) for name in weights))
+        .withColumns({name: F.sum(name).over(so_far) for name in weights})
+        .where("probed")
+        .drop("probed")
+    )
+    return skew_join(points, totals, [*_CELL, "epoch"])
+
+
 def select_captures(requests: DataFrame, captures: DataFrame, period: str = "day", match: str = "prefix") -> DataFrame:
     """Pair each request with every index row that it selects, as the archive would answer it."""
     reach = reach_of(period)

@@ -5,22 +5,21 @@ one per key and second and cut time into *slices*. Each window then sees either
 row per slice, and the calendar bounds both.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagekeep.operators.joins import skew_join
 
 # About 48 days, and so at most 4.2 million rows in a window.
-SLICE_SECONDS = 1 << 22
+_SLICE_BITS = 22
+SLICE_SECONDS = 1 << _SLICE_BITS
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE_HERE = (Window.unboundedPreceding, -1)
 
 
 def _sliced(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("time_slice", F.expr(f"floor(epoch / {SLICE_SECONDS})"))
+    return rows.withColumn("time_slice", F.expr(f"shiftright(epoch, {_SLICE_BITS})"))
 
 
 def with_earlier(
@@ -140,7 +139,7 @@ def join_nearest(probes: DataFrame, marks: DataFrame, key: str, value: str) -> D
 
 def slot_of(time: str, gap: int) -> Column:
     """A stretch of time too short to hold a pause of more than `gap`, so that its rows share a session."""
-    return F.expr(f"(({time}) - pmod({time}, {gap + 1})) div {gap + 1} AS slot")
+    return F.expr(f"coalesce(({time} - pmod({time}, {gap + 1})) div {gap + 1}, 0) AS slot")
 
 
 def with_session_start(spans: DataFrame, key: str, gap: int) -> DataFrame:
@@ -155,24 +154,3 @@ def with_session_start(spans: DataFrame, key: str, gap: int) -> DataFrame:
         .withColumn("session_start", F.max("opening").over(in_order.rowsBetween(*_UP_TO_HERE)))
         .drop("reached", "opening")
     )
-
-
-def sum_open_spans(points: DataFrame, spans: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
-    """Add to each point the summed `weights` of the spans (`start_epoch` to `end_epoch`) that hold its `epoch`.
-
-    A running total over the spans' ends replaces pairing points with spans. `keys` must include a time bucket; it
-    bounds the seconds that one window sees.
-    """
-    opening = ", ".join(["start_epoch AS epoch", *(f"{name} AS {name}" for name in weights)])
-    closing = ", ".join(["end_epoch + 1 AS epoch", *(f"-{name} AS {name}" for name in weights)])
-    so_far = Window.partitionBy(*keys).orderBy("epoch").rowsBetween(*_UP_TO_HERE)
-    totals = (
-        spans.selectExpr(*keys, "false AS probed", f"inline(array(struct({opening}), struct({closing})))")
-        .unionByName(points.selectExpr(*keys, "true AS probed", "epoch", *(f"0L AS {name}" for name in weights)))
-        .groupBy(*keys, "epoch")
-        .agg(F.max("probed").alias("probed"), *(F.sum(name).alias(name) for name in weights))
-        .withColumns({name: F.sum(name).over(so_far) for name in weights})
-        .where("probed")
-        .drop("probed")
-    )
-    return skew_join(points, totals, [*keys, "epoch"])

@@ -4,16 +4,16 @@ The arguments are rows of a table and travel with the data, so the index and the
 collections there are.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagekeep.functions.text import path_safe
+from pagekeep.operators.balancing import balance_payload_join
 from pagekeep.operators.captures import sound_rows
 from pagekeep.operators.joins import skew_join
 from pagekeep.operators.records import RECORD_SOURCE_COLUMNS, build_records
 from pagekeep.operators.seeds import LINK_PREFIX, PERIODS, rejected_seeds, usable_seeds
 from pagekeep.operators.selection import HARVEST_COLUMNS, pending_captures, selected_rows
-from pagekeep.plans.convert import grouped_for_writing
 from pagekeep.scratch import store
 from pagekeep.sources.files import write_files
 from pagekeep.sources.manifests import MANIFEST_HEADERS, write_manifest
@@ -59,7 +59,8 @@ def run_all(
     The published part holds `manifests/collection_id=N/`, `archives/collection_id=N/OUTPUT_NAME-*.warc.gz`, the
     archives' `log`, `rejected_links` and this `report`. A refused collection writes nothing and stops no other.
     """
-    checked = check_collections(collections)
+    stem = F.format_string("archives/collection_id=%d/%s", "collection_id", path_safe(F.col("output_name")))
+    checked = check_collections(collections).withColumn("stem", stem)
     running = checked.where("state = 'done'")
 
     def of_collections(rows: DataFrame, condition: str, *arguments: str) -> DataFrame:
@@ -78,9 +79,9 @@ def run_all(
         write_manifest(downloaded.hint("rebalance", "collection_id"), f"{part}/manifests", ("collection_id",))
         rejected_seeds(seeds.drop("reach"), link_prefix).write.parquet(f"{part}/rejected_links")
 
-        rows = of_collections(earlier.unionByName(downloaded.select(earlier.columns)), "converts", "output_name")
-        framed = frame_records(grouped_for_writing(build_records(rows, payloads), "collection_id"), fallback_date)
-        written = write_part(framed, part, _archive_stem()).index()
+        rows = of_collections(earlier.unionByName(downloaded.select(earlier.columns)), "converts", "stem")
+        records = build_records(*balance_payload_join(rows, payloads)).sortWithinPartitions("collection_id")
+        written = write_part(frame_records(records, fallback_date), part, F.col("stem")).index()
 
         report = (
             checked.join(downloaded.groupBy("collection_id").agg(F.count("*").alias("new")), "collection_id", "left")
@@ -93,19 +94,15 @@ def run_all(
             )
         )
         report = store(report, f"{part}/report")
-        write_files(_empty_outputs(report.join(checked.select("collection_id", "output_name"), "collection_id")), part)
+        write_files(_empty_outputs(report.join(checked.select("collection_id", "stem"), "collection_id")), part)
     return report
 
 
-def _archive_stem() -> Column:
-    return F.format_string("archives/collection_id=%d/%s", "collection_id", path_safe(F.col("output_name")))
-
-
 def _empty_outputs(report: DataFrame) -> DataFrame:
     """A manifest with just a header, or an archive without records, for each collection that found nothing."""
     header = ",".join(MANIFEST_HEADERS[name] for name in HARVEST_COLUMNS) + "\n"
     manifests = report.where("downloaded = 0").select(
         F.format_string("manifests/collection_id=%d/empty.csv", "collection_id"), F.lit(header)
     )
-    archives = report.where("records = 0").select(F.concat(_archive_stem(), F.lit(SUFFIX)), F.lit(""))
+    archives = report.where("records = 0").select(F.concat("stem", F.lit(SUFFIX)), F.lit(""))
     return manifests.union(archives).toDF("file_name", "content")

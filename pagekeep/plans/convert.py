@@ -10,6 +10,7 @@ from pagekeep.functions import times
 from pagekeep.functions.digests import sha256
 from pagekeep.functions.text import path_safe
 from pagekeep.functions.urls import header_safe
+from pagekeep.operators.balancing import balance_payload_join, narrowed_payloads
 from pagekeep.operators.captures import clean_urls, invalid_timestamps, sound_rows
 from pagekeep.operators.joins import skew_join
 from pagekeep.operators.records import (
@@ -19,14 +20,13 @@ from pagekeep.operators.records import (
     attach_payloads,
     build_records,
     outcome_counts,
-    payloads_for,
     route_responses,
     true_status_records,
 )
 from pagekeep.operators.seeds import LINK_PREFIX, category_requests, reach_of
 from pagekeep.operators.selection import HARVEST_COLUMNS, selected_rows
 from pagekeep.plans.download import DownloadFolder, download, with_earlier_rows
-from pagekeep.scratch import materialize, store
+from pagekeep.scratch import materialize, materialize_measured, store
 from pagekeep.sources.files import read_payloads
 from pagekeep.sources.manifests import CombinedManifest, combine_manifests, write_manifest
 from pagekeep.sources.outputs import Output
@@ -81,7 +81,7 @@ def convert(
     if clean is not None:
         manifest = clean_urls(manifest, clean)
     build = true_status_records if true_status else build_records
-    records = build(manifest.withColumnRenamed("file_name", "source_file"), payloads_for(manifest, payloads))
+    records = build(*balance_payload_join(manifest.withColumnRenamed("file_name", "source_file"), payloads))
     return reported(write_warc(records, output_dir, name, **writer_options))
 
 
@@ -146,28 +146,21 @@ def convert_by_category(
     output = archive_output(seeds.sparkSession, output_dir, name)
     requests = category_requests(seeds, link_prefix)
     selected = selected_rows(requests, sound_rows(captures), reach_of(period), groups=["category"])
-    records = build_records(selected.select("category", *HARVEST_COLUMNS).distinct(), payloads)
+    rows = materialize(selected.select("category", *HARVEST_COLUMNS).distinct().drop("url_archive"), "category-rows")
+    records = build_records(*balance_payload_join(rows, payloads))
     safe_name = path_safe(F.col("category"))
     with output.publish(replace=True) as part:
-        framed = frame_records(grouped_for_writing(records, "category"))
+        framed = frame_records(records.sortWithinPartitions("category"))
         archive = write_part(framed, part, F.concat_ws("/", safe_name, safe_name))
     counts = reported(archive).summary("category")
     return requests.select("category").distinct().join(counts, "category", "left").fillna(0, COUNTERS)
 
 
-def grouped_for_writing(records: DataFrame, group: str) -> DataFrame:
-    """Bring each group's records together, or every task would open a small file for every group.
-
-    Rebalancing splits a large group over as many tasks as its size calls for.
-    """
-    return records.hint("rebalance", group).sortWithinPartitions(group)
-
-
 def convert_deduplicated(manifest: DataFrame, payloads: DataFrame, output_dir: str, name: str, **options) -> Conversion:
     """Archive each successful capture once, storing every body once and its later copies as revisit records.
 
-    The original of a body is its first capture by time, URL and path. Originals are chosen by digest alone, so only
-    their bytes are ever shuffled.
+    The original of a body is its first capture by time, URL and path. Originals are chosen by digest, so the copies
+    of a popular body never meet in one task.
     """
     check_name(name)
     identity = ["capture_time", "url_origin", "file_path"]
@@ -183,8 +176,8 @@ def convert_deduplicated(manifest: DataFrame, payloads: DataFrame, output_dir: s
     routed = skew_join(held, originals, "body_sha256").withColumn(
         "route", F.when(F.col("is_empty") | (F.struct(identity) == F.col("original")), "payload").otherwise("revisit")
     )
-    stored_paths = routed.where("route = 'payload'").select("file_path").distinct()
-    bodies = skew_join(payloads.select("file_path", "content"), stored_paths, "file_path", "left_semi")
+    routed, measured = materialize_measured(routed, "originals", stored=F.expr("count_if(route = 'payload')"))
+    bodies = narrowed_payloads(payloads, routed.where("route = 'payload'"), measured["stored"])
 
     is_revisit = F.expr("route = 'revisit'")
     planned = attach_payloads(routed, bodies).withColumns(

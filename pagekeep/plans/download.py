@@ -13,8 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagekeep.operators.balancing import narrowed_payloads
 from pagekeep.operators.joins import skew_join
-from pagekeep.operators.records import payloads_for
 from pagekeep.operators.seeds import LINK_PREFIX, reach_of, rejected_seeds
 from pagekeep.operators.selection import HARVEST_COLUMNS, as_manifest, harvest
 from pagekeep.scratch import materialize, store
@@ -83,7 +83,8 @@ def download(
             paths = rows.select("file_path").distinct()
             if not reset:
                 paths = paths.join(folder.payloads(), "file_path", "left_anti")
-            save_payloads(skew_join(payloads_for(rows, payloads), paths, "file_path", "left_semi"), part)
+            named = narrowed_payloads(payloads, rows, rows.count())
+            save_payloads(skew_join(named, paths, "file_path", "left_semi"), part)
         for name, report in {"rejected_links": rejected_seeds(seeds, link_prefix), **(reports or {})}.items():
             report.write.parquet(f"{part}/{name}")
     return rows

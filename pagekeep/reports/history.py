@@ -7,6 +7,7 @@ from pagekeep.functions.times import DAY, time_of, year_of
 from pagekeep.operators.captures import sightings, sound_rows
 from pagekeep.operators.joins import skew_join
 from pagekeep.operators.timeline import collapse_runs, slot_of, with_session_start
+from pagekeep.scratch import materialize
 
 
 def versions(captures: DataFrame) -> DataFrame:
@@ -44,16 +45,17 @@ def vanished(captures: DataFrame) -> DataFrame:
 def visits(captures: DataFrame, gap_seconds: int = DAY) -> DataFrame:
     """The crawler's visits to each host: stretches of captures with no pause of more than `gap_seconds`."""
     span = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
-    pages = (
+    pages = materialize(
         sound_rows(captures)
         .select("host", "page", "url_origin", "epoch")
         .distinct()
         .groupBy("host", "page", slot_of("epoch", gap_seconds))
-        .agg(F.min("epoch").alias("first_at"), F.max("epoch").alias("last_at"), F.count("*").alias("captures"))
+        .agg(F.min("epoch").alias("first_at"), F.max("epoch").alias("last_at"), F.count("*").alias("captures")),
+        "page-slots",
     )
     slots = with_session_start(pages.groupBy("host", "slot").agg(*span), "host", gap_seconds)
     return (
-        skew_join(pages, slots.select("host", "slot", "session_start"), ["host", "slot"], "left")
+        skew_join(pages, slots.select("host", "slot", "session_start"), ["host", "slot"])
         .groupBy("host", "session_start")
         .agg(*span, F.sum("captures").alias("captures"), F.count_distinct("page").alias("pages"))
         .select(

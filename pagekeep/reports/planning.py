@@ -14,11 +14,12 @@ from pagekeep.operators.selection import (
     bucket_of,
     pair_with_requests,
     selected_rows,
+    sum_open_windows,
     window_cover,
     windows_by_bucket,
 )
 from pagekeep.operators.set_cover import irredundant_cover
-from pagekeep.operators.timeline import join_nearest, slot_of, sum_open_spans, with_session_start
+from pagekeep.operators.timeline import join_nearest, slot_of, with_session_start
 from pagekeep.scratch import materialize
 
 
@@ -59,9 +60,13 @@ def coverage(requests: DataFrame, captures: DataFrame) -> DataFrame:
             epoch, epoch, 0, 0, 0, int(page = prefix)
         ) AS (start_epoch, end_epoch, {", ".join(weights)})
     """
-    around = windows_by_bucket(_distinct_selected(requests, captures, WEEK), WEEK)
-    around = around.withColumn("previous_end", previous_end).selectExpr("prefix", "bucket", spans)
-    counted = sum_open_spans(_as_points(requests, WEEK), around, ["prefix", "bucket"], weights)
+    around = (
+        windows_by_bucket(_distinct_selected(requests, captures, WEEK), WEEK)
+        .withColumn("previous_end", previous_end)
+        .selectExpr("prefix", "bucket", spans)
+        .where(F.greatest(*weights) > 0)
+    )
+    counted = sum_open_windows(_as_points(requests, WEEK), around, weights, WEEK)
     return counted.selectExpr("archive_link", *weights[:3], "own_captures > 0 AS has_own_capture")
 
 
@@ -157,7 +162,7 @@ def needed_requests(requests: DataFrame, captures: DataFrame, period: str = "wee
     reach = reach_of(period)
     selected = materialize(_distinct_selected(requests, captures, reach), "selected")
     spans = windows_by_bucket(selected, reach).withColumn("captures", F.lit(1))
-    counted = materialize(sum_open_spans(_as_points(requests, reach), spans, ["prefix", "bucket"], ["captures"]), "links")
+    counted = materialize(sum_open_windows(_as_points(requests, reach), spans, ["captures"], reach), "links")
 
     outermost = (
         counted.where("captures > 0")

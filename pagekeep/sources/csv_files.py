@@ -1,75 +1,148 @@
 """CSV files that each have their own header (RFC 4180, UTF-8, LF or CRLF). Every value stays text.
 
 Spark's CSV source binds the columns of many files by position and skips files named `_*.csv`. Both would damage a
-download folder silently, so these readers stream each file through Python's parser on an executor.
+download folder silently, so these readers stream each file through Python's parser on an executor. Large files are
+shared by many tasks, although their cells may hold line breaks.
 """
 
+import codecs
 import csv
-import io
 import re
 import sys
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import Any, BinaryIO
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pagekeep.sources.files import read_each
+from pagekeep.sources.files import TASK_BYTES, byte_ranges, io_tasks, largest_file, read_each
 
 # A CR without an LF is text, but Python's parser ends the row there. It is masked by a lone surrogate, which decoded
 # text can't contain.
 _BARE_CR = re.compile(r"\r(?!\n)")
 _MASK = "\ud800"
 
+_RANGE = ("range_start", "range_end", "starts_quoted")
 
-def _lines(stream: BinaryIO, separator: str) -> Iterator[list[str]]:
-    """The cells of every row that isn't an empty line, header first."""
+
+def _rows(stream: BinaryIO, separator: str, end: int = sys.maxsize) -> Iterator[list[str]]:
+    """The cells of every row that starts from the stream's position to before `end`. Empty lines are no rows."""
     csv.field_size_limit(sys.maxsize)
-    text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="\n")
-    for cells in csv.reader((_BARE_CR.sub(_MASK, line) for line in text), delimiter=separator):
+    position, masked = stream.tell(), 0
+
+    def lines() -> Iterator[str]:
+        nonlocal position, masked
+        for line in iter(stream.readline, b""):
+            text, bare_crs = _BARE_CR.subn(_MASK, line.decode(errors="replace"))
+            position, masked = position + len(line), masked + bare_crs
+            yield text
+
+    parser = csv.reader(lines(), delimiter=separator)
+    while position < end and (cells := next(parser, None)) is not None:
         if cells:
-            yield [cell.replace(_MASK, "\r") for cell in cells]
+            yield [cell.replace(_MASK, "\r") for cell in cells] if masked else cells
+
+
+def _read_header(file: dict[str, Any], stream: BinaryIO, separator: str) -> list[str]:
+    """Read the header, and go on to the first line after it that starts in the file's range."""
+    if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+        stream.seek(0)
+    header = next(_rows(stream, separator), [])
+    if file.get("range_start", 0) > stream.tell():
+        stream.seek(file["range_start"] - 1)
+        stream.readline()
+    return header
+
+
+def _ends_quoted(line: bytes, starts_quoted: bool, separator: str) -> bool:
+    """Whether a quoted cell is still open at the end of `line`."""
+    if b'"' not in line:
+        return starts_quoted
+    closed_cells = rf'(?:(?:"(?:[^"]|"")*+"|(?!"))[^{re.escape(separator)}]*+{re.escape(separator)})*+'
+    return bool(re.fullmatch(f'{closed_cells}"(?:[^"]|"")*+'.encode(), b'"' + line if starts_quoted else line))
+
 
+def _header_and_rows(file: dict[str, Any], stream: BinaryIO, separator: str) -> tuple[list[str], Iterator[list[str]]]:
+    header, quoted = _read_header(file, stream, separator), file.get("starts_quoted", False)
+    while quoted and (line := stream.readline()):
+        quoted = _ends_quoted(line, quoted, separator)
+    return header, _rows(stream, separator, file.get("range_end", sys.maxsize))
 
-def read_csv(files: DataFrame, columns: Mapping[str, str], separator: str = ",") -> DataFrame:
+
+def _shared_out(files: DataFrame, separator: str, split_bytes: int) -> DataFrame:
+    """Cut large files into ranges, and find out for each whether it `starts_quoted`, inside a cell.
+
+    That depends on all text before it, so each range first tells how it would end from either start (Ge et al.,
+    "Speculative Distributed CSV Data Parsing for Big Data Analytics", 2019).
+    """
+    if largest_file(files) <= 2 * split_bytes:
+        return files
+
+    def endings(file: dict[str, Any], stream: BinaryIO) -> Iterator[tuple]:
+        states = (False, True)
+        if file["range_end"] < file["file_bytes"]:
+            _read_header(file, stream, separator)
+            while stream.tell() < file["range_end"] and (line := stream.readline()):
+                states = tuple(_ends_quoted(line, state, separator) for state in states)
+        yield file["file_name"], file["folder"], file["range_start"], file["range_end"], *states
+
+    schema = "file_name string, folder string, range_start long, range_end long, if_plain boolean, if_quoted boolean"
+    in_file = Window.partitionBy("file_name").orderBy("range_start")
+    # A range that ends alike from both starts settles the state. Each later one either keeps or flips it.
+    since_settled = Window.partitionBy("file_name", "settled").orderBy("range_start")
+    return (
+        read_each(byte_ranges(files, split_bytes), endings, schema, "file_bytes", *_RANGE)
+        .withColumn("settled", F.count_if(F.expr("if_plain = if_quoted")).over(in_file))
+        .withColumn("ends_quoted", F.count_if("if_plain").over(since_settled) % 2 == 1)
+        .withColumn("starts_quoted", F.lag("ends_quoted", default=False).over(in_file))
+        .repartition(io_tasks(files.sparkSession))
+    )
+
+
+def read_csv(
+    files: DataFrame, columns: Mapping[str, str], separator: str = ",", split_bytes: int = TASK_BYTES
+) -> DataFrame:
     """One row per data row of a file table: `file_name`, and for each header in `columns` the column it maps to.
 
     Empty cells, absent cells and absent columns are null. Of equal headers the first counts.
     """
-    headers = list(columns)
+    wanted = list(columns)
 
-    def rows(file: dict[str, Any], stream: BinaryIO) -> Iterator[tuple]:
-        lines = _lines(stream, separator)
-        header = next(lines, [])
-        positions = [header.index(name) if name in header else sys.maxsize for name in headers]
-        for cells in lines:
+    def pick(file: dict[str, Any], stream: BinaryIO) -> Iterator[tuple]:
+        header, rows = _header_and_rows(file, stream, separator)
+        positions = [header.index(name) if name in header else sys.maxsize for name in wanted]
+        for cells in rows:
             yield file["file_name"], *[(cells[at] or None) if at < len(cells) else None for at in positions]
 
     schema = StructType([StructField(name, StringType()) for name in ("file_name", *columns.values())])
-    return read_each(files, rows, schema)
+    return read_each(_shared_out(files, separator, split_bytes), pick, schema, *_RANGE)
 
 
 def read_headers(files: DataFrame, separator: str = ",") -> DataFrame:
     """`file_name` and `header` of every file, reading no further than that."""
 
     def header(file: dict[str, Any], stream: BinaryIO) -> Iterator[tuple]:
-        yield file["file_name"], next(_lines(stream, separator), [])
+        yield file["file_name"], _read_header(file, stream, separator)
 
     return read_each(files, header, "file_name string, header array<string>")
 
 
-def measure_csv(files: DataFrame, separator: str = ",") -> DataFrame:
+def measure_csv(files: DataFrame, separator: str = ",", split_bytes: int = TASK_BYTES) -> DataFrame:
     """Every file's `header`, its `row_count`, and the `ragged_rows` among them that aren't as wide as the header."""
 
-    def shape(file: dict[str, Any], stream: BinaryIO) -> Iterator[tuple]:
-        lines = _lines(stream, separator)
-        header, row_count, ragged_rows = next(lines, []), 0, 0
-        for cells in lines:
-            row_count += 1
-            ragged_rows += len(cells) != len(header)
-        yield file["file_name"], header, row_count, ragged_rows
+    def count(file: dict[str, Any], stream: BinaryIO) -> Iterator[tuple]:
+        header, rows = _header_and_rows(file, stream, separator)
+        widths = Counter(map(len, rows))
+        yield file["file_name"], header, widths.total(), widths.total() - widths[len(header)]
 
-    return read_each(files, shape, "file_name string, header array<string>, row_count bigint, ragged_rows bigint")
+    schema = "file_name string, header array<string>, row_count bigint, ragged_rows bigint"
+    return (
+        read_each(_shared_out(files, separator, split_bytes), count, schema, *_RANGE)
+        .groupBy("file_name", "header")
+        .agg(F.sum("row_count").alias("row_count"), F.sum("ragged_rows").alias("ragged_rows"))
+    )
 
 
 def write_csv(rows: DataFrame, path: str, separator: str = ",", partition_by: tuple[str, ...] = ()) -> None:

@@ -33,10 +33,33 @@ def io_tasks(spark: SparkSession) -> int:
 def list_folder(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
     """The file table of `folder`. Only names and sizes are fetched here; executors open the files."""
     uri = qualify(spark, folder)
-    sizes = Folder(uri).sizes(recursive)
+    return file_table(spark, uri, Folder(uri).sizes(recursive))
+
+
+def file_table(spark: SparkSession, folder_uri: str, sizes: dict[str, int]) -> DataFrame:
+    """The table of the files with these names and `sizes`. Its schema notes the greatest size, for `largest_file`."""
+    listing = {"file_name": pa.array(list(sizes), pa.string()), "file_bytes": pa.array(sizes.values(), pa.int64())}
     wanted_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(sum(sizes.values()) / TASK_BYTES))
-    names = spark.createDataFrame(pa.table({"file_name": pa.array(list(sizes), pa.string())}))
-    return names.repartition(max(1, min(len(sizes), wanted_tasks))).withColumn("folder", F.lit(uri))
+    return (
+        spark.createDataFrame(pa.table(listing))
+        .repartition(max(1, min(len(sizes), wanted_tasks)))
+        .withColumn("folder", F.lit(folder_uri))
+        .withMetadata("file_bytes", {"largest": max(sizes.values(), default=0)})
+    )
+
+
+def largest_file(files: DataFrame) -> int:
+    """The size of a folder's largest file, known without running a job. Files held as rows count as small."""
+    return files.schema["file_bytes"].metadata.get("largest", 0) if "file_bytes" in files.columns else 0
+
+
+def byte_ranges(files: DataFrame, split_bytes: int) -> DataFrame:
+    """Cut each file of a folder into ranges from `range_start` to before `range_end`, spread over the tasks."""
+    return (
+        files.selectExpr("*", f"explode(sequence(0L, greatest(file_bytes - 1, 0), {split_bytes}L)) AS range_start")
+        .selectExpr("*", f"least(range_start + {split_bytes}, file_bytes) AS range_end")
+        .repartition(io_tasks(files.sparkSession))
+    )
 
 
 def record_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -55,7 +78,7 @@ def record_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.Reco
 def read_each(files: DataFrame, reader: FileReader, schema: StructType | str, *details: str) -> DataFrame:
     """Open every file on an executor and return the rows that `reader(file, stream)` yields for it.
 
-    `file` holds `file_name` and the columns named in `details`.
+    `file` holds `file_name` and those of the columns `details` that `files` has.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
@@ -71,7 +94,7 @@ def read_each(files: DataFrame, reader: FileReader, schema: StructType | str, *d
                     yield from reader(file, stream)
 
     source = F.col("content").cast("binary").alias("content") if inline else "folder"
-    return files.select("file_name", source, *details).mapInArrow(
+    return files.select("file_name", source, *(name for name in details if name in files.columns)).mapInArrow(
         lambda batches: record_batches(rows(batches), arrow_schema), schema
     )
 

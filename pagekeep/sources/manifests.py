@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagekeep.sources.csv_files import read_csv, read_headers, write_csv
-from pagekeep.sources.files import list_folder
+from pagekeep.sources.files import file_table, list_folder
 from pagekeep.sources.storage import Folder, qualify
 
 # The headers of a manifest file, and the names of those columns in tables.
@@ -45,7 +45,7 @@ def csv_files_at(spark: SparkSession, path: str) -> DataFrame:
     """The file table of one file of any name, or of the `*.csv` files of a folder."""
     parent, name = posixpath.split(qualify(spark, path))
     if Folder(parent).has_file(name):
-        return spark.range(1, numPartitions=1).select(F.lit(name).alias("file_name"), F.lit(parent).alias("folder"))
+        return file_table(spark, parent, {name: Folder(parent).size(name)})
     return csv_files_in(list_folder(spark, path))
 
 

@@ -8,7 +8,7 @@ readers that are still running; `Output.superseded` lists them for whoever manag
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +31,8 @@ class Output:
         try:
             yield f"{self.uri}/{part}"
         except Exception:
-            Folder(self.uri).discard(part)
+            with suppress(OSError):
+                Folder(self.uri).discard(part)
             raise
         marker = f"{len(self._markers.sizes()):010d}.{'replace' if replace else 'add'}.{part}"
         self._markers.create(marker).close()

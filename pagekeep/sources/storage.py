@@ -45,6 +45,9 @@ class Folder:
         found = self._system.get_file_info(fs.FileSelector(self.path, allow_not_found=True, recursive=recursive))
         return dict(sorted((info.path[len(self.path) :].lstrip("/"), info.size) for info in found if info.is_file))
 
+    def size(self, name: str) -> int:
+        return self._system.get_file_info(self._at(name)).size
+
     def has_file(self, name: str) -> bool:
         return self._system.get_file_info(self._at(name)).is_file
 

@@ -4,19 +4,24 @@ Python only inflates the members and cuts each record into its two heads and its
 digests computed, by Spark expressions.
 """
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
 from typing import Any, BinaryIO
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagekeep.functions.text import null_if_empty, stripped
-from pagekeep.sources.files import read_each
+from pagekeep.sources.files import byte_ranges, io_tasks, largest_file, read_each
 
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
+# Sharing out a file takes an extra pass over it, which isn't worth it for the usual size of a gigabyte.
+SPLIT_BYTES = 1 << 30
+
+_GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"(?is)\r\nContent-Length:(.*?)\r\n")
 _CHUNK_BYTES = 1 << 14
@@ -60,44 +65,93 @@ def _cut(record: bytes) -> tuple[str, bytes, bytes] | None:
     return record[:start].decode(errors="replace"), record[start:body_start], record[body_start:end]
 
 
-def header_value(head: Column, name: str) -> Column:
-    """The stripped value of the first header called `name`, in any case, or null."""
+def _records(stream: BinaryIO, start: int, end: int) -> Iterator[tuple[bytes, str, bytes, bytes]]:
+    """The member and pieces of each record that starts from `start` to before `end`, up to the first damage."""
+    members, offset = _members(stream), stream.seek(start)
+    while offset < end:
+        member, record = next(members, (b"", b""))
+        if (pieces := _cut(record)) is None:
+            return
+        yield member, *pieces
+        offset += len(member)
+
+
+def _first_run(file: dict[str, Any], stream: BinaryIO) -> Iterator[tuple]:
+    """Where the first run of records that starts in a range begins and ends, if there is one."""
+    for position in range(file["range_start"], file["range_end"], _CHUNK_BYTES):
+        stream.seek(position)
+        for magic in re.finditer(_GZIP_MAGIC, stream.read(_CHUNK_BYTES + len(_GZIP_MAGIC) - 1)):
+            start = position + magic.start()
+            if length := sum(len(member) for member, *_ in _records(stream, start, file["range_end"])):
+                yield file["file_name"], file["folder"], file["file_bytes"], start, start + length
+                return
+
+
+def _shared_out(files: DataFrame, split_bytes: int) -> DataFrame:
+    """Cut large files into ranges of whole records.
+
+    What looks like a record can lie inside another's body or behind damage, so runs only count while each starts where
+    the one before ends. From the first gap on, the rest of the file is read in one piece.
+    """
+    if largest_file(files) <= 2 * split_bytes:
+        return files
+    schema = "file_name string, folder string, file_bytes bigint, range_start bigint, range_end bigint"
+    large = byte_ranges(files.where(F.col("file_bytes") > 2 * split_bytes), split_bytes)
+    runs = read_each(large, _first_run, schema, "file_bytes", "range_start", "range_end")
+    # A run beyond the end gives every file a gap, and with it a last range.
+    beyond = files.selectExpr("file_name", "folder", "file_bytes", "file_bytes + 1", "file_bytes")
+    in_file = Window.partitionBy("file_name").orderBy("range_start")
+    return (
+        runs.union(beyond)
+        .withColumn("reached", F.lag("range_end", default=0).over(in_file))
+        .withColumn("is_gap", F.expr("range_start != reached"))
+        .withColumn("gaps", F.count_if("is_gap").over(in_file))
+        .where("gaps = int(is_gap)")
+        .selectExpr("file_name", "folder", "reached AS range_start", "IF(is_gap, file_bytes, range_end) AS range_end")
+        .repartition(io_tasks(files.sparkSession))
+    )
+
+
+def header_value(head: Column, name: str, padded: bool = False) -> Column:
+    """The first header called `name`, in any case, or null: stripped, or if `padded`, all after the colon's space."""
     line = F.regexp_substr(head, F.lit(rf"(?is)\r\n{name}:.*?(?=\r\n|\z)"))
+    if padded:
+        return F.substr(line, F.lit(len(f"\r\n{name}: ") + 1))
     return stripped(F.substr(line, F.lit(len(f"\r\n{name}:") + 1)))
 
 
-def scan_warc(files: DataFrame, *, bodies: bool = False, members: bool = False) -> DataFrame:
-    """A row for every readable record of a file table, and a closing row for every file.
+def scan_warc(
+    files: DataFrame,
+    *,
+    bodies: bool = False,
+    members: bool = False,
+    padded: bool = False,
+    split_bytes: int = SPLIT_BYTES,
+) -> DataFrame:
+    """A row for every readable record of a file table, and a closing row for every file or range.
 
-    Reading a file stops at its first damaged member. The closing row has no `record_bytes`; its `unread_bytes` says
-    how much was left. With `range_start` and `range_end` columns, only the members in that range are read. `body` and
+    Reading a file stops at its first damaged member. A closing row has no `record_bytes`; its `unread_bytes` says how
+    much was left. With `range_start` and `range_end` columns, only the members in that range are read. `body` and
     `member` (the record as it is stored) are filled on request, because Spark can't prune them from Python's output.
+    `padded` keeps the white space around URLs.
     """
-    bounds = [name for name in ("range_start", "range_end") if name in files.columns]
 
     def rows(file: dict[str, Any], stream: BinaryIO) -> Iterator[tuple]:
-        name, end = file["file_name"], file.get("range_end") or stream.seek(0, 2)
-        offset = stream.seek(file.get("range_start", 0))
-        for member, record in _members(stream):
-            pieces = _cut(record)
-            if pieces is None:
-                break
-            warc_head, http_head, body = pieces
+        offset, end = file.get("range_start", 0), file.get("range_end", stream.seek(0, os.SEEK_END))
+        for member, warc_head, http_head, body in _records(stream, offset, end):
             wanted = body if bodies else None, member if members else None
-            yield name, offset, len(member), None, warc_head, http_head, *wanted
+            yield file["file_name"], offset, len(member), None, warc_head, http_head, *wanted
             offset += len(member)
-            if offset >= end:
-                break
-        yield name, offset, None, end - offset, None, None, None, None
+        yield file["file_name"], offset, None, end - offset, None, None, None, None
 
     warc_head = F.col("warc_head")
-    http_head = F.when(F.col("warc_type") == "response", F.make_valid_utf8(F.col("http_head").cast("string")))
+    http_head = F.expr("IF(warc_type = 'response', make_valid_utf8(string(http_head)), NULL)")
     return (
-        read_each(files, rows, _SCHEMA, *bounds)
+        read_each(_shared_out(files, split_bytes), rows, _SCHEMA, "range_start", "range_end")
         .withColumns(
             {
                 "warc_type": header_value(warc_head, "WARC-Type"),
-                "target_uri": header_value(warc_head, "WARC-Target-URI"),
+                "target_uri": header_value(warc_head, "WARC-Target-URI", padded),
                 "warc_date": header_value(warc_head, "WARC-Date"),
             }
         )
@@ -106,7 +160,7 @@ def scan_warc(files: DataFrame, *, bodies: bool = False, members: bool = False)
                 "status": null_if_empty(F.regexp_extract(http_head, r"^[ \t]*\S+[ \t]+(\S+)", 1)),
                 "status_line": null_if_empty(F.regexp_extract(http_head, r"^[ \t]*\S+[ \t]+([^\r\n]*)", 1)),
                 "content_type": header_value(http_head, "Content-Type"),
-                "redirect_to": header_value(http_head, "Location"),
+                "redirect_to": header_value(http_head, "Location", padded),
             }
         )
     )

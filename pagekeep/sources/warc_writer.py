@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagekeep.functions.digests import warc_digest
-from pagekeep.functions.text import ColumnOrName
 from pagekeep.scratch import materialize_measured, scratch_path, store
 from pagekeep.sources.files import TASK_BYTES, io_tasks
 from pagekeep.sources.outputs import Output
@@ -36,10 +35,34 @@ SUFFIX = ".warc.gz"
 LOG = "log"
 
 _ISO_FORMAT = "%Y-%m-%dT%H:%M:%SZ"
-_REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 _OPTIONAL_COLUMNS = ("redirect_to", "refers_to_uri", "refers_to_date", "refers_to_sha1")
 _PLACE = pa.schema({"file_name": pa.string(), "record_offset": pa.int64(), "record_bytes": pa.int64()})
 
+# The two heads of a record, each ending in an empty line. A header whose value is null is left out.
+_HTTP_HEAD = r"""
+    concat_ws('\r\n',
+        'HTTP/1.0 ' || status_line,
+        'Content-Type: ' || content_type,
+        'Location: ' || redirect_to,
+        '\r\n')
+"""
+_WARC_HEAD = r"""
+    concat_ws('\r\n',
+        'WARC/1.0',
+        'WARC-Type: ' || nvl2(refers_to_uri, 'revisit', 'response'),
+        'WARC-Record-ID: <urn:uuid:' || uuid() || '>',
+        'WARC-Target-URI: ' || target_uri,
+        'WARC-Date: ' || warc_date,
+        nvl2(refers_to_uri, 'WARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest', NULL),
+        'WARC-Refers-To-Target-URI: ' || refers_to_uri,
+        'WARC-Refers-To-Date: ' || refers_to_date,
+        'WARC-Payload-Digest: ' || body_digest,
+        'WARC-Block-Digest: ' || block_digest,
+        'Content-Type: application/http; msgtype=response',
+        'Content-Length: ' || length(block),
+        '\r\n')
+"""
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -62,7 +85,7 @@ class Archive:
             .withColumn("folder", F.lit(self.folder))
         )
         is_record = "IF(unread_bytes > 0, raise_error('damaged archive file ' || file_name), record_bytes IS NOT NULL)"
-        return scan_warc(ranges, bodies=True).where(is_record).drop("unread_bytes", "member")
+        return scan_warc(ranges, bodies=True, padded=True).where(is_record).drop("unread_bytes", "member")
 
 
 def open_archive(spark: SparkSession, output_dir: str, name: str) -> Archive:
@@ -82,15 +105,6 @@ def check_name(name: str | None) -> None:
         raise ValueError(f"an archive needs a plain output name, not {name!r}")
 
 
-def _header(name: str, value: ColumnOrName) -> Column:
-    """A header line, or null, which leaves the line out, if there is no value."""
-    return F.concat(F.lit(f"{name}: "), value)
-
-
-def _head(*lines: Column) -> Column:
-    return F.concat_ws("\r\n", *lines, F.lit("\r\n")).cast("binary")
-
-
 def frame_records(records: DataFrame, fallback_date: str | None = None) -> DataFrame:
     """Replace `body` by `record`, the bytes of the whole WARC record. Rows whose `body` is null get none.
 
@@ -102,32 +116,13 @@ def frame_records(records: DataFrame, fallback_date: str | None = None) -> DataF
     datetime.strptime(fallback_date, _ISO_FORMAT)
 
     absent = {name: F.lit(None).cast("string") for name in _OPTIONAL_COLUMNS if name not in records.columns}
-    is_revisit = F.isnotnull("refers_to_uri")
-    http_head = _head(
-        F.concat(F.lit("HTTP/1.0 "), "status_line"),
-        _header("Content-Type", "content_type"),
-        _header("Location", "redirect_to"),
-    )
-    warc_head = _head(
-        F.lit("WARC/1.0"),
-        _header("WARC-Type", F.when(is_revisit, "revisit").otherwise("response")),
-        _header("WARC-Record-ID", F.expr("'<urn:uuid:' || uuid() || '>'")),
-        _header("WARC-Target-URI", "target_uri"),
-        _header("WARC-Date", "warc_date"),
-        _header("WARC-Profile", F.when(is_revisit, _REVISIT_PROFILE)),
-        _header("WARC-Refers-To-Target-URI", "refers_to_uri"),
-        _header("WARC-Refers-To-Date", "refers_to_date"),
-        _header("WARC-Payload-Digest", warc_digest("body_sha1")),
-        _header("WARC-Block-Digest", warc_digest("block_sha1")),
-        F.lit("Content-Type: application/http; msgtype=response"),
-        _header("Content-Length", F.expr("string(length(block))")),
-    )
     return (
         records.withColumns({**absent, "warc_date": F.coalesce("warc_date", F.lit(fallback_date))})
-        .withColumn("block", F.concat(http_head, "body"))
-        .withColumns({"body_sha1": F.coalesce("refers_to_sha1", F.sha1("body")), "block_sha1": F.sha1("block")})
-        .withColumn("record", F.concat(warc_head, "block", F.lit(b"\r\n\r\n")))
-        .drop("body", "block", "body_sha1", "block_sha1", *absent)
+        .selectExpr("*", f"concat(binary({_HTTP_HEAD}), body) AS block")
+        .selectExpr("*", "coalesce(refers_to_sha1, sha1(body)) AS body_digest", "sha1(block) AS block_digest")
+        .withColumns({name: warc_digest(name) for name in ("body_digest", "block_digest")})
+        .selectExpr("*", f"concat(binary({_WARC_HEAD}), block, X'0D0A0D0A') AS record")
+        .drop("body", "block", "body_digest", "block_digest", *absent)
     )
 
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pagekeep.operators.balancing import balance_payload_join
 from pagekeep.operators.captures import CAPTURE_KEY, sound_rows
-from pagekeep.operators.records import build_records, payloads_for
+from pagekeep.operators.records import build_records
 from pagekeep.operators.seeds import LINK_PREFIX, reach_of, requests_of
-from pagekeep.operators.selection import pending_captures, selected_rows, windows_by_bucket
-from pagekeep.operators.timeline import sum_open_spans
+from pagekeep.operators.selection import pending_captures, selected_rows, sum_open_windows, windows_by_bucket
 from pagekeep.plans.convert import reported
 from pagekeep.scratch import materialize
 from pagekeep.sources.manifests import MANIFEST_COLUMNS, read_manifest
@@ -33,8 +33,8 @@ def follow_index(
 
     def write(batch: DataFrame, batch_no: int, part: str) -> None:
         selected = selected_rows(requests, sound_rows(batch), reach).select("prefix", "bucket", "epoch", *CAPTURE_KEY)
-        new = pending_captures(selected, followed_captures(output)).distinct()
-        counted = sum_open_spans(new, windows, ["prefix", "bucket"], ["requests"])
+        new = materialize(pending_captures(selected, followed_captures(output)).distinct(), "new-captures")
+        counted = sum_open_windows(new, windows, ["requests"], reach)
         counted.groupBy(CAPTURE_KEY).agg(F.sum("requests").alias("requests")).write.parquet(f"{part}/manifest")
 
     return start_publishing(captures, output, write, every=every)
@@ -57,7 +57,7 @@ def follow_manifests(
     """Convert each row of the stream `manifests` into the archive `name`. Rows without a file go to `skipped`."""
 
     def write(batch: DataFrame, batch_no: int, part: str) -> None:
-        framed = frame_records(build_records(batch, payloads_for(batch, payloads)), fallback_date)
+        framed = frame_records(build_records(*balance_payload_join(batch, payloads)), fallback_date)
         reported(write_part(framed, part, F.lit(name))).skipped().select(batch.columns).write.parquet(f"{part}/skipped")
 
     return start_publishing(manifests, archive_output(manifests.sparkSession, output_dir, name), write, every=every)

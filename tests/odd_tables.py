@@ -15,7 +15,7 @@ from tests.plain import DAY
 SITES = ["a.test", "www.a.test", "A.TEST:80", "a.test:8080", "b.test", "www.www.b.test", "c.test", "d.test", "bücher.test"]
 SCHEMES = ["http://", "http://", "https://", "HTTP://", ""]
 PATHS = ["", "/", "/", "/club1", "/club12/a", "/club1/", "/club1/p.gif", "/Club1", "/a%_b", "/axxb", "?q=1", "/#top"]
-ODD_URLS = [None, "", "http://", "http://www./a", "/only/path", "http://a.test/line\r\nbreak", "http://b.test/日記🌸:80"]
+ODD_URLS = [None, "", "http://", "http://www./a", "/path", "a.test/x ", "http://a.test/l\r\nb", "http://b.test/日記🌸:80"]
 ODD_TIMES = [None, "", "20010230120000", "20010101240000", "20010101120060", "00000101000000", "2001", "2001010112000"]
 EDGE_TIMES = ["00010101000000", "00010105000000", "15821010000000", "19691231235959", "20010401023000", "99991231235959"]
 RESPONSES = ["200"] * 10 + ["404", "404", "500", "301", "302", "503", "429", " 200\t", "\t404 ", "404.0", "", "-", None]

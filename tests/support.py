@@ -104,10 +104,13 @@ class Tables:
         return str(folder)
 
     def expected(self, query: str) -> pa.Table:
+        return self.sql(statement(query))
+
+    def sql(self, text: str) -> pa.Table:
         with duckdb.connect() as database:
             for name in SCHEMAS:
                 database.register(name, pq.read_table(self.folder / f"{name}.parquet"))
-            return database.execute(statement(query)).to_arrow_table()
+            return database.sql(text).to_arrow_table()
 
     def check(self, query: str, result) -> None:
         """Assert that `result` has the columns and rows that the query's SQL statement gives."""

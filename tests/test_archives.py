@@ -1,5 +1,6 @@
 """Jobs on existing archives, against a plain reader."""
 
+import gzip
 import re
 from collections import defaultdict
 
@@ -9,6 +10,7 @@ from pagekeep.queries.archives import append_to_archives, merge_archives, unpack
 from pagekeep.sources.files import list_folder
 from pagekeep.sources.outputs import Output
 from pagekeep.sources.tables import load, load_all
+from pagekeep.sources.warc_reader import damage_of, records_of, scan_warc
 from tests import plain
 from tests.support import bag, dicts
 
@@ -37,6 +39,20 @@ def test_index(spark, tables, tmp_path):
     assert bag(output.read("damaged_files"), "file_name", "unread_bytes") == bag(broken, "file_name", "unread_bytes")
 
 
+def test_large_files_are_shared_by_many_tasks_with_the_same_result(spark, odd, tmp_path):
+    # Made up: an uncompressed member whose body is itself an archive, so that it seems to hold further records.
+    inner = odd.rows("warc_files")[0]["content"]
+    outer = gzip.compress(gzip.decompress(plain.warc_member({"WARC-Type": "resource"}, inner)), compresslevel=0)
+    (tmp_path / "nested.warc.gz").write_bytes(inner + outer + inner)
+    files = list_folder(spark, odd.lay_out("warc_files", tmp_path), recursive=True)
+    whole = scan_warc(files, bodies=True)
+    for split_bytes in (90, 700):
+        shared = scan_warc(files, bodies=True, split_bytes=split_bytes)
+        assert shared.count() > whole.count()
+        assert bag(records_of(shared)) == bag(records_of(whole))
+        assert bag(damage_of(shared)) == bag(damage_of(whole))
+
+
 def test_verify(spark, tables):
     def is_wrong(record, header, content):
         return record.headers.get(header) not in (None, "sha1:" + plain.sha1(content))

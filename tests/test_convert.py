@@ -8,7 +8,8 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from pagekeep.operators.records import build_records, payloads_for
+from pagekeep.operators.balancing import balance_payload_join, narrowed_payloads
+from pagekeep.operators.records import build_records
 from pagekeep.plans.convert import convert, convert_by_category, convert_deduplicated
 from pagekeep.plans.resumable import convert_in_slices
 from pagekeep.queries.conversions import convert_size_limited
@@ -130,8 +131,16 @@ def test_a_missing_column_is_refused_before_any_work(inputs, tmp_path):
 
 def test_the_store_is_narrowed_only_for_a_small_manifest(inputs):
     manifest, payloads = inputs[0].where("file_path = 'a.html'"), inputs[1]
-    assert bag(payloads_for(manifest, payloads, most_paths=2), "file_path") == {("a.html",): 1}
-    assert payloads_for(manifest, payloads, most_paths=1).count() == len(FILES)
+    assert bag(narrowed_payloads(payloads, manifest, rows=2, most_paths=2), "file_path") == {("a.html",): 1}
+    assert narrowed_payloads(payloads, manifest, rows=2, most_paths=1).count() == len(FILES)
+
+
+def test_the_rows_of_a_popular_file_are_shared_out_and_all_kept(spark, inputs):
+    popular = frame(spark, ROW_SCHEMA, [(f"http://h/{number}", TIME, "200", "a.html") for number in range(300)])
+    manifest = inputs[0].unionByName(popular)
+    salted, copies = balance_payload_join(manifest, inputs[1], rows_per_copy=30)
+    assert max(bag(salted, "file_path", "salt").values()) < 60
+    assert bag(build_records(salted, copies)) == bag(build_records(manifest, inputs[1]))
 
 
 def assert_well_filled(index: list[dict], limit: int) -> None:

@@ -1,10 +1,12 @@
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from pagekeep.operators.seeds import seed_urls
-from pagekeep.sources.csv_files import read_csv, write_csv
+from pagekeep.sources.csv_files import measure_csv, read_csv, write_csv
 from pagekeep.sources.files import list_folder, read_payloads, write_files
 from pagekeep.sources.manifests import combine_manifests, csv_files_at, read_seeds, write_seeds
 from pagekeep.sources.outputs import Output
@@ -37,6 +39,18 @@ def test_each_file_is_read_by_its_own_header(spark):
     assert bag(read_csv(files, {"a": "a", "b": "b"})) == bag(expected)
 
 
+def test_large_files_are_shared_by_many_tasks_with_the_same_result(spark, tmp_path):
+    draw = random.Random(11)
+    for number in range(40):
+        pieces = draw.choices(['"', '""', ",", "\n", "\r\n", "\r", "é", "text", ',"', '",'], k=number * 4)
+        (tmp_path / f"{number}.csv").write_bytes(('\ufeff"a\na",b\n' * (number > 0) + "".join(pieces)).encode())
+    files, columns = list_folder(spark, tmp_path), {"a\na": "a", "b": "b"}
+    for split_bytes in (1, 23):
+        assert bag(read_csv(files, columns, split_bytes=split_bytes)) == bag(read_csv(files, columns))
+    counts = ("file_name", "row_count", "ragged_rows")
+    assert bag(measure_csv(files, split_bytes=16), *counts) == bag(measure_csv(files), *counts)
+
+
 def test_combining_keeps_every_column_even_if_names_clash(spark):
     files = frame(spark, "list_files", [("a.csv", "file,File,file_name,,x.y\n1,2,3,4,5\n"), ("b.csv", "")])
     combined = combine_manifests(files)
