@@ -50,7 +50,9 @@ def load_centres(output: Output) -> np.ndarray:
     return np.array(output.read("centres").orderBy("cluster_no").select(*SHARES).collect())
 
 
-def _one_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _one_start(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """The cost and centres that weighted k-means reaches from one k-means++ start."""
 
     def distances(centres: np.ndarray) -> np.ndarray:

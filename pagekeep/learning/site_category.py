@@ -63,7 +63,7 @@ def host_labels(seeds: DataFrame, link_prefix: str = LINK_PREFIX) -> DataFrame:
 
 
 def host_words(captures: DataFrame, payloads: DataFrame) -> DataFrame:
-    """The `uses` of each `word` in each host's stored files with status 200. Files that aren't text give a null word."""
+    """The `uses` of each `word` in each host's stored files with status 200. A file without text gives a null word."""
     is_text = F.expr(r"is_valid_utf8(string(content)) OR string(content) RLIKE '^\\s*<'")
     texts = payloads.select("file_path", F.when(is_text, F.array_join(html.words(F.col("content")), " ")).alias("text"))
     return (
@@ -105,7 +105,8 @@ def train_and_suggest(words: DataFrame, labels: DataFrame, output: Output) -> Da
         )
         predictions = model.predict(words).join(hosts, "host", "left")
         suggestions = store(
-            predictions.selectExpr("host", "coalesce(fold, 'none') AS fold", "label", "predicted"), f"{part}/suggestions"
+            predictions.selectExpr("host", "coalesce(fold, 'none') AS fold", "label", "predicted"),
+            f"{part}/suggestions",
         )
         tested = suggestions.where("fold = 'test'")
         report_quality(tested.selectExpr("count(*) AS hosts", "avg(int(predicted = label)) AS accuracy"), part)

@@ -38,7 +38,8 @@ def _with_features(payloads: DataFrame) -> DataFrame:
 
 
 def train(payloads: DataFrame, labels: DataFrame, output: Output) -> LogisticRegressionModel | None:
-    examples = materialize(_with_features(payloads.select("file_path", "content").join(labels, "file_path")), "examples")
+    labelled = payloads.select("file_path", "content").join(labels, "file_path")
+    examples = materialize(_with_features(labelled), "examples")
     return publish_model(examples, output, regParam=0.01, standardization=False, maxIter=30, tol=1e-4)
 
 

@@ -50,4 +50,5 @@ def ask_bloom_filter(rows: DataFrame, keys: Sequence[str], words: DataFrame, ans
     first = words.select("word_count").first()
     asked = _placed(_hashed(rows, keys), first.word_count if first else 1)
     holds = F.expr("coalesce((word & key_bits) = key_bits, false)")
-    return skew_join(asked, words.select("word_no", "word"), "word_no", "left").select(*rows.columns, holds.alias(answer))
+    looked_up = skew_join(asked, words.select("word_no", "word"), "word_no", "left")
+    return looked_up.select(*rows.columns, holds.alias(answer))

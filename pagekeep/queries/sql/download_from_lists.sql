@@ -1,5 +1,7 @@
 WITH listed AS (
-    SELECT regexp_extract(cells['Archive_Link'], '^https://web[.]archive[.]example/web/([0-9]{14})[0-9]*/(.*)', ['t', 'url']) AS link
+    SELECT regexp_extract(
+        cells['Archive_Link'], '^https://web[.]archive[.]example/web/([0-9]{14})[0-9]*/(.*)', ['t', 'url']
+    ) AS link
     FROM csv_rows
     WHERE kind = 'list'
 ), asked AS (

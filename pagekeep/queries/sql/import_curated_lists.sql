@@ -1,6 +1,7 @@
 WITH delivered AS (
     SELECT file_name, cells['URL'] AS url, cells['Category'] AS category, cells['Archive_Link'] AS archive_link,
-           regexp_extract(archive_link, '^https://web[.]archive[.]example/web/([0-9]{14})[0-9]*/(.*)', ['t', 'url']) AS link
+           regexp_extract(archive_link, '^https://web[.]archive[.]example/web/([0-9]{14})[0-9]*/(.*)', ['t', 'url'])
+               AS link
     FROM csv_rows
     WHERE kind = 'list'
 )

@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT file_name, line_no, list(value) AS cells, first_value(cells) OVER (PARTITION BY file_name ORDER BY line_no) AS header
+    SELECT file_name, line_no, list(value) AS cells,
+           first_value(cells) OVER (PARTITION BY file_name ORDER BY line_no) AS header
     FROM csv_cells
     WHERE kind = 'manifest'
     GROUP BY file_name, line_no

@@ -5,9 +5,13 @@ WITH expected AS (
     GROUP BY ALL
 ), actual AS (
     SELECT file_path, actual_bytes,
-           list_transform(range(32), lambda n: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || substr(bits, 5 * n + 1, 5))::INT])
+           range(32).list_transform(lambda n: ('0b' || substr(bits, 5 * n + 1, 5))::INT)
+               .list_transform(lambda digit: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[digit + 1])
                .array_to_string('') AS actual_digest
-    FROM (SELECT file_path, octet_length(content) AS actual_bytes, unhex(sha1(content))::BIT::VARCHAR AS bits FROM payloads)
+    FROM (
+        SELECT file_path, octet_length(content) AS actual_bytes, unhex(sha1(content))::BIT::VARCHAR AS bits
+        FROM payloads
+    )
 )
 SELECT file_path, digest,
        CASE WHEN actual_bytes IS NULL THEN 'missing' WHEN actual_bytes < expected_bytes THEN 'truncated'

@@ -2,7 +2,8 @@ WITH noted AS (
     SELECT url_origin, capture_time, list(DISTINCT status ORDER BY status) FILTER (status != '') AS ours
     FROM sound_manifests GROUP BY ALL
 ), listed AS (
-    SELECT url_origin, capture_time, list(DISTINCT status ORDER BY status) FILTER (status != '') AS theirs, count(*) AS n
+    SELECT url_origin, capture_time, list(DISTINCT status ORDER BY status) FILTER (status != '') AS theirs,
+           count(*) AS n
     FROM sound_captures GROUP BY ALL
 )
 SELECT url_origin, capture_time,

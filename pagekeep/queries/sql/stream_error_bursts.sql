@@ -3,7 +3,8 @@ WITH windows AS (
            to_timestamp((floor(epoch(fetched_at) / 900) - unnest(range(4))) * 900) AS window_start
     FROM manifests
 )
-SELECT host, window_start, count(*) AS attempts, count(*) FILTER (regexp_full_match(status, '429|5[0-9]{2}')) AS failures
+SELECT host, window_start, count(*) AS attempts,
+       count(*) FILTER (regexp_full_match(status, '429|5[0-9]{2}')) AS failures
 FROM windows
 WHERE host IS NOT NULL AND window_start IS NOT NULL
 GROUP BY ALL

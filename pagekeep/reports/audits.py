@@ -143,7 +143,8 @@ def unnamed_payloads(payloads: DataFrame, first: DataFrame, *others: DataFrame)
 def sample_files(manifest: DataFrame, payloads: DataFrame, size: int = 10, salt: str = "review:") -> DataFrame:
     """Draw `size` stored files with status 200 for each collection and year. The same `salt` draws the same files."""
     strata = ["collection_id", "capture_year"]
-    rows = sound_rows(manifest.where("collection_id IS NOT NULL"), "200").withColumn("capture_year", year_of("capture_time"))
+    rows = sound_rows(manifest.where("collection_id IS NOT NULL"), "200")
+    rows = rows.withColumn("capture_year", year_of("capture_time"))
     candidates = held_rows(rows.select(*strata, "file_path"), payloads).where("capture_year IS NOT NULL").distinct()
     lot = sha256(F.concat(F.lit(salt), "file_path"))
     # Spark applies the limit on the rank in every task before the shuffle, so a large stratum is never gathered.

@@ -26,7 +26,9 @@ def versions(captures: DataFrame) -> DataFrame:
 def vanished(captures: DataFrame) -> DataFrame:
     """Pages that were reported as not found after they were last served."""
     lifetimes = (
-        sound_rows(captures, "200").groupBy("page").agg(F.min("epoch").alias("first_ok"), F.max("epoch").alias("last_ok"))
+        sound_rows(captures, "200")
+        .groupBy("page")
+        .agg(F.min("epoch").alias("first_ok"), F.max("epoch").alias("last_ok"))
     )
     return (
         skew_join(sound_rows(captures, "404").select("page", "epoch").distinct(), lifetimes, "page")
@@ -89,7 +91,10 @@ def calendar(captures: DataFrame) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in additive), F.count("*").alias("pages"))
         .unionByName(nothing, allowMissingColumns=True)
         .groupBy("span")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) {name}") for name in (*additive, "pages")), F.expr("count(host) hosts"))
+        .agg(
+            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*additive, "pages")),
+            F.count("host").alias("hosts"),
+        )
     )
 
 

@@ -101,7 +101,8 @@ def _other_page(url: str) -> Column:
 
 def redirect_groups(captures: DataFrame) -> DataFrame:
     """The hosts that redirects tie together, each with its group's least host and size."""
-    ties = sound_rows(captures, *REDIRECT_STATUSES).select(F.expr("host source"), host_of("redirect_url").alias("target"))
+    redirects = sound_rows(captures, *REDIRECT_STATUSES)
+    ties = redirects.select(F.expr("host AS source"), host_of("redirect_url").alias("target"))
     members = graph.connected_components(ties)
     sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
     return skew_join(members, sizes, "component").selectExpr("node AS host", "component AS group_host", "group_size")

@@ -47,7 +47,7 @@ def _distinct_selected(requests: DataFrame, captures: DataFrame, reach: int) ->
 def coverage(requests: DataFrame, captures: DataFrame) -> DataFrame:
     """Each request's `day_captures`, `week_captures` and `week_pages`, and whether it `has_own_capture`.
 
-    The question is turned round: a capture counts for the requests in a span of time around it. For `week_pages` the
+    The question is reversed: a capture counts for the requests in a span of time around it. For `week_pages` the
     span starts where that of the page's previous capture ends, so that a page counts once.
     """
     previous_end = F.lag("end_epoch").over(Window.partitionBy("prefix", "page", "bucket").orderBy("epoch"))

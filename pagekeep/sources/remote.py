@@ -17,15 +17,18 @@ from pyspark.sql.types import StructType
 
 from pagekeep.sources.files import record_batches
 
-# Statuses with which an archive says that it is busy, rather than what it captured.
-_TRY_AGAIN = (429, 502, 503, 504)
+# Statuses with which an archive says that it is busy or broken, unless it is replaying them.
+_TRY_AGAIN = (429, 500, 502, 503, 504)
 _URL_PUNCTUATION = "!$%&'()*+,/:;=?@[]~"
 
 
 class Answer(NamedTuple):
+    """An HTTP response. It `is_memento` if the archive marks it as something that it captured (RFC 7089)."""
+
     status: int
     body: bytes = b""
     location: str | None = None
+    is_memento: bool = False
 
 
 class _AnswerAsItIs(urllib.request.HTTPErrorProcessor):
@@ -40,7 +43,8 @@ class _AnswerAsItIs(urllib.request.HTTPErrorProcessor):
 def http_get(url: str) -> Answer:
     request = urllib.request.Request(url, headers={"User-Agent": "pagekeep"})
     with urllib.request.build_opener(_AnswerAsItIs).open(request, timeout=120) as response:
-        return Answer(response.status, response.read(), response.headers.get("Location"))
+        headers = response.headers
+        return Answer(response.status, response.read(), headers.get("Location"), "Memento-Datetime" in headers)
 
 
 @dataclass(frozen=True)
@@ -111,7 +115,7 @@ class RemoteArchive:
             except (OSError, http.client.HTTPException) as failure:
                 problem = repr(failure)
                 continue
-            if answer.status not in _TRY_AGAIN:
+            if answer.is_memento or answer.status not in _TRY_AGAIN:
                 return answer
             problem = f"status {answer.status}"
         raise ConnectionError(f"{problem} after {self.attempts} attempts")
@@ -131,7 +135,7 @@ class RemoteArchive:
             answer = self._answer(f"{self.index_url}?{urlencode(query)}")
             if answer.status != 200:
                 raise ConnectionError(f"status {answer.status}")
-            # A row of field names comes first. If there is more to list, an empty row and a key to go on with come last.
+            # A row of field names comes first. If there is more to list, an empty row and a resume key come last.
             lines = json.loads(answer.body.strip() or b"[]")[1:]
             yield from (line for line in lines if len(line) == 2)
             if not lines or len(lines[-1]) != 1:

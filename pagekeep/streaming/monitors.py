@@ -165,7 +165,7 @@ class PayloadArrivals:
         self._output, self._before, self._after = output, before, after
 
     def follow(self, manifests: DataFrame, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
-        rows = route_responses(manifests).where("route = 'payload' AND file_path IS NOT NULL AND fetched_at IS NOT NULL")
+        rows = route_responses(manifests).where("route = 'payload'").dropna(subset=["file_path", "fetched_at"])
         files = payloads.selectExpr("file_path", "stored_at", "bigint(length(content)) AS body_bytes")
         events = rows.select("manifest_id", "fetched_at", "file_path").unionByName(files, allowMissingColumns=True)
 

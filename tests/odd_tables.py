@@ -12,15 +12,17 @@ from pagekeep.operators.timeline import SLICE_SECONDS
 from tests import plain
 from tests.plain import DAY
 
-SITES = ["a.test", "www.a.test", "A.TEST:80", "a.test:8080", "b.test", "www.www.b.test", "c.test", "d.test", "bücher.test"]
+SITES = "a.test www.a.test A.TEST:80 a.test:8080 b.test www.www.b.test c.test d.test bücher.test".split()
 SCHEMES = ["http://", "http://", "https://", "HTTP://", ""]
 PATHS = ["", "/", "/", "/club1", "/club12/a", "/club1/", "/club1/p.gif", "/Club1", "/a%_b", "/axxb", "?q=1", "/#top"]
 ODD_URLS = [None, "", "http://", "http://www./a", "/path", "a.test/x ", "http://a.test/l\r\nb", "http://b.test/日記🌸:80"]
 ODD_TIMES = [None, "", "20010230120000", "20010101240000", "20010101120060", "00000101000000", "2001", "2001010112000"]
-EDGE_TIMES = ["00010101000000", "00010105000000", "15821010000000", "19691231235959", "20010401023000", "99991231235959"]
+EDGE_TIMES = "00010101000000 00010105000000 15821010000000 19691231235959 20010401023000 99991231235959".split()
 RESPONSES = ["200"] * 10 + ["404", "404", "500", "301", "302", "503", "429", " 200\t", "\t404 ", "404.0", "", "-", None]
 CATEGORIES = ["games", "Games ", "music", "", None, "a/b: c", "../up"]
-LINKS = ["p.gif", "../p.gif", "/club1/./p.gif", "//b.test/", "?q=1", "#x", "..", "data:x", "HTTP://C.test/a/../", "a//b"]
+LINKS = "p.gif ../p.gif /club1/./p.gif //b.test/ ?q=1 #x .. data:x HTTP://C.test/a/../ a//b".split()
+SHORT_BODIES = [b"", b"\xff\xd8\xff\0", b"GIF89a", b"\x89PNG", b"%PDF-", b"\x0b <p>", b"WARC/1.0\r\n\r\n"]
+HTTP_HEADS = [b"HTTP/1.0 200 OK\r\nContent-Type: image/gif", b"HTTP/1.1 301\r\nlocation:  /x ", b"ICY"]
 
 # The times lie around the border between two slices of a timeline.
 _CENTRE = 240 * SLICE_SECONDS
@@ -47,7 +49,7 @@ class _Maker(random.Random):
 
     def content(self):
         if self.random() < 0.4:
-            return self.choice([b"", b"\xff\xd8\xff\0", b"GIF89a", b"\x89PNG", b"%PDF-", b"\x0b <p>", b"WARC/1.0\r\n\r\n"])
+            return self.choice(SHORT_BODIES)
         tags = [f"<a HREF={quote}{self.url()}{quote}>" for quote in self.sample(["'", '"', ""], 2)]
         tags += [f'<img src="{link}">' for link in self.sample(LINKS, 2)]
         return "".join(tags).encode() + b" caf\xe9 href=http://unclosed.test"
@@ -55,7 +57,12 @@ class _Maker(random.Random):
     def seed_row(self):
         link = f"{plain.LINK_PREFIX}{self.time()}{self.choice(['/'] * 12 + ['id_/'])}{self.url() or ''}"
         link = self.choice([link] * 15 + [None, " " + link, link.replace("https", "http", 1)])
-        return {"collection_id": self.randint(1, 9), "url": self.url(), "category": self.choice(CATEGORIES), "archive_link": link}
+        return {
+            "collection_id": self.randint(1, 9),
+            "url": self.url(),
+            "category": self.choice(CATEGORIES),
+            "archive_link": link,
+        }
 
     def capture(self, contents):
         url, time, path = self.url(), self.time(), self.choice([*contents, *contents, "gone.html", "", None, "s0"])
@@ -91,7 +98,7 @@ class _Maker(random.Random):
         members = [plain.warc_member({"WARC-Type": "warcinfo"}, b"software: none")]
         for row in rows:
             body = self.choice([contents.get(row["file_path"], b""), gzip.compress(b"WARC/1.0", mtime=0)])
-            head = self.choice([b"HTTP/1.0 200 OK\r\nContent-Type: image/gif", b"HTTP/1.1 301\r\nlocation:  /x ", b"ICY"])
+            head = self.choice(HTTP_HEADS)
             block = head + self.choice([b"\r\n\r\n" + body] * 5 + [b""])
             headers = {
                 "WARC-Type": self.choice(["response"] * 5 + ["request"]),
@@ -165,8 +172,8 @@ def build(seed: int) -> dict[str, list]:
         "manifest_files": [(name, text, make.instant()) for name, text in folder.items()],
         "payloads": [(path, content, make.instant()) for path, content in (contents | spare).items()],
         "page_reviews": [
-            (number, make.choice([*contents, "gone.html"]), make.choice([True, False, None]), _MARCH + timedelta(number))
-            for number in range(90)
+            (day, make.choice([*contents, "gone.html"]), make.choice([True, False, None]), _MARCH + timedelta(day))
+            for day in range(90)
         ],
         "warc_files": [(f"_old/{number}.warc.gz", content) for number, content in enumerate(whole + damaged)],
     }

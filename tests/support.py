@@ -28,7 +28,8 @@ _TYPES = {
 def arrow_table(schema: str, rows) -> pa.Table:
     """`rows` are tuples in the order of `schema`, or dicts that may leave columns out."""
     fields = pa.schema([(name, _TYPES[kind]) for name, kind in map(str.split, schema.split(","))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark, schema: str, rows):

@@ -64,7 +64,8 @@ def test_verify(spark, tables):
         blocks = sum(is_wrong(r, "warc-block-digest", r.block) for r in records)
         bodies = sum(r.is_response and is_wrong(r, "warc-payload-digest", r.body) for r in records)
         unchecked = sum(r.is_response and not any(name.endswith("digest") for name in r.headers) for r in records)
-        verdict = "empty" if not file["content"] else "broken" if unread else "altered" if blocks or bodies else "intact"
+        findings = {"empty": not file["content"], "broken": unread, "altered": blocks or bodies, "intact": True}
+        verdict = next(filter(findings.get, findings))
         expected.append((file["file_name"], len(records), unread, blocks, bodies, unchecked, verdict))
     assert bag(verify_archives(spark, tables.path)) == bag(expected)
 

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pagekeep.operators.balancing import balance_payload_join, narrowed_payloads
-from pagekeep.operators.records import build_records
+from pagekeep.operators.records import SALT, build_records
 from pagekeep.plans.convert import convert, convert_by_category, convert_deduplicated
 from pagekeep.plans.resumable import convert_in_slices
 from pagekeep.queries.conversions import convert_size_limited
@@ -29,7 +29,7 @@ CASES = [
     (("http://h/c", TIME, "\t404 ", "c.png"), ("http://h/c", DATE, "404 Not Found", "text/html", b"")),
     ((None, TIME, "500", None), ("", DATE, "500 Internal Server Error", "text/html", b"")),
     (("http://h/\r\nX: y", TIME, "301", "d.css"), ("http://h/%0D%0AX: y", DATE, "200 OK", "text/css", FILES["d.css"])),
-    (("http://h/e", "20240230120000", None, "empty.js"), ("http://h/e", FALLBACK, "200 OK", "application/javascript", b"")),
+    (("h/e", "20240230120000", None, "empty.js"), ("h/e", FALLBACK, "200 OK", "application/javascript", b"")),
     (("http://h/gone", TIME, "200", "gone.html"), None),
 ]
 ROW_SCHEMA = "url_origin string, capture_time string, response string, file_path string"
@@ -139,7 +139,7 @@ def test_the_rows_of_a_popular_file_are_shared_out_and_all_kept(spark, inputs):
     popular = frame(spark, ROW_SCHEMA, [(f"http://h/{number}", TIME, "200", "a.html") for number in range(300)])
     manifest = inputs[0].unionByName(popular)
     salted, copies = balance_payload_join(manifest, inputs[1], rows_per_copy=30)
-    assert max(bag(salted, "file_path", "salt").values()) < 60
+    assert max(bag(salted, "file_path", SALT).values()) < 60
     assert bag(build_records(salted, copies)) == bag(build_records(manifest, inputs[1]))
 
 
@@ -153,7 +153,7 @@ def assert_well_filled(index: list[dict], limit: int) -> None:
 
 
 def test_limited_files_are_well_filled_and_indexed(spark, tmp_path):
-    bodies = {str(number): random.Random(number).randbytes(5_000 if number == 7 else number * 9) for number in range(60)}
+    bodies = {str(size): random.Random(size).randbytes(size) for size in [5_000, *range(0, 540, 9)]}
     manifest = frame(spark, ROW_SCHEMA, [(path, TIME, "200", path) for path in bodies])
     records = build_records(manifest, frame(spark, "payloads", bodies.items())).repartition(40)
     archive = write_warc(records, tmp_path, "all", max_file_bytes=4_000)
@@ -175,7 +175,8 @@ def test_the_size_limit_changes_no_record(spark, delivered):
 
 def test_a_restart_keeps_finished_files_and_completes_the_archive(spark, inputs, tmp_path):
     manifest, payloads = inputs
-    assert convert_in_slices(manifest, payloads, tmp_path, "all", slices=3, stop_after=2, fallback_date=FALLBACK) is None
+    stopped = convert_in_slices(manifest, payloads, tmp_path, "all", slices=3, stop_after=2, fallback_date=FALLBACK)
+    assert stopped is None
     finished = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.warc.gz")}
     assert 0 < len(plain.read_warc_folder(tmp_path)) < 12
 
@@ -200,7 +201,10 @@ def test_every_revisit_points_to_a_response_of_the_same_archive(spark, odd, tmp_
     records = plain.read_warc_folder(tmp_path)
     responses = [record for record in records if record.is_response]
     revisits = [record for record in records if record.headers["warc-type"] == "revisit"]
-    originals = {(r.headers["warc-target-uri"], r.headers["warc-date"], "sha1:" + plain.sha1(r.body)) for r in responses}
+    originals = {
+        (record.headers["warc-target-uri"], record.headers["warc-date"], "sha1:" + plain.sha1(record.body))
+        for record in responses
+    }
     assert set(Counter(record.body for record in responses if record.body).values()) == {1}
     assert revisits
     for record in revisits:
@@ -211,7 +215,8 @@ def test_every_revisit_points_to_a_response_of_the_same_archive(spark, odd, tmp_
 
 
 def test_each_category_gets_a_folder_of_its_own(spark, odd, tmp_path):
-    counts = dicts(convert_by_category(*load_all(spark, odd.path, "curated_urls", "captures", "payloads"), tmp_path, "all"))
+    tables = load_all(spark, odd.path, "curated_urls", "captures", "payloads")
+    counts = dicts(convert_by_category(*tables, tmp_path, "all"))
     (part,) = (tmp_path / "all").glob("run-*")
     folders = {file.parent for file in tmp_path.rglob("*.warc.gz")}
     assert {folder.parent for folder in folders} == {part}

@@ -81,7 +81,8 @@ def test_payloads_are_read_whatever_their_names_but_only_inside_the_root(spark,
     files = {"_d/.h": b"1", "a b:80?[x]%41": b"2", "empty": b"", "packed.gz": b"not gzip"}
     write_files(frame(spark, "warc_files", files.items()), root)
     (tmp_path / "outside").write_bytes(b"3")
-    no_files = [None, "", "_d", "_d/", "./empty", "_d//.h", "empty/x", "../outside", f"{tmp_path}/outside", "n" * 300, "\0"]
+    no_files = [None, "", "_d", "_d/", "./empty", "_d//.h", "empty/x", "n" * 300, "\0"]
+    no_files += ["../outside", f"{tmp_path}/outside"]
     manifest = frame(spark, "file_path string", [(path,) for path in [*files, *files, f"{root}/empty", *no_files]])
     assert bag(read_payloads(manifest, root)) == bag([*files.items(), (f"{root}/empty", b"")])
 

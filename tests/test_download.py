@@ -40,7 +40,8 @@ def test_runs_add_up_to_one_whole_download(spark, odd, tmp_path):
 
     usable = plain.requests(odd.rows("curated_urls"))
     unusable = [row for row in odd.rows("curated_urls") if row["archive_link"] not in usable]
-    assert bag(spark.read.parquet(f"{folder.parts()[-1]}/rejected_links"), "archive_link") == bag(unusable, "archive_link")
+    rejected = spark.read.parquet(f"{folder.parts()[-1]}/rejected_links")
+    assert bag(rejected, "archive_link") == bag(unusable, "archive_link")
 
 
 def test_a_second_full_run_gives_the_same_archive(spark, odd, tmp_path):
@@ -81,7 +82,7 @@ def archive_in_memory(calls, unavailable=()) -> RemoteArchive:
     held = {
         **{(f"2001010{day}120000", f"http://a.test/{day} ü.gif"): Answer(200, b"GIF8%d" % day) for day in range(1, 8)},
         ("20010102130000", "http://a.test/moved"): Answer(301, b"moved", "http://b.test/"),
-        ("20010102120000", "http://b.test/"): Answer(404, b"no such page"),
+        ("20010102120000", "http://b.test/"): Answer(503, b"the site was down", is_memento=True),
     }
 
     def get(url: str) -> Answer:
@@ -115,8 +116,10 @@ def test_a_remote_download_resumes_after_a_stop_and_an_outage(spark, tmp_path):
     calls.write_text("")
     manifest = fetch(seeds, archive_in_memory(calls), folder)
     assert len(calls.read_text().splitlines()) == 3
-    expected = [("200", None, b"GIF8%d" % day) for day in range(1, 5)] + [("301", "http://b.test/", None), ("404", None, None)]
-    assert bag(manifest.join(folder.payloads(), "file_path", "left"), "response", "redirect_url", "content") == bag(expected)
+    expected = [("200", None, b"GIF8%d" % day) for day in range(1, 5)]
+    expected += [("301", "http://b.test/", None), ("503", None, None)]
+    saved = manifest.join(folder.payloads(), "file_path", "left")
+    assert bag(saved, "response", "redirect_url", "content") == bag(expected)
     assert all(row["file_path"].endswith(".gif") for row in dicts(folder.payloads()))
 
     assert fetch(seeds.limit(0), archive_in_memory(calls), folder, reset=True).count() == 0

@@ -17,7 +17,8 @@ def history():
     """Keys, times on both sides of several slice borders, and few values."""
     draw = random.Random(7)
     epochs = [border * timeline.SLICE_SECONDS + offset for border in (-9, -1, 0, 1, 2, 30) for offset in range(-3, 3)]
-    return sorted((key, epoch, draw.choice("xxy")) for key, count in enumerate([30, 9, 3, 1]) for epoch in draw.sample(epochs, count))
+    seen = [(key, epoch) for key, count in enumerate([30, 9, 3, 1]) for epoch in draw.sample(epochs, count)]
+    return sorted((key, epoch, draw.choice("xxy")) for key, epoch in seen)
 
 
 def test_runs_continue_across_slices(spark, history):
@@ -27,7 +28,8 @@ def test_runs_continue_across_slices(spark, history):
         next_starts = [epochs[0] for _, epochs in runs[1:]] + [None]
         for number, ((value, epochs), next_start) in enumerate(zip(runs, next_starts), 1):
             expected.append((key, number, value, epochs[0], epochs[-1], next_start, len(epochs)))
-    assert bag(timeline.collapse_runs(frame(spark, "k int, epoch bigint, v string", history), "k", "v")) == bag(expected)
+    runs = timeline.collapse_runs(frame(spark, "k int, epoch bigint, v string", history), "k", "v")
+    assert bag(runs) == bag(expected)
 
 
 def test_earlier_rows_are_seen_across_slices(spark, history):

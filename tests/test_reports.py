@@ -40,7 +40,7 @@ def test_missing_embeds(spark, tables):
         text = contents[row["file_path"]].decode(errors="replace")
         for link in re.findall(r"""(?ai)src=["']?([^"'\s>]+)["'\s>]""", text):
             embed = resolve(row["page"], link)
-            nearest = min((abs(other["epoch"] - row["epoch"]) for other in held if other["page"] == embed), default=None)
+            nearest = min((abs(copy["epoch"] - row["epoch"]) for copy in held if copy["page"] == embed), default=None)
             if embed and (nearest is None or nearest > plain.DAY):
                 expected.add((row["page"], row["capture_time"], embed, nearest))
     assert bag(captures.missing_embeds(spark, tables.path)) == bag(expected)
@@ -58,7 +58,8 @@ def test_host_rank_solves_the_linear_system(spark, tables):
     hosts = sorted({row["host"] for row in rows} | {target for _, target in edges})
     links = np.array([[(source, target) in edges for source in hosts] for target in hosts], float)
     steps = np.where(links.any(axis=0), links, 1)
-    exact = np.linalg.solve(np.eye(len(hosts)) - 0.85 * steps / steps.sum(axis=0), np.full(len(hosts), 0.15 / len(hosts)))
+    jumps = np.full(len(hosts), 0.15 / len(hosts))
+    exact = np.linalg.solve(np.eye(len(hosts)) - 0.85 * steps / steps.sum(axis=0), jumps)
 
     ranked = sorted(tuple(row) for row in captures.host_rank(spark, tables.path).collect())
     assert [row[:3] for row in ranked] == list(zip(hosts, links.sum(axis=1), links.sum(axis=0)))
@@ -92,7 +93,8 @@ def test_growth_estimates_are_close(spark, tables):
 
     rows = plain.sound(tables.rows("captures"))
     growth = dicts(captures.approx_archive_growth(spark, tables.path))
-    assert {row["capture_year"]: row["index_rows"] for row in growth} == Counter(int(r["capture_time"][:4]) for r in rows)
+    years = Counter(int(row["capture_time"][:4]) for row in rows)
+    assert {row["capture_year"]: row["index_rows"] for row in growth} == years
     for row in growth:
         year = row["capture_year"]
         assert (row["pages"], row["digests"]) == (distinct("page", year, year), distinct("digest", year, year))

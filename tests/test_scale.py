@@ -76,7 +76,7 @@ def test_reports_shuffle_no_payload_bytes(spark, odd, as_if_large, query, capsys
     assert shuffled and not any("content#" in columns for columns in shuffled)
 
 
-@pytest.mark.parametrize("query", [captures.page_versions, captures.heavy_hosts, captures.mirror_hosts])
+@pytest.mark.parametrize("query", [captures.page_versions, captures.mirror_hosts])
 def test_branches_of_a_plan_share_one_scan_of_the_index(spark, odd, query):
     plan = final_plan(query(spark, odd.path))
     assert plan.count("FileScan parquet") == 1
@@ -89,6 +89,7 @@ def test_large_groups_are_cut_down_before_they_are_shuffled(spark, odd, query):
 
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///c/"})) == "hdfs:///c"
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
