@@ -7,7 +7,7 @@ from pagekeep.operators.records import RECORD_SOURCE_COLUMNS, SALT
 from pagekeep.sources.tables import require_columns
 
 # Up to this many path hashes, of eight bytes each, may be broadcast.
-MOST_BROADCAST_PATHS = 2_000_000
+MOST_BROADCAST_PATHS = 1_000_000
 
 # A file that more rows name is sent to one task for every so many of them.
 ROWS_PER_COPY = 10_000

@@ -13,6 +13,9 @@ from pagekeep.scratch import materialize, materialize_measured
 _LEVELS_BEFORE_MERGING = 8
 _RANK_STEPS_PER_PASS = 8
 
+# A node with more edges than this would slow down the task that gets all of them.
+_HUB_EDGES = 1_000_000
+
 
 def follow_chains(steps: DataFrame) -> DataFrame:
     """For each `source`, which has one step, the `final` node of its chain and the `hops`; both null for a loop.
@@ -77,7 +80,8 @@ def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
             .groupBy(F.expr("target AS node"))
             .agg(F.expr(f"{distance}L AS distance"), F.min("source").alias("via"))
         )
-        frontier, measured = materialize_measured(arrivals.join(reached, "node", "left_anti"), "level", n=F.count("*"))
+        unseen = skew_join(arrivals, reached.select("node"), "node", "left_anti")
+        frontier, measured = materialize_measured(unseen, "level", n=F.count("*"))
         if not measured["n"]:
             return reached
         reached = reached.unionByName(frontier)
@@ -105,16 +109,23 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         .agg(F.sum("arriving").alias("in_edges"), F.sum("leaving").alias("out_edges")),
         "degrees",
         nodes=F.count("*"),
+        hubs=F.expr(f"count_if(out_edges > {_HUB_EDGES})"),
     )
     shares = degrees.where("out_edges > 0").selectExpr("node AS source", f"{damping}D / out_edges AS share")
     links = materialize(skew_join(edges, shares, "source").withColumnRenamed("source", "node"), "links")
 
+    def links_with(state: DataFrame) -> DataFrame:
+        if counted["hubs"]:
+            return skew_join(links, state, "node", "left")
+        # The state is still partitioned by node from the step before, so a step takes a single shuffle.
+        return links.join(state.hint("merge"), "node", "left")
+
     # Only nodes with arriving edges have a state; the others keep their one unit.
     state, steps, error = degrees.selectExpr("node", "0D AS received", "1D AS fresh"), 0, float("inf")
     while error > tolerance:
         for _ in range(_RANK_STEPS_PER_PASS):
             state = (
-                skew_join(links, state, "node", "left")
+                links_with(state)
                 .groupBy(F.expr("target AS node"))
                 .agg(
                     F.expr("sum((1 + coalesce(received, 0)) * share) AS received"),

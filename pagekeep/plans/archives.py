@@ -11,6 +11,7 @@ from pagekeep.functions.media import extension_for
 from pagekeep.functions.text import empty_if_null
 from pagekeep.functions.times import time_from_iso
 from pagekeep.functions.urls import page_of
+from pagekeep.operators.balancing import balance_payload_join
 from pagekeep.operators.captures import sound_rows
 from pagekeep.operators.joins import skew_join
 from pagekeep.operators.records import RECORD_SOURCE_COLUMNS, build_records, with_record_identity
@@ -125,8 +126,9 @@ def extend(manifest: DataFrame, payloads: DataFrame, files: DataFrame, output_di
     with output.publish() as part:
         others = responses_of(_scanned_once(scan_warc(files), part, *_IDENTITY))
         held = others.select(_IDENTITY).unionByName(own.select(_IDENTITY)).distinct()
+        missing = materialize(skew_join(rows, held, _IDENTITY, "left_anti").drop(*_IDENTITY).distinct(), "unarchived")
         records = (
-            build_records(skew_join(rows, held, _IDENTITY, "left_anti").distinct(), payloads)
+            build_records(*balance_payload_join(missing, payloads))
             .where("outcome != 'skipped'")
             .withColumn("body_sha256", sha256("body"))
             .dropDuplicates([*_IDENTITY, "status_line", "body_sha256"])

@@ -1,9 +1,8 @@
 """Convert mode and full mode: from manifest rows and their files to a published WARC archive."""
 
-import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagekeep.functions import times
@@ -33,8 +32,6 @@ from pagekeep.sources.outputs import Output
 from pagekeep.sources.tables import require_columns
 from pagekeep.sources.warc_writer import Archive, archive_output, check_name, frame_records, write_part, write_warc
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Conversion:
@@ -55,11 +52,9 @@ class Conversion:
         return invalid_timestamps(self.archive.log)
 
 
-def reported(archive: Archive) -> Conversion:
-    conversion = Conversion(archive)
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("wrote %s: %s", archive.folder, conversion.summary().first().asDict())
-    return conversion
+def reported_counts() -> list[Column]:
+    """What every conversion logs and stores as it writes: the outcomes, the total and the invalid times."""
+    return [*outcome_counts(), F.count_if("has_fallback_date").alias("invalid_times")]
 
 
 def convert(
@@ -82,7 +77,7 @@ def convert(
         manifest = clean_urls(manifest, clean)
     build = true_status_records if true_status else build_records
     records = build(*balance_payload_join(manifest.withColumnRenamed("file_name", "source_file"), payloads))
-    return reported(write_warc(records, output_dir, name, **writer_options))
+    return Conversion(write_warc(records, output_dir, name, counts=reported_counts(), **writer_options))
 
 
 def publish_combined(files: DataFrame, output: Output) -> CombinedManifest:
@@ -151,8 +146,8 @@ def convert_by_category(
     safe_name = path_safe(F.col("category"))
     with output.publish(replace=True) as part:
         framed = frame_records(records.sortWithinPartitions("category"))
-        archive = write_part(framed, part, F.concat_ws("/", safe_name, safe_name))
-    counts = reported(archive).summary("category")
+        archive = write_part(framed, part, F.concat_ws("/", safe_name, safe_name), counts=reported_counts())
+    counts = Conversion(archive).summary("category")
     return requests.select("category").distinct().join(counts, "category", "left").fillna(0, COUNTERS)
 
 
@@ -189,7 +184,7 @@ def convert_deduplicated(manifest: DataFrame, payloads: DataFrame, output_dir: s
             "outcome": F.lit("successful"),
         }
     )
-    records = as_records(planned).withColumns(
+    records = as_records(planned.drop("sha1", "is_empty")).withColumns(
         {"refers_to_uri": header_safe("original.url_origin"), "refers_to_date": times.iso_form("original.capture_time")}
     )
-    return reported(write_warc(records.drop("sha1", "is_empty"), output_dir, name, **options))
+    return Conversion(write_warc(records, output_dir, name, counts=reported_counts(), **options))

@@ -82,7 +82,7 @@ def download(
         if payloads is not None:
             paths = rows.select("file_path").distinct()
             if not reset:
-                paths = paths.join(folder.payloads(), "file_path", "left_anti")
+                paths = skew_join(paths, folder.payloads().select("file_path"), "file_path", "left_anti")
             named = narrowed_payloads(payloads, rows, rows.count())
             save_payloads(skew_join(named, paths, "file_path", "left_semi"), part)
         for name, report in {"rejected_links": rejected_seeds(seeds, link_prefix), **(reports or {})}.items():

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagekeep.operators.balancing import balance_payload_join
 from pagekeep.operators.records import RECORD_SOURCE_COLUMNS, build_records
-from pagekeep.plans.convert import Conversion, reported
+from pagekeep.plans.convert import Conversion, reported_counts
 from pagekeep.sources.outputs import Output
 from pagekeep.sources.warc_writer import archive_output, frame_records, open_archive, write_part
 
@@ -32,7 +33,8 @@ def convert_in_slices(
     archive, work = archive_output(spark, output_dir, name), Output(spark, f"{output_dir}/{name}.work")
     if start_over or not work.parts():
         slice_no = F.pmod(F.xxhash64(*RECORD_SOURCE_COLUMNS), F.lit(slices)).cast("int")
-        framed = frame_records(build_records(manifest, payloads), fallback_date).withColumn("slice_no", slice_no)
+        records = build_records(*balance_payload_join(manifest, payloads))
+        framed = frame_records(records, fallback_date).withColumn("slice_no", slice_no)
         with work.publish(str(slices), replace=True) as part:
             framed.write.partitionBy("slice_no").parquet(f"{part}/records")
             # A partitioned table without rows has no file to take the schema from.
@@ -45,7 +47,8 @@ def convert_in_slices(
     waiting = [number for number in range(int(slices)) if f"{conversion_id}-{number}" not in finished]
     for number in waiting[:stop_after]:
         with archive.publish(f"{conversion_id}-{number}", replace=number == 0) as part:
-            write_part(records.where(F.col("slice_no") == number).drop("slice_no"), part, F.lit(name))
+            share = records.where(F.col("slice_no") == number).drop("slice_no")
+            write_part(share, part, F.lit(name), counts=reported_counts())
     if stop_after is not None and stop_after < len(waiting):
         return None
-    return reported(open_archive(spark, output_dir, name))
+    return Conversion(open_archive(spark, output_dir, name))

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pagekeep.functions.times import iso_form
 from pagekeep.operators.captures import CAPTURE_KEY, with_capture_time
 from pagekeep.operators.seeds import requests_of
-from pagekeep.plans.curation import publish_index
+from pagekeep.plans.curation import publish_index, publish_year_sketches
 from pagekeep.reports import estimates, history, links
-from pagekeep.scratch import scratch_output, store
+from pagekeep.scratch import scratch_output
 from pagekeep.sources.tables import load, load_all
 
 
@@ -87,8 +87,7 @@ def host_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_archive_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store a sketch of each year, and estimate from those the distinct pages and contents in and up to it."""
-    with scratch_output(spark, "year-sketches").publish(replace=True) as part:
-        sketches = store(estimates.year_sketches(load(spark, tables_dir, "captures")), f"{part}/sketches")
+    sketches = publish_year_sketches(load(spark, tables_dir, "captures"), scratch_output(spark, "year-sketches"))
     return estimates.growth(sketches)
 
 

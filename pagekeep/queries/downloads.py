@@ -9,8 +9,8 @@ from pagekeep.plans import curation
 from pagekeep.plans.collection_runs import run_all
 from pagekeep.plans.download import DownloadFolder, download
 from pagekeep.reports import planning
-from pagekeep.scratch import materialize, scratch_output, scratch_path
-from pagekeep.sources.manifests import read_seeds, write_seeds
+from pagekeep.scratch import scratch_output, scratch_path
+from pagekeep.sources.manifests import read_seeds
 from pagekeep.sources.tables import load, load_all
 
 
@@ -127,8 +127,5 @@ def listed_url_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reduce_request_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write a list that fetches the same within a week with no link to spare, and show which links it keeps."""
-    links = planning.needed_requests(_requests(spark, tables_dir), load(spark, tables_dir, "captures"))
-    links = materialize(links, "needed-links")
-    with scratch_output(spark, "reduced-list").publish(replace=True) as part:
-        write_seeds(links.where("kept").select("archive_link"), f"{part}/list")
-    return links
+    requests, captures = _requests(spark, tables_dir), load(spark, tables_dir, "captures")
+    return curation.publish_reduced_list(requests, captures, scratch_output(spark, "reduced-list"))

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Payload rows can be megabytes each, which makes the usual 4,096 rows in a batch too many.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Streams keep the state of every page or window for good, which needs a store that isn't bound by the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

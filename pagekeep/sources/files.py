@@ -27,7 +27,11 @@ FileReader = Callable[[dict[str, Any], BinaryIO], Iterable[tuple]]
 
 def io_tasks(spark: SparkSession) -> int:
     """How many tasks share file work whose size Spark can't see from the rows that describe it."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.startswith("local"):
+        return cores
+    # A cluster may grow when it sees work, so the cores that it has now are only the least.
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def list_folder(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
@@ -112,8 +116,7 @@ def write_files(files: DataFrame, folder: str, name_column: str = "file_name") -
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"].to_pylist()):
-                with target.create(name) as stream:
-                    stream.write(content)
+                target.write(name, content)
             yield batch.select(["name"])
 
     path = F.col(name_column)

@@ -6,6 +6,7 @@ have all of these, so their files are opened through Arrow's file systems instea
 
 import io
 import posixpath
+import uuid
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -67,6 +68,13 @@ class Folder:
             self._system.create_dir(posixpath.dirname(self._at(name)))
         return self._system.open_output_stream(self._at(name), compression=None, buffer_size=1 << 16)
 
+    def write(self, name: str, content: bytes) -> None:
+        """Save a file that appears whole or not at all, even if two attempts of a task write it at once."""
+        draft = posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}.draft")
+        with self.create(draft) as stream:
+            stream.write(content)
+        self._system.move(self._at(draft), self._at(name))
+
     def discard(self, name: str) -> None:
         """Remove a file or folder that the running job has made and will not publish."""
         if self.has_folder(name):

@@ -20,6 +20,9 @@ SCHEMAS = {
     "warc_files": "file_name string, content binary",
 }
 
+# By default a file stream passes over files that are a week older than the newest that it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def require_columns(rows: DataFrame, what: str, *names: str) -> None:
     """Refuse an input that lacks columns now, instead of failing in the middle of a job."""
@@ -39,8 +42,9 @@ def load_all(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFram
 
 def load_stream(spark: SparkSession, tables_dir: str, name: str, **options: str) -> DataFrame:
     """Follow one table as a stream of the files added to it. `options` go to Spark's file source."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE | options)
     # The file source takes a plain path for a folder; a pattern also matches a table that is a single file.
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{tables_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{tables_dir}/{{{name}.parquet}}")
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

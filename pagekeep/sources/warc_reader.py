@@ -55,6 +55,8 @@ def _cut(record: bytes) -> tuple[str, bytes, bytes] | None:
     head_end = record.find(_BLANK_LINE)
     if head_end < 0 or not record.startswith(b"WARC/1.0\r\n") or not record.endswith(_BLANK_LINE):
         return None
+    if not all(b":" in line for line in record[:head_end].split(b"\r\n")[1:]):
+        return None
     start, end = head_end + len(_BLANK_LINE), len(record) - len(_BLANK_LINE)
     length = _CONTENT_LENGTH.search(record, 0, start)
     digits = length[1].strip() if length else b""

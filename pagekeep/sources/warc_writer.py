@@ -6,18 +6,20 @@ is. The log serves as the archive's index and as the report of the rows that gav
 """
 
 import itertools
+import json
+import logging
 import os
 import shutil
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +31,8 @@ from pagekeep.sources.storage import Folder, qualify
 from pagekeep.sources.tables import require_columns
 from pagekeep.sources.warc_reader import GZIP_WINDOW, scan_warc
 
+logger = logging.getLogger(__name__)
+
 # The file size that the WARC standard recommends.
 DEFAULT_FILE_BYTES = 1_000_000_000
 SUFFIX = ".warc.gz"
@@ -109,15 +113,17 @@ def frame_records(records: DataFrame, fallback_date: str | None = None) -> DataF
     """Replace `body` by `record`, the bytes of the whole WARC record. Rows whose `body` is null get none.
 
     A row with a `refers_to_uri`, `refers_to_date` and `refers_to_sha1` becomes a revisit of that response.
-    `redirect_to` becomes the Location header. A null `warc_date` becomes `fallback_date`, by default the present.
+    `redirect_to` becomes the Location header. A null `warc_date` becomes `fallback_date`, by default the present,
+    and `has_fallback_date` says so.
     """
     require_columns(records, "the record table", "target_uri", "warc_date", "status_line", "content_type", "body")
     fallback_date = fallback_date or datetime.now(UTC).strftime(_ISO_FORMAT)
     datetime.strptime(fallback_date, _ISO_FORMAT)
 
     absent = {name: F.lit(None).cast("string") for name in _OPTIONAL_COLUMNS if name not in records.columns}
+    dated = {"warc_date": F.coalesce("warc_date", F.lit(fallback_date)), "has_fallback_date": F.isnull("warc_date")}
     return (
-        records.withColumns({**absent, "warc_date": F.coalesce("warc_date", F.lit(fallback_date))})
+        records.withColumns(absent | dated)
         .selectExpr("*", f"concat(binary({_HTTP_HEAD}), body) AS block")
         .selectExpr("*", "coalesce(refers_to_sha1, sha1(body)) AS body_digest", "sha1(block) AS block_digest")
         .withColumns({name: warc_digest(name) for name in ("body_digest", "block_digest")})
@@ -159,10 +165,18 @@ class _TaskFiles:
             self._stream.close()
 
 
-def write_part(framed: DataFrame, part: str, stem: Column, max_file_bytes: int = DEFAULT_FILE_BYTES) -> Archive:
+def write_part(
+    framed: DataFrame,
+    part: str,
+    stem: Column,
+    *,
+    counts: Sequence[Column] = (),
+    max_file_bytes: int = DEFAULT_FILE_BYTES,
+) -> Archive:
     """Write the `record` or ready-made `member` of each row into the unpublished folder `part`, and their log.
 
-    `stem` starts the name of each row's file and may hold subfolders. Rows of one stem should be adjacent.
+    `stem` starts the name of each row's file and may hold subfolders. Rows of one stem should be adjacent. The
+    aggregates `counts` are evaluated over the log on the way; they are logged and stored as `summary.json`.
     """
     root, _, part_name = part.rpartition("/")
     folder = Folder(root)
@@ -181,9 +195,13 @@ def write_part(framed: DataFrame, part: str, stem: Column, max_file_bytes: int =
                 yield described
 
     place = StructType.fromDDL("file_name string, record_offset bigint, record_bytes bigint")
-    schema = StructType(framed.drop("record", "member").schema.fields + place.fields)
-    log = store(framed.withColumn("stem", stem).mapInArrow(write, schema), f"{part}/{LOG}")
+    schema = StructType(framed.drop("record", "member", "stem").schema.fields + place.fields)
+    summary = Observation()
+    written = framed.withColumn("stem", stem).mapInArrow(write, schema)
+    log = store(written.observe(summary, *counts, F.count("file_name").alias("records")), f"{part}/{LOG}")
     _discard_lost_attempts(Folder(part), log)
+    Folder(part).write("summary.json", json.dumps(summary.get).encode())
+    logger.info("wrote %s: %s", part, summary.get)
     return Archive(root, log)
 
 
@@ -253,6 +271,7 @@ def write_warc(
     fallback_date: str | None = None,
     max_file_bytes: int | None = None,
     single_file: bool = False,
+    counts: Sequence[Column] = (),
 ) -> Archive:
     """Publish `records` (see `frame_records`) as the archive `name`, replacing an older one once this one is whole.
 
@@ -271,9 +290,10 @@ def write_warc(
         if not target.startswith("file:"):
             raise ValueError(f"a single file can only be written to a mounted file system, not to {target}")
         part = qualify(spark, scratch_path(spark, "shards"))
-        return _join_files(write_part(framed, part, F.lit(name)), Folder(part), Folder(target), name + SUFFIX)
+        shards = write_part(framed, part, F.lit(name), counts=counts)
+        return _join_files(shards, Folder(part), Folder(target), name + SUFFIX)
 
     if max_file_bytes is not None:
         framed = _fill_files(framed, max_file_bytes)
     with archive_output(spark, output_dir, name).publish(replace=True) as part:
-        return write_part(framed, part, F.lit(name), max_file_bytes or DEFAULT_FILE_BYTES)
+        return write_part(framed, part, F.lit(name), counts=counts, max_file_bytes=max_file_bytes or DEFAULT_FILE_BYTES)

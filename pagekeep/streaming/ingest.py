@@ -1,6 +1,8 @@
 """Download and convert continuously. Each job takes a stream and appends to its output exactly once."""
 
-from pyspark.sql import DataFrame
+from fnmatch import fnmatchcase
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,10 +11,12 @@ from pagekeep.operators.captures import CAPTURE_KEY, sound_rows
 from pagekeep.operators.records import build_records
 from pagekeep.operators.seeds import LINK_PREFIX, reach_of, requests_of
 from pagekeep.operators.selection import pending_captures, selected_rows, sum_open_windows, windows_by_bucket
-from pagekeep.plans.convert import reported
+from pagekeep.plans.convert import Conversion, reported_counts
 from pagekeep.scratch import materialize
 from pagekeep.sources.manifests import MANIFEST_COLUMNS, read_manifest
 from pagekeep.sources.outputs import Output
+from pagekeep.sources.storage import Folder, qualify
+from pagekeep.sources.tables import ANY_FILE_AGE
 from pagekeep.sources.warc_writer import archive_output, frame_records, write_part
 from pagekeep.streaming.sinks import start_publishing
 
@@ -33,9 +37,12 @@ def follow_index(
 
     def write(batch: DataFrame, batch_no: int, part: str) -> None:
         selected = selected_rows(requests, sound_rows(batch), reach).select("prefix", "bucket", "epoch", *CAPTURE_KEY)
-        new = materialize(pending_captures(selected, followed_captures(output)).distinct(), "new-captures")
-        counted = sum_open_windows(new, windows, ["requests"], reach)
-        counted.groupBy(CAPTURE_KEY).agg(F.sum("requests").alias("requests")).write.parquet(f"{part}/manifest")
+        selected = materialize(selected.distinct(), "selected")
+        counted = sum_open_windows(selected, windows, ["requests"], reach)
+        # Spark knows the stored batch's size, and if it is small, filters the manifest by it instead of shuffling that.
+        noted = followed_captures(output).join(selected, CAPTURE_KEY, "left_semi")
+        new = pending_captures(counted, noted).groupBy(CAPTURE_KEY).agg(F.sum("requests").alias("requests"))
+        new.write.parquet(f"{part}/manifest")
 
     return start_publishing(captures, output, write, every=every)
 
@@ -58,11 +65,25 @@ def follow_manifests(
 
     def write(batch: DataFrame, batch_no: int, part: str) -> None:
         framed = frame_records(build_records(*balance_payload_join(batch, payloads)), fallback_date)
-        reported(write_part(framed, part, F.lit(name))).skipped().select(batch.columns).write.parquet(f"{part}/skipped")
+        conversion = Conversion(write_part(framed, part, F.lit(name), counts=reported_counts()))
+        conversion.skipped().select(batch.columns).write.parquet(f"{part}/skipped")
 
     return start_publishing(manifests, archive_output(manifests.sparkSession, output_dir, name), write, every=every)
 
 
+def watch_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """The `*.csv` files that are moved into `folder`, as a stream of whole files, however old they are.
+
+    Spark's file source can't see names that start with `_`, so a folder that has such manifests is refused.
+    """
+    unseen = [name for name in Folder(qualify(spark, folder)).sizes() if fnmatchcase(name, "_*.csv")]
+    if unseen:
+        raise ValueError(f"{unseen[0]} would never be read; rename it, or deliver the files as a table")
+    reader = spark.readStream.format("binaryFile").options(pathGlobFilter="*.csv", **ANY_FILE_AGE | options)
+    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(str(folder))
+    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
+
+
 def follow_manifest_files(files: DataFrame, output: Output, *, every: str | None = None) -> StreamingQuery:
     """Load the rows of each manifest in a stream of whole files (`file_name`, `content`) once."""
 

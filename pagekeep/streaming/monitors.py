@@ -174,7 +174,9 @@ class PayloadArrivals:
             try:
                 new_files = store(batch.where("fetched_at IS NULL").select(files.columns), f"{part}/files")
                 new_rows = batch.where("fetched_at IS NOT NULL").drop("stored_at", "body_bytes")
-                known_files = new_files.unionByName(self._output.read("files", self._FILES))
+                named = new_rows.select("file_path").distinct()
+                earlier_files = self._output.read("files", self._FILES).join(named, "file_path", "left_semi")
+                known_files = new_files.unionByName(earlier_files)
                 skew_join(new_rows, known_files, "file_path", "left").write.parquet(f"{part}/rows")
             finally:
                 batch.unpersist()

@@ -151,6 +151,7 @@ def build(seed: int) -> dict[str, list]:
         whole[1][:-8] + b"\0" * 8,
         whole[2] + plain.warc_member({"WARC-Type": "response", "Content-Length": "3"}, b"four") + whole[3],
         whole[3] + b"\0\0",
+        whole[4] + plain.warc_member({"WARC-Target-URI": "broken\r\nline"}, b""),
     ]
     spare = {"spare/named": b"kept", "spare/unnamed": b"orphan"}
     return {

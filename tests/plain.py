@@ -126,7 +126,8 @@ def read_warc(content: bytes) -> list[Record]:
         version, *lines = head.split(b"\r\n")
         headers, end = _headers(lines), len(content) - len(inflater.unused_data)
         length = headers.get("content-length", "")
-        if not (inflater.eof and version == b"WARC/1.0" and length.isdigit() and rest[int(length) :] == b"\r\n\r\n"):
+        has_head = version == b"WARC/1.0" and all(b":" in line for line in lines)
+        if not (inflater.eof and has_head and length.isdigit() and rest[int(length) :] == b"\r\n\r\n"):
             break
         records.append(Record(offset, content[offset:end], headers, rest[:-4]))
         offset = end

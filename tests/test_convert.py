@@ -1,5 +1,6 @@
 """Conversions, checked on the bytes of the written files."""
 
+import json
 import random
 from collections import Counter, defaultdict
 
@@ -57,6 +58,8 @@ def test_every_row_becomes_one_gzip_member_and_is_counted(inputs, tmp_path):
     conversion = convert(*inputs, tmp_path / "new" / "folder", "all", fallback_date=FALLBACK)
     assert_holds_the_cases(plain.read_warc_folder(tmp_path))
     assert tuple(conversion.summary().first()) == (8, 2, 2, 2, 14)
+    (stored,) = tmp_path.rglob("summary.json")
+    assert json.loads(stored.read_text()) == conversion.summary().first().asDict() | {"invalid_times": 2, "records": 12}
     assert bag(conversion.skipped(), "file_path") == {("gone.html",): 2}
     assert bag(conversion.invalid_times(), "reason") == {("no_such_time",): 2}
 

@@ -1,5 +1,6 @@
 """Each stream ends with its batch result, however its rows are shuffled, cut into batches and interrupted."""
 
+import os
 import random
 from datetime import UTC, datetime, timedelta
 
@@ -76,6 +77,20 @@ def test_manifest_folder(spark, odd, feed):
     odd.check("stream_manifest_folder", rows.groupBy("file_name").agg(*outcome_counts()))
 
 
+def test_a_watched_folder_gives_each_file_once_however_old(spark, feed, tmp_path):
+    folder = tmp_path / "watched"
+    folder.mkdir()
+    for name, modified in ("new one%20.csv", 2e9), ("old.csv", 1e9), ("run.log", 2e9):
+        (folder / name).write_text("response\n200\n")
+        os.utime(folder / name, (modified, modified))
+        ingest.follow_manifest_files(ingest.watch_folder(spark, folder), feed.output).awaitTermination()
+    assert bag(ingest.loaded_manifests(feed.output), "file_name") == bag([("new one%20.csv",), ("old.csv",)])
+
+    (folder / "_unseen.csv").touch()
+    with pytest.raises(ValueError, match="_unseen.csv"):
+        ingest.watch_folder(spark, folder)
+
+
 @pytest.mark.parametrize(
     ("name", "kind", "table"),
     [
