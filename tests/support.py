@@ -115,6 +115,6 @@ class Tables:
 
     def check(self, query: str, result) -> None:
         """Assert that `result` has the columns and rows that the query's SQL statement gives."""
-        expected = self.expected(query)
-        assert result.columns == expected.column_names
-        assert bag(result) == bag(expected.to_pylist())
+        actual, expected = result if isinstance(result, pa.Table) else result.toArrow(), self.expected(query)
+        assert actual.column_names == expected.column_names
+        assert bag(actual.to_pylist()) == bag(expected.to_pylist())

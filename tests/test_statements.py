@@ -1,5 +1,7 @@
 """Every query that has an SQL statement gives exactly the statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pagekeep.cli import named_queries
@@ -11,10 +13,27 @@ from pagekeep.sources.files import list_folder
 from pagekeep.sources.outputs import Output
 from pagekeep.sources.tables import load, load_all
 
+NAMES = [name for name in stated_queries() if name in named_queries()]
+
+
+@pytest.fixture(scope="module", params=["odd", "delivered"])
+def results(request, spark):
+    """Some tables, and the selected queries' future results on them. Small queries mostly wait, so they overlap."""
+    tables = request.getfixturevalue(request.param)
+    selected = {item.callspec.params.get("name") for item in request.session.items if hasattr(item, "callspec")}
+
+    def run(name: str):
+        return named_queries()[name](spark, tables.path).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        futures = {name: pool.submit(run, name) for name in NAMES if name in selected}
+    return tables, futures
+
 
-@pytest.mark.parametrize("name", [name for name in stated_queries() if name in named_queries()])
-def test_query_matches_its_statement(spark, tables, name):
-    tables.check(name, named_queries()[name](spark, tables.path))
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_its_statement(results, name):
+    tables, futures = results
+    tables.check(name, futures[name].result())
 
 
 def test_download_from_a_folder_of_lists(spark, odd, tmp_path):
