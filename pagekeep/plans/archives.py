@@ -3,6 +3,9 @@
 A damaged file never ends a job. Its readable records are used, and the file is listed in `damaged_files`.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from pagekeep.operators.balancing import balance_payload_join
 from pagekeep.operators.captures import sound_rows
 from pagekeep.operators.joins import skew_join
 from pagekeep.operators.records import RECORD_SOURCE_COLUMNS, build_records, with_record_identity
-from pagekeep.scratch import materialize, store
+from pagekeep.scratch import materialize, store, temporary
 from pagekeep.sources.manifests import write_manifest
 from pagekeep.sources.outputs import Output
 from pagekeep.sources.warc_reader import damage_of, header_value, records_of, responses_of, scan_warc
@@ -27,20 +30,20 @@ _PLACE = ["file_name", "record_offset", "record_bytes", "unread_bytes", "warc_ty
 _IDENTITY = ["target_uri", "warc_date"]
 
 
-def _scanned_once(scan: DataFrame, part: str, *columns: Column | str) -> DataFrame:
+@contextmanager
+def _scanned_once(scan: DataFrame, part: str, *columns: Column | str) -> Iterator[DataFrame]:
     """Keep `columns` of a scan, so that the files are inflated only once, and report the damaged ones in `part`."""
-    kept = materialize(scan.select(*_PLACE, *columns), "archive-scan")
-    damage_of(kept).write.parquet(f"{part}/{DAMAGED_FILES}")
-    return kept
+    with temporary(scan.select(*_PLACE, *columns), "archive-scan") as scanned:
+        damage_of(scanned).write.parquet(f"{part}/{DAMAGED_FILES}")
+        yield scanned
 
 
 def build_index(files: DataFrame, output: Output) -> DataFrame:
     """Publish and return `index`: the URL, date, status and place of every record, sorted by page and date."""
     described = (*_IDENTITY, page_of("target_uri").alias("page"), "status", "content_type")
-    with output.publish(replace=True) as part:
-        records = records_of(_scanned_once(scan_warc(files), part, *described))
+    with output.publish(replace=True) as part, _scanned_once(scan_warc(files), part, *described) as scanned:
         # With the place as the last sort key, the many records of one page and date can be split over tasks.
-        return store(records.orderBy("page", "warc_date", "file_name", "record_offset"), f"{part}/index")
+        return store(records_of(scanned).orderBy("page", "warc_date", "file_name", "record_offset"), f"{part}/index")
 
 
 def verify(files: DataFrame) -> DataFrame:
@@ -78,9 +81,10 @@ def merge(files: DataFrame, output_dir: str, name: str) -> Archive:
     the number of `copies`.
     """
     identity = [*(empty_if_null(column).alias(column) for column in _IDENTITY), sha256("body").alias("body_sha256")]
-    with archive_output(files.sparkSession, output_dir, name).publish(replace=True) as part:
+    output, scan = archive_output(files.sparkSession, output_dir, name), scan_warc(files, bodies=True, members=True)
+    with output.publish(replace=True) as part, _scanned_once(scan, part, *identity, "member") as scanned:
         kept = (
-            responses_of(_scanned_once(scan_warc(files, bodies=True, members=True), part, *identity, "member"))
+            responses_of(scanned)
             .groupBy(*_IDENTITY, "body_sha256")
             .agg(
                 F.expr("min(struct(file_name AS source_file, record_offset AS source_offset, member)) AS kept"),
@@ -107,10 +111,10 @@ def unpack(files: DataFrame, output: Output) -> DataFrame:
         F.col("body").alias("content"),
     )
     scan = scan_warc(files, bodies=True).withColumn("body_sha256", sha256("body"))
-    with output.publish(replace=True) as part:
-        responses = responses_of(_scanned_once(scan, part, *described))
+    with output.publish(replace=True) as part, _scanned_once(scan, part, *described) as scanned:
+        responses = responses_of(scanned)
         responses.select("file_path", "content").dropDuplicates(["file_path"]).write.parquet(f"{part}/payloads")
-        manifest = responses.drop("record_bytes", "warc_type", "content")
+        manifest = store(responses.drop("record_bytes", "warc_type", "content"), f"{part}/rows")
         write_manifest(manifest, f"{part}/manifest")
     return manifest
 
@@ -123,9 +127,8 @@ def extend(manifest: DataFrame, payloads: DataFrame, files: DataFrame, output_di
     output = archive_output(manifest.sparkSession, output_dir, name)
     rows = with_record_identity(sound_rows(manifest).select(RECORD_SOURCE_COLUMNS))
     own = output.read(LOG, "target_uri string, warc_date string, file_name string").where("file_name IS NOT NULL")
-    with output.publish() as part:
-        others = responses_of(_scanned_once(scan_warc(files), part, *_IDENTITY))
-        held = others.select(_IDENTITY).unionByName(own.select(_IDENTITY)).distinct()
+    with output.publish() as part, _scanned_once(scan_warc(files), part, *_IDENTITY) as scanned:
+        held = responses_of(scanned).select(_IDENTITY).unionByName(own.select(_IDENTITY)).distinct()
         missing = materialize(skew_join(rows, held, _IDENTITY, "left_anti").drop(*_IDENTITY).distinct(), "unarchived")
         records = (
             build_records(*balance_payload_join(missing, payloads))

@@ -98,7 +98,7 @@ def convert_files(files: DataFrame, payloads: DataFrame | str, output_dir: str,
     combined = publish_combined(files, Output(files.sparkSession, f"{output_dir}/{name}.manifest"))
     manifest = combined.rows.select("file_name", "redirect_url", *RECORD_SOURCE_COLUMNS)
     if not isinstance(payloads, DataFrame):
-        payloads = read_payloads(route_responses(manifest).where("route = 'payload'"), payloads)
+        payloads = read_payloads(route_responses(manifest).where("route = 'payload'"), payloads, exact=False)
     summary = convert(manifest, payloads, output_dir, name, **options).summary()
     return summary.selectExpr(f"{combined.files}L AS files_combined", "*")
 

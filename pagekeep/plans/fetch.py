@@ -17,7 +17,7 @@ from pagekeep.operators.seeds import rejected_seeds, requests_of
 from pagekeep.operators.selection import pending_captures
 from pagekeep.plans.download import DownloadFolder, note_rows, save_payloads
 from pagekeep.reports.planning import merged_windows
-from pagekeep.scratch import materialize, materialize_measured
+from pagekeep.scratch import materialize_measured, temporary
 from pagekeep.sources.remote import RemoteArchive
 
 _WINDOW = ["page", "window_start", "window_end"]
@@ -59,10 +59,9 @@ def fetch(
     steps = math.ceil(measured["n"] / (captures_per_worker * archive.workers))
     for step in range(steps)[:stop_after]:
         share = pending.where(F.pmod(F.xxhash64(*CAPTURE_KEY), F.lit(steps)) == step)
-        attempts = materialize(archive.fetch_bodies(share), "fetched").withColumn(
-            "file_path", F.when(F.col("response").startswith("2"), _file_path())
-        )
-        with folder.publish() as part:
+        file_path = F.when(F.col("response").startswith("2"), _file_path())
+        fetched = archive.fetch_bodies(share).withColumn("file_path", file_path)
+        with temporary(fetched, "fetched") as attempts, folder.publish() as part:
             note_rows(attempts.where("error IS NULL"), part)
             save_payloads(attempts.where("file_path IS NOT NULL"), part)
             attempts.drop("content").withColumn("fetched_at", F.current_timestamp()).write.parquet(f"{part}/log")

@@ -127,11 +127,11 @@ def write_files(files: DataFrame, folder: str, name_column: str = "file_name") -
     checked.mapInArrow(save, "name string").write.format("noop").mode("append").save()
 
 
-def read_payloads(manifest: DataFrame, root: str) -> DataFrame:
+def read_payloads(manifest: DataFrame, root: str, *, exact: bool = True) -> DataFrame:
     """Load the files that `manifest` names under `root`, as `file_path` and `content`.
 
     A path is relative to `root`, or absolute and inside it. One that names no regular file there gives no row; any
-    other read error fails the task.
+    other read error fails the task. Unless `exact`, spellings such as `./a` and `a//b` also name their file.
     """
     require_columns(manifest, "the manifest", "file_path")
     folder = Folder(qualify(manifest.sparkSession, root))
@@ -146,6 +146,8 @@ def read_payloads(manifest: DataFrame, root: str) -> DataFrame:
     prefix = folder.path.rstrip("/") + "/"
     path = F.col("file_path")
     relative = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
+    if not exact:
+        relative = F.regexp_replace(relative, r"^\./|(?<=/)\.?/", "")
     return (
         manifest.select("file_path")
         .distinct()

@@ -13,7 +13,7 @@ import shutil
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
-from contextlib import closing
+from contextlib import closing, contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -21,10 +21,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from pagekeep.functions.digests import warc_digest
-from pagekeep.scratch import materialize_measured, scratch_path, store
+from pagekeep.scratch import scratch_path, store, temporary
 from pagekeep.sources.files import TASK_BYTES, io_tasks
 from pagekeep.sources.outputs import Output
 from pagekeep.sources.storage import Folder, qualify
@@ -194,10 +195,10 @@ def write_part(
                     described = described.append_column(field, values)
                 yield described
 
-    place = StructType.fromDDL("file_name string, record_offset bigint, record_bytes bigint")
-    schema = StructType(framed.drop("record", "member", "stem").schema.fields + place.fields)
+    framed = framed.withColumn("stem", stem).drop(*_PLACE.names)
+    schema = StructType([*framed.drop("record", "member", "stem").schema, *from_arrow_schema(_PLACE)])
     summary = Observation()
-    written = framed.withColumn("stem", stem).mapInArrow(write, schema)
+    written = framed.mapInArrow(write, schema)
     log = store(written.observe(summary, *counts, F.count("file_name").alias("records")), f"{part}/{LOG}")
     _discard_lost_attempts(Folder(part), log)
     Folder(part).write("summary.json", json.dumps(summary.get).encode())
@@ -217,7 +218,8 @@ def _discard_lost_attempts(part: Folder, log: DataFrame) -> None:
             part.discard(name)
 
 
-def _fill_files(framed: DataFrame, max_file_bytes: int) -> DataFrame:
+@contextmanager
+def _well_filled(framed: DataFrame, max_file_bytes: int) -> Iterator[DataFrame]:
     """Compress first and then give every task at least a file's worth, so that few files come out small."""
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,9 +227,10 @@ def _fill_files(framed: DataFrame, max_file_bytes: int) -> DataFrame:
             yield described.append_column("member", pa.array(members, pa.binary()))
 
     schema = StructType(framed.drop("record", "member").schema.fields).add("member", "binary")
-    size = F.expr("coalesce(sum(length(member)), 0)")
-    members, measured = materialize_measured(framed.mapInArrow(compress, schema), "members", size=size)
-    return members.coalesce(max(1, measured["size"] // max_file_bytes))
+    measured = framed.mapInArrow(compress, schema).selectExpr("*", "length(member) AS record_bytes")
+    with temporary(measured, "members") as members:
+        size = members.agg(F.sum("record_bytes")).first()[0] or 0
+        yield members.coalesce(max(1, size // max_file_bytes))
 
 
 def _join_files(shards: Archive, part: Folder, target: Folder, file_name: str) -> Archive:
@@ -293,7 +296,6 @@ def write_warc(
         shards = write_part(framed, part, F.lit(name), counts=counts)
         return _join_files(shards, Folder(part), Folder(target), name + SUFFIX)
 
-    if max_file_bytes is not None:
-        framed = _fill_files(framed, max_file_bytes)
-    with archive_output(spark, output_dir, name).publish(replace=True) as part:
-        return write_part(framed, part, F.lit(name), counts=counts, max_file_bytes=max_file_bytes or DEFAULT_FILE_BYTES)
+    arranged = nullcontext(framed) if max_file_bytes is None else _well_filled(framed, max_file_bytes)
+    with arranged as rows, archive_output(spark, output_dir, name).publish(replace=True) as part:
+        return write_part(rows, part, F.lit(name), counts=counts, max_file_bytes=max_file_bytes or DEFAULT_FILE_BYTES)

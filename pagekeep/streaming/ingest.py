@@ -12,7 +12,7 @@ from pagekeep.operators.records import build_records
 from pagekeep.operators.seeds import LINK_PREFIX, reach_of, requests_of
 from pagekeep.operators.selection import pending_captures, selected_rows, sum_open_windows, windows_by_bucket
 from pagekeep.plans.convert import Conversion, reported_counts
-from pagekeep.scratch import materialize
+from pagekeep.scratch import materialize, temporary
 from pagekeep.sources.manifests import MANIFEST_COLUMNS, read_manifest
 from pagekeep.sources.outputs import Output
 from pagekeep.sources.storage import Folder, qualify
@@ -36,13 +36,13 @@ def follow_index(
     windows = windows_by_bucket(requests, reach).selectExpr("*", "page AS prefix", "1 AS requests")
 
     def write(batch: DataFrame, batch_no: int, part: str) -> None:
-        selected = selected_rows(requests, sound_rows(batch), reach).select("prefix", "bucket", "epoch", *CAPTURE_KEY)
-        selected = materialize(selected.distinct(), "selected")
-        counted = sum_open_windows(selected, windows, ["requests"], reach)
-        # Spark knows the stored batch's size, and if it is small, filters the manifest by it instead of shuffling that.
-        noted = followed_captures(output).join(selected, CAPTURE_KEY, "left_semi")
-        new = pending_captures(counted, noted).groupBy(CAPTURE_KEY).agg(F.sum("requests").alias("requests"))
-        new.write.parquet(f"{part}/manifest")
+        rows = selected_rows(requests, sound_rows(batch), reach).select("prefix", "bucket", "epoch", *CAPTURE_KEY)
+        with temporary(rows.distinct(), "selected") as selected:
+            counted = sum_open_windows(selected, windows, ["requests"], reach)
+            # Spark knows the stored batch's size. A small one filters the manifest, which then isn't shuffled.
+            noted = followed_captures(output).join(selected, CAPTURE_KEY, "left_semi")
+            new = pending_captures(counted, noted).groupBy(CAPTURE_KEY).agg(F.sum("requests").alias("requests"))
+            new.write.parquet(f"{part}/manifest")
 
     return start_publishing(captures, output, write, every=every)
 

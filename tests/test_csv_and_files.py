@@ -85,6 +85,8 @@ def test_payloads_are_read_whatever_their_names_but_only_inside_the_root(spark,
     no_files += ["../outside", f"{tmp_path}/outside"]
     manifest = frame(spark, "file_path string", [(path,) for path in [*files, *files, f"{root}/empty", *no_files]])
     assert bag(read_payloads(manifest, root)) == bag([*files.items(), (f"{root}/empty", b"")])
+    respelled = bag(read_payloads(manifest, root, exact=False)) - bag(read_payloads(manifest, root))
+    assert respelled == bag([("./empty", b""), ("_d//.h", b"1")])
 
 
 def test_files_are_never_written_outside_their_folder(spark, tmp_path):

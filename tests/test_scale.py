@@ -12,8 +12,8 @@ from pagekeep.operators.seeds import LINK_PREFIX, requests_of
 from pagekeep.operators.selection import harvest
 from pagekeep.queries import captures, conversions, downloads, manifests
 from pagekeep.reports import planning
-from pagekeep.scratch import shared_folder
-from tests.support import final_plan, settings
+from pagekeep.scratch import shared_folder, temporary
+from tests.support import final_plan, local, settings
 
 # Nothing is small enough to be broadcast, and a few kilobytes make a partition skewed.
 AS_IF_LARGE = {
@@ -87,6 +87,13 @@ def test_large_groups_are_cut_down_before_they_are_shuffled(spark, odd, query):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(query(spark, odd.path)))
 
 
+def test_a_temporary_table_lives_in_the_shared_folder_until_its_block_ends(spark):
+    with temporary(spark.range(3), "numbers") as numbers:
+        file = local(numbers.inputFiles()[0])
+        assert numbers.count() == 3 and file.is_relative_to(local(shared_folder(spark)))
+    assert not file.parent.exists() and file.parent.parent.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
