@@ -53,9 +53,13 @@ class Output:
         """The labels of the current parts. A restarted job skips the work whose label is here."""
         return {label for label, _ in self.labelled_parts()}
 
-    def read(self, table: str, schema: str | None = None) -> DataFrame:
-        """The Parquet subfolder `table` of the current parts that have it. With a `schema`, none need have it."""
-        paths = [f"{part}/{table}" for part in self.parts() if Folder(part).has_folder(table)]
+    def read(self, table: str, schema: str | None = None, parts: list[str] | None = None) -> DataFrame:
+        """The Parquet subfolder `table` of the current parts that have it. With a `schema`, none need have it.
+
+        Reads that must agree with each other while a job goes on publishing pass the same `parts`.
+        """
+        parts = self.parts() if parts is None else parts
+        paths = [f"{part}/{table}" for part in parts if Folder(part).has_folder(table)]
         if schema is not None:
             return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
         if not paths:

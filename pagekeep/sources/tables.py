@@ -49,4 +49,4 @@ def load_stream(spark: SparkSession, tables_dir: str, name: str, **options: str)
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop joins and unions with them."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS blank) LIMIT 0")

@@ -180,14 +180,17 @@ class PayloadArrivals:
                 skew_join(new_rows, known_files, "file_path", "left").write.parquet(f"{part}/rows")
             finally:
                 batch.unpersist()
-            awaited = self._waiting().select("file_path").distinct()
+            awaited = self._output.read("rows", self._ROWS).where("stored_at IS NULL").select("file_path").distinct()
             new_files.join(awaited, "file_path", "left_semi").write.parquet(f"{part}/late_files")
 
         return start_publishing(events, self._output, write, every=every)
 
     def read(self) -> DataFrame:
-        completed = skew_join(self._waiting(), self._output.read("late_files", self._FILES), "file_path", "left")
-        rows = self._output.read("rows", self._ROWS).where("stored_at IS NOT NULL").unionByName(completed)
+        parts = self._output.parts()
+        stored = self._output.read("rows", self._ROWS, parts)
+        waiting = stored.where("stored_at IS NULL").drop("stored_at", "body_bytes")
+        completed = skew_join(waiting, self._output.read("late_files", self._FILES, parts), "file_path", "left")
+        rows = stored.where("stored_at IS NOT NULL").unionByName(completed)
         delay = F.expr("unix_micros(stored_at) - unix_micros(fetched_at)")
         in_time = delay.between(-self._before // _MICROSECOND, self._after // _MICROSECOND)
         return rows.withColumn("arrived", F.coalesce(in_time, F.lit(False))).selectExpr(
@@ -198,6 +201,3 @@ class PayloadArrivals:
             "IF(arrived, stored_at, NULL) AS stored_at",
             "IF(arrived, body_bytes, NULL) AS body_bytes",
         )
-
-    def _waiting(self) -> DataFrame:
-        return self._output.read("rows", self._ROWS).where("stored_at IS NULL").drop("stored_at", "body_bytes")

@@ -56,8 +56,9 @@ class UpsertTable:
     compact_after: int = 32
 
     def read(self) -> DataFrame:
-        stored = self._stored()
-        return (self._latest(stored) if len(self.output.parts()) > 1 else stored).drop("batch_no")
+        parts = self.output.parts()
+        stored = self._stored(parts)
+        return (self._latest(stored) if len(parts) > 1 else stored).drop("batch_no")
 
     def follow(
         self,
@@ -79,8 +80,8 @@ class UpsertTable:
 
         return start_publishing(stream, self.output, write, every=every, mode="update", replaces=compacts)
 
-    def _stored(self) -> DataFrame:
-        return self.output.read("rows", f"{self.schema}, batch_no bigint")
+    def _stored(self, parts: list[str] | None = None) -> DataFrame:
+        return self.output.read("rows", f"{self.schema}, batch_no bigint", parts)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest = F.max("batch_no").over(Window.partitionBy(*self.keys))

@@ -224,5 +224,6 @@ def test_each_category_gets_a_folder_of_its_own(spark, odd, tmp_path):
     folders = {file.parent for file in tmp_path.rglob("*.warc.gz")}
     assert {folder.parent for folder in folders} == {part}
     assert part / "games" in folders
+    assert set(Counter((file.parent, file.name.split("-")[-3]) for file in tmp_path.rglob("*.warc.gz")).values()) == {1}
     written = sorted(len(plain.read_warc_folder(folder)) for folder in folders)
     assert written == sorted(row["total"] - row["skipped"] for row in counts)

@@ -76,6 +76,14 @@ def test_breadth_first_goes_to_any_depth(spark):
     assert bag(graph.breadth_first(edges, starts)) == bag([("a00", 0, None), ("alone", 0, None), *expected])
 
 
+def test_page_rank_of_a_graph_with_a_hub(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_HUB_EDGES", 2)
+    edges = frame(spark, "source int, target int", [(0, 1), (0, 2), (0, 3)])
+    ranks = graph.page_rank(frame(spark, "node int", [(4,)]), edges, damping=0.75)
+    expected = [(0, 0, 3, 4 / 23), (4, 0, 0, 4 / 23), *((leaf, 1, 0, 5 / 23) for leaf in (1, 2, 3))]
+    assert bag(ranks) == bag(expected)
+
+
 def test_a_cover_holds_every_item_and_no_needless_set(spark):
     draw = random.Random(5)
     items = [sorted(draw.sample(range(40), draw.randint(2, 5))) for _ in range(120)]
