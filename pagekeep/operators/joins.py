@@ -15,5 +15,6 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how
     broadcast instead is left to Spark, which checks its size.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    key_hash = F.xxhash64(*keys).alias("key_hash")
-    return rows.select("*", key_hash).join(lookup.select("*", key_hash), ["key_hash", *keys], how).drop("key_hash")
+    key_hash = F.expr(f"xxhash64({', '.join(keys)})")
+    rows, lookup = (side.withColumn("key_hash", key_hash) for side in (rows, lookup))
+    return rows.join(lookup, ["key_hash", *keys], how).drop("key_hash")

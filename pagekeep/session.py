@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Compressing records is much work for few shuffled bytes, so small jobs should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Payload rows can be megabytes each, which makes the usual 4,096 rows in a batch too many.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Streams keep the state of every page or window for good, which needs a store that isn't bound by the heap.
@@ -17,6 +19,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job has more stages than the usual cache of generated classes holds, and loops and streams repeat them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python call site of every column operation costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
