@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HYPERLINK = r"""(?i)href=["']?(https?://[^"'\s>]*+)["'\s>]"""
-_EMBED = r"""(?i)src=["']?([^"'\s>]++)["'\s>]"""
+# A link that is never closed matches without a group, or the search would run to the end again from every `=` in it.
+_HYPERLINK = r"""(?is)href=["']?(?=https?://)(?:([^"'\s>]++)["'\s>]|.+)"""
+_EMBED = r"""(?is)src=["']?(?=[^"'\s>])(?:([^"'\s>]++)["'\s>]|.+)"""
 
 
 def text_of(content: Column) -> Column:
@@ -12,14 +13,18 @@ def text_of(content: Column) -> Column:
     return F.make_valid_utf8(content.cast("string"))
 
 
+def _closed_links(content: Column, pattern: str) -> Column:
+    return F.array_distinct(F.array_remove(F.regexp_extract_all(text_of(content), F.lit(pattern), 1), ""))
+
+
 def hyperlinks(content: Column) -> Column:
     """The distinct absolute HTTP(S) URLs that follow an `href=`."""
-    return F.array_distinct(F.regexp_extract_all(text_of(content), F.lit(_HYPERLINK), 1))
+    return _closed_links(content, _HYPERLINK)
 
 
 def embeds(content: Column) -> Column:
     """The distinct links, absolute or relative, that follow a `src=`."""
-    return F.array_distinct(F.regexp_extract_all(text_of(content), F.lit(_EMBED), 1))
+    return _closed_links(content, _EMBED)
 
 
 def words(content: Column) -> Column:
