@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pagekeep.scratch import store
 from pagekeep.sources.outputs import Output
-from pagekeep.sources.storage import Folder
+from pagekeep.sources.storage import SparkFolder
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +38,8 @@ def load_model(output: Output) -> LogisticRegressionModel | None:
     parts = output.parts()
     if not parts:
         raise FileNotFoundError(f"no model has been published in {output.uri}")
-    return LogisticRegressionModel.load(f"{parts[-1]}/model") if Folder(parts[-1]).has_folder("model") else None
+    part = SparkFolder(output.spark, parts[-1])
+    return LogisticRegressionModel.load(f"{part.uri}/model") if part.has("model") else None
 
 
 def with_score(rows: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:

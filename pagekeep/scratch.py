@@ -3,13 +3,13 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from pagekeep.sources.outputs import Output
-from pagekeep.sources.storage import Folder, qualify
+from pagekeep.sources.storage import SparkFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,12 +50,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def temporary(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like `materialize`, for a table that is bulky or made again and again: it is removed when the block ends."""
-    parent, _, name = qualify(rows.sparkSession, scratch_path(rows.sparkSession, purpose)).rpartition("/")
+    parent, _, name = scratch_path(rows.sparkSession, purpose).rpartition("/")
     try:
         yield store(rows, f"{parent}/{name}")
     finally:
-        with suppress(OSError):
-            Folder(parent).discard(name)
+        SparkFolder(rows.sparkSession, parent).discard(name)
 
 
 def materialize_measured(rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -8,21 +8,23 @@ readers that are still running; `Output.superseded` lists them for whoever manag
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagekeep.sources.storage import Folder, qualify
+from pagekeep.sources.storage import SparkFolder
 from pagekeep.sources.tables import empty_table
 
+_MARKERS = "_published"
+
 
 class Output:
     """One output folder. It has one writer at a time and any number of readers."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.uri = qualify(spark, path)
-        self._markers = Folder(f"{self.uri}/_published")
+        self._folder = SparkFolder(spark, path)
+        self.uri = self._folder.uri
 
     @contextmanager
     def publish(self, label: str = "run", *, replace: bool = False) -> Iterator[str]:
@@ -31,11 +33,10 @@ class Output:
         try:
             yield f"{self.uri}/{part}"
         except Exception:
-            with suppress(OSError):
-                Folder(self.uri).discard(part)
+            self._folder.discard(part)
             raise
-        marker = f"{len(self._markers.sizes()):010d}.{'replace' if replace else 'add'}.{part}"
-        self._markers.create(marker).close()
+        marker = f"{len(self._folder.names_in(_MARKERS)):010d}.{'replace' if replace else 'add'}.{part}"
+        self._folder.touch(f"{_MARKERS}/{marker}")
 
     def parts(self) -> list[str]:
         """The URIs of the current parts, oldest first."""
@@ -59,7 +60,7 @@ class Output:
         Reads that must agree with each other while a job goes on publishing pass the same `parts`.
         """
         parts = self.parts() if parts is None else parts
-        paths = [f"{part}/{table}" for part in parts if Folder(part).has_folder(table)]
+        paths = [f"{part}/{table}" for part in parts if self._folder.has(f"{part}/{table}")]
         if schema is not None:
             return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
         if not paths:
@@ -68,7 +69,7 @@ class Output:
 
     def _history(self) -> tuple[list[str], list[str]]:
         superseded, current = [], []
-        for marker in self._markers.sizes():
+        for marker in self._folder.names_in(_MARKERS):
             _, action, part = marker.split(".", 2)
             if action == "replace":
                 superseded += current

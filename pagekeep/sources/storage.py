@@ -1,15 +1,18 @@
 """Plain file access on shared storage, by the same URIs in every process.
 
-Spark's file sources skip empty files and names that start with `_` or `.`, and fail on names with `:`. Mirrored sites
-have all of these, so their files are opened through Arrow's file systems instead.
+`SparkFolder` manages tables through Spark's own connectors, so it works wherever Spark can write. `Folder` opens files
+from Python, through Arrow's file systems: Spark's file sources skip empty files and names that start with `_` or `.`,
+and fail on names with `:`, and mirrored sites have all of these.
 """
 
 import io
 import posixpath
 import uuid
+from contextlib import suppress
 from typing import BinaryIO
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -17,10 +20,43 @@ from pyspark.sql import SparkSession
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+class SparkFolder:
+    """A folder as the session sees it. It can't be sent to tasks."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(str(path))
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._system.makeQualified(given)
+        self.uri: str = self._path.toString()
+
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder at `name`, which is relative or a whole URI."""
+        return self._system.exists(self._new_path(self._path, name))
+
+    def names_in(self, subfolder: str) -> list[str]:
+        """The sorted names in `subfolder`, fetched in one call however many there are."""
+        if not self.has(subfolder):
+            return []
+        listing = self._system.listStatus(self._new_path(self._path, subfolder))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        lines = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(map(posixpath.basename, lines.splitlines()))
+
+    def touch(self, name: str) -> None:
+        """Create an empty file that doesn't exist yet."""
+        self._system.create(self._new_path(self._path, name), False).close()
+
+    def discard(self, name: str) -> None:
+        """Remove, as far as possible, a subfolder that the running job has made and no longer needs."""
+        with suppress(Py4JJavaError):
+            self._system.delete(self._new_path(self._path, name), True)
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """`path` as an absolute URI, resolved as Spark's readers and writers would resolve it."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+    return SparkFolder(spark, path).uri
 
 
 class Folder:
@@ -52,9 +88,6 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self._system.get_file_info(self._at(name)).is_file
 
-    def has_folder(self, name: str) -> bool:
-        return self._system.get_file_info(self._at(name)).type == fs.FileType.Directory
-
     def open(self, name: str) -> BinaryIO:
         return io.BufferedReader(self._system.open_input_file(self._at(name)), buffer_size=1 << 16)
 
@@ -76,10 +109,8 @@ class Folder:
         self._system.move(self._at(draft), self._at(name))
 
     def discard(self, name: str) -> None:
-        """Remove a file or folder that the running job has made and will not publish."""
-        if self.has_folder(name):
-            self._system.delete_dir(self._at(name))
-        elif self.has_file(name):
+        """Remove a file that the running job has made and will not publish."""
+        if self.has_file(name):
             self._system.delete_file(self._at(name))
 
     def _at(self, name: str) -> str:

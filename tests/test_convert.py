@@ -114,6 +114,7 @@ def test_a_lost_task_leaves_no_record_twice(spark, tmp_path):
 def test_reading_back_a_damaged_archive_is_an_error(inputs, tmp_path):
     archive = convert(*inputs, tmp_path, "all").archive
     file = next(tmp_path.rglob("*.warc.gz"))
+    # The damage is made up for the test.
     file.write_bytes(file.read_bytes()[:-3])
     with pytest.raises(PySparkException, match="damaged archive file"):
         archive.records().count()

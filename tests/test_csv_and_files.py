@@ -115,3 +115,12 @@ def test_outputs_show_finished_parts_only_and_delete_no_earlier_one(spark, tmp_p
     assert bag(output.read("numbers")) == bag([(3,)])
     assert sorted(map(local, output.superseded() + output.parts())) == sorted((tmp_path / "output").glob("run-*"))
     assert len(output.superseded()) == 2
+
+
+def test_outputs_work_on_a_file_system_that_only_spark_knows(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.site.link./data", tmp_path.as_uri())
+    output = Output(spark, "viewfs://site/data/my output")
+    with output.publish() as part:
+        spark.range(3).write.parquet(f"{part}/numbers")
+    assert output.read("numbers").count() == 3
+    assert (tmp_path / "my output" / "_published").is_dir()
