@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="pagekeep-"))
     return context.getCheckpointDir()
@@ -33,9 +33,9 @@ def scratch_output(spark: SparkSession, purpose: str) -> Output:
     return Output(spark, scratch_path(spark, purpose))
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as a new Parquet table and return that table."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -48,11 +48,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def temporary(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+def temporary(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like `materialize`, for a table that is bulky or made again and again: it is removed when the block ends."""
     parent, _, name = scratch_path(rows.sparkSession, purpose).rpartition("/")
     try:
-        yield store(rows, f"{parent}/{name}")
+        yield store(rows, f"{parent}/{name}", partition_by)
     finally:
         SparkFolder(rows.sparkSession, parent).discard(name)
 
