@@ -1,0 +1,42 @@
+"""Pair each document with the next one, in one shuffle and without a window over the whole table."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from pagekeep.llm.columns import let, spare_name
+
+_RANGES_PER_PARTITION = 32
+
+
+def with_next_document(docs: DataFrame, value: Column, name: str = "next") -> DataFrame:
+    """Add, as `name`, the `value` of the next document by ascending `doc_id`. After the last comes the first.
+
+    Null ids come first, and rows with one id are ordered by text. The ids are cut into ranges at a sample of them,
+    32 for each shuffle partition. The document that opens a range also visits the range before it, as its last row.
+    """
+    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
+    ids = docs.select(order.alias("id"))
+    wanted = _RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least, rows = ids.agg(F.coalesce(F.min("id"), F.lit(0)), F.count("*")).first()
+    sample = ids.where(F.pmod(F.xxhash64("id"), F.lit(rows // wanted + 2)) == 0).distinct()
+    openers = sorted({least, *(row.id for row in sample.collect())})
+    table = F.split(F.lit(",".join(map(str, openers))), ",").cast("array<long>")
+
+    def seats(home: Column) -> Column:
+        at_home = F.struct(home.alias("range"), F.lit(False).alias("visiting"))
+        visit = F.struct(F.pmod(home - 1, F.lit(len(openers))).alias("range"), F.lit(True).alias("visiting"))
+        return F.when(table[home] == order, F.array(at_home, visit)).otherwise(F.array(at_home))
+
+    number, visiting, following = (spare_name(docs, part) for part in ("range", "visiting", "following"))
+    seated = docs.select("*", F.inline(let(_last_at_most(table, len(openers), order), seats)).alias(number, visiting))
+    in_order = Window.partitionBy(number).orderBy(visiting, order, "text")
+    paired = seated.withColumn(following, F.lead(value).over(in_order)).where(~F.col(visiting))
+    return paired.withColumn(name, F.col(following)).drop(number, visiting, following)
+
+
+def _last_at_most(ascending: Column, size: int, value: Column) -> Column:
+    """The index of the last element that doesn't exceed `value`, by binary search."""
+    steps = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(ascending, at + step) <= value, at + step).otherwise(at)
+    )
