@@ -1,0 +1,18 @@
+-- The columns of quality_verdicts that depend on one text alone, for DuckDB.
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
+           unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS eight_words
+    FROM texts
+), repeated AS (
+    SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, eight_words) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT start + step) AS n FROM repeated, range(8) AS steps(step) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM texts LEFT JOIN covered USING (doc_id)

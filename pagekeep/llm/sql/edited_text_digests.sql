@@ -1,0 +1,10 @@
+-- The edited texts whose fingerprints paragraph_fingerprints takes, for DuckDB.
+WITH paired AS (
+    SELECT doc_id, coalesce(text, '') AS own,
+           coalesce(lead(coalesce(text, '')) OVER by_id, first_value(coalesce(text, '')) OVER by_id) AS following
+    FROM documents
+    WINDOW by_id AS (ORDER BY doc_id)
+)
+SELECT doc_id, length(own) AS n_chars,
+       sha256(left(own, length(own) - length(own) // 2) || left(following, length(own) // 2)) AS edited_sha256
+FROM paired
