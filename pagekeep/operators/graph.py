@@ -1,14 +1,21 @@
 """Graph algorithms over tables of `source` and `target`. They run until they converge, however long that takes.
 
-Every pass is stored in the shared checkpoint folder, so a lost executor costs one pass at most. Hubs are handled by
-aggregating before each shuffle and by joins that can split a hot key; no node's neighbours are ever collected.
+Every pass is stored in the shared checkpoint folder, so a lost executor costs one pass at most, and is released when
+the next is done. Hubs are handled by aggregating before each shuffle and by joins that can split a hot key; no node's
+neighbours are ever collected.
 """
 
+import itertools
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagekeep.operators.joins import skew_join
-from pagekeep.scratch import materialize, materialize_measured
+from pagekeep.scratch import materialize, materialize_measured, release
 
 _LEVELS_BEFORE_MERGING = 8
 _RANK_STEPS_PER_PASS = 8
@@ -16,6 +23,9 @@ _RANK_STEPS_PER_PASS = 8
 # A node with more edges than this would slow down the task that gets all of them.
 _HUB_EDGES = 1_000_000
 
+# Fewer edges than this aren't worth a task of their own.
+_FEW_EDGES = 20_000
+
 
 def follow_chains(steps: DataFrame) -> DataFrame:
     """For each `source`, which has one step, the `final` node of its chain and the `hops`; both null for a loop.
@@ -36,9 +46,11 @@ def follow_chains(steps: DataFrame) -> DataFrame:
             "hops + coalesce(onward.hops, 0) AS hops",
             "coalesce(onward.ended, true) AS ended",
         )
+        before = chains
         chains, measured = materialize_measured(
             jumped.unionByName(chains.where("ended")), "chains", open=F.expr("count_if(NOT ended)")
         )
+        release(before)
     return chains.selectExpr("source", "IF(ended, target, NULL) AS final", "IF(ended, hops, NULL) AS hops")
 
 
@@ -51,7 +63,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("source != target").selectExpr(
         "greatest(source, target) AS node", "least(source, target) AS neighbour"
     )
-    links = materialize(links.distinct(), "ties")
+    links = before = materialize(links.distinct(), "ties")
     while True:
         around = links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)").distinct()
         summaries = around.groupBy("node").agg(
@@ -59,6 +71,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         unsettled = F.expr("count_if(neighbour < node AND degree > 1)")
         around, measured = materialize_measured(skew_join(around, summaries, "node"), "stars", unsettled=unsettled)
+        release(before)
+        before = around
         if not measured["unsettled"]:
             return around.selectExpr("node", "lowest AS component").distinct()
         large_stars = around.where("neighbour > node").selectExpr("neighbour AS node", "lowest AS neighbour")
@@ -68,27 +82,50 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
 
 
+@contextmanager
+def _joinable_by_node(links: DataFrame, count: int, has_hubs: bool) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function that joins `count` stored `links` with a table by `node`, as every step of a loop has to.
+
+    The links are partitioned and sorted once and cached, so that steps neither shuffle nor sort them. A lost partition
+    is read from the stored table again. Only links with hubs are shuffled every time, which lets Spark split these.
+    """
+    if has_hubs:
+        yield lambda other, how: skew_join(links, other, "node", how)
+        return
+    tasks = count // _HUB_EDGES + min(links.sparkSession.sparkContext.defaultParallelism, count // _FEW_EDGES) + 1
+    arranged = links.repartition(tasks, "node").sortWithinPartitions("node").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        arranged.count()  # the planner trusts the arrangement only of a cache that is filled
+        yield lambda other, how: arranged.join(other.repartition(tasks, "node").hint("merge"), "node", how)
+    finally:
+        arranged.unpersist()
+
+
 def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each `node` reachable from `starts`, its `distance`, and as `via` the least node that leads to it that early."""
-    edges = materialize(edges.select("source", "target"), "edges")
-    frontier = materialize(starts.selectExpr("node", "0L AS distance", "string(NULL) AS via").distinct(), "level")
-    reached, distance = frontier, 0
-    while True:
-        distance += 1
-        arrivals = (
-            skew_join(edges, frontier.selectExpr("node AS source"), "source", "left_semi")
-            .groupBy(F.expr("target AS node"))
-            .agg(F.expr(f"{distance}L AS distance"), F.min("source").alias("via"))
-        )
-        unseen = skew_join(arrivals, reached.select("node"), "node", "left_anti")
-        frontier, measured = materialize_measured(unseen, "level", n=F.count("*"))
-        if not measured["n"]:
-            return reached
-        reached = reached.unionByName(frontier)
-        if distance % _LEVELS_BEFORE_MERGING == 0:
-            # Keeps the plan short, and lets the long tail of a deep graph skip the edges that it no longer needs.
-            reached = materialize(reached, "reached")
-            edges = materialize(skew_join(edges, reached.selectExpr("node AS target"), "target", "left_anti"), "edges")
+    links = materialize(edges.selectExpr("source AS node", "target"), "edges")
+    count, most = links.groupBy("node").count().selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+    levels = [materialize(starts.selectExpr("node", "0L AS distance", "string(NULL) AS via").distinct(), "level")]
+    with _joinable_by_node(links, count, has_hubs=most > _HUB_EDGES) as links_with:
+        for distance in itertools.count(1):
+            reached = reduce(DataFrame.unionByName, levels)
+            arrivals = (
+                links_with(levels[-1].select("node"), "left_semi")
+                .groupBy("target")
+                .agg(F.expr(f"{distance}L AS distance"), F.min("node").alias("via"))
+                .withColumnRenamed("target", "node")
+            )
+            unseen = skew_join(arrivals, reached.select("node"), "node", "left_anti")
+            frontier, measured = materialize_measured(unseen, "level", n=F.count("*"))
+            if not measured["n"]:
+                break
+            if len(levels) == _LEVELS_BEFORE_MERGING:
+                merged = materialize(reached, "reached")
+                release(*levels)
+                levels = [merged]
+            levels.append(frontier)
+    release(links, frontier)
+    return reached
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -109,36 +146,36 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         .agg(F.sum("arriving").alias("in_edges"), F.sum("leaving").alias("out_edges")),
         "degrees",
         nodes=F.count("*"),
+        edges=F.sum("out_edges"),
         hubs=F.expr(f"count_if(out_edges > {_HUB_EDGES})"),
     )
     shares = degrees.where("out_edges > 0").selectExpr("node AS source", f"{damping}D / out_edges AS share")
     links = materialize(skew_join(edges, shares, "source").withColumnRenamed("source", "node"), "links")
-
-    def links_with(state: DataFrame) -> DataFrame:
-        if counted["hubs"]:
-            return skew_join(links, state, "node", "left")
-        # The state is still partitioned by node from the step before, so a step takes a single shuffle.
-        return links.join(state.hint("merge"), "node", "left")
+    release(edges)
 
     # Only nodes with arriving edges have a state; the others keep their one unit.
     state, steps, error = degrees.selectExpr("node", "0D AS received", "1D AS fresh"), 0, float("inf")
-    while error > tolerance:
-        for _ in range(_RANK_STEPS_PER_PASS):
-            state = (
-                links_with(state)
-                .groupBy(F.expr("target AS node"))
-                .agg(
-                    F.expr("sum((1 + coalesce(received, 0)) * share) AS received"),
-                    F.expr("sum(coalesce(fresh, 0) * share) AS fresh"),
+    with _joinable_by_node(links, counted["edges"] or 0, has_hubs=counted["hubs"] > 0) as links_with:
+        while error > tolerance:
+            before = state
+            for _ in range(_RANK_STEPS_PER_PASS):
+                state = (
+                    links_with(state, "left")
+                    .groupBy(F.expr("target AS node"))
+                    .agg(
+                        F.expr("sum((1 + coalesce(received, 0)) * share) AS received"),
+                        F.expr("sum(coalesce(fresh, 0) * share) AS fresh"),
+                    )
                 )
+            steps += _RANK_STEPS_PER_PASS
+            state, measured = materialize_measured(
+                state,
+                "ranks",
+                received=F.expr("coalesce(sum(received), 0)"),
+                error=F.expr(f"coalesce(least(max(fresh), {steps + 1} * max(fresh / (1 + received))), 0)"),
             )
-        steps += _RANK_STEPS_PER_PASS
-        state, measured = materialize_measured(
-            state,
-            "ranks",
-            received=F.expr("coalesce(sum(received), 0)"),
-            error=F.expr(f"coalesce(least(max(fresh), {steps + 1} * max(fresh / (1 + received))), 0)"),
-        )
-        error = measured["error"]
+            release(before)
+            error = measured["error"]
+    release(links)
     score = f"(1 + coalesce(received, 0)) / {counted['nodes'] + measured['received']!r}D AS score"
     return degrees.join(state, "node", "left").selectExpr(*degrees.columns, score)

@@ -4,13 +4,19 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from pagekeep.sources.outputs import Output
 from pagekeep.sources.storage import SparkFolder
 
+# Where `materialize` has put each table of this process, and the tables of the innermost `scratch_scope`.
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may do without the setting."""
@@ -39,22 +45,48 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once and cut their lineage.
 
     Unlike an RDD checkpoint, a table lets later steps prune columns and tells the planner its true size.
     """
-    return store(rows, scratch_path(rows.sparkSession, purpose))
+    path = scratch_path(rows.sparkSession, purpose)
+    try:
+        table = store(rows, path, partition_by)
+    except Exception:
+        _discard(rows.sparkSession, path)
+        raise
+    _paths[table] = path
+    _scope.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` has returned and that nothing will read again. Any other is left alone."""
+    for table in tables:
+        if path := _paths.pop(table, None):
+            _discard(table.sparkSession, path)
 
 
 @contextmanager
 def temporary(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Like `materialize`, for a table that is bulky or made again and again: it is removed when the block ends."""
-    parent, _, name = scratch_path(rows.sparkSession, purpose).rpartition("/")
+    """Like `materialize`, for a table that is released when the block ends."""
+    table = materialize(rows, purpose, partition_by)
     try:
-        yield store(rows, f"{parent}/{name}", partition_by)
+        yield table
     finally:
-        SparkFolder(rows.sparkSession, parent).discard(name)
+        release(table)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release at the end of the block every table that was materialized in it, such as those of a micro-batch."""
+    token = _scope.set(tables := [])
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        release(*tables)
 
 
 def materialize_measured(rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -62,3 +94,8 @@ def materialize_measured(rows: DataFrame, purpose: str, **measures: Column) -> t
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
     return materialize(observed, purpose), observation.get
+
+
+def _discard(spark: SparkSession, path: str) -> None:
+    parent, _, name = path.rpartition("/")
+    SparkFolder(spark, parent).discard(name)

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": tmp_path_factory.mktemp("shared").as_uri(),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
     }

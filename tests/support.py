@@ -1,5 +1,6 @@
 """Build small inputs, and compare results as bags of rows."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -72,6 +73,12 @@ def final_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_columns(result) -> set[str]:
+    """The names of all columns that the plan of `result` sends through a shuffle."""
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return {name for line in re.findall(r"\) Exchange\nInput.*", plan) for name in re.findall(r"(\w+)#", line)}
+
+
 def local(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 

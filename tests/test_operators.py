@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pagekeep.operators import graph, timeline
 from pagekeep.operators.set_cover import irredundant_cover
-from tests.support import bag, frame
+from pagekeep.scratch import scratch_path
+from tests.support import bag, final_plan, frame, local
 
 
 @pytest.fixture
@@ -76,6 +77,22 @@ def test_breadth_first_goes_to_any_depth(spark):
     assert bag(graph.breadth_first(edges, starts)) == bag([("a00", 0, None), ("alone", 0, None), *expected])
 
 
+def test_a_loop_neither_shuffles_nor_sorts_its_links_again(spark):
+    links = spark.range(50_000).selectExpr("id % 999 AS node", "id AS target")
+    with graph._joinable_by_node(links, 50_000, has_hubs=False) as links_with:
+        plan = final_plan(links_with(spark.range(3).selectExpr("id AS node"), "left_semi"))
+    down_to_the_links = plan.partition("SortMergeJoin")[2].partition("InMemoryTableScan")[0]
+    assert down_to_the_links and "Sort" not in down_to_the_links and "Exchange" not in down_to_the_links
+
+
+def test_a_loop_keeps_only_the_tables_that_its_result_reads(spark):
+    scratch = local(scratch_path(spark, "any")).parent
+    before = set(scratch.glob("*"))
+    edges = frame(spark, "source int, target int", [(0, 1), (1, 0), (1, 2)])
+    ranks = graph.page_rank(frame(spark, "node int", []), edges, tolerance=0.01)
+    assert set(scratch.glob("*")) - before == {local(file).parent for file in ranks.inputFiles()}
+
+
 def test_page_rank_of_a_graph_with_a_hub(spark, monkeypatch):
     monkeypatch.setattr(graph, "_HUB_EDGES", 2)
     edges = frame(spark, "source int, target int", [(0, 1), (0, 2), (0, 3)])

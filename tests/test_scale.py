@@ -12,8 +12,8 @@ from pagekeep.operators.seeds import LINK_PREFIX, requests_of
 from pagekeep.operators.selection import harvest
 from pagekeep.queries import captures, conversions, downloads, manifests
 from pagekeep.reports import planning
-from pagekeep.scratch import shared_folder, temporary
-from tests.support import final_plan, local, settings
+from pagekeep.scratch import materialize, release, scratch_scope, shared_folder, temporary
+from tests.support import final_plan, local, settings, shuffled_columns
 
 # Nothing is small enough to be broadcast, and a few kilobytes make a partition skewed.
 AS_IF_LARGE = {
@@ -70,10 +70,9 @@ def test_dry_runs_read_no_payload_bytes(spark, odd, query):
 
 
 @pytest.mark.parametrize("query", [manifests.payload_fixity, manifests.orphan_payloads, captures.host_links])
-def test_reports_shuffle_no_payload_bytes(spark, odd, as_if_large, query, capsys):
-    query(spark, odd.path).explain("formatted")
-    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
-    assert shuffled and not any("content#" in columns for columns in shuffled)
+def test_reports_shuffle_no_payload_bytes(spark, odd, as_if_large, query):
+    shuffled = shuffled_columns(query(spark, odd.path))
+    assert shuffled and "content" not in shuffled
 
 
 @pytest.mark.parametrize("query", [captures.page_versions, captures.mirror_hosts])
@@ -94,8 +93,17 @@ def test_a_temporary_table_lives_in_the_shared_folder_until_its_block_ends(spark
     assert not file.parent.exists() and file.parent.parent.exists()
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_tables_that_were_made_as_scratch_are_ever_released(spark):
+    outside = materialize(spark.range(3), "numbers")
+    with scratch_scope():
+        inside = local(materialize(outside, "numbers").inputFiles()[0])
+    release(spark.read.parquet(*outside.inputFiles()), outside.select("id"))
+    assert not inside.exists() and outside.count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
