@@ -8,13 +8,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pagekeep.operators.captures import PORT_CLEANERS
-from pagekeep.operators.seeds import LINK_PREFIX, PERIODS
-from pagekeep.plans.convert import convert, convert_files
-from pagekeep.plans.download import DownloadFolder, download_lists, lists_without
+from pagekeep.operators.seeds import PERIODS, PUBLIC_LINK_PREFIX
+from pagekeep.plans.convert import Conversion, convert, convert_files, publish_skipped
+from pagekeep.plans.download import DownloadFolder, download_lists
 from pagekeep.plans.fetch import fetch
+from pagekeep.plans.list_checks import check_lists, link_totals
 from pagekeep.queries import archives, captures, conversions, downloads, manifests, models, streams
+from pagekeep.scratch import scratch_output
 from pagekeep.session import build_session
-from pagekeep.sources.manifests import LINK_HEADER, csv_files_at, read_seeds
+from pagekeep.sources.manifests import PUBLIC_LINK_HEADER, csv_files_at, read_seeds
+from pagekeep.sources.outputs import Output
 from pagekeep.sources.remote import RemoteArchive
 from pagekeep.sources.warc_writer import check_name
 
@@ -38,8 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     downloading.add_argument("--payloads", help="the Parquet table with the bodies of --captures")
     downloading.add_argument("--workers", type=int, default=RemoteArchive.workers, help="connections to --index-url")
     downloading.add_argument("--downloads", default="downloads", help="the download folder")
-    downloading.add_argument("--column-name", default=LINK_HEADER, help="the column of the lists that holds the links")
-    downloading.add_argument("--link-prefix", default=LINK_PREFIX, help="what a link starts with, up to its time")
+    downloading.add_argument("--column-name", default=PUBLIC_LINK_HEADER, help="the column that holds the links")
+    downloading.add_argument("--link-prefix", default=PUBLIC_LINK_PREFIX, help="what a link has before its time")
     downloading.add_argument("--period", type=str.lower, choices=PERIODS, default="day", help="reach around each link")
     downloading.add_argument("--reset", action="store_true", help="start over instead of resuming")
 
@@ -61,8 +64,8 @@ def _parser() -> argparse.ArgumentParser:
     mode = modes.add_parser("convert", parents=[converting], help="write manifests as a WARC archive")
     mode.add_argument("manifests", help="a download folder, a folder of manifest CSV files, or one such file")
     files = mode.add_mutually_exclusive_group()
-    files.add_argument("--payloads", help="the Parquet table with the files that the CSV files name")
-    files.add_argument("--files-root", default=".", help="the folder with the files that the CSV files name")
+    files.add_argument("--payloads", help="the Parquet table with the files that the rows name")
+    files.add_argument("--files-root", help="the folder with those files; by default the download's own, or else .")
     mode.set_defaults(run=_convert)
 
     mode = modes.add_parser("query", help="run a job or report on a tables folder")
@@ -73,10 +76,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _check_lists(lists: DataFrame, args: argparse.Namespace) -> None:
+    report = check_lists(lists, scratch_output(lists.sparkSession, "list-check"), args.column_name, args.link_prefix)
+    totals = link_totals(report)
+    print("links:", ", ".join(f"{count} {finding}" for finding, count in totals.items()))
+    if report.where("verdict != 'no_column'").isEmpty():
+        raise ValueError(f"no list at {args.lists} has the column {args.column_name}")
+    if not totals["usable"]:
+        raise ValueError(f"no link is usable; each should be {args.link_prefix}, 14 digits, a slash and a URL")
+
+
 def _download(spark: SparkSession, args: argparse.Namespace) -> DownloadFolder:
     folder, lists = DownloadFolder(spark, args.downloads), csv_files_at(spark, args.lists)
-    if lists_without(lists, args.column_name).count() == lists.count():
-        raise ValueError(f"no list at {args.lists} has the column {args.column_name}")
+    _check_lists(lists, args)
     options = {"period": args.period, "reset": args.reset}
     if args.index_url:
         archive = RemoteArchive(args.index_url, args.link_prefix, args.workers)
@@ -94,24 +106,30 @@ def _conversion_options(args: argparse.Namespace) -> dict:
     return {"name": args.output, **{name: getattr(args, name) for name in names}}
 
 
-def _convert_downloads(folder: DownloadFolder, args: argparse.Namespace) -> None:
-    convert(folder.manifest(), folder.payloads(), **_conversion_options(args)).summary().show()
+def _report(spark: SparkSession, conversion: Conversion, args: argparse.Namespace) -> None:
+    conversion.summary().show()
+    skipped = Output(spark, f"{args.output_dir}/{args.output}.skipped")
+    if reasons := sorted(publish_skipped(conversion, skipped).collect()):
+        counts = ", ".join(f"{count} {reason}" for reason, count in reasons)
+        print(f"skipped: {counts}; the rows are listed in {skipped.parts()[0]}/skipped")
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
-    folder = DownloadFolder(spark, args.manifests)
+    folder, options = DownloadFolder(spark, args.manifests), _conversion_options(args)
+    given = spark.read.parquet(args.payloads) if args.payloads else args.files_root
     if folder.parts():
-        _convert_downloads(folder, args)
+        conversion = convert(folder.manifest(), folder.payloads() if given is None else given, **options)
     else:
-        payloads = spark.read.parquet(args.payloads) if args.payloads else args.files_root
-        convert_files(csv_files_at(spark, args.manifests), payloads, **_conversion_options(args)).show()
+        conversion = convert_files(csv_files_at(spark, args.manifests), "." if given is None else given, **options)
+    _report(spark, conversion, args)
 
 
 def _full(spark: SparkSession, args: argparse.Namespace) -> None:
     check_name(args.output)
     if args.captures and not args.payloads:
         raise ValueError("full mode needs --payloads with --captures")
-    _convert_downloads(_download(spark, args), args)
+    folder = _download(spark, args)
+    _report(spark, convert(folder.manifest(), folder.payloads(), **_conversion_options(args)), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -34,7 +34,8 @@ def look_up(table: dict[str, str], key: Column, default: str | None) -> Column:
 
 
 def path_safe(text: Column) -> Column:
-    """A file name for `text`. Text that had to be changed ends in its hash, so that different names stay apart."""
+    """`text` if it can be a file's name on any storage. Otherwise a name that ends in its hash, so all stay apart."""
+    is_legal = text.rlike(r"^[^._/\\:*?\[\]{}\p{C}\s][^/\\:*?\[\]{}\p{C}\p{Zl}\p{Zp}]*\z")
     readable = F.regexp_replace(F.substring(text, 1, 60), "[^A-Za-z0-9_-]", "-")
     changed = F.concat(F.lit("x"), readable, F.lit("~"), F.substring(F.sha2(text, 256), 1, 16))
-    return F.when(text.rlike(r"^[A-Za-z0-9][A-Za-z0-9_.-]{0,99}\z"), text).otherwise(changed)
+    return F.when(is_legal & (F.octet_length(text) <= 200), text).otherwise(changed)

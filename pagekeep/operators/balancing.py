@@ -1,70 +1,110 @@
-"""Prepare the join of manifest rows with payload bytes, which is the costliest step of a conversion."""
+"""Join rows with the bytes of the files that they name, which is the costliest step of a conversion.
 
+Only those Parquet files of the store are read that hold a wanted path. Of their rows, few but the wanted ones reach the
+shuffle. And a file that many rows name is copied to as many tasks as its share of the output calls for.
+The bounds below choose among plans; none of them changes the result.
+"""
+
+import math
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagekeep.operators.records import RECORD_SOURCE_COLUMNS, SALT
+from pagekeep.operators.bloom import screened
+from pagekeep.operators.joins import skew_join
+from pagekeep.scratch import materialize, materialize_measured
+from pagekeep.sources.files import TASK_BYTES
 from pagekeep.sources.tables import require_columns
 
-# Up to this many path hashes, of eight bytes each, may be broadcast.
+# Up to this many path hashes, of eight bytes each, are broadcast as they are. More become a Bloom filter.
 MOST_BROADCAST_PATHS = 1_000_000
 
-# A file that more rows name is sent to one task for every so many of them.
-ROWS_PER_COPY = 10_000
-_MOST_SALTED_FILES = 1_000
+# A store is read whole if more of its Parquet files than this are wanted.
+_MOST_NAMED_STORE_FILES = 100_000
+
+# A file that no more rows name can't swell its task by more than this factor, and is not measured.
+_HARMLESS_USES = 16
+
+_COPIES_PER_TASK = 8
+_HASHED_ROWS_PER_TASK = 500_000
+_RECORD_HEAD_BYTES = 500
+
+
+def with_store_file(payloads: DataFrame) -> tuple[DataFrame, int]:
+    """`file_path`, `content`, and the `store_file` that holds the row; and their number, or 0 if unknown."""
+    require_columns(payloads, "the payload table", "file_path", "content")
+    # The list of a large store's files is counted where it is.
+    files, place = len(payloads._jdf.inputFiles()), F.lit(None).cast("string")
+    if files > 1:
+        try:
+            place = payloads.metadataColumn("_metadata")["file_path"]
+        except AnalysisException:
+            files = 0
+    return payloads.select("file_path", "content", place.alias("store_file")), files
 
 
 def narrowed_payloads(
-    payloads: DataFrame, manifest: DataFrame, rows: int, most_paths: int = MOST_BROADCAST_PATHS
+    payloads: DataFrame, named: DataFrame, rows: int, most_paths: int = MOST_BROADCAST_PATHS
 ) -> DataFrame:
-    """`payloads`, less files that `manifest`, which has so many `rows`, is known not to name.
+    """The files that `named`, which has so many `rows`, has in its `file_path`, and few others. No bytes are moved."""
+    payloads, store_files = with_store_file(payloads)
+    hashes = named.selectExpr("xxhash64(file_path) AS path_hash")
+    is_named = F.expr("xxhash64(file_path) = path_hash")
+    if store_files > 1:
+        holders = payloads.drop("content").join(hashes.distinct(), is_named, "left_semi").select("store_file")
+        wanted = [row.store_file for row in holders.distinct().take(_MOST_NAMED_STORE_FILES + 1)]
+        if len(wanted) < min(store_files, _MOST_NAMED_STORE_FILES) and None not in wanted:
+            literals = ", ".join(f"string(X'{name.encode().hex()}')" for name in wanted or [""])
+            payloads = payloads.where(f"store_file IN ({literals})")
+    payloads = payloads.drop("store_file")
+    if rows <= most_paths:
+        return payloads.join(F.broadcast(hashes), is_named, "left_semi")
+    return screened(payloads, ["file_path"], named, rows)
 
-    For a small manifest, the hashes of its paths are broadcast and drop the other files at the scan, so that a large
-    store isn't shuffled for a few records. For a larger one the store is returned whole and the join does the work.
+
+def join_contents(rows: DataFrame, path: str, payloads: DataFrame, copy_bytes: int = TASK_BYTES) -> DataFrame:
+    """Add to each row the `content` of the file that its column `path` names, or null. This reads `rows`.
+
+    Adaptive execution weighs a task by what goes into a join, but here each row comes out with a whole file. So a file
+    is sent to one task for every `copy_bytes` that it will give, each with an equal share of its rows. The rows are
+    the hashed side of the join, so contents stream through it without being sorted or broadcast.
     """
-    require_columns(payloads, "the payload table", "file_path", "content")
-    payloads = payloads.select("file_path", "content")
-    if rows > most_paths:
-        return payloads
-    wanted = F.broadcast(manifest.selectExpr("xxhash64(file_path) AS path_hash"))
-    return payloads.join(wanted, F.expr("xxhash64(file_path) = path_hash"), "left_semi")
+    named = rows.selectExpr(f"{path} AS file_path").where("file_path IS NOT NULL")
+    uses = rows.groupBy(F.expr(f"nvl2({path}, xxhash64({path}), NULL) AS path_hash")).agg(F.count("*").alias("uses"))
+    is_popular = f"path_hash IS NOT NULL AND uses > {_HARMLESS_USES}"
+    total, popular = uses.selectExpr("coalesce(sum(uses), 0)", f"count_if({is_popular})").first()
+    stored = narrowed_payloads(payloads, named, total).selectExpr(f"file_path AS {path}", "content")
 
+    # Rows that want no file get keys of their own, or all of them would meet in the task of the null key.
+    row_hash = F.xxhash64(*(f"`{name}`" for name, kind in rows.dtypes if kind in ("string", "bigint")))
+    rows = rows.withColumn("path_hash", F.when(F.isnull(path), row_hash).otherwise(F.xxhash64(path)))
+    stored = stored.withColumn("path_hash", F.xxhash64(path))
+    usual_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys, tasks, copies = ["path_hash", path], math.ceil(total / _HASHED_ROWS_PER_TASK), 0
+    if popular:
+        heavy, copies = _heavy_files(named, popular, payloads, copy_bytes)
+    if copies:
+        rows = _salted(rows, heavy, "pmod(xxhash64(monotonically_increasing_id()), nvl(copies, 1))")
+        # Once they are stored, the salts can't change when a task is run again.
+        rows, stored = materialize(rows, "salted"), _salted(stored, heavy, "explode(sequence(0L, nvl(copies, 1) - 1))")
+        keys, tasks = [*keys, "payload_salt"], max(tasks, usual_tasks, copies // _COPIES_PER_TASK)
+    if copies or tasks > usual_tasks:
+        rows, stored = rows.repartition(tasks, *keys), stored.repartition(tasks, *keys)
+    return rows.hint("shuffle_hash").join(stored, keys, "left").drop("path_hash", "payload_salt")
 
-def balance_payload_join(
-    manifest: DataFrame, payloads: DataFrame, rows_per_copy: int = ROWS_PER_COPY
-) -> tuple[DataFrame, DataFrame]:
-    """Narrow `payloads`, and salt both tables if some files are named very often. This reads `manifest`.
 
-    Adaptive execution weighs a task by the rows that go into a join, but here each row comes out with a whole file.
-    So the most named files are copied to several tasks, each of which gets a share of their rows. All others are
-    joined as usual.
-    """
-    require_columns(manifest, "the manifest", *RECORD_SOURCE_COLUMNS)
-    rows = manifest.count()
-    payloads = narrowed_payloads(payloads, manifest, rows)
-    if rows < 10 * rows_per_copy:
-        return manifest, payloads
-
-    most_named = (
-        manifest.where("file_path IS NOT NULL")
-        .groupBy(F.expr("xxhash64(file_path) AS hot_hash"))
-        .agg(F.expr(f"ceil(count(*) / {rows_per_copy}) AS copies"))
-        .where("copies > 1")
-        .orderBy(F.desc("copies"), "hot_hash")
-        .limit(_MOST_SALTED_FILES)
-        .toArrow()
-    )
-    if not most_named.num_rows:
-        return manifest, payloads
-
-    def salted(table: DataFrame, salt: str) -> DataFrame:
-        copies = F.broadcast(table.sparkSession.createDataFrame(most_named))
-        marked = table.join(copies, F.expr("xxhash64(file_path) = hot_hash"), "left")
-        return marked.withColumn(SALT, F.expr(salt)).drop("hot_hash", "copies")
-
-    # The partition's number spreads identical rows too, and stays the same when a task is run again.
-    row_hash = f"xxhash64({', '.join(RECORD_SOURCE_COLUMNS)}, spark_partition_id())"
-    return (
-        salted(manifest, f"pmod({row_hash}, coalesce(copies, 1))"),
-        salted(payloads, "explode(sequence(0L, coalesce(copies, 1) - 1))"),
-    )
+def _heavy_files(named: DataFrame, popular: int, payloads: DataFrame, copy_bytes: int) -> tuple[DataFrame, int]:
+    """The `path_hash` and number of `copies` of each file that needs several, and the sum of those numbers."""
+    uses = named.groupBy("file_path").agg(F.count("*").alias("uses")).where(F.col("uses") > _HARMLESS_USES)
+    sizes = narrowed_payloads(payloads, uses, popular).selectExpr("file_path", "bigint(length(content)) AS size")
+    copies = f"least(uses, ceil(uses * (size + {_RECORD_HEAD_BYTES}) / {copy_bytes})) AS copies"
+    heavy = uses.join(sizes, "file_path", "left").fillna(0).selectExpr("xxhash64(file_path) AS path_hash", copies)
+    # Should two paths have one hash, they share one number of copies, so that no row is matched twice.
+    heavy = heavy.where("copies > 1").groupBy("path_hash").agg(F.max("copies").alias("copies"))
+    heavy, measured = materialize_measured(heavy, "heavy-files", copies=F.sum("copies"))
+    return heavy, measured["copies"] or 0
+
+
+def _salted(side: DataFrame, heavy: DataFrame, salt: str) -> DataFrame:
+    return skew_join(side, heavy, "path_hash", "left").withColumn("payload_salt", F.expr(salt)).drop("copies")

@@ -17,6 +17,7 @@ from pagekeep.scratch import materialize_measured
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 6
 _WORDS_PER_FILE = 8 << 20
+_MOST_BROADCAST_WORDS = 4 << 20
 
 
 def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,3 +53,14 @@ def ask_bloom_filter(rows: DataFrame, keys: Sequence[str], words: DataFrame, ans
     holds = F.expr("coalesce((word & key_bits) = key_bits, false)")
     looked_up = skew_join(asked, words.select("word_no", "word"), "word_no", "left")
     return looked_up.select(*rows.columns, holds.alias(answer))
+
+
+def screened(rows: DataFrame, keys: Sequence[str], wanted: DataFrame, wanted_rows: int) -> DataFrame:
+    """Drop, without a shuffle, most `rows` whose `keys` are not among those of the `wanted_rows` rows of `wanted`.
+
+    The filter is broadcast and therefore bounded. Beyond 16 million keys it lets more and more other rows through.
+    """
+    word_count = min(wanted_rows // _KEYS_PER_WORD + 1024, _MOST_BROADCAST_WORDS)
+    words = _placed(_hashed(wanted, keys), word_count).groupBy("word_no").agg(F.bit_or("key_bits").alias("word"))
+    asked = _placed(_hashed(rows, keys), word_count).join(F.broadcast(words), "word_no")
+    return asked.where("(word & key_bits) = key_bits").select(rows.columns)

@@ -13,12 +13,13 @@ from pagekeep.functions import times
 from pagekeep.functions.media import HTML, declared_type
 from pagekeep.functions.text import empty_if_null, look_up, null_if_empty, stripped
 from pagekeep.functions.urls import header_safe
+from pagekeep.operators.balancing import join_contents
 from pagekeep.operators.captures import URL_COLUMNS
 from pagekeep.operators.joins import skew_join
+from pagekeep.sources.mirror import with_mirrored_files
 from pagekeep.sources.tables import require_columns
 
 RECORD_SOURCE_COLUMNS = ["url_origin", "capture_time", "response", "file_path"]
-SALT = "payload_salt"
 
 # The HTTP status line that each outcome is written with.
 STATUS_LINES = {
@@ -29,6 +30,8 @@ STATUS_LINES = {
 OUTCOMES = (*STATUS_LINES, "skipped")
 COUNTERS = (*OUTCOMES, "total")
 
+_WANTED_PATH = "IF(route = 'payload', file_path, NULL) AS stored_path"
+
 
 def route_responses(manifest: DataFrame) -> DataFrame:
     """Add `status` and the `route` that it leads to: `not_found`, `internal_errors` or `payload`."""
@@ -37,27 +40,34 @@ def route_responses(manifest: DataFrame) -> DataFrame:
     return manifest.withColumn("status", stripped("response")).withColumn("route", F.expr(route))
 
 
-def attach_payloads(routed: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Add the columns of `payloads` to the rows on the payload route, and to every row its `outcome`.
+def attach_payloads(routed: DataFrame, payloads: DataFrame | str) -> DataFrame:
+    """Add the `content` of its file to each row on the payload route, and to every row its `outcome`.
 
-    The number of rows stays the same. Payload bytes are only read if a later step uses `content`. Both tables may
-    bring the `SALT` of `balance_payload_join`.
+    `payloads` is a payload table or the root folder of a mirror. The number of rows stays the same. A skipped row gets
+    a `skip_reason`: `no_path`, `outside_root` or `no_file`.
+    """
+    wanted = routed.selectExpr("*", _WANTED_PATH)
+    if isinstance(payloads, DataFrame):
+        attached = join_contents(wanted, "stored_path", payloads).withColumn("outside_root", F.lit(False))
+    else:
+        attached = with_mirrored_files(wanted, "stored_path", payloads)
+    reason = """
+        CASE WHEN route != 'payload' OR content IS NOT NULL THEN NULL WHEN file_path IS NULL THEN 'no_path'
+             WHEN outside_root THEN 'outside_root' ELSE 'no_file' END
     """
-    require_columns(payloads, "the payload table", "file_path")
-    if SALT not in payloads.columns:
-        routed, payloads = (table.selectExpr("*", f"0L AS {SALT}") for table in (routed, payloads))
+    judged = attached.withColumns({"outcome": _outcome("content IS NOT NULL"), "skip_reason": F.expr(reason)})
+    return judged.drop("stored_path", "outside_root")
+
+
+def attach_facts(routed: DataFrame, facts: DataFrame) -> DataFrame:
+    """Like `attach_payloads`, for a table of small facts about the files, such as `payload_sizes`. It runs no job."""
+    require_columns(facts, "the payload table", "file_path")
     # Rows that want no file get keys of their own, or all of them would meet in the task of the null key.
     row_hash = f"xxhash64({', '.join(name for name in RECORD_SOURCE_COLUMNS if name in routed.columns)})"
-    wanted = routed.withColumn("stored_path", F.expr("IF(route = 'payload', file_path, NULL)")).withColumn(
-        SALT, F.expr(f"IF(stored_path IS NULL, {row_hash}, {SALT})")
-    )
-    stored = payloads.withColumnRenamed("file_path", "stored_path").selectExpr("*", "true AS stored")
-    if "content" in payloads.columns:
-        # The size of compressed files says too little about their bytes in memory to risk a broadcast.
-        stored = stored.hint("merge")
-    outcome = "CASE WHEN route != 'payload' THEN route WHEN stored THEN 'successful' ELSE 'skipped' END"
-    joined = skew_join(wanted, stored, ["stored_path", SALT], "left")
-    return joined.withColumn("outcome", F.expr(outcome)).drop("stored_path", SALT, "stored")
+    wanted = routed.selectExpr("*", _WANTED_PATH).selectExpr("*", f"nvl2(stored_path, 0L, {row_hash}) AS spread")
+    stored = facts.withColumnRenamed("file_path", "stored_path").selectExpr("*", "0L AS spread", "true AS stored")
+    joined = skew_join(wanted, stored, ["stored_path", "spread"], "left")
+    return joined.withColumn("outcome", _outcome("stored")).drop("stored_path", "spread", "stored")
 
 
 def payload_sizes(payloads: DataFrame) -> DataFrame:
@@ -72,7 +82,7 @@ def held_rows(rows: DataFrame, payloads: DataFrame) -> DataFrame:
 
 def with_outcome(manifest: DataFrame, payloads: DataFrame) -> DataFrame:
     """A dry run: every row with its `status`, its `outcome` and, if successful, its `body_bytes`."""
-    return attach_payloads(route_responses(manifest), payload_sizes(payloads))
+    return attach_facts(route_responses(manifest), payload_sizes(payloads))
 
 
 def outcome_counts() -> list[Column]:
@@ -107,27 +117,23 @@ def with_record_identity(manifest: DataFrame) -> DataFrame:
 
 def as_records(attached: DataFrame) -> DataFrame:
     """Turn rows with an `outcome` and their `content` into the writer's columns. Skipped rows get a null `body`."""
-    body = "CASE outcome WHEN 'successful' THEN content WHEN 'skipped' THEN NULL ELSE X'' END"
-    return (
-        with_content_type(with_record_identity(attached))
-        .withColumns(
-            {
-                "status_line": look_up(STATUS_LINES, F.col("outcome"), None),
-                "content_type": F.expr(f"IF(outcome = 'successful', content_type, '{HTML}')"),
-                "body": F.expr(body),
-            }
-        )
-        .withColumn("body_bytes", F.expr("bigint(length(body))"))
-        .drop("content", "route")
-    )
+    body = _by_outcome(successful="content", error="X''")
+    sized = {"body": body, "body_bytes": F.length(body).cast("bigint")}
+    return _with_heads(attached).withColumns(sized).drop("content", "route")
+
+
+def preview_records(manifest: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Every manifest row with what `build_records` would give it, but for the `body` itself."""
+    previews = _with_heads(with_outcome(_checked(manifest), payloads))
+    return previews.withColumn("body_bytes", _by_outcome(successful="body_bytes", error="0"))
 
 
-def build_records(manifest: DataFrame, payloads: DataFrame) -> DataFrame:
+def build_records(manifest: DataFrame, payloads: DataFrame | str) -> DataFrame:
     """Every manifest row with its `outcome` and the columns of its record."""
-    return as_records(attach_payloads(route_responses(_checked(manifest)), _contents(payloads)))
+    return as_records(attach_payloads(route_responses(_checked(manifest)), payloads))
 
 
-def success_records(manifest: DataFrame, payloads: DataFrame) -> DataFrame:
+def success_records(manifest: DataFrame, payloads: DataFrame | str) -> DataFrame:
     return build_records(manifest, payloads).where("outcome = 'successful'")
 
 
@@ -139,14 +145,14 @@ def server_error_records(manifest: DataFrame) -> DataFrame:
     return _error_records(manifest, "internal_errors")
 
 
-def true_status_records(manifest: DataFrame, payloads: DataFrame) -> DataFrame:
+def true_status_records(manifest: DataFrame, payloads: DataFrame | str) -> DataFrame:
     """Like `build_records`, but every status from 300 to 599 is kept, and redirects keep their `redirect_to`."""
     require_columns(manifest, "the manifest", "redirect_url")
     own_route = F.expr(r"IF(route = 'payload' AND status RLIKE '^[345][0-9][0-9]\\z', 'own_status', route)")
     routed = route_responses(_checked(manifest)).withColumn("route", own_route)
     phrase = look_up({str(code.value): code.phrase for code in HTTPStatus if code >= 300}, F.col("status"), "Unknown")
     is_own = F.expr("outcome = 'own_status'")
-    return as_records(attach_payloads(routed, _contents(payloads))).withColumns(
+    return as_records(attach_payloads(routed, payloads)).withColumns(
         {
             "status_line": F.when(is_own, F.concat_ws(" ", "status", phrase)).otherwise(F.col("status_line")),
             "redirect_to": F.when(is_own & F.col("status").startswith("3"), header_safe(null_if_empty("redirect_url"))),
@@ -165,9 +171,23 @@ def _checked(manifest: DataFrame) -> DataFrame:
     return manifest
 
 
-def _contents(payloads: DataFrame) -> DataFrame:
-    require_columns(payloads, "the payload table", "file_path", "content")
-    return payloads.select([name for name in ("file_path", "content", SALT) if name in payloads.columns])
+def _outcome(is_stored: str) -> Column:
+    return F.expr(f"CASE WHEN route != 'payload' THEN route WHEN {is_stored} THEN 'successful' ELSE 'skipped' END")
+
+
+def _by_outcome(successful: str, error: str) -> Column:
+    """Null for a skipped row, which has no record."""
+    return F.expr(f"CASE outcome WHEN 'successful' THEN {successful} WHEN 'skipped' THEN NULL ELSE {error} END")
+
+
+def _with_heads(judged: DataFrame) -> DataFrame:
+    """Add what the heads of each row's record say."""
+    return with_content_type(with_record_identity(judged)).withColumns(
+        {
+            "status_line": look_up(STATUS_LINES, F.col("outcome"), None),
+            "content_type": _by_outcome(successful="content_type", error=f"'{HTML}'"),
+        }
+    )
 
 
 def _error_records(manifest: DataFrame, route: str) -> DataFrame:

@@ -11,14 +11,20 @@ from pyspark.sql import functions as F
 
 from pagekeep.functions.digests import sha256, warc_digest
 from pagekeep.functions.media import extension_for
-from pagekeep.functions.text import empty_if_null
+from pagekeep.functions.text import empty_if_null, stripped
 from pagekeep.functions.times import time_from_iso
 from pagekeep.functions.urls import page_of
-from pagekeep.operators.balancing import balance_payload_join
+from pagekeep.operators.balancing import narrowed_payloads
 from pagekeep.operators.captures import sound_rows
 from pagekeep.operators.joins import skew_join
-from pagekeep.operators.records import RECORD_SOURCE_COLUMNS, build_records, with_record_identity
-from pagekeep.scratch import materialize, store, temporary
+from pagekeep.operators.records import (
+    RECORD_SOURCE_COLUMNS,
+    attach_facts,
+    build_records,
+    route_responses,
+    with_record_identity,
+)
+from pagekeep.scratch import materialize, materialize_measured, scratch_scope, store, temporary
 from pagekeep.sources.manifests import write_manifest
 from pagekeep.sources.outputs import Output
 from pagekeep.sources.warc_reader import damage_of, header_value, records_of, responses_of, scan_warc
@@ -122,18 +128,22 @@ def unpack(files: DataFrame, output: Output) -> DataFrame:
 def extend(manifest: DataFrame, payloads: DataFrame, files: DataFrame, output_dir: str, name: str) -> Archive:
     """Add to the archive `name` the captures that neither it nor the archive `files` hold, and return what was added.
 
-    A capture is held if a response has its URL and date. Existing files are only read.
+    A capture is held if a response has its stripped URL and its date. Existing files are only read. Rows that would
+    give equal records are told by the digests of their files, so bodies are shuffled only once.
     """
     output = archive_output(manifest.sparkSession, output_dir, name)
     rows = with_record_identity(sound_rows(manifest).select(RECORD_SOURCE_COLUMNS))
     own = output.read(LOG, "target_uri string, warc_date string, file_name string").where("file_name IS NOT NULL")
-    with output.publish() as part, _scanned_once(scan_warc(files), part, *_IDENTITY) as scanned:
-        held = responses_of(scanned).select(_IDENTITY).unionByName(own.select(_IDENTITY)).distinct()
-        missing = materialize(skew_join(rows, held, _IDENTITY, "left_anti").drop(*_IDENTITY).distinct(), "unarchived")
-        records = (
-            build_records(*balance_payload_join(missing, payloads))
+    bare_uri = stripped("target_uri").alias("bare_uri")
+    with scratch_scope(), output.publish() as part, _scanned_once(scan_warc(files), part, *_IDENTITY) as scanned:
+        held = responses_of(scanned).select(bare_uri, "warc_date").union(own.select(bare_uri, "warc_date")).distinct()
+        missing = skew_join(rows.select("*", bare_uri), held, held.columns, "left_anti").distinct()
+        missing, measured = materialize_measured(missing, "unarchived", n=F.count("*"))
+        digests = narrowed_payloads(payloads, missing, measured["n"]).selectExpr("file_path", "sha2(content, 256) sha")
+        distinct = (
+            attach_facts(route_responses(missing), digests)
             .where("outcome != 'skipped'")
-            .withColumn("body_sha256", sha256("body"))
-            .dropDuplicates([*_IDENTITY, "status_line", "body_sha256"])
+            .dropDuplicates([*_IDENTITY, "outcome", "sha"])
+            .select(*RECORD_SOURCE_COLUMNS, F.coalesce("sha", sha256(F.lit(""))).alias("body_sha256"))
         )
-        return write_part(frame_records(records), part, F.lit(name))
+        return write_part(frame_records(build_records(materialize(distinct, "additions"), payloads)), part, F.lit(name))

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagekeep.functions.text import path_safe
-from pagekeep.operators.balancing import balance_payload_join
 from pagekeep.operators.captures import sound_rows
 from pagekeep.operators.joins import skew_join
 from pagekeep.operators.records import RECORD_SOURCE_COLUMNS, build_records
 from pagekeep.operators.seeds import LINK_PREFIX, PERIODS, rejected_seeds, usable_seeds
 from pagekeep.operators.selection import HARVEST_COLUMNS, pending_captures, selected_rows
-from pagekeep.scratch import store
+from pagekeep.scratch import materialize, scratch_scope, store
 from pagekeep.sources.files import write_files
 from pagekeep.sources.manifests import MANIFEST_HEADERS, write_manifest
 from pagekeep.sources.outputs import Output
@@ -74,14 +73,16 @@ def run_all(
     selected = selected_rows(usable_seeds(seeds, link_prefix), sound_rows(captures), groups=["collection_id"])
     pending = pending_captures(selected.select("collection_id", *HARVEST_COLUMNS), earlier, ["collection_id"])
 
-    with output.publish(replace=True) as part:
+    with scratch_scope(), output.publish(replace=True) as part:
         downloaded = store(pending.distinct(), f"{part}/rows")
         write_manifest(downloaded.hint("rebalance", "collection_id"), f"{part}/manifests", ("collection_id",))
         rejected_seeds(seeds.drop("reach"), link_prefix).write.parquet(f"{part}/rejected_links")
 
         rows = of_collections(earlier.unionByName(downloaded.select(earlier.columns)), "converts", "stem")
-        records = build_records(*balance_payload_join(rows, payloads)).sortWithinPartitions("collection_id")
-        written = write_part(frame_records(records, fallback_date), part, F.col("stem")).index()
+        # Without the rebalancing, every task would write a small file for every collection.
+        records = build_records(materialize(rows, "to-convert"), payloads).hint("rebalance", "collection_id")
+        framed = frame_records(records.sortWithinPartitions("collection_id"), fallback_date)
+        written = write_part(framed, part, F.col("stem")).index()
 
         report = (
             checked.join(downloaded.groupBy("collection_id").agg(F.count("*").alias("new")), "collection_id", "left")

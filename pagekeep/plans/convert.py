@@ -1,6 +1,6 @@
 """Convert mode and full mode: from manifest rows and their files to a published WARC archive."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pagekeep.functions import times
 from pagekeep.functions.digests import sha256
 from pagekeep.functions.text import path_safe
 from pagekeep.functions.urls import header_safe
-from pagekeep.operators.balancing import balance_payload_join, narrowed_payloads
+from pagekeep.operators.balancing import narrowed_payloads
 from pagekeep.operators.captures import clean_urls, invalid_timestamps, sound_rows
 from pagekeep.operators.joins import skew_join
 from pagekeep.operators.records import (
@@ -25,8 +25,7 @@ from pagekeep.operators.records import (
 from pagekeep.operators.seeds import LINK_PREFIX, category_requests, reach_of
 from pagekeep.operators.selection import HARVEST_COLUMNS, selected_rows
 from pagekeep.plans.download import DownloadFolder, download, with_earlier_rows
-from pagekeep.scratch import materialize, materialize_measured, store
-from pagekeep.sources.files import read_payloads
+from pagekeep.scratch import materialize, materialize_measured, scratch_scope, store
 from pagekeep.sources.manifests import CombinedManifest, combine_manifests, write_manifest
 from pagekeep.sources.outputs import Output
 from pagekeep.sources.tables import require_columns
@@ -38,13 +37,18 @@ class Conversion:
     """A written archive, and the reports that its log gives."""
 
     archive: Archive
+    files_combined: int | None = None
 
     def summary(self, *groups: str) -> DataFrame:
-        """The successful, not found, internal error, skipped and total counts, in all or by `groups`."""
-        return self.archive.log.groupBy(*groups).agg(*outcome_counts())
+        """The successful, not found, internal error, skipped and total counts, in all or by `groups`.
+
+        If the rows came from manifest files, their number comes first.
+        """
+        counts = self.archive.log.groupBy(*groups).agg(*outcome_counts())
+        return counts.selectExpr(f"{self.files_combined}L AS files_combined", "*") if self.files_combined else counts
 
     def skipped(self) -> DataFrame:
-        """The rows that gave no record because their file is missing."""
+        """The rows that gave no record for want of a file, with the `skip_reason`."""
         return self.archive.log.where("outcome = 'skipped'")
 
     def invalid_times(self) -> DataFrame:
@@ -59,48 +63,57 @@ def reported_counts() -> list[Column]:
 
 def convert(
     manifest: DataFrame,
-    payloads: DataFrame,
+    payloads: DataFrame | str,
     output_dir: str,
     name: str,
     *,
     clean: str | None = None,
     true_status: bool = False,
+    log_digests: bool = False,
     **writer_options,
 ) -> Conversion:
     """Write every row of `manifest` into the archive `name`, replacing an older one.
 
-    `clean` names a way to remove port 80 first (see `clean_urls`). `true_status` keeps redirects and all errors under
-    their own status. `writer_options` are those of `write_warc`.
+    `payloads` is a payload table, or the root folder of the files that the rows name. `clean` names a way to remove
+    port 80 first (see `clean_urls`). `true_status` keeps redirects and all errors under their own status. `log_digests`
+    adds `body_sha256` to the log. `writer_options` are those of `write_warc`.
     """
     check_name(name)
     if clean is not None:
         manifest = clean_urls(manifest, clean)
     build = true_status_records if true_status else build_records
-    records = build(*balance_payload_join(manifest.withColumnRenamed("file_name", "source_file"), payloads))
-    return Conversion(write_warc(records, output_dir, name, counts=reported_counts(), **writer_options))
+    with scratch_scope():
+        records = build(manifest.withColumnRenamed("file_name", "source_file"), payloads)
+        if log_digests:
+            records = records.withColumn("body_sha256", sha256("body"))
+        return Conversion(write_warc(records, output_dir, name, counts=reported_counts(), **writer_options))
 
 
-def publish_combined(files: DataFrame, output: Output) -> CombinedManifest:
+def publish_combined(files: DataFrame, output: Output, *, every_column: bool = True) -> CombinedManifest:
     """Combine a file table of manifests and publish them as one CSV data set, `manifest/`, and as Parquet, `rows/`."""
-    combined = combine_manifests(files)
+    combined = combine_manifests(files, every_column=every_column)
     with output.publish(replace=True) as part:
-        rows = store(combined.rows, f"{part}/rows")
-        write_manifest(rows, f"{part}/manifest")
-    return CombinedManifest(rows, combined.files)
-
+        combined = replace(combined, rows=store(combined.rows, f"{part}/rows"))
+        combined.write(f"{part}/manifest")
+    return combined
 
-def convert_files(files: DataFrame, payloads: DataFrame | str, output_dir: str, name: str, **options) -> DataFrame:
-    """Combine a file table of manifests into `name.manifest`, `convert` it, and return `files_combined` and the counts.
 
-    `payloads` is a payload table, or the root folder of the files that the manifests name.
-    """
+def convert_files(files: DataFrame, payloads: DataFrame | str, output_dir: str, name: str, **options) -> Conversion:
+    """Combine the usual columns of a file table of manifests into `name.manifest`, and `convert` that."""
     check_name(name)
-    combined = publish_combined(files, Output(files.sparkSession, f"{output_dir}/{name}.manifest"))
-    manifest = combined.rows.select("file_name", "redirect_url", *RECORD_SOURCE_COLUMNS)
-    if not isinstance(payloads, DataFrame):
-        payloads = read_payloads(route_responses(manifest).where("route = 'payload'"), payloads, exact=False)
-    summary = convert(manifest, payloads, output_dir, name, **options).summary()
-    return summary.selectExpr(f"{combined.files}L AS files_combined", "*")
+    output = Output(files.sparkSession, f"{output_dir}/{name}.manifest")
+    combined = publish_combined(files, output, every_column=False)
+    conversion = convert(combined.rows.drop("url_archive"), payloads, output_dir, name, **options)
+    return replace(conversion, files_combined=combined.files)
+
+
+def publish_skipped(conversion: Conversion, output: Output) -> DataFrame:
+    """Publish the skipped rows with their reasons as the CSV data set `skipped`; return each reason's count."""
+    skipped = conversion.skipped()
+    with output.publish(replace=True) as part:
+        shown = [name for name in ("source_file", *RECORD_SOURCE_COLUMNS, "skip_reason") if name in skipped.columns]
+        write_manifest(skipped.select(shown), f"{part}/skipped")
+    return skipped.groupBy("skip_reason").count()
 
 
 def full(
@@ -141,16 +154,18 @@ def convert_by_category(
     output = archive_output(seeds.sparkSession, output_dir, name)
     requests = category_requests(seeds, link_prefix)
     selected = selected_rows(requests, sound_rows(captures), reach_of(period), groups=["category"])
-    rows = materialize(selected.select("category", *HARVEST_COLUMNS).distinct().drop("url_archive"), "category-rows")
-    records = build_records(*balance_payload_join(rows, payloads))
     safe_name = path_safe(F.col("category"))
-    with output.publish(replace=True) as part:
-        framed = frame_records(records.sortWithinPartitions("category"))
+    with scratch_scope(), output.publish(replace=True) as part:
+        rows = materialize(selected.select("category", *HARVEST_COLUMNS).distinct().drop("url_archive"), "categorised")
+        # Without this, every task would write a small file for every category.
+        by_category = build_records(rows, payloads).hint("rebalance", "category")
+        framed = frame_records(by_category.sortWithinPartitions("category"))
         archive = write_part(framed, part, F.concat_ws("/", safe_name, safe_name), counts=reported_counts())
     counts = Conversion(archive).summary("category")
     return requests.select("category").distinct().join(counts, "category", "left").fillna(0, COUNTERS)
 
 
+@scratch_scope()
 def convert_deduplicated(manifest: DataFrame, payloads: DataFrame, output_dir: str, name: str, **options) -> Conversion:
     """Archive each successful capture once, storing every body once and its later copies as revisit records.
 
@@ -159,23 +174,22 @@ def convert_deduplicated(manifest: DataFrame, payloads: DataFrame, output_dir: s
     """
     check_name(name)
     identity = ["capture_time", "url_origin", "file_path"]
-    digests = payloads.select(
+    successful = route_responses(sound_rows(manifest)).where("route = 'payload'").select(identity).distinct()
+    successful, measured = materialize_measured(successful, "successful", n=F.count("*"))
+    digests = narrowed_payloads(payloads, successful, measured["n"]).select(
         "file_path",
         sha256("content").alias("body_sha256"),
         F.sha1("content").alias("sha1"),
         F.expr("length(content) = 0 AS is_empty"),
     )
-    successful = route_responses(sound_rows(manifest)).where("route = 'payload'").select(identity).distinct()
     held = materialize(skew_join(successful, digests, "file_path"), "digested")
     originals = held.groupBy("body_sha256").agg(F.min(F.struct(identity)).alias("original"))
     routed = skew_join(held, originals, "body_sha256").withColumn(
         "route", F.when(F.col("is_empty") | (F.struct(identity) == F.col("original")), "payload").otherwise("revisit")
     )
-    routed, measured = materialize_measured(routed, "originals", stored=F.expr("count_if(route = 'payload')"))
-    bodies = narrowed_payloads(payloads, routed.where("route = 'payload'"), measured["stored"])
 
     is_revisit = F.expr("route = 'revisit'")
-    planned = attach_payloads(routed, bodies).withColumns(
+    planned = attach_payloads(materialize(routed, "originals"), payloads).withColumns(
         {
             "warc_type": F.when(is_revisit, "revisit").otherwise("response"),
             "original": F.when(is_revisit, F.col("original")),

@@ -4,7 +4,7 @@ Every run publishes one part of the download folder, or nothing if it fails:
 
 * `manifest/`: the new rows as comma CSV, for people and other tools
 * `rows/`: the same rows as Parquet, which tells null from empty, for later runs
-* `payloads/`: their files, unless an earlier run saved them
+* `payloads/`: the files of these and of earlier rows that no earlier run has saved
 * `rejected_links/`, `lists_without_links/`: what had to be set aside
 """
 
@@ -17,7 +17,7 @@ from pagekeep.operators.balancing import narrowed_payloads
 from pagekeep.operators.joins import skew_join
 from pagekeep.operators.seeds import LINK_PREFIX, reach_of, rejected_seeds
 from pagekeep.operators.selection import HARVEST_COLUMNS, as_manifest, harvest
-from pagekeep.scratch import materialize, store
+from pagekeep.scratch import materialize, scratch_scope, store
 from pagekeep.sources.csv_files import read_headers
 from pagekeep.sources.manifests import LINK_HEADER, LIST_SEPARATOR, read_seeds, write_manifest
 from pagekeep.sources.outputs import Output
@@ -68,7 +68,8 @@ def download(
     """Add to `folder` the captures that the links of `seeds` ask for, and return the new manifest rows.
 
     Captures that `folder` or the manifest `earlier` already notes are left out. `reset` ignores both and replaces the
-    folder's state. Files are copied from `payloads` if it is given. `reports` are stored with the run.
+    folder's state. If `payloads` is given, every file that the folder notes but lacks is copied from it, so a resumed
+    run ends like an unbroken one. `reports` are stored with the run.
     """
     if earlier is not None:
         require_columns(earlier, "the earlier manifest", "url_origin", "capture_time")
@@ -77,19 +78,24 @@ def download(
     done = None if reset else with_earlier_rows(folder.manifest(), earlier)
     wanted = harvest(seeds, captures, period, done=done, link_prefix=link_prefix)
 
-    with folder.publish(replace=reset) as part:
+    with scratch_scope(), folder.publish(replace=reset) as part:
         rows = note_rows(wanted, part)
         if payloads is not None:
-            paths = rows.select("file_path").distinct()
-            if not reset:
-                paths = skew_join(paths, folder.payloads().select("file_path"), "file_path", "left_anti")
-            named = narrowed_payloads(payloads, rows, rows.count())
-            save_payloads(skew_join(named, paths, "file_path", "left_semi"), part)
+            lacking = rows.select("file_path").distinct() if reset or not folder.parts() else _unsaved(rows, folder)
+            named = narrowed_payloads(payloads, lacking, lacking.count())
+            save_payloads(skew_join(named, lacking, "file_path", "left_semi"), part)
         for name, report in {"rejected_links": rejected_seeds(seeds, link_prefix), **(reports or {})}.items():
             report.write.parquet(f"{part}/{name}")
     return rows
 
 
+def _unsaved(new_rows: DataFrame, folder: DownloadFolder) -> DataFrame:
+    """The paths that `new_rows` or the folder's manifest name, and for which the folder has no file."""
+    paths = new_rows.unionByName(folder.manifest()).select("file_path").distinct()
+    return materialize(skew_join(paths, folder.payloads().select("file_path"), "file_path", "left_anti"), "unsaved")
+
+
+@scratch_scope()
 def download_lists(
     list_files: DataFrame,
     captures: DataFrame,

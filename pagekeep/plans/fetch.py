@@ -17,7 +17,7 @@ from pagekeep.operators.seeds import rejected_seeds, requests_of
 from pagekeep.operators.selection import pending_captures
 from pagekeep.plans.download import DownloadFolder, note_rows, save_payloads
 from pagekeep.reports.planning import merged_windows
-from pagekeep.scratch import materialize_measured, temporary
+from pagekeep.scratch import materialize, materialize_measured, release, temporary
 from pagekeep.sources.remote import RemoteArchive
 
 _WINDOW = ["page", "window_start", "window_end"]
@@ -57,12 +57,15 @@ def fetch(
     known = folder.read("listing", _LISTING_SCHEMA).select(CAPTURE_KEY).dropna().distinct()
     pending, measured = materialize_measured(pending_captures(known, folder.manifest()), "pending", n=F.count("*"))
     steps = math.ceil(measured["n"] / (captures_per_worker * archive.workers))
+    numbered = pending.withColumn("step", F.pmod(F.xxhash64(*CAPTURE_KEY), F.lit(max(steps, 1))))
+    by_step = materialize(numbered.repartition("step"), "steps", partition_by=["step"])
     for step in range(steps)[:stop_after]:
-        share = pending.where(F.pmod(F.xxhash64(*CAPTURE_KEY), F.lit(steps)) == step)
+        share = by_step.where(F.col("step") == step)
         file_path = F.when(F.col("response").startswith("2"), _file_path())
         fetched = archive.fetch_bodies(share).withColumn("file_path", file_path)
         with temporary(fetched, "fetched") as attempts, folder.publish() as part:
             note_rows(attempts.where("error IS NULL"), part)
             save_payloads(attempts.where("file_path IS NOT NULL"), part)
             attempts.drop("content").withColumn("fetched_at", F.current_timestamp()).write.parquet(f"{part}/log")
+    release(pending, by_step)
     return folder.manifest()

@@ -1,13 +1,21 @@
 """A conversion that can be stopped and started again without redoing finished work."""
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pagekeep.operators.balancing import balance_payload_join
-from pagekeep.operators.records import RECORD_SOURCE_COLUMNS, build_records
+from pagekeep.operators.balancing import with_store_file
+from pagekeep.operators.records import RECORD_SOURCE_COLUMNS, attach_facts, build_records, route_responses
 from pagekeep.plans.convert import Conversion, reported_counts
+from pagekeep.scratch import scratch_scope
 from pagekeep.sources.outputs import Output
-from pagekeep.sources.warc_writer import archive_output, frame_records, open_archive, write_part
+from pagekeep.sources.storage import SparkFolder
+from pagekeep.sources.tables import require_columns
+from pagekeep.sources.warc_writer import archive_output, frame_records, open_archive, settle_fallback_date, write_part
+
+_PLAN, _ROWS = "plan.json", "rows"
 
 
 def convert_in_slices(
@@ -23,32 +31,45 @@ def convert_in_slices(
 ) -> Conversion | None:
     """Convert `manifest` in `slices` that are each published when finished; return None while some are left.
 
-    The first run joins rows and files once and stores the result in `name.work`. Later runs go on from there, so they
-    finish the same conversion even if the inputs have changed since; `start_over` begins a new one that replaces it.
-    `stop_after` ends a run after that many slices, for example to fit a maintenance window.
+    The first run notes the rows of each slice, without their files, in `name.work`. Later runs go on from there, so
+    they finish the same conversion even if the manifest has changed since; `start_over` begins a new one that replaces
+    it. `stop_after` ends a run after that many slices, for example to fit a maintenance window.
     """
     if slices < 1:
         raise ValueError("there must be at least one slice")
+    require_columns(manifest, "the manifest", *RECORD_SOURCE_COLUMNS)
     spark = manifest.sparkSession
     archive, work = archive_output(spark, output_dir, name), Output(spark, f"{output_dir}/{name}.work")
-    if start_over or not work.parts():
-        slice_no = F.pmod(F.xxhash64(*RECORD_SOURCE_COLUMNS), F.lit(slices)).cast("int")
-        records = build_records(*balance_payload_join(manifest, payloads))
-        framed = frame_records(records, fallback_date).withColumn("slice_no", slice_no)
-        with work.publish(str(slices), replace=True) as part:
-            framed.write.partitionBy("slice_no").parquet(f"{part}/records")
-            # A partitioned table without rows has no file to take the schema from.
-            framed.limit(0).write.parquet(f"{part}/schema")
-
-    (prepared,) = work.parts()
-    slices, conversion_id = prepared.rpartition("/")[2].split("-")
-    records = spark.read.schema(work.read("schema").schema).parquet(f"{prepared}/records")
-    finished = archive.labels()
-    waiting = [number for number in range(int(slices)) if f"{conversion_id}-{number}" not in finished]
+    is_new = start_over or not work.parts()
+    if is_new:
+        rows, fallback_date = _with_slice_no(manifest, payloads, slices), settle_fallback_date(fallback_date)
+        plan = {"slices": slices, "fallback_date": fallback_date, "schema": rows.schema.jsonValue()}
+        with work.publish(replace=True) as part:
+            rows.write.partitionBy("slice_no").parquet(f"{part}/{_ROWS}")
+            SparkFolder(spark, part).write_text(_PLAN, json.dumps(plan))
+
+    prepared = SparkFolder(spark, *work.parts())
+    plan, conversion_id = json.loads(prepared.read_text(_PLAN)), prepared.uri.rpartition("-")[2]
+    reader, finished = spark.read.schema(StructType.fromJson(plan["schema"])), archive.labels()
+    waiting = [number for number in range(plan["slices"]) if f"{conversion_id}-{number}" not in finished]
     for number in waiting[:stop_after]:
-        with archive.publish(f"{conversion_id}-{number}", replace=number == 0) as part:
-            share = records.where(F.col("slice_no") == number).drop("slice_no")
-            write_part(share, part, F.lit(name), counts=reported_counts())
+        share = reader.parquet(f"{prepared.uri}/{_ROWS}").where(F.col("slice_no") == number).drop("slice_no")
+        with scratch_scope(), archive.publish(f"{conversion_id}-{number}", replace=number == 0) as part:
+            framed = frame_records(build_records(share, payloads), plan["fallback_date"])
+            write_part(framed, part, F.lit(name), counts=reported_counts())
     if stop_after is not None and stop_after < len(waiting):
         return None
+    if is_new:
+        prepared.discard(_ROWS)
     return Conversion(open_archive(spark, output_dir, name))
+
+
+def _with_slice_no(manifest: DataFrame, payloads: DataFrame, slices: int) -> DataFrame:
+    """Rows go with the Parquet file of the store that has their payload, so that all slices together read it once."""
+    located, store_files = with_store_file(payloads)
+    by_row = F.xxhash64(*RECORD_SOURCE_COLUMNS)
+    if store_files < 2 * slices:
+        return manifest.withColumn("slice_no", F.pmod(by_row, F.lit(slices)))
+    by_file = F.when(F.isnotnull("store_file"), F.xxhash64("store_file")).otherwise(by_row)
+    rows = attach_facts(route_responses(manifest), located.drop("content"))
+    return rows.select(*manifest.columns, F.pmod(by_file, F.lit(slices)).alias("slice_no"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagekeep.plans import archives
+from pagekeep.plans import archives, repairs
 from pagekeep.scratch import scratch_output, scratch_path
 from pagekeep.sources.tables import load, load_all
 
@@ -28,3 +28,19 @@ def append_to_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = load_all(spark, tables_dir, "manifests", "payloads", "warc_files")
     added = archives.extend(*tables, scratch_path(spark, "archives"), "additions")
     return added.index().select("target_uri", "warc_date", "status_line", "body_sha256")
+
+
+def redact_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write access copies without the captures that the index no longer lists, and show what each file has lost."""
+    return repairs.redact(*load_all(spark, tables_dir, "warc_files", "captures"), scratch_output(spark, "redacted"))
+
+
+def salvage_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rescue the whole records of the damaged files, and account for each of their bytes."""
+    return repairs.salvage(load(spark, tables_dir, "warc_files"), scratch_output(spark, "salvaged"))
+
+
+def restore_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restore lost and damaged payloads from copies in the store or the archives, and show where each was found."""
+    tables = load_all(spark, tables_dir, "captures", "payloads", "warc_files")
+    return repairs.restore(*tables, scratch_output(spark, "restored"))

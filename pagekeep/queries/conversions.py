@@ -114,9 +114,9 @@ def conversion_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conversion_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every manifest row with the route, date, file type, outcome and size that a conversion finds for it."""
-    rows = records.with_outcome(*load_all(spark, tables_dir, "manifests", "payloads"))
-    return records.with_content_type(records.with_warc_date(rows)).select(
+    """Every manifest row's route and outcome, and the date, content type and size that its record would get."""
+    rows = records.preview_records(*load_all(spark, tables_dir, "manifests", "payloads"))
+    return rows.fillna({"warc_date": FALLBACK_DATE}).select(
         "manifest_id", "url_origin", "file_path", "route", "warc_date", "content_type", "outcome", "body_bytes"
     )
 

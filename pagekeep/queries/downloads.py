@@ -8,9 +8,11 @@ from pagekeep.operators.selection import HARVEST_COLUMNS, harvest, select_captur
 from pagekeep.plans import curation
 from pagekeep.plans.collection_runs import run_all
 from pagekeep.plans.download import DownloadFolder, download
+from pagekeep.plans.list_checks import check_lists
+from pagekeep.queries.conversions import FALLBACK_DATE
 from pagekeep.reports import planning
 from pagekeep.scratch import scratch_output, scratch_path
-from pagekeep.sources.manifests import read_seeds
+from pagekeep.sources.manifests import LINK_HEADER, read_seeds
 from pagekeep.sources.tables import load, load_all
 
 
@@ -23,6 +25,12 @@ def listed_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seeds.seed_urls(read_seeds(load(spark, tables_dir, "list_files")))
 
 
+def check_list_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usable links of each delivered list file, its other rows by what is wrong with them, and a verdict."""
+    output = scratch_output(spark, "list-check")
+    return check_lists(load(spark, tables_dir, "list_files"), output, LINK_HEADER, seeds.LINK_PREFIX)
+
+
 def parse_archive_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every curated link with its time, URL and day and week windows, or the reason why it is unusable."""
     parsed = seeds.parse_seeds(load(spark, tables_dir, "curated_urls"))
@@ -64,7 +72,7 @@ def download_week_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every collection in its own mode, and report what each downloaded and wrote, or why it was refused."""
     tables = load_all(spark, tables_dir, "collections", "curated_urls", "captures", "manifests", "payloads")
-    return run_all(*tables, scratch_output(spark, "collections"))
+    return run_all(*tables, scratch_output(spark, "collections"), fallback_date=FALLBACK_DATE)
 
 
 def request_capture_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pagekeep.sources.tables import load, load_all
 
 def manifest_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many manifest files wait in the download folder, and how many rows they have."""
-    return manifests.manifest_stats(manifests.combine_manifests(load(spark, tables_dir, "manifest_files")))
+    combined = manifests.combine_manifests(load(spark, tables_dir, "manifest_files"), every_column=False)
+    return manifests.manifest_stats(combined)
 
 
 def manifest_folder_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pagekeep.sources.tables import load, load_all
 def learn_soft_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each stored page is an error or parking notice, learnt from the curators' verdicts."""
     payloads, verdicts = load_all(spark, tables_dir, "payloads", "page_reviews")
-    labels = soft_errors.verdict_labels(verdicts)
+    labels = materialize(soft_errors.verdict_labels(verdicts), "labels")
     model = soft_errors.train(payloads, labels, scratch_output(spark, "soft-errors"))
     return soft_errors.score_pages(payloads, labels, model)
 

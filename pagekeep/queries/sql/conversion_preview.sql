@@ -1,4 +1,4 @@
 SELECT manifest_id, url_origin, file_path, if(outcome IN ('successful', 'skipped'), 'payload', outcome) AS route,
-       if($moment(capture_time) IS NULL, NULL, warc_date) AS warc_date, $declared_type(file_path) AS content_type,
-       outcome, if(outcome = 'successful', body_bytes, NULL) AS body_bytes
+       warc_date, if(outcome = 'skipped', NULL, content_type) AS content_type, outcome,
+       if(outcome = 'skipped', NULL, body_bytes) AS body_bytes
 FROM $converted(manifests)

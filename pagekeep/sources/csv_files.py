@@ -1,74 +1,103 @@
 """CSV files that each have their own header (RFC 4180, UTF-8, LF or CRLF). Every value stays text.
 
-Spark's CSV source binds the columns of many files by position and skips files named `_*.csv`. Both would damage a
-download folder silently, so these readers stream each file through Python's parser on an executor. Large files are
-shared by many tasks, although their cells may hold line breaks.
+Spark's CSV source binds the columns of many files by position, skips files named `_*.csv`, and can't share a file with
+line breaks in its cells among tasks. So the text is cut into rows and cells by column expressions. Python only fetches
+the bytes of files that lie in a folder, those of a large file in pieces of whole rows.
 """
 
 import codecs
-import csv
 import re
-import sys
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import Any, BinaryIO
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from pagekeep.sources.files import TASK_BYTES, byte_ranges, io_tasks, largest_file, read_each
+from pagekeep.sources.files import byte_ranges, largest_file, read_each, tasks_for_files
 
-# A CR without an LF is text, but Python's parser ends the row there. It is masked by a lone surrogate, which decoded
-# text can't contain.
-_BARE_CR = re.compile(r"\r(?!\n)")
-_MASK = "\ud800"
+# A piece is held in memory several times over while it is cut up.
+PIECE_BYTES = 4 << 20
+
+# A quoted cell, with its text as a group. One that is never closed runs to the end of the file.
+_QUOTED = '"((?:[^"]+|"")*+)"?'
 
 _RANGE = ("range_start", "range_end", "starts_quoted")
+_PIECE = "file_name string, content binary"
+
+
+def _rows(separator: str) -> Column:
+    """The rows of `content` without their line ends. Empty lines are none; a quote counts only where a cell starts."""
+    text = F.expr("make_valid_utf8(string(content))")
+    text = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+    row = rf'(?:[^"\r\n]+|\r(?!\n)|(?<![^{re.escape(separator)}\n]){_QUOTED}|")++'
+    return F.regexp_extract_all(text, F.lit(row), 0)
+
+
+def _cells(row: Column, separator: str) -> Column:
+    def unquoted(cell: Column) -> Column:
+        inside, after = (F.regexp_extract(cell, f"(?s)^{_QUOTED}(.*)", group) for group in (1, 2))
+        return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
+
+    mark = re.escape(separator)
+    as_written = F.regexp_extract_all(F.concat(F.lit(separator), row), F.lit(f"{mark}((?:{_QUOTED})?[^{mark}]*)"), 1)
+    return F.when(row.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(row, mark))
 
 
-def _rows(stream: BinaryIO, separator: str, end: int = sys.maxsize) -> Iterator[list[str]]:
-    """The cells of every row that starts from the stream's position to before `end`. Empty lines are no rows."""
-    csv.field_size_limit(sys.maxsize)
-    position, masked = stream.tell(), 0
+def _with_header(pieces: DataFrame, separator: str) -> DataFrame:
+    """Each piece's `file_name`, its `header`, and its `rows`, of which the header is the first."""
+    header = F.coalesce(_cells(F.get("rows", 0), separator), F.array())
+    return pieces.select("file_name", _rows(separator).alias("rows")).withColumn("header", header)
 
-    def lines() -> Iterator[str]:
-        nonlocal position, masked
-        for line in iter(stream.readline, b""):
-            text, bare_crs = _BARE_CR.subn(_MASK, line.decode(errors="replace"))
-            position, masked = position + len(line), masked + bare_crs
-            yield text
 
-    parser = csv.reader(lines(), delimiter=separator)
-    while position < end and (cells := next(parser, None)) is not None:
-        if cells:
-            yield [cell.replace(_MASK, "\r") for cell in cells] if masked else cells
+def _ends_quoted(lines: bytes, starts_quoted: bool, separator: str) -> bool:
+    """Whether a quoted cell is still open at the end of `lines`."""
+    if b'"' not in lines:
+        return starts_quoted
+    up_to_open_quote = rf'(?:[^"]++|(?<=[^{re.escape(separator)}\n])"|"(?:[^"]++|"")*+")*+"'
+    return bool(re.match(up_to_open_quote.encode(), b'"' + lines if starts_quoted else lines))
+
+
+def _read_rest_of_row(stream: BinaryIO, quoted: bool, separator: str) -> bytes:
+    lines = []
+    while quoted and (line := stream.readline()):
+        lines.append(line)
+        quoted = _ends_quoted(line, quoted, separator)
+    return b"".join(lines)
+
 
+def _read_lines_before(stream: BinaryIO, end: int) -> bytes:
+    """All lines that start from the stream's position to before `end`."""
+    return stream.read(end - stream.tell() - 1) + stream.readline() if stream.tell() < end else b""
 
-def _read_header(file: dict[str, Any], stream: BinaryIO, separator: str) -> list[str]:
-    """Read the header, and go on to the first line after it that starts in the file's range."""
+
+def _read_header(file: dict[str, Any], stream: BinaryIO, separator: str) -> bytes:
+    """Read the header as the start of a file, and go on to the first line after it that starts in the file's range."""
     if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
         stream.seek(0)
-    header = next(_rows(stream, separator), [])
+    line = next((line for line in iter(stream.readline, b"") if line not in (b"\n", b"\r\n")), b"")
+    header = codecs.BOM_UTF8 + line + _read_rest_of_row(stream, _ends_quoted(line, False, separator), separator)
     if file.get("range_start", 0) > stream.tell():
         stream.seek(file["range_start"] - 1)
         stream.readline()
     return header
 
 
-def _ends_quoted(line: bytes, starts_quoted: bool, separator: str) -> bool:
-    """Whether a quoted cell is still open at the end of `line`."""
-    if b'"' not in line:
-        return starts_quoted
-    closed_cells = rf'(?:(?:"(?:[^"]|"")*+"|(?!"))[^{re.escape(separator)}]*+{re.escape(separator)})*+'
-    return bool(re.fullmatch(f'{closed_cells}"(?:[^"]|"")*+'.encode(), b'"' + line if starts_quoted else line))
+def _pieces(files: DataFrame, separator: str, split_bytes: int) -> DataFrame:
+    """The `content` of the files, in pieces that each start with their file's header."""
+    if "content" in files.columns:
+        return files
 
+    def fetch(file: dict[str, Any], stream: BinaryIO) -> Iterator[tuple]:
+        if "range_end" not in file:
+            yield file["file_name"], stream.read()
+            return
+        header = _read_header(file, stream, separator)
+        _read_rest_of_row(stream, file["starts_quoted"], separator)
+        lines = _read_lines_before(stream, file["range_end"])
+        rest = _read_rest_of_row(stream, _ends_quoted(lines, False, separator), separator)
+        yield file["file_name"], header + lines + rest
 
-def _header_and_rows(file: dict[str, Any], stream: BinaryIO, separator: str) -> tuple[list[str], Iterator[list[str]]]:
-    header, quoted = _read_header(file, stream, separator), file.get("starts_quoted", False)
-    while quoted and (line := stream.readline()):
-        quoted = _ends_quoted(line, quoted, separator)
-    return header, _rows(stream, separator, file.get("range_end", sys.maxsize))
+    return read_each(_shared_out(files, separator, split_bytes), fetch, _PIECE, *_RANGE)
 
 
 def _shared_out(files: DataFrame, separator: str, split_bytes: int) -> DataFrame:
@@ -84,8 +113,8 @@ def _shared_out(files: DataFrame, separator: str, split_bytes: int) -> DataFrame
         states = (False, True)
         if file["range_end"] < file["file_bytes"]:
             _read_header(file, stream, separator)
-            while stream.tell() < file["range_end"] and (line := stream.readline()):
-                states = tuple(_ends_quoted(line, state, separator) for state in states)
+            lines = _read_lines_before(stream, file["range_end"])
+            states = tuple(_ends_quoted(lines, state, separator) for state in states)
         yield file["file_name"], file["folder"], file["range_start"], file["range_end"], *states
 
     schema = "file_name string, folder string, range_start long, range_end long, if_plain boolean, if_quoted boolean"
@@ -97,27 +126,27 @@ def _shared_out(files: DataFrame, separator: str, split_bytes: int) -> DataFrame
         .withColumn("settled", F.count_if(F.expr("if_plain = if_quoted")).over(in_file))
         .withColumn("ends_quoted", F.count_if("if_plain").over(since_settled) % 2 == 1)
         .withColumn("starts_quoted", F.lag("ends_quoted", default=False).over(in_file))
-        .repartition(io_tasks(files.sparkSession))
+        .repartition(tasks_for_files(files))
     )
 
 
 def read_csv(
-    files: DataFrame, columns: Mapping[str, str], separator: str = ",", split_bytes: int = TASK_BYTES
+    files: DataFrame, columns: Mapping[str, str], separator: str = ",", split_bytes: int = PIECE_BYTES
 ) -> DataFrame:
     """One row per data row of a file table: `file_name`, and for each header in `columns` the column it maps to.
 
     Empty cells, absent cells and absent columns are null. Of equal headers the first counts.
     """
-    wanted = list(columns)
-
-    def pick(file: dict[str, Any], stream: BinaryIO) -> Iterator[tuple]:
-        header, rows = _header_and_rows(file, stream, separator)
-        positions = [header.index(name) if name in header else sys.maxsize for name in wanted]
-        for cells in rows:
-            yield file["file_name"], *[(cells[at] or None) if at < len(cells) else None for at in positions]
-
-    schema = StructType([StructField(name, StringType()) for name in ("file_name", *columns.values())])
-    return read_each(_shared_out(files, separator, split_bytes), pick, schema, *_RANGE)
+    places = F.transform(F.lit(list(columns)), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    return (
+        _with_header(_pieces(files, separator, split_bytes), separator)
+        .select("file_name", places.alias("places"), "rows")
+        .selectExpr("file_name", "places", "posexplode_outer(rows) AS (number, row)")
+        .where("number > 0")
+        .select("file_name", "places", _cells(F.col("row"), separator).alias("cells"))
+        .selectExpr("file_name", *(f"nullif(get(cells, places[{at}]), '')" for at in range(len(columns))))
+        .toDF("file_name", *columns.values())
+    )
 
 
 def read_headers(files: DataFrame, separator: str = ",") -> DataFrame:
@@ -126,20 +155,16 @@ def read_headers(files: DataFrame, separator: str = ",") -> DataFrame:
     def header(file: dict[str, Any], stream: BinaryIO) -> Iterator[tuple]:
         yield file["file_name"], _read_header(file, stream, separator)
 
-    return read_each(files, header, "file_name string, header array<string>")
+    beginnings = files if "content" in files.columns else read_each(files, header, _PIECE)
+    return _with_header(beginnings, separator).drop("rows")
 
 
-def measure_csv(files: DataFrame, separator: str = ",", split_bytes: int = TASK_BYTES) -> DataFrame:
+def measure_csv(files: DataFrame, separator: str = ",", split_bytes: int = PIECE_BYTES) -> DataFrame:
     """Every file's `header`, its `row_count`, and the `ragged_rows` among them that aren't as wide as the header."""
-
-    def count(file: dict[str, Any], stream: BinaryIO) -> Iterator[tuple]:
-        header, rows = _header_and_rows(file, stream, separator)
-        widths = Counter(map(len, rows))
-        yield file["file_name"], header, widths.total(), widths.total() - widths[len(header)]
-
-    schema = "file_name string, header array<string>, row_count bigint, ragged_rows bigint"
+    ragged = F.filter("rows", lambda row: F.size(_cells(row, separator)) != F.size("header"))
     return (
-        read_each(_shared_out(files, separator, split_bytes), count, schema, *_RANGE)
+        _with_header(_pieces(files, separator, split_bytes), separator)
+        .withColumns({"row_count": F.expr("greatest(size(rows) - 1, 0)"), "ragged_rows": F.size(ragged)})
         .groupBy("file_name", "header")
         .agg(F.sum("row_count").alias("row_count"), F.sum("ragged_rows").alias("ragged_rows"))
     )

@@ -12,49 +12,72 @@ from typing import Any, BinaryIO
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pagekeep.scratch import materialize_measured
 from pagekeep.sources.storage import Folder, qualify
-from pagekeep.sources.tables import require_columns
 
 TASK_BYTES = 64 << 20
+
+# Finding and opening a file takes about as long as reading this many bytes.
+OPENING_BYTES = 16 << 10
+
 _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 10_000
+_ENTRY = pa.schema({"file_name": pa.string(), "file_bytes": pa.int64()})
 
 FileReader = Callable[[dict[str, Any], BinaryIO], Iterable[tuple]]
 
 
-def io_tasks(spark: SparkSession) -> int:
-    """How many tasks share file work whose size Spark can't see from the rows that describe it."""
-    cores = spark.sparkContext.defaultParallelism
-    if spark.sparkContext.master.startswith("local"):
-        return cores
-    # A cluster may grow when it sees work, so the cores that it has now are only the least.
-    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """How many tasks share work on `size` bytes of files, which Spark can't see from the rows that describe them."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / TASK_BYTES))
 
 
 def list_folder(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
-    """The file table of `folder`. Only names and sizes are fetched here; executors open the files."""
-    uri = qualify(spark, folder)
-    return file_table(spark, uri, Folder(uri).sizes(recursive))
+    """The file table of `folder`. Tasks list it, and its subfolders side by side; no name passes through the driver."""
+    place = Folder(qualify(spark, folder))
 
+    def expanded(entries: DataFrame, deep: bool) -> DataFrame:
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for batch in batches:
+                for name, size in zip(*batch.to_pydict().values()):
+                    yield from place.entries(name, deep) if size is None else [(name, size)]
 
-def file_table(spark: SparkSession, folder_uri: str, sizes: dict[str, int]) -> DataFrame:
-    """The table of the files with these names and `sizes`. Its schema notes the greatest size, for `largest_file`."""
-    listing = {"file_name": pa.array(list(sizes), pa.string()), "file_bytes": pa.array(sizes.values(), pa.int64())}
-    wanted_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(sum(sizes.values()) / TASK_BYTES))
-    return (
-        spark.createDataFrame(pa.table(listing))
-        .repartition(max(1, min(len(sizes), wanted_tasks)))
-        .withColumn("folder", F.lit(folder_uri))
-        .withMetadata("file_bytes", {"largest": max(sizes.values(), default=0)})
-    )
+        return entries.mapInArrow(lambda batches: record_batches(rows(batches), _ENTRY), from_arrow_schema(_ENTRY))
+
+    found = expanded(spark.sql("SELECT '' AS file_name, bigint(NULL) AS file_bytes"), deep=False)
+    if recursive:
+        found = expanded(found.repartition(tasks_for(spark, 0)), deep=True)
+    sizes = {"largest": F.max("file_bytes"), "total": F.sum(F.col("file_bytes") + OPENING_BYTES)}
+    listing, sizes = materialize_measured(found.where("file_bytes IS NOT NULL"), "listing", **sizes)
+    files = _as_file_table(listing, place.uri, **{name: size or 0 for name, size in sizes.items()})
+    return files.repartition(tasks_for_files(files))
+
+
+def single_file(spark: SparkSession, folder_uri: str, name: str, size: int) -> DataFrame:
+    """The table of one file."""
+    entry = spark.range(1, numPartitions=1).select(F.lit(name), F.lit(size).cast("long")).toDF(*_ENTRY.names)
+    return _as_file_table(entry, folder_uri, largest=size, total=size)
+
+
+def _as_file_table(entries: DataFrame, folder_uri: str, **sizes: int) -> DataFrame:
+    """The schema notes the `largest` and the `total` size, so that later steps can be planned without a job."""
+    return entries.withColumn("folder", F.lit(folder_uri)).withMetadata("file_bytes", sizes)
+
+
+def _noted_size(files: DataFrame, which: str) -> int:
+    return files.schema["file_bytes"].metadata.get(which, 0) if "file_bytes" in files.columns else 0
 
 
 def largest_file(files: DataFrame) -> int:
-    """The size of a folder's largest file, known without running a job. Files held as rows count as small."""
-    return files.schema["file_bytes"].metadata.get("largest", 0) if "file_bytes" in files.columns else 0
+    """The size of a folder's largest file. Files held as rows count as small."""
+    return _noted_size(files, "largest")
+
+
+def tasks_for_files(files: DataFrame) -> int:
+    return tasks_for(files.sparkSession, _noted_size(files, "total"))
 
 
 def byte_ranges(files: DataFrame, split_bytes: int) -> DataFrame:
@@ -62,7 +85,7 @@ def byte_ranges(files: DataFrame, split_bytes: int) -> DataFrame:
     return (
         files.selectExpr("*", f"explode(sequence(0L, greatest(file_bytes - 1, 0), {split_bytes}L)) AS range_start")
         .selectExpr("*", f"least(range_start + {split_bytes}, file_bytes) AS range_end")
-        .repartition(io_tasks(files.sparkSession))
+        .repartition(tasks_for_files(files))
     )
 
 
@@ -105,8 +128,7 @@ def read_each(files: DataFrame, reader: FileReader, schema: StructType | str, *d
 
 def is_plain_path(path: Column) -> Column:
     """Whether `path` can name a file under a folder, without leaving it and without being another path's alias."""
-    pieces_fit = F.forall(F.split(path, "/"), lambda piece: F.octet_length(piece) <= 255)
-    return ~path.rlike(r"(?:^|/)\.{0,2}(?:/|\z)|\x00") & pieces_fit
+    return ~path.rlike(r"(?:^|/)\.{0,2}(?:/|\z)|\x00")
 
 
 def write_files(files: DataFrame, folder: str, name_column: str = "file_name") -> None:
@@ -116,7 +138,7 @@ def write_files(files: DataFrame, folder: str, name_column: str = "file_name") -
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"].to_pylist()):
-                target.write(name, content)
+                target.write(name, [content])
             yield batch.select(["name"])
 
     path = F.col(name_column)
@@ -125,34 +147,3 @@ def write_files(files: DataFrame, folder: str, name_column: str = "file_name") -
         F.when(is_plain_path(path), path).otherwise(refusal).alias("name"), F.col("content").cast("binary")
     )
     checked.mapInArrow(save, "name string").write.format("noop").mode("append").save()
-
-
-def read_payloads(manifest: DataFrame, root: str, *, exact: bool = True) -> DataFrame:
-    """Load the files that `manifest` names under `root`, as `file_path` and `content`.
-
-    A path is relative to `root`, or absolute and inside it. One that names no regular file there gives no row; any
-    other read error fails the task. Unless `exact`, spellings such as `./a` and `a//b` also name their file.
-    """
-    require_columns(manifest, "the manifest", "file_path")
-    folder = Folder(qualify(manifest.sparkSession, root))
-    schema = pa.schema({"file_path": pa.string(), "content": pa.binary()})
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for path, name in zip(batch["file_path"].to_pylist(), batch["name"].to_pylist()):
-                if folder.has_file(name):
-                    yield path, folder.read(name)
-
-    prefix = folder.path.rstrip("/") + "/"
-    path = F.col("file_path")
-    relative = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
-    if not exact:
-        relative = F.regexp_replace(relative, r"^\./|(?<=/)\.?/", "")
-    return (
-        manifest.select("file_path")
-        .distinct()
-        .withColumn("name", relative)
-        .where(is_plain_path(F.col("name")))
-        .repartition(io_tasks(manifest.sparkSession), "name")
-        .mapInArrow(lambda batches: record_batches(rows(batches), schema), "file_path string, content binary")
-    )

@@ -3,12 +3,13 @@
 import posixpath
 import re
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagekeep.sources.csv_files import read_csv, read_headers, write_csv
-from pagekeep.sources.files import file_table, list_folder
+from pagekeep.sources.files import list_folder, single_file
 from pagekeep.sources.storage import Folder, qualify
 
 # The headers of a manifest file, and the names of those columns in tables.
@@ -28,8 +29,8 @@ LINK_HEADER = "Archive_Link"
 LIST_COLUMNS = {"URL": "url", "Category": "category", LINK_HEADER: "archive_link"}
 LIST_SEPARATOR = ";"
 
-# So many different headers mean that the files have none and start with data.
-_MOST_HEADERS = 1_000
+# The link column of lists that were made for the public archive.
+PUBLIC_LINK_HEADER = "Internet_Archive_URL"
 
 
 def is_csv_name(file_name: Column) -> Column:
@@ -44,8 +45,8 @@ def csv_files_in(files: DataFrame) -> DataFrame:
 def csv_files_at(spark: SparkSession, path: str) -> DataFrame:
     """The file table of one file of any name, or of the `*.csv` files of a folder."""
     parent, name = posixpath.split(qualify(spark, path))
-    if Folder(parent).has_file(name):
-        return file_table(spark, parent, {name: Folder(parent).size(name)})
+    if (size := Folder(parent).size(name)) is not None:
+        return single_file(spark, parent, name, size)
     return csv_files_in(list_folder(spark, path))
 
 
@@ -75,24 +76,39 @@ def write_manifest(manifest: DataFrame, path: str, partition_by: tuple[str, ...]
 
 @dataclass(frozen=True)
 class CombinedManifest:
-    """The rows of many manifest files, and the number of those files."""
+    """The rows of many manifest files, the number of those files, and the column of `rows` for each exact header."""
 
     rows: DataFrame
     files: int
+    columns: dict[str, str]
 
+    def column(self, header: str) -> Column:
+        """The values under exactly this header; null if no file has it."""
+        return F.col(self.columns[header]) if header in self.columns else F.lit(None).cast("string")
 
-def combine_manifests(files: DataFrame) -> CombinedManifest:
-    """Stack the `*.csv` files of a file table by column name, keeping repeats and every column that any file has."""
+    def write(self, path: str) -> None:
+        """Write a new folder of CSV files with the original headers, after a column that names each row's file."""
+        source = next(name for number in count() if (name := "file_name" + "_" * number) not in self.columns)
+        write_csv(self.rows.toDF(source, *self.columns), path)
+
+
+def combine_manifests(files: DataFrame, *, every_column: bool = True) -> CombinedManifest:
+    """Stack the `*.csv` files of a file table by column name, keeping repeats.
+
+    The result has every column that any file has, or just the usual six. Those can be read however many different
+    headers there are, as when files have lost theirs and start with data.
+    """
     files = csv_files_in(files)
-    # The null that is appended to every header counts the files, empty ones too.
-    names = read_headers(files).select(F.explode(F.array_append("header", F.lit(None).cast("string"))).alias("name"))
-    counts = dict(names.groupBy("name").count().orderBy("name").take(_MOST_HEADERS + 2))
-    file_count = counts.pop(None, 0)
-    if not file_count:
+    if every_column:
+        # The null that is appended to every header counts the files, empty ones too.
+        names = read_headers(files).selectExpr("explode(array_append(header, string(NULL))) AS name")
+        counts = dict(names.groupBy("name").count().collect())
+    else:
+        counts = {None: files.count()}
+    if not (file_count := counts.pop(None, 0)):
         raise ValueError("there are no CSV files to combine")
-    if len(counts) > _MOST_HEADERS:
-        raise ValueError(f"the files have over {_MOST_HEADERS} different column names; some must lack their header")
-    return CombinedManifest(read_csv(files, _column_names(list(counts))), file_count)
+    columns = _column_names(sorted(counts))
+    return CombinedManifest(read_csv(files, columns), file_count, columns)
 
 
 def manifest_stats(combined: CombinedManifest) -> DataFrame:
@@ -106,7 +122,7 @@ def _column_names(headers: list[str]) -> dict[str, str]:
     taken = {"file_name", *columns, *columns.values()}
     for header in headers:
         if header not in columns:
-            name = plain = re.sub(r"[.`]", "_", header) or "unnamed"
+            name = plain = re.sub(r"[.`*]", "_", header) or "unnamed"
             number = 1
             while name.lower() in taken:
                 number += 1

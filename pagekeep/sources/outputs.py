@@ -4,18 +4,25 @@ A job writes into a *part*, a subfolder with a fresh name, and publishes it by c
 `_published/`. Creating an empty file is atomic on object stores too, so a job can fail at any moment without readers
 seeing half of it. A part is either added to the earlier ones or replaces them. Replaced parts stay on disk for
 readers that are still running; `Output.superseded` lists them for whoever manages retention.
+
+Other tools need not know of markers: `files.txt` in the output folder names the current archive files.
 """
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from itertools import groupby
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pagekeep.sources.storage import SparkFolder
 from pagekeep.sources.tables import empty_table
 
+FILE_LIST = "files.txt"
+
 _MARKERS = "_published"
+_MOST_PARTS_ASKED_IN_TURN = 32
 
 
 class Output:
@@ -25,6 +32,7 @@ class Output:
         self.spark = spark
         self._folder = SparkFolder(spark, path)
         self.uri = self._folder.uri
+        self._known_markers: list[str] | None = None
 
     @contextmanager
     def publish(self, label: str = "run", *, replace: bool = False) -> Iterator[str]:
@@ -32,11 +40,17 @@ class Output:
         part = f"{label}-{uuid.uuid4().hex[:12]}"
         try:
             yield f"{self.uri}/{part}"
-        except Exception:
+        except BaseException:
             self._folder.discard(part)
             raise
-        marker = f"{len(self._folder.names_in(_MARKERS)):010d}.{'replace' if replace else 'add'}.{part}"
-        self._folder.touch(f"{_MARKERS}/{marker}")
+        turn = _turn(self._markers())
+        if not self._folder.has(turn):
+            self._folder.touch(turn)
+        marker = f"{turn}.{'replace' if replace else 'add'}.{part}"
+        self._folder.touch(marker)
+        self._known_markers = [*self._known_markers, marker.removeprefix(f"{_MARKERS}/")]
+        if self._folder.has(f"{part}/{FILE_LIST}"):
+            self._list_current_files()
 
     def parts(self) -> list[str]:
         """The URIs of the current parts, oldest first."""
@@ -60,19 +74,42 @@ class Output:
         Reads that must agree with each other while a job goes on publishing pass the same `parts`.
         """
         parts = self.parts() if parts is None else parts
-        paths = [f"{part}/{table}" for part in parts if self._folder.has(f"{part}/{table}")]
-        if schema is not None:
-            return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
-        if not paths:
+        paths = [f"{part}/{table}" for part in parts]
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        if len(paths) > _MOST_PARTS_ASKED_IN_TURN:
+            # Spark checks many paths at once, and the parts of a long history mostly have the same tables.
+            with suppress(AnalysisException):
+                return reader.parquet(*paths)
+        if paths := [path for path in paths if self._folder.has(path)]:
+            return reader.parquet(*paths)
+        if schema is None:
             raise FileNotFoundError(f"no {table} has been published in {self.uri}")
-        return self.spark.read.parquet(*paths)
+        return empty_table(self.spark, schema)
+
+    def _markers(self) -> list[str]:
+        """Each marker is announced by a file with just its number, so one lookup tells whether to list them again."""
+        if self._known_markers is None or self._folder.has(_turn(self._known_markers)):
+            self._known_markers = [name for name in self._folder.names_in(_MARKERS) if "." in name]
+        return self._known_markers
+
+    def _list_current_files(self) -> None:
+        """Join the lists of the current parts, reading only those that the last joined list lacks."""
+        lines = self._folder.read_text(FILE_LIST).splitlines(keepends=True)
+        listed = {part: "".join(own) for part, own in groupby(lines, lambda line: line.partition("/")[0])}
+        names = (part.rpartition("/")[2] for part in self.parts())
+        lists = (listed.get(name) or self._folder.read_text(f"{name}/{FILE_LIST}") for name in names)
+        self._folder.write_text(FILE_LIST, "".join(lists))
 
     def _history(self) -> tuple[list[str], list[str]]:
         superseded, current = [], []
-        for marker in self._folder.names_in(_MARKERS):
+        for marker in self._markers():
             _, action, part = marker.split(".", 2)
             if action == "replace":
                 superseded += current
                 current = []
             current.append(f"{self.uri}/{part}")
         return superseded, current
+
+
+def _turn(markers: list[str]) -> str:
+    return f"{_MARKERS}/{len(markers):010d}"

@@ -115,8 +115,10 @@ class RemoteArchive:
             except (OSError, http.client.HTTPException) as failure:
                 problem = repr(failure)
                 continue
-            if answer.is_memento or answer.status not in _TRY_AGAIN:
+            if answer.is_memento or answer.status < 400:
                 return answer
+            if answer.status not in _TRY_AGAIN:
+                raise ConnectionError(f"the archive refused with status {answer.status}")
             problem = f"status {answer.status}"
         raise ConnectionError(f"{problem} after {self.attempts} attempts")
 

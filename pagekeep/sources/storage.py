@@ -5,10 +5,12 @@ from Python, through Arrow's file systems: Spark's file sources skip empty files
 and fail on names with `:`, and mirrored sites have all of these.
 """
 
+import errno
 import io
 import posixpath
 import uuid
-from contextlib import suppress
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import closing, contextmanager, suppress
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -24,12 +26,14 @@ class SparkFolder:
     """A folder as the session sees it. It can't be sent to tasks."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
+        self._spark, self._jvm = spark, spark._jvm
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
         self.uri: str = self._path.toString()
+        if self.uri.startswith("file:"):
+            self._system = self._system.getRawFileSystem()  # which puts no checksum file beside each file
 
     def has(self, name: str) -> bool:
         """Whether there is a file or folder at `name`, which is relative or a whole URI."""
@@ -48,11 +52,70 @@ class SparkFolder:
         """Create an empty file that doesn't exist yet."""
         self._system.create(self._new_path(self._path, name), False).close()
 
+    def read_text(self, name: str) -> str:
+        """The text of a small file; empty if there is none."""
+        if not self.has(name):
+            return ""
+        with closing(self._system.open(self._new_path(self._path, name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Save a small file, which takes the place of an older one when it is whole."""
+        with self._drafted(name) as draft, closing(self._system.create(draft, False)) as stream:
+            stream.write(text.encode())
+
+    def join_files(self, name: str, source: "SparkFolder", sizes: Mapping[str, int]) -> None:
+        """Make the file `name` of the files of `source` with these `sizes`, which the running job gives up for that.
+
+        Within HDFS their blocks are concatenated and no byte is copied. Elsewhere they are streamed into the file.
+        """
+        paths = [self._new_path(source._path, piece) for piece in sizes]
+        with self._drafted(name) as draft:
+            if paths and self.uri.startswith("hdfs:") and self._system.equals(source._system):
+                if others := paths[1:]:
+                    self._system.concat(paths[0], self._java_array(self._new_path, others))
+                self._system.mkdirs(self._path)
+                self._rename(paths[0], draft)
+            else:
+                with closing(self._system.create(draft, False)) as joined:
+                    for path in paths:
+                        with closing(source._system.open(path)) as piece:
+                            piece.transferTo(joined)
+            if self._system.getFileStatus(draft).getLen() != sum(sizes.values()):
+                raise OSError(f"{self.uri}/{name} would not have the size of its pieces")
+
     def discard(self, name: str) -> None:
-        """Remove, as far as possible, a subfolder that the running job has made and no longer needs."""
+        """Remove, as far as possible, a file or subfolder that the running job has made and no longer needs."""
         with suppress(Py4JJavaError):
             self._system.delete(self._new_path(self._path, name), True)
 
+    @contextmanager
+    def _drafted(self, name: str) -> Iterator:
+        draft_name = f".{uuid.uuid4().hex}.draft"
+        draft, final = self._new_path(self._path, draft_name), self._new_path(self._path, name)
+        if self._system.isDirectory(final):
+            raise IsADirectoryError(f"{self.uri}/{name}")
+        try:
+            yield draft
+            self._rename(draft, final)
+        except BaseException:
+            self.discard(draft_name)
+            raise
+
+    def _rename(self, source, target) -> None:
+        """A plain rename replaces a file only on a mounted file system. The others have to be told to."""
+        with suppress(Py4JJavaError):
+            if self._system.rename(source, target):
+                return
+        option = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._java_array(option, [option.OVERWRITE])
+        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").rename(self._system, source, target, options)
+
+    def _java_array(self, kind, items: list):
+        array = self._spark.sparkContext._gateway.new_array(kind, len(items))
+        array[:] = items
+        return array
+
 
 def qualify(spark: SparkSession, path: str) -> str:
     """`path` as an absolute URI, resolved as Spark's readers and writers would resolve it."""
@@ -65,8 +128,7 @@ class Folder:
     def __init__(self, uri: str):
         self.uri = uri
         scheme, _, rest = uri.partition(":")
-        self.is_mounted = scheme == "file"
-        if self.is_mounted:
+        if scheme == "file":
             self._system, self.path = fs.LocalFileSystem(), "/" + rest.strip("/")
         else:
             authority, _, path = rest.removeprefix("//").partition("/")
@@ -77,16 +139,24 @@ class Folder:
         """A task gets the URI and connects for itself, with its own credentials."""
         return Folder, (self.uri,)
 
-    def sizes(self, recursive: bool = False) -> dict[str, int]:
-        """The size of every file, in the order of their names. A folder that doesn't exist has none."""
-        found = self._system.get_file_info(fs.FileSelector(self.path, allow_not_found=True, recursive=recursive))
-        return dict(sorted((info.path[len(self.path) :].lstrip("/"), info.size) for info in found if info.is_file))
-
-    def size(self, name: str) -> int:
-        return self._system.get_file_info(self._at(name)).size
-
-    def has_file(self, name: str) -> bool:
-        return self._system.get_file_info(self._at(name)).is_file
+    def entries(self, subfolder: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
+        """The name and size of each file and, unless `recursive`, the name of each folder. What is absent has none."""
+        selector = fs.FileSelector(self._at(subfolder), allow_not_found=True, recursive=recursive)
+        for info in self._system.get_file_info(selector):
+            if info.is_file or not recursive and info.type == fs.FileType.Directory:
+                yield info.path[len(self.path) :].lstrip("/"), info.size
+
+    def size(self, name: str) -> int | None:
+        """None if there is no regular file, or the storage can't have one of that name."""
+        if "\0" in name:
+            return None
+        try:
+            info = self._system.get_file_info(self._at(name))
+        except OSError as error:
+            if error.errno != errno.ENAMETOOLONG:
+                raise
+            return None
+        return info.size if info.is_file else None
 
     def open(self, name: str) -> BinaryIO:
         return io.BufferedReader(self._system.open_input_file(self._at(name)), buffer_size=1 << 16)
@@ -97,21 +167,23 @@ class Folder:
 
     def create(self, name: str) -> pa.NativeFile:
         """Open a new file for writing. The bytes are stored as given, whatever the extension."""
-        if self.is_mounted:
-            self._system.create_dir(posixpath.dirname(self._at(name)))
+        self._make_parent(name)
         return self._system.open_output_stream(self._at(name), compression=None, buffer_size=1 << 16)
 
-    def write(self, name: str, content: bytes) -> None:
+    def write(self, name: str, chunks: Iterable[bytes]) -> None:
         """Save a file that appears whole or not at all, even if two attempts of a task write it at once."""
         draft = posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}.draft")
         with self.create(draft) as stream:
-            stream.write(content)
+            stream.writelines(chunks)
         self._system.move(self._at(draft), self._at(name))
 
-    def discard(self, name: str) -> None:
-        """Remove a file that the running job has made and will not publish."""
-        if self.has_file(name):
-            self._system.delete_file(self._at(name))
+    def rename(self, draft: str, name: str) -> None:
+        self._make_parent(name)
+        self._system.move(self._at(draft), self._at(name))
+
+    def _make_parent(self, name: str) -> None:
+        if self._system.type_name in ("local", "hdfs"):
+            self._system.create_dir(posixpath.dirname(self._at(name)))
 
     def _at(self, name: str) -> str:
         return f"{self.path.rstrip('/')}/{name}"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagekeep.functions.text import null_if_empty, stripped
-from pagekeep.sources.files import byte_ranges, io_tasks, largest_file, read_each
+from pagekeep.sources.files import byte_ranges, largest_file, read_each, tasks_for_files
 
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
@@ -78,15 +78,20 @@ def _records(stream: BinaryIO, start: int, end: int) -> Iterator[tuple[bytes, st
         offset += len(member)
 
 
-def _first_run(file: dict[str, Any], stream: BinaryIO) -> Iterator[tuple]:
-    """Where the first run of records that starts in a range begins and ends, if there is one."""
-    for position in range(file["range_start"], file["range_end"], _CHUNK_BYTES):
+def _gzip_marks(stream: BinaryIO, start: int, end: int) -> Iterator[int]:
+    """The offsets at which a member may start. The stream can be used for other reads in between."""
+    for position in range(start, end, _CHUNK_BYTES):
         stream.seek(position)
         for magic in re.finditer(_GZIP_MAGIC, stream.read(_CHUNK_BYTES + len(_GZIP_MAGIC) - 1)):
-            start = position + magic.start()
-            if length := sum(len(member) for member, *_ in _records(stream, start, file["range_end"])):
-                yield file["file_name"], file["folder"], file["file_bytes"], start, start + length
-                return
+            yield position + magic.start()
+
+
+def _first_run(file: dict[str, Any], stream: BinaryIO) -> Iterator[tuple]:
+    """Where the first run of records that starts in a range begins and ends, if there is one."""
+    for start in _gzip_marks(stream, file["range_start"], file["range_end"]):
+        if length := sum(len(member) for member, *_ in _records(stream, start, file["range_end"])):
+            yield file["file_name"], file["folder"], file["file_bytes"], start, start + length
+            return
 
 
 def _shared_out(files: DataFrame, split_bytes: int) -> DataFrame:
@@ -110,7 +115,7 @@ def _shared_out(files: DataFrame, split_bytes: int) -> DataFrame:
         .withColumn("gaps", F.count_if("is_gap").over(in_file))
         .where("gaps = int(is_gap)")
         .selectExpr("file_name", "folder", "reached AS range_start", "IF(is_gap, file_bytes, range_end) AS range_end")
-        .repartition(io_tasks(files.sparkSession))
+        .repartition(tasks_for_files(files))
     )
 
 
@@ -168,6 +173,30 @@ def scan_warc(
     )
 
 
+def scan_past_damage(files: DataFrame) -> DataFrame:
+    """Cover each file with spans of two `kind`s: each whole `record`, also behind damage, and the `lost` bytes between.
+
+    A span has a `start_offset` and `span_bytes`, and if it is a record its `target_uri` and `block`.
+    """
+
+    def spans(file: dict[str, Any], stream: BinaryIO) -> Iterator[tuple]:
+        size, reached = stream.seek(0, os.SEEK_END), 0
+        for offset in _gzip_marks(stream, 0, size):
+            if offset < reached:
+                continue
+            for member, warc_head, http_head, body in _records(stream, offset, size):
+                if reached < offset:
+                    yield file["file_name"], reached, offset - reached, "lost", None, None
+                yield file["file_name"], offset, len(member), "record", warc_head, http_head + body
+                reached = offset = offset + len(member)
+        if reached < size:
+            yield file["file_name"], reached, size - reached, "lost", None, None
+
+    schema = "file_name string, start_offset bigint, span_bytes bigint, kind string, warc_head string, block binary"
+    target_uri = header_value(F.col("warc_head"), "WARC-Target-URI")
+    return read_each(files, spans, schema).withColumn("target_uri", target_uri).drop("warc_head")
+
+
 def records_of(scan: DataFrame) -> DataFrame:
     return scan.where("record_bytes IS NOT NULL").drop("unread_bytes")
 

@@ -3,13 +3,14 @@
 Spark expressions frame and digest the records. Python only compresses each into a gzip member and appends it to the
 task's file. Beside the files lies a *log*, a Parquet table with a row for every input row that tells where its record
 is. The log serves as the archive's index and as the report of the rows that gave no record.
+
+Files get their `.warc.gz` names only after every task has succeeded, so a run that is killed while it writes, or a
+task attempt that is lost, leaves nothing that looks like an archive.
 """
 
 import itertools
 import json
 import logging
-import os
-import shutil
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
@@ -26,9 +27,9 @@ from pyspark.sql.types import StructType
 
 from pagekeep.functions.digests import warc_digest
 from pagekeep.scratch import scratch_path, store, temporary
-from pagekeep.sources.files import TASK_BYTES, io_tasks
-from pagekeep.sources.outputs import Output
-from pagekeep.sources.storage import Folder, qualify
+from pagekeep.sources.files import TASK_BYTES, tasks_for
+from pagekeep.sources.outputs import FILE_LIST, Output
+from pagekeep.sources.storage import Folder, SparkFolder, qualify
 from pagekeep.sources.tables import require_columns
 from pagekeep.sources.warc_reader import GZIP_WINDOW, scan_warc
 
@@ -39,6 +40,7 @@ DEFAULT_FILE_BYTES = 1_000_000_000
 SUFFIX = ".warc.gz"
 LOG = "log"
 
+_UNFINISHED = "_unfinished"
 _ISO_FORMAT = "%Y-%m-%dT%H:%M:%SZ"
 _OPTIONAL_COLUMNS = ("redirect_to", "refers_to_uri", "refers_to_date", "refers_to_sha1")
 _PLACE = pa.schema({"file_name": pa.string(), "record_offset": pa.int64(), "record_bytes": pa.int64()})
@@ -71,10 +73,11 @@ _WARC_HEAD = r"""
 
 @dataclass(frozen=True)
 class Archive:
-    """Written files and their log, whose `file_name` is relative to `folder`."""
+    """Written files and their log, whose `file_name` is relative to `folder`. Their total `size` may be unknown."""
 
     folder: str
     log: DataFrame
+    size: int | None = None
 
     def index(self) -> DataFrame:
         """The log's rows that have a record."""
@@ -82,11 +85,12 @@ class Archive:
 
     def records(self, split_bytes: int = TASK_BYTES) -> DataFrame:
         """Read every record back. The index lets many tasks share one file. A damaged file is an error here."""
+        size = self.size or self.log.agg(F.sum("record_bytes")).first()[0] or 0
         ranges = (
             self.index()
             .groupBy("file_name", F.expr(f"record_offset div {split_bytes}"))
             .agg(F.expr("min(record_offset) AS range_start"), F.expr("max(record_offset + record_bytes) AS range_end"))
-            .repartition(io_tasks(self.log.sparkSession))
+            .repartition(tasks_for(self.log.sparkSession, size))
             .withColumn("folder", F.lit(self.folder))
         )
         is_record = "IF(unread_bytes > 0, raise_error('damaged archive file ' || file_name), record_bytes IS NOT NULL)"
@@ -110,6 +114,13 @@ def check_name(name: str | None) -> None:
         raise ValueError(f"an archive needs a plain output name, not {name!r}")
 
 
+def settle_fallback_date(fallback_date: str | None) -> str:
+    """`fallback_date`, which must be in ISO form, or the present."""
+    fallback_date = fallback_date or datetime.now(UTC).strftime(_ISO_FORMAT)
+    datetime.strptime(fallback_date, _ISO_FORMAT)
+    return fallback_date
+
+
 def frame_records(records: DataFrame, fallback_date: str | None = None) -> DataFrame:
     """Replace `body` by `record`, the bytes of the whole WARC record. Rows whose `body` is null get none.
 
@@ -118,8 +129,7 @@ def frame_records(records: DataFrame, fallback_date: str | None = None) -> DataF
     and `has_fallback_date` says so.
     """
     require_columns(records, "the record table", "target_uri", "warc_date", "status_line", "content_type", "body")
-    fallback_date = fallback_date or datetime.now(UTC).strftime(_ISO_FORMAT)
-    datetime.strptime(fallback_date, _ISO_FORMAT)
+    fallback_date = settle_fallback_date(fallback_date)
 
     absent = {name: F.lit(None).cast("string") for name in _OPTIONAL_COLUMNS if name not in records.columns}
     dated = {"warc_date": F.coalesce("warc_date", F.lit(fallback_date)), "has_fallback_date": F.isnull("warc_date")}
@@ -141,6 +151,12 @@ def _members_of(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, list[bytes | Non
     return batch.drop_columns("record"), [record and zlib.compress(record, wbits=GZIP_WINDOW) for record in records]
 
 
+def _draft_name(file_name: str) -> str:
+    """Where a file lies until the run has succeeded. The last three pieces of its name make it unique."""
+    unique = "-".join(file_name.removesuffix(SUFFIX).rsplit("-", 3)[1:])
+    return f"{file_name.partition('/')[0]}/{_UNFINISHED}/{unique}.open"
+
+
 class _TaskFiles:
     """The files of one task attempt. Their names are its own, so a retried or duplicated task can't mix into them."""
 
@@ -156,7 +172,7 @@ class _TaskFiles:
             self.close()
             self._stem, self._size = stem, 0
             self._name = f"{self._part}/{stem}-{self._attempt}-{next(self._numbers):03d}{SUFFIX}"
-            self._stream = self._folder.create(self._name)
+            self._stream = self._folder.create(_draft_name(self._name))
         self._stream.write(member)
         self._size += len(member)
         return self._name, self._size - len(member), len(member)
@@ -179,6 +195,15 @@ def write_part(
     `stem` starts the name of each row's file and may hold subfolders. Rows of one stem should be adjacent. The
     aggregates `counts` are evaluated over the log on the way; they are logged and stored as `summary.json`.
     """
+    log, sizes = _write_files(framed, part, stem, counts, max_file_bytes)
+    Folder(part).write(FILE_LIST, (f"{name}\n".encode() for name in sizes))
+    return Archive(part.rpartition("/")[0], log, sum(sizes.values()))
+
+
+def _write_files(
+    framed: DataFrame, part: str, stem: Column, counts: Sequence[Column], max_file_bytes: int
+) -> tuple[DataFrame, dict[str, int]]:
+    """The log, and the size of each file by its name there."""
     root, _, part_name = part.rpartition("/")
     folder = Folder(root)
 
@@ -200,22 +225,26 @@ def write_part(
     summary = Observation()
     written = framed.mapInArrow(write, schema)
     log = store(written.observe(summary, *counts, F.count("file_name").alias("records")), f"{part}/{LOG}")
-    _discard_lost_attempts(Folder(part), log)
-    Folder(part).write("summary.json", json.dumps(summary.get).encode())
+    sizes = _name_files(log, folder)
+    SparkFolder(log.sparkSession, part).discard(_UNFINISHED)
+    Folder(part).write("summary.json", [json.dumps(summary.get).encode()])
     logger.info("wrote %s: %s", part, summary.get)
-    return Archive(root, log)
+    return log, sizes
+
 
+def _name_files(log: DataFrame, folder: Folder) -> dict[str, int]:
+    """Give the logged files their names. Spark commits the log rows of one attempt per task, so no other gets one."""
 
-def _discard_lost_attempts(part: Folder, log: DataFrame) -> None:
-    """Remove the files of this run's failed task attempts. Spark commits the log rows of one attempt per task."""
-    attempts = {name: tuple(name.rsplit("-", 3)[1:3]) for name in part.sizes(recursive=True) if name.endswith(SUFFIX)}
-    if len(set(attempts.values())) == len({task for task, _ in attempts.values()}):
-        return
-    logged = log.where("record_offset = 0").select(F.slice(F.split("file_name", "-"), -3, 2)).distinct()
-    committed = {tuple(attempt) for (attempt,) in logged.collect()}
-    for name, attempt in attempts.items():
-        if attempt not in committed:
-            part.discard(name)
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch["file_name"].to_pylist()
+            for name in names:
+                if folder.size(name) is None:
+                    folder.rename(_draft_name(name), name)
+            yield batch.append_column("size", pa.array(map(folder.size, names), pa.int64()))
+
+    files = log.where("record_offset = 0").select("file_name")
+    return dict(sorted(files.mapInArrow(rename, "file_name string, size bigint").collect()))
 
 
 @contextmanager
@@ -233,37 +262,22 @@ def _well_filled(framed: DataFrame, max_file_bytes: int) -> Iterator[DataFrame]:
         yield members.coalesce(max(1, size // max_file_bytes))
 
 
-def _join_files(shards: Archive, part: Folder, target: Folder, file_name: str) -> Archive:
-    """Concatenate the files of `part` into one. Gzip members need no recoding, so each task copies to its offset."""
-    sizes = {name: size for name, size in part.sizes().items() if name.endswith(SUFFIX)}
-    starts = list(itertools.accumulate(sizes.values(), initial=0))[:-1]
-    spark = shards.log.sparkSession
-    pieces = spark.createDataFrame(
-        pa.table({"shard": pa.array(list(sizes), pa.string()), "start": pa.array(starts, pa.int64())})
-    )
-    draft = f".{file_name}.{uuid.uuid4().hex[:12]}"
-
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in batch.to_pylist():
-                with part.open(piece["shard"]) as source, open(f"{target.path}/{draft}", "r+b") as joined:
-                    joined.seek(piece["start"])
-                    shutil.copyfileobj(source, joined)
-            yield batch
-
-    target.create(draft).close()
+def _write_single_file(framed: DataFrame, output_dir: str, name: str, counts: Sequence[Column]) -> Archive:
+    """All tasks write shards into the shared folder, which are then concatenated. Gzip members need no recoding."""
+    spark, part = framed.sparkSession, qualify(framed.sparkSession, scratch_path(framed.sparkSession, "shards"))
+    log, sizes = _write_files(framed, part, F.lit(name), counts, DEFAULT_FILE_BYTES)
+    shards, target = SparkFolder(spark, part.rpartition("/")[0]), SparkFolder(spark, output_dir)
     try:
-        copied = pieces.repartition(max(1, len(sizes))).mapInArrow(copy, pieces.schema)
-        copied.write.format("noop").mode("append").save()
-        os.replace(f"{target.path}/{draft}", f"{target.path}/{file_name}")
+        target.join_files(name + SUFFIX, shards, sizes)
     finally:
-        target.discard(draft)
-    for shard in sizes:
-        part.discard(shard)
+        for shard in sizes:
+            shards.discard(shard)
 
-    moved = {"file_name": F.when(F.isnotnull("shard"), file_name), "record_offset": F.expr("start + record_offset")}
-    log = shards.log.join(pieces, F.expr("substring_index(file_name, '/', -1) = shard"), "left")
-    return Archive(target.uri, log.withColumns(moved).drop("shard", "start"))
+    starts = list(itertools.accumulate(sizes.values(), initial=0))[:-1]
+    pieces = pa.table({"file_name": pa.array(list(sizes), pa.string()), "start": pa.array(starts, pa.int64())})
+    moved = {"file_name": F.when(F.isnotnull("start"), name + SUFFIX), "record_offset": F.expr("start + record_offset")}
+    log = log.join(spark.createDataFrame(pieces), "file_name", "left").withColumns(moved).select(log.columns)
+    return Archive(target.uri, log, sum(sizes.values()))
 
 
 def write_warc(
@@ -279,8 +293,8 @@ def write_warc(
     """Publish `records` (see `frame_records`) as the archive `name`, replacing an older one once this one is whole.
 
     The archive is the folder `output_dir/name`. With `max_file_bytes`, only a file of one record exceeds that size,
-    and the files are on average at least a quarter full. With `single_file` it is `output_dir/name.warc.gz`; as all
-    tasks write into that file, `output_dir` must be on a mounted file system.
+    and the files are on average at least a quarter full. With `single_file` it is `output_dir/name.warc.gz`. HDFS
+    joins that from the tasks' shards without copying; on other storage it is written as one stream, which takes time.
     """
     spark = records.sparkSession
     check_name(name)
@@ -289,12 +303,7 @@ def write_warc(
     framed = frame_records(records, fallback_date)
 
     if single_file:
-        target = qualify(spark, output_dir)
-        if not target.startswith("file:"):
-            raise ValueError(f"a single file can only be written to a mounted file system, not to {target}")
-        part = qualify(spark, scratch_path(spark, "shards"))
-        shards = write_part(framed, part, F.lit(name), counts=counts)
-        return _join_files(shards, Folder(part), Folder(target), name + SUFFIX)
+        return _write_single_file(framed, output_dir, name, counts)
 
     arranged = nullcontext(framed) if max_file_bytes is None else _well_filled(framed, max_file_bytes)
     with arranged as rows, archive_output(spark, output_dir, name).publish(replace=True) as part:

@@ -1,24 +1,20 @@
 """Download and convert continuously. Each job takes a stream and appends to its output exactly once."""
 
-from fnmatch import fnmatchcase
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagekeep.operators.balancing import balance_payload_join
 from pagekeep.operators.captures import CAPTURE_KEY, sound_rows
 from pagekeep.operators.records import build_records
 from pagekeep.operators.seeds import LINK_PREFIX, reach_of, requests_of
 from pagekeep.operators.selection import pending_captures, selected_rows, sum_open_windows, windows_by_bucket
 from pagekeep.plans.convert import Conversion, reported_counts
-from pagekeep.scratch import materialize, temporary
-from pagekeep.sources.manifests import MANIFEST_COLUMNS, read_manifest
+from pagekeep.scratch import materialize, scratch_path, scratch_scope, store
+from pagekeep.sources.files import list_folder, tasks_for
+from pagekeep.sources.manifests import MANIFEST_COLUMNS, csv_files_in, read_manifest
 from pagekeep.sources.outputs import Output
-from pagekeep.sources.storage import Folder, qualify
-from pagekeep.sources.tables import ANY_FILE_AGE
 from pagekeep.sources.warc_writer import archive_output, frame_records, write_part
-from pagekeep.streaming.sinks import start_publishing
+from pagekeep.streaming.sinks import KeyTable, start_publishing, trigger_of
 
 
 def follow_index(
@@ -34,15 +30,14 @@ def follow_index(
     reach = reach_of(period)
     requests = materialize(requests_of(seeds, link_prefix=link_prefix), "requests")
     windows = windows_by_bucket(requests, reach).selectExpr("*", "page AS prefix", "1 AS requests")
+    noted = KeyTable(output, "noted", "url_origin string, capture_time string", CAPTURE_KEY)
 
     def write(batch: DataFrame, batch_no: int, part: str) -> None:
         rows = selected_rows(requests, sound_rows(batch), reach).select("prefix", "bucket", "epoch", *CAPTURE_KEY)
-        with temporary(rows.distinct(), "selected") as selected:
-            counted = sum_open_windows(selected, windows, ["requests"], reach)
-            # Spark knows the stored batch's size. A small one filters the manifest, which then isn't shuffled.
-            noted = followed_captures(output).join(selected, CAPTURE_KEY, "left_semi")
-            new = pending_captures(counted, noted).groupBy(CAPTURE_KEY).agg(F.sum("requests").alias("requests"))
-            new.write.parquet(f"{part}/manifest")
+        selected = materialize(rows.distinct(), "selected")
+        counted = pending_captures(sum_open_windows(selected, windows, ["requests"], reach), noted.matching(selected))
+        new = store(counted.groupBy(CAPTURE_KEY).agg(F.sum("requests").alias("requests")), f"{part}/manifest")
+        noted.add(new.select(CAPTURE_KEY), part)
 
     return start_publishing(captures, output, write, every=every)
 
@@ -64,24 +59,34 @@ def follow_manifests(
     """Convert each row of the stream `manifests` into the archive `name`. Rows without a file go to `skipped`."""
 
     def write(batch: DataFrame, batch_no: int, part: str) -> None:
-        framed = frame_records(build_records(*balance_payload_join(batch, payloads)), fallback_date)
+        framed = frame_records(build_records(batch, payloads), fallback_date)
         conversion = Conversion(write_part(framed, part, F.lit(name), counts=reported_counts()))
-        conversion.skipped().select(batch.columns).write.parquet(f"{part}/skipped")
+        conversion.skipped().select(*batch.columns, "skip_reason").write.parquet(f"{part}/skipped")
 
     return start_publishing(manifests, archive_output(manifests.sparkSession, output_dir, name), write, every=every)
 
 
-def watch_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The `*.csv` files that are moved into `folder`, as a stream of whole files, however old they are.
+def follow_folder(folder: str, output: Output, *, every: str | None = None) -> StreamingQuery:
+    """Load the rows of each `*.csv` file that is moved into `folder` once, whatever its name and age.
 
-    Spark's file source can't see names that start with `_`, so a folder that has such manifests is refused.
+    Spark's file source can't see names that start with `_`. So the stream is only a clock: each tick lists the folder,
+    and the names that have been loaded are published together with their rows.
     """
-    unseen = [name for name in Folder(qualify(spark, folder)).sizes() if fnmatchcase(name, "_*.csv")]
-    if unseen:
-        raise ValueError(f"{unseen[0]} would never be read; rename it, or deliver the files as a table")
-    reader = spark.readStream.format("binaryFile").options(pathGlobFilter="*.csv", **ANY_FILE_AGE | options)
-    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(str(folder))
-    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
+    spark, loaded = output.spark, KeyTable(output, "loaded", "file_name string", ["file_name"])
+
+    @scratch_scope()
+    def load_new_files(tick: DataFrame, tick_no: int) -> None:
+        files = csv_files_in(list_folder(spark, folder))
+        new = materialize(files.join(loaded.matching(files), "file_name", "left_anti"), "new-files")
+        count, size = new.agg(F.count("*"), F.sum("file_bytes")).first()
+        if count:
+            with output.publish("files") as part:
+                read_manifest(new.repartition(min(count, tasks_for(spark, size)))).write.parquet(f"{part}/rows")
+                loaded.add(new.select("file_name"), part)
+
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().writeStream
+    clock = clock.option("checkpointLocation", scratch_path(spark, "clock")).trigger(**trigger_of(every))
+    return clock.foreachBatch(load_new_files).start()
 
 
 def follow_manifest_files(files: DataFrame, output: Output, *, every: str | None = None) -> StreamingQuery:
@@ -94,5 +99,5 @@ def follow_manifest_files(files: DataFrame, output: Output, *, every: str | None
 
 
 def loaded_manifests(output: Output) -> DataFrame:
-    """The rows that `follow_manifest_files` has stored so far."""
+    """The rows that `follow_folder` or `follow_manifest_files` has stored so far."""
     return output.read("rows", ", ".join(f"{name} string" for name in ("file_name", *MANIFEST_COLUMNS.values())))

@@ -15,11 +15,11 @@ from pagekeep.functions.times import time_of
 from pagekeep.functions.urls import host_of
 from pagekeep.operators.captures import computed_once, sound_rows
 from pagekeep.operators.joins import skew_join
-from pagekeep.operators.records import COUNTERS, attach_payloads, outcome_counts, payload_sizes, route_responses
+from pagekeep.operators.records import COUNTERS, attach_facts, outcome_counts, payload_sizes, route_responses
 from pagekeep.operators.timeline import slot_of, with_session_start
 from pagekeep.scratch import materialize, store
 from pagekeep.sources.outputs import Output
-from pagekeep.streaming.sinks import UpsertTable, start_publishing
+from pagekeep.streaming.sinks import KeyTable, UpsertTable, start_publishing
 
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -67,7 +67,7 @@ class HourlyOutcomes:
 
         def changes(batch: DataFrame, batch_no: int) -> DataFrame:
             added = (
-                attach_payloads(route_responses(batch), sizes)
+                attach_facts(route_responses(batch), sizes)
                 .groupBy(F.window("fetched_at", "1 hour").start.alias("hour_start"))
                 .agg(*outcome_counts(), F.expr("coalesce(sum(body_bytes), 0) AS body_bytes"), F.expr("true AS is_new"))
             )
@@ -154,8 +154,9 @@ class DownloadSessions:
 class PayloadArrivals:
     """Whether the file of each manifest row reached the store in time, with both arriving as streams.
 
-    Spark's outer join of two streams needs a watermark and would drop late rows. Here each batch stores its `files`,
-    its `rows` with the files known by then, and as `late_files` those of its files that earlier rows were waiting for.
+    Spark's outer join of two streams needs a watermark and would drop late rows. Here each batch stores its `rows`
+    with the files known by then, and as `late_files` those of its files that earlier rows were waiting for. Key tables
+    remember the files and the awaited paths, so no batch reads the earlier rows.
     """
 
     _FILES = "file_path string, stored_at timestamp, body_bytes bigint"
@@ -168,20 +169,18 @@ class PayloadArrivals:
         rows = route_responses(manifests).where("route = 'payload'").dropna(subset=["file_path", "fetched_at"])
         files = payloads.selectExpr("file_path", "stored_at", "bigint(length(content)) AS body_bytes")
         events = rows.select("manifest_id", "fetched_at", "file_path").unionByName(files, allowMissingColumns=True)
+        arrived = KeyTable(self._output, "files", self._FILES, ["file_path"])
+        awaited = KeyTable(self._output, "awaited", "file_path string", ["file_path"])
 
         def write(batch: DataFrame, batch_no: int, part: str) -> None:
-            batch.persist()
-            try:
-                new_files = store(batch.where("fetched_at IS NULL").select(files.columns), f"{part}/files")
-                new_rows = batch.where("fetched_at IS NOT NULL").drop("stored_at", "body_bytes")
-                named = new_rows.select("file_path").distinct()
-                earlier_files = self._output.read("files", self._FILES).join(named, "file_path", "left_semi")
-                known_files = new_files.unionByName(earlier_files)
-                skew_join(new_rows, known_files, "file_path", "left").write.parquet(f"{part}/rows")
-            finally:
-                batch.unpersist()
-            awaited = self._output.read("rows", self._ROWS).where("stored_at IS NULL").select("file_path").distinct()
-            new_files.join(awaited, "file_path", "left_semi").write.parquet(f"{part}/late_files")
+            batch = materialize(batch, "arrivals")
+            new_files = batch.where("fetched_at IS NULL").select(files.columns)
+            new_rows = batch.where("fetched_at IS NOT NULL").drop("stored_at", "body_bytes")
+            known_files = new_files.unionByName(arrived.matching(new_rows))
+            matched = store(skew_join(new_rows, known_files, "file_path", "left"), f"{part}/rows")
+            new_files.join(awaited.matching(new_files), "file_path", "left_semi").write.parquet(f"{part}/late_files")
+            arrived.add(new_files, part)
+            awaited.add(matched.where("stored_at IS NULL").select("file_path").distinct(), part)
 
         return start_publishing(events, self._output, write, every=every)
 

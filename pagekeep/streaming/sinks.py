@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pagekeep.scratch import scratch_scope
 from pagekeep.sources.outputs import Output
+from pagekeep.sources.storage import SparkFolder
+from pagekeep.sources.tables import empty_table
+
+_BUCKETS = 4096
 
 
 def start_publishing(
@@ -34,12 +39,15 @@ def start_publishing(
             # Published just before a stop. The batch still has to run, so that its state is saved.
             batch.write.format("noop").mode("append").save()
             return
-        with output.publish(label, replace=replaces()) as part:
+        with scratch_scope(), output.publish(label, replace=replaces()) as part:
             write(batch, batch_no, part)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output.uri}/_progress")
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.foreachBatch(publish_once).trigger(**trigger).start()
+    return writer.foreachBatch(publish_once).trigger(**trigger_of(every)).start()
+
+
+def trigger_of(every: str | None) -> dict[str, str | bool]:
+    return {"processingTime": every} if every else {"availableNow": True}
 
 
 @dataclass(frozen=True)
@@ -86,3 +94,45 @@ class UpsertTable:
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest = F.max("batch_no").over(Window.partitionBy(*self.keys))
         return rows.withColumn("newest", newest).where("batch_no = newest").drop("newest")
+
+
+class KeyTable:
+    """What a stream has to remember by `keys`, in the table `name` of its parts, which every batch adds to.
+
+    The table of a part also takes in those of earlier parts, as a digit of a binary counter takes a carry. So after n
+    batches a lookup reads at most log2(n) + 1 tables. These are sorted by a hash bucket of the keys, which lets a small
+    batch skip most of their rows.
+    """
+
+    def __init__(self, output: Output, name: str, schema: str, keys: Sequence[str]):
+        self._output, self._name, self._schema, self._keys = output, name, f"{schema}, key_bucket bigint", list(keys)
+        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).alias("key_bucket")
+        self._written_here: set[str] = set()
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The remembered rows whose keys occur in `rows`, which this reads."""
+        stored = self._stored(holders := self._holders())
+        if holders:
+            buckets = [row.key_bucket for row in rows.select(self._bucket).distinct().collect()]
+            stored = stored.where(f"key_bucket IN ({', '.join(map(str, buckets or [-1]))})")
+        return stored.drop("key_bucket").join(rows.select(self._keys).distinct(), self._keys, "left_semi")
+
+    def add(self, rows: DataFrame, part: str) -> None:
+        """Remember `rows` in the unpublished `part`. Tables that this object wrote and no longer needs are removed."""
+        holders, number = self._holders(), len(self._output.parts()) + 1
+        for absorbed in self._written_here.difference(holders):
+            SparkFolder(rows.sparkSession, absorbed).discard(self._name)
+        self._written_here = self._written_here.intersection(holders) | {part}
+        carries = (number & -number).bit_length() - 1
+        merged = rows.select("*", self._bucket).unionByName(self._stored(holders[:carries]))
+        merged.hint("rebalance", "key_bucket").sortWithinPartitions("key_bucket").write.parquet(f"{part}/{self._name}")
+
+    def _holders(self) -> list[str]:
+        """The parts whose tables together hold everything once, newest first."""
+        count = len(parts := self._output.parts())
+        return [parts[(count >> bit << bit) - 1] for bit in range(count.bit_length()) if count >> bit & 1]
+
+    def _stored(self, parts: list[str]) -> DataFrame:
+        reader = self._output.spark.read.schema(self._schema)
+        paths = [f"{part}/{self._name}" for part in parts]
+        return reader.parquet(*paths) if paths else empty_table(self._output.spark, self._schema)

@@ -120,7 +120,7 @@ def test_append(spark, tables):
     for row in plain.sound(tables.rows("manifests")):
         identity = plain.encoded(row["url_origin"]), plain.iso(plain.moment(row["capture_time"]))
         status_line, body = errors.get(row["status"], ("200 OK", contents.get(row["file_path"])))
-        if body is not None and identity not in held:
+        if body is not None and (plain.strip(identity[0]), identity[1]) not in held:
             expected.add((*identity, status_line, plain.sha256(body)))
     assert bag(append_to_archives(spark, tables.path)) == bag(expected)
 

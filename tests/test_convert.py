@@ -9,11 +9,10 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from pagekeep.operators.balancing import balance_payload_join, narrowed_payloads
-from pagekeep.operators.records import SALT, build_records
-from pagekeep.plans.convert import convert, convert_by_category, convert_deduplicated
+from pagekeep.operators.records import build_records
+from pagekeep.plans.convert import convert, convert_by_category, convert_deduplicated, convert_files
 from pagekeep.plans.resumable import convert_in_slices
-from pagekeep.queries.conversions import convert_size_limited
+from pagekeep.queries.conversions import conversion_preview, convert_size_limited
 from pagekeep.sources.tables import load_all
 from pagekeep.sources.warc_writer import open_archive, write_warc
 from tests import plain
@@ -60,7 +59,7 @@ def test_every_row_becomes_one_gzip_member_and_is_counted(inputs, tmp_path):
     assert tuple(conversion.summary().first()) == (8, 2, 2, 2, 14)
     (stored,) = tmp_path.rglob("summary.json")
     assert json.loads(stored.read_text()) == conversion.summary().first().asDict() | {"invalid_times": 2, "records": 12}
-    assert bag(conversion.skipped(), "file_path") == {("gone.html",): 2}
+    assert bag(conversion.skipped(), "file_path", "skip_reason") == {("gone.html", "no_file"): 2}
     assert bag(conversion.invalid_times(), "reason") == {("no_such_time",): 2}
 
 
@@ -78,6 +77,21 @@ def test_many_tasks_share_a_single_file(inputs, tmp_path):
     assert_holds_the_cases(plain.read_warc_folder(tmp_path))
 
 
+def test_a_single_file_can_be_delivered_to_storage_that_is_not_mounted(spark, inputs, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./data", tmp_path.as_uri())
+    (tmp_path / "all.warc.gz").write_bytes(b"older")
+    records = build_records(*inputs).repartition(3)
+    write_warc(records, "viewfs://far/data", "all", single_file=True, fallback_date=FALLBACK)
+    assert [file.name for file in tmp_path.glob("[!.]*")] == ["all.warc.gz"]
+    assert_holds_the_cases(plain.read_warc_folder(tmp_path))
+
+
+def listed_records(folder) -> list[plain.Record]:
+    """What a tool finds that knows only the list of current files."""
+    names = (folder / "files.txt").read_text().splitlines()
+    return [record for name in names for record in plain.read_warc((folder / name).read_bytes())]
+
+
 def test_only_a_finished_run_replaces_an_archive(spark, inputs, tmp_path):
     manifest, payloads = inputs
     convert(manifest, payloads, tmp_path, "all", fallback_date=FALLBACK)
@@ -88,13 +102,15 @@ def test_only_a_finished_run_replaces_an_archive(spark, inputs, tmp_path):
 
     convert(manifest.where("response = '500'"), payloads, tmp_path, "all")
     assert bag(open_archive(spark, tmp_path, "all").records(), "status") == {("500",): 2}
+    assert [record.status for record in listed_records(tmp_path / "all")] == ["500", "500"]
 
 
-def test_a_lost_task_leaves_no_record_twice(spark, tmp_path):
+def test_a_lost_task_leaves_no_record_twice_and_never_a_file_that_looks_finished(spark, tmp_path):
     def fail_midway_once(batches):
         for number, batch in enumerate(batches):
             if number == 150 and TaskContext.get().attemptNumber() == 0:
-                (tmp_path / "left by the lost task").write_text(str(len(list(tmp_path.rglob("*.warc.gz")))))
+                begun = [file.suffix for file in tmp_path.rglob("*-000.*")]
+                (tmp_path / "left by the lost task").write_text(" ".join(begun))
                 raise ConnectionError
             yield batch
 
@@ -107,7 +123,7 @@ def test_a_lost_task_leaves_no_record_twice(spark, tmp_path):
     )
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
         write_warc(records.mapInArrow(fail_midway_once, records.schema), tmp_path, "a-b")
-    assert (tmp_path / "left by the lost task").read_text() == "1"
+    assert (tmp_path / "left by the lost task").read_text() == ".open" and not list(tmp_path.rglob("*.open"))
     assert sorted(int(r.headers["warc-target-uri"]) for r in plain.read_warc_folder(tmp_path)) == list(range(2_000))
 
 
@@ -133,18 +149,30 @@ def test_a_missing_column_is_refused_before_any_work(inputs, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_the_store_is_narrowed_only_for_a_small_manifest(inputs):
-    manifest, payloads = inputs[0].where("file_path = 'a.html'"), inputs[1]
-    assert bag(narrowed_payloads(payloads, manifest, rows=2, most_paths=2), "file_path") == {("a.html",): 1}
-    assert narrowed_payloads(payloads, manifest, rows=2, most_paths=1).count() == len(FILES)
+def test_the_preview_agrees_with_the_log_of_a_written_archive(spark, odd, tmp_path):
+    tables = load_all(spark, odd.path, "manifests", "payloads")
+    log = convert(*tables, tmp_path, "all", fallback_date=FALLBACK).archive.log
+    preview = conversion_preview(spark, odd.path).drop("route")
+    assert bag(preview) == bag(log, *preview.columns)
 
 
-def test_the_rows_of_a_popular_file_are_shared_out_and_all_kept(spark, inputs):
-    popular = frame(spark, ROW_SCHEMA, [(f"http://h/{number}", TIME, "200", "a.html") for number in range(300)])
-    manifest = inputs[0].unionByName(popular)
-    salted, copies = balance_payload_join(manifest, inputs[1], rows_per_copy=30)
-    assert max(bag(salted, "file_path", SALT).values()) < 60
-    assert bag(build_records(salted, copies)) == bag(build_records(manifest, inputs[1]))
+def test_a_mirror_is_converted_and_each_skipped_row_says_why(spark, tmp_path):
+    root = tmp_path / "mirror"
+    (root / "site").mkdir(parents=True)
+    (root / "site" / "_a.txt").write_bytes(b"inside")
+    (tmp_path / "mirror2").write_bytes(b"outside")
+    reasons = dict.fromkeys(["site/_a.txt", "./site//x/../_a.txt", "../mirror/site/_a.txt", f"{root}/site/_a.txt"])
+    reasons |= dict.fromkeys(["../mirror2", f"{tmp_path}/mirror2", "/absent", ".."], "outside_root")
+    reasons |= dict.fromkeys(["site", "", ".", "absent", "n" * 300, "site/_a.txt/x"], "no_file") | {None: "no_path"}
+    manifest = frame(spark, ROW_SCHEMA, [("u", TIME, "200", path) for path in reasons])
+    assert bag(convert(manifest, root, tmp_path, "all").archive.log, "file_path", "skip_reason") == bag(reasons.items())
+    assert [record.body for record in plain.read_warc_folder(tmp_path)] == [b"inside"] * 4
+
+
+def test_files_that_have_lost_their_header_do_not_stop_a_conversion(spark, inputs, tmp_path):
+    headless = [(f"{number}.csv", ",".join(f"{number}-{cell}" for cell in range(6)) + "\n1,2") for number in range(300)]
+    files = frame(spark, "list_files", [("good.csv", "file,response\na.html,200\nx,404\n"), *headless])
+    assert tuple(convert_files(files, inputs[1], str(tmp_path), "all").summary().first()) == (301, 1, 1, 0, 300, 302)
 
 
 def assert_well_filled(index: list[dict], limit: int) -> None:
@@ -187,12 +215,22 @@ def test_a_restart_keeps_finished_files_and_completes_the_archive(spark, inputs,
     conversion = convert_in_slices(manifest.limit(0), payloads, tmp_path, "all")
     assert {file: file.stat().st_mtime_ns for file in finished} == finished
     assert_holds_the_cases(plain.read_warc_folder(tmp_path))
+    assert_holds_the_cases(listed_records(tmp_path / "all"))
     assert tuple(conversion.summary().first()) == (8, 2, 2, 2, 14)
 
     again = convert_in_slices(manifest.limit(0), payloads, tmp_path, "all", slices=1, start_over=True)
     assert again.summary().first().total == 0
 
 
+def test_slices_follow_the_files_of_the_store_and_a_finished_run_releases_its_rows(spark, inputs, tmp_path):
+    inputs[1].write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "store"))
+    job = (inputs[0], spark.read.parquet(str(tmp_path / "store")), tmp_path, "all")
+    for _ in range(2):
+        assert convert_in_slices(*job, slices=2, fallback_date=FALLBACK).summary().first().total == 14
+    assert_holds_the_cases(plain.read_warc_folder(tmp_path))
+    assert not list((tmp_path / "all.work").rglob("*.parquet"))
+
+
 def test_redirects_can_keep_their_status_and_location(spark, inputs, tmp_path):
     manifest = frame(spark, f"{ROW_SCHEMA}, redirect_url string", [("u", TIME, "302", None, "http://n/\n")])
     convert(manifest, inputs[1], tmp_path, "all", true_status=True)
@@ -225,6 +263,6 @@ def test_each_category_gets_a_folder_of_its_own(spark, odd, tmp_path):
     folders = {file.parent for file in tmp_path.rglob("*.warc.gz")}
     assert {folder.parent for folder in folders} == {part}
     assert part / "games" in folders
-    assert set(Counter((file.parent, file.name.split("-")[-3]) for file in tmp_path.rglob("*.warc.gz")).values()) == {1}
+    assert len(list(tmp_path.rglob("*.warc.gz"))) == len(folders)
     written = sorted(len(plain.read_warc_folder(folder)) for folder in folders)
     assert written == sorted(row["total"] - row["skipped"] for row in counts)

@@ -1,16 +1,22 @@
+import csv
+import io
 import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
 from pyspark.errors import PySparkException
 
 from pagekeep.operators.seeds import seed_urls
+from pagekeep.plans.convert import publish_combined
 from pagekeep.sources.csv_files import measure_csv, read_csv, write_csv
-from pagekeep.sources.files import list_folder, read_payloads, write_files
+from pagekeep.sources.files import list_folder, write_files
 from pagekeep.sources.manifests import combine_manifests, csv_files_at, read_seeds, write_seeds
+from pagekeep.sources.mirror import read_payloads
 from pagekeep.sources.outputs import Output
-from tests.support import bag, frame, local
+from pagekeep.sources.storage import Folder
+from tests.support import bag, final_plan, frame, local
 
 cells = st.none() | st.text(' ,;"\\\r\n\t#\0é﻿a1.', min_size=1, max_size=6)
 
@@ -39,6 +45,17 @@ def test_each_file_is_read_by_its_own_header(spark):
     assert bag(read_csv(files, {"a": "a", "b": "b"})) == bag(expected)
 
 
+def test_any_text_is_cut_up_in_the_jvm_as_pythons_parser_does_it(spark):
+    draw = random.Random(5)
+    texts = ["a,b\n" + "".join(draw.choices(['"', '""', ",", "\n", "\r\n", "é", "x "], k=30)) for _ in range(400)]
+    texts.append('a,b\n"' + '""x\n' * 20_000 + '",' + '"",' * 20_000)
+    parsed = ((at, row) for at, text in enumerate(texts) for row in csv.reader(io.StringIO(text[4:], newline="")))
+    expected = [(str(number), *(cell or None for cell in [*row, ""][:2])) for number, row in parsed if row]
+    rows = read_csv(frame(spark, "list_files", [(str(n), text) for n, text in enumerate(texts)]), {"a": "a", "b": "b"})
+    assert bag(rows) == bag(expected)
+    assert "Arrow" not in final_plan(rows)
+
+
 def test_large_files_are_shared_by_many_tasks_with_the_same_result(spark, tmp_path):
     draw = random.Random(11)
     for number in range(40):
@@ -51,11 +68,31 @@ def test_large_files_are_shared_by_many_tasks_with_the_same_result(spark, tmp_pa
     assert bag(measure_csv(files, split_bytes=16), *counts) == bag(measure_csv(files), *counts)
 
 
-def test_combining_keeps_every_column_even_if_names_clash(spark):
-    files = frame(spark, "list_files", [("a.csv", "file,File,file_name,,x.y\n1,2,3,4,5\n"), ("b.csv", "")])
-    combined = combine_manifests(files)
-    assert combined.files == 2
-    assert bag(combined.rows, "file_path", "File_2", "file_name_2", "unnamed", "x_y") == bag([tuple("12345")])
+def test_combining_keeps_every_header_and_value_even_if_names_clash(spark, tmp_path):
+    headers = ["file", "File", "file_name", "", "a.b", "Note"]
+    files = [("a.csv", ",".join(headers) + "\n1,2,3,4,5,6\n"), ("b.csv", ""), ("c.csv", "note\n7")]
+    combined = publish_combined(frame(spark, "list_files", files), Output(spark, tmp_path))
+    assert combined.files == 3
+    expected = bag([(*"123456", None), (*[None] * 6, "7")])
+    assert bag(combined.rows.select(*map(combined.column, [*headers, "note"]))) == expected
+    written = [row for file in tmp_path.rglob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+    assert bag([tuple(row[header] or None for header in [*headers, "note"]) for row in written]) == expected
+
+
+def test_any_number_of_different_headers_can_be_combined(spark):
+    files = [(f"{file}.csv", ",".join(f"{file}-{cell}" for cell in range(6)) + "\nx") for file in range(200)]
+    combined = combine_manifests(frame(spark, "list_files", files))
+    assert len(combined.columns) == 6 + 1_200
+    assert bag(combined.rows.where(combined.column("77-0") == "x"), "file_name") == bag([("77.csv",)])
+
+
+def test_a_long_name_is_left_to_the_storage(tmp_path):
+    folder, name = Folder(f"file:{tmp_path}"), "n" * 300
+    assert folder.size(name) is None
+    folder._system, folder.path = fs._MockFileSystem(), "bucket"
+    folder._system.create_dir("bucket")
+    folder.write(name, [b"12", b"3"])
+    assert folder.size(name) == 3
 
 
 def test_a_folder_without_csv_files_is_refused(spark, tmp_path):
@@ -117,6 +154,17 @@ def test_outputs_show_finished_parts_only_and_delete_no_earlier_one(spark, tmp_p
     assert len(output.superseded()) == 2
 
 
+def test_a_reader_sees_what_has_been_published_since_it_last_looked(spark, tmp_path):
+    writer, reader = Output(spark, tmp_path), Output(spark, tmp_path)
+    for count in range(40):
+        assert len(reader.parts()) == count
+        with writer.publish() as part:
+            if count == 7:
+                spark.range(3).write.parquet(f"{part}/numbers")
+    assert reader.parts() == writer.parts() == Output(spark, tmp_path).parts()
+    assert reader.read("numbers").count() == 3
+
+
 def test_outputs_work_on_a_file_system_that_only_spark_knows(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.site.link./data", tmp_path.as_uri())
     output = Output(spark, "viewfs://site/data/my output")

@@ -1,5 +1,6 @@
 import csv
 import json
+import re
 from dataclasses import replace
 from urllib.parse import parse_qsl, unquote
 
@@ -10,11 +11,12 @@ from pagekeep.plans.collection_runs import run_all
 from pagekeep.plans.convert import full
 from pagekeep.plans.download import DownloadFolder, download
 from pagekeep.plans.fetch import fetch
+from pagekeep.queries.downloads import run_collections
 from pagekeep.sources.outputs import Output
 from pagekeep.sources.remote import Answer, RemoteArchive
 from pagekeep.sources.tables import load_all
 from tests import plain
-from tests.support import bag, dicts, frame, local
+from tests.support import Tables, bag, dicts, frame, local
 
 
 def csv_rows(folder) -> list[dict]:
@@ -77,7 +79,7 @@ def test_each_collection_gets_its_own_manifest_and_archive(spark, odd, tmp_path)
     assert all(file.name.startswith("one") for file in (part / "archives" / "collection_id=4").iterdir())
 
 
-def archive_in_memory(calls, unavailable=()) -> RemoteArchive:
+def archive_in_memory(calls, unavailable=(), refusal=503) -> RemoteArchive:
     """A made-up archive that answers without a network and notes each call as a line of the file `calls`."""
     held = {
         **{(f"2001010{day}120000", f"http://a.test/{day} ü.gif"): Answer(200, b"GIF8%d" % day) for day in range(1, 8)},
@@ -90,7 +92,7 @@ def archive_in_memory(calls, unavailable=()) -> RemoteArchive:
             log.write(url + "\n")
         assert url.isascii() and " " not in url
         if any(word in url for word in unavailable):
-            return Answer(503)
+            return Answer(refusal)
         if "/cdx?" not in url:
             return held[tuple(unquote(url).partition("/web/")[2].split("id_/"))]
         query = dict(parse_qsl(url.partition("?")[2]))
@@ -103,12 +105,13 @@ def archive_in_memory(calls, unavailable=()) -> RemoteArchive:
     return RemoteArchive("https://web.archive.example/cdx", plain.LINK_PREFIX, 2, pause_seconds=0, page_rows=2, get=get)
 
 
-def test_a_remote_download_resumes_after_a_stop_and_an_outage(spark, tmp_path):
+@pytest.mark.parametrize("refusal", [503, 403])
+def test_a_remote_download_resumes_after_a_stop_and_a_refusal(spark, tmp_path, refusal):
     links = ["20010102120000/http://a.test/", "20010103120000/a.test", "20010102000000/http://b.test/", "bad"]
     seeds = frame(spark, "archive_link string", [(plain.LINK_PREFIX + link,) for link in links])
     calls, folder = tmp_path / "calls", DownloadFolder(spark, tmp_path / "downloads")
 
-    troubled = archive_in_memory(calls, unavailable=["b.test", "/3%20"])
+    troubled = archive_in_memory(calls, ["b.test", "/3%20"], refusal)
     assert fetch(seeds, troubled, folder, captures_per_worker=1, stop_after=1).count() < 4
     assert fetch(seeds, replace(troubled, attempts=1), folder).count() == 4
     assert {row["capture_time"] for row in dicts(folder.read("log")) if row["error"]} == {"20010103120000"}
@@ -128,16 +131,41 @@ def test_a_remote_download_resumes_after_a_stop_and_an_outage(spark, tmp_path):
 def test_the_command_line_runs_all_modes(spark, odd, tmp_path, capsys):
     lists, downloads = odd.lay_out("list_files", tmp_path / "lists"), str(tmp_path / "downloads")
     source = ["--captures", f"{odd.path}/captures.parquet", "--payloads", f"{odd.path}/payloads.parquet"]
-    main(["download", lists, *source, "--downloads", downloads, "--period", "WEEK"])
-    main(["full", lists, *source, "--downloads", downloads, "--reset", "--output-dir", str(tmp_path), "--output", "a"])
+    job = [lists, "--downloads", downloads, "--column-name", "Archive_Link", "--link-prefix", plain.LINK_PREFIX]
+    main(["download", *job, *source, "--period", "WEEK"])
+    # This download notes the captures without their files, which the next two runs have to bring along.
+    main(["download", *job, *source[:2], "--reset"])
+    main(["convert", downloads, *source[2:], "--output-dir", str(tmp_path), "--output", "c"])
+    main(["full", *job, *source, "--output-dir", str(tmp_path), "--output", "a"])
     main(["convert", downloads, "--output-dir", str(tmp_path / "b"), "--output", "b", "--single-file"])
 
     rows = odd.expected("download_from_lists").to_pylist()
     records = sum(plain.strip(row["response"]) in ("404", "500") or row["bytes_saved"] is not None for row in rows)
-    assert len(plain.read_warc_folder(tmp_path / "a")) == len(plain.read_warc_folder(tmp_path / "b")) == records
+    assert [len(plain.read_warc_folder(tmp_path / name)) for name in "abc"] == [records] * 3
+    assert len(csv_rows(tmp_path / "a.skipped")) == len(rows) - records
+    assert re.search(r"links: \d+ no_link, \d+ bad_url.*skipped: \d+ no_file", capsys.readouterr().out, re.DOTALL)
 
     main(["query", "invalid_capture_times", odd.path])
     assert "no_such_time" in capsys.readouterr().out
     with pytest.raises(SystemExit):
-        main(["download", lists, *source, "--downloads", downloads, "--column-name", "Elsewhere"])
+        main(["download", *job, *source, "--column-name", "Elsewhere"])
     assert "has the column Elsewhere" in capsys.readouterr().err
+
+
+def test_a_list_for_the_public_archive_needs_no_flags_and_one_without_usable_links_fails(spark, tmp_path, capsys):
+    tables = Tables.write(tmp_path, {"captures": [("http://h.test/", "20010101000000", None, "404")]})
+    job = ["download", str(tmp_path / "list.csv"), "--captures", f"{tables.path}/captures.parquet", "--downloads"]
+    (tmp_path / "list.csv").write_text("URL;Internet_Archive_URL\nh;https://web.archive.org/web/20010101000000/h.test")
+    main([*job, str(tmp_path / "first")])
+    assert "notes 1 rows" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main([*job, str(tmp_path / "second"), "--link-prefix", plain.LINK_PREFIX])
+    assert "no link is usable" in capsys.readouterr().err and not (tmp_path / "second").exists()
+
+
+def test_a_collection_keeps_its_name_and_gets_the_fixed_fallback_date(spark, tmp_path):
+    manifests = [{"manifest_id": 1, "collection_id": 1, "capture_time": "never", "response": "404"}]
+    tables = Tables.write(tmp_path, {"collections": [(1, "Bücher 1999", "convert")], "manifests": manifests})
+    part = local(run_collections(spark, tables.path).inputFiles()[0]).parents[1]
+    assert [file.name[:12] for file in part.rglob("*.warc.gz")] == ["Bücher 1999-"]
+    assert [record.headers["warc-date"] for record in plain.read_warc_folder(part)] == ["2025-06-01T00:00:00Z"]

@@ -49,7 +49,7 @@ def test_download_from_a_folder_of_lists(spark, odd, tmp_path):
 def test_convert_a_folder_of_manifests(spark, odd, tmp_path, from_files):
     files = list_folder(spark, odd.lay_out("manifest_files", tmp_path / "manifests"), recursive=True)
     payloads = odd.lay_out("payloads", tmp_path / "mirror") if from_files else load(spark, odd.path, "payloads")
-    odd.check("convert_folder", convert_files(files, payloads, str(tmp_path / "output"), "all"))
+    odd.check("convert_folder", convert_files(files, payloads, str(tmp_path / "output"), "all").summary())
 
 
 def test_combine_a_folder_of_manifests(spark, tables, tmp_path):

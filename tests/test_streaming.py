@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from pagekeep.sources.outputs import Output
 from pagekeep.sources.tables import SCHEMAS, load, load_stream
 from pagekeep.sources.warc_writer import open_archive
 from pagekeep.streaming import ingest, monitors
-from pagekeep.streaming.sinks import UpsertTable
+from pagekeep.streaming.sinks import KeyTable, UpsertTable
 from tests import plain
 from tests.support import arrow_table, bag, local
 
@@ -77,18 +78,37 @@ def test_manifest_folder(spark, odd, feed):
     odd.check("stream_manifest_folder", rows.groupBy("file_name").agg(*outcome_counts()))
 
 
-def test_a_watched_folder_gives_each_file_once_however_old(spark, feed, tmp_path):
-    folder = tmp_path / "watched"
-    folder.mkdir()
-    for name, modified in ("new one%20.csv", 2e9), ("old.csv", 1e9), ("run.log", 2e9):
-        (folder / name).write_text("response\n200\n")
-        os.utime(folder / name, (modified, modified))
-        ingest.follow_manifest_files(ingest.watch_folder(spark, folder), feed.output).awaitTermination()
-    assert bag(ingest.loaded_manifests(feed.output), "file_name") == bag([("new one%20.csv",), ("old.csv",)])
-
-    (folder / "_unseen.csv").touch()
-    with pytest.raises(ValueError, match="_unseen.csv"):
-        ingest.watch_folder(spark, folder)
+def test_a_watched_folder_gives_each_file_once_however_old_or_late(feed, tmp_path):
+    def deliver(name: str, modified: float) -> None:
+        (tmp_path / name).write_text("response\n200\n")
+        os.utime(tmp_path / name, (modified, modified))
+        (tmp_path / name).rename(folder / name)
+
+    (folder := tmp_path / "watched").mkdir()
+    deliver("new: one%20.csv", 2e9)
+    ingest.follow_folder(folder, feed.output).awaitTermination()
+    running = ingest.follow_folder(folder, feed.output, every="1 second")
+    try:
+        for name in "old.csv", "run.log", "_late.csv":
+            deliver(name, 1e9)
+        deadline = time.monotonic() + 120
+        while ingest.loaded_manifests(feed.output).count() < 3 and time.monotonic() < deadline:
+            running.awaitTermination(0.5)
+    finally:
+        running.stop()
+    loaded = sorted(row.file_name for row in ingest.loaded_manifests(feed.output).collect())
+    assert loaded == ["_late.csv", "new: one%20.csv", "old.csv"]
+
+
+def test_a_key_table_keeps_few_files_however_many_batches_add_to_it(spark, tmp_path):
+    output = Output(spark, tmp_path)
+    table = KeyTable(output, "keys", "id bigint", ["id"])
+    for batch in range(1, 19):
+        with output.publish() as part:
+            table.add(spark.range(batch, batch + 1), part)
+    found = table.matching(spark.range(0, 99, 2))
+    assert bag(found) == bag(zip(range(2, 19, 2)))
+    assert len(found.inputFiles()) == 2 and len(list(tmp_path.rglob("*.parquet"))) == 3
 
 
 @pytest.mark.parametrize(
