@@ -28,6 +28,7 @@ def embeds(content: Column) -> Column:
 
 
 def words(content: Column) -> Column:
-    """The lower-case words outside the tags of `content`, in order."""
-    visible = F.lower(F.regexp_replace(text_of(content), "<[^<>]*+>", " "))
+    """The lower-case words outside the tags of `content`, in order. What isn't UTF-8 is read as Latin-1."""
+    text = F.coalesce(F.try_validate_utf8(content.cast("string")), F.decode(content, "ISO-8859-1"))
+    visible = F.lower(F.regexp_replace(text, "<[^<>]*+>", " "))
     return F.regexp_extract_all(visible, F.lit(r"[\p{L}\p{N}\x{FFFD}]+"), 0)

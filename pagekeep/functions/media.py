@@ -49,6 +49,12 @@ def extension_for(content_type: ColumnOrName) -> Column:
     return look_up(extensions, media_type(content_type), "html")
 
 
+def is_binary(content: Column) -> Column:
+    """Whether `content` starts like a binary type or has a zero byte. Anything else is text in some encoding."""
+    signs = [F.startswith(content, F.lit(signature)) for signature in TYPE_BY_SIGNATURE]
+    return F.greatest(*signs) | F.contains(content, F.lit(b"\0"))
+
+
 def sniffed_type(content: Column) -> Column:
     """The type that the start of `content` shows, else `empty` or `other`."""
     seen = F.when(F.length(content) == 0, "empty")

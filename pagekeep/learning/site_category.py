@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagekeep.functions import html
+from pagekeep.functions.media import is_binary
 from pagekeep.functions.text import label
 from pagekeep.learning.logistic import report_quality
 from pagekeep.operators.captures import sound_rows
@@ -21,9 +22,6 @@ from pagekeep.sources.outputs import Output
 # A category's word frequencies are mixed with this share of the overall ones, so that no unseen word rules it out.
 _OVERALL_SHARE = 0.5
 
-# A host weighs by its words up to this many, so that one portal can't define its category.
-_FULL_WEIGHT_WORDS = 1_000
-
 
 @dataclass(frozen=True)
 class CategoryModel:
@@ -63,9 +61,9 @@ def host_labels(seeds: DataFrame, link_prefix: str = LINK_PREFIX) -> DataFrame:
 
 
 def host_words(captures: DataFrame, payloads: DataFrame) -> DataFrame:
-    """The `uses` of each `word` in each host's stored files with status 200. A file without text gives a null word."""
-    is_text = F.expr(r"is_valid_utf8(string(content)) OR string(content) RLIKE '^\\s*<'")
-    texts = payloads.select("file_path", F.when(is_text, F.array_join(html.words(F.col("content")), " ")).alias("text"))
+    """The `uses` of each `word` in each host's stored files with status 200. A binary file gives a null word."""
+    text = F.when(~is_binary(F.col("content")), F.array_join(html.words(F.col("content")), " "))
+    texts = payloads.select("file_path", text.alias("text"))
     return (
         skew_join(sound_rows(captures, "200").select("host", "file_path").distinct(), texts.hint("merge"), "file_path")
         .selectExpr("host", "explode_outer(split(nullif(text, ''), ' ')) AS word")
@@ -75,7 +73,8 @@ def host_words(captures: DataFrame, payloads: DataFrame) -> DataFrame:
 
 
 def _word_weights(words: DataFrame, train_hosts: DataFrame) -> DataFrame:
-    scale = f"least(1, {_FULL_WEIGHT_WORDS} / host_uses)"
+    # Every host weighs by the square root of its number of words, so that one portal can't define its category.
+    scale = "(1 / sqrt(host_uses))"
     counts = materialize(
         skew_join(words.where("word IS NOT NULL"), train_hosts, "host")
         .groupBy("label", "word")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pagekeep.functions import html
 from pagekeep.learning.logistic import publish_model, with_score
+from pagekeep.operators.balancing import narrowed_payloads
 from pagekeep.scratch import materialize
 from pagekeep.sources.outputs import Output
 
@@ -38,19 +39,20 @@ def _with_features(payloads: DataFrame) -> DataFrame:
 
 
 def train(payloads: DataFrame, labels: DataFrame, output: Output) -> LogisticRegressionModel | None:
-    labelled = payloads.select("file_path", "content").join(labels, "file_path")
-    examples = materialize(_with_features(labelled), "examples")
+    """Only the labelled files are taken from the store, and they become features before anything is shuffled."""
+    labelled = _with_features(narrowed_payloads(payloads, labels, labels.count()))
+    examples = materialize(labelled.join(labels, "file_path"), "examples")
     return publish_model(examples, output, regParam=0.01, standardization=False, maxIter=30, tol=1e-4)
 
 
 def score_pages(payloads: DataFrame, labels: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
     """The `fold`, `label` and `score` of every file that has a label or starts like markup."""
     is_markup = F.expr("startswith(content, X'3C')")
-    files = payloads.select("file_path", "content")
-    # Pages are scored at the scan. Only the other files wait for the join to tell whether they are wanted.
-    wanted = files.where(is_markup).unionByName(files.where(~is_markup).join(labels, "file_path", "left_semi"))
+    pages = payloads.select("file_path", "content").where(is_markup)
+    others = narrowed_payloads(payloads, labels, labels.count()).where(~is_markup)
     return (
-        with_score(_with_features(wanted), model)
+        with_score(_with_features(pages.unionByName(others).withColumn("is_markup", is_markup)), model)
         .join(labels, "file_path", "left")
+        .where("is_markup OR label IS NOT NULL")
         .selectExpr("file_path", "coalesce(fold, 'none') AS fold", "label", "score")
     )

@@ -110,6 +110,14 @@ def test_site_categories_are_learnt_and_stored(spark, delivered, tmp_path):
     assert bag(site_category.CategoryModel.load(output).predict(words)) == bag(rows, "host", "predicted")
 
 
+def test_text_in_any_encoding_gives_words_and_a_binary_file_none(spark):
+    files = {"latin": b"Caf\xe9 au lait", "utf": "café".encode(), "image": b"GIF89a text", "zip": b"PK\0 x"}
+    captures = frame(spark, "captures", [(f"http://{name}/", "20010101000000", None, "200", name) for name in files])
+    words = site_category.host_words(captures, frame(spark, "payloads", files.items()))
+    expected = [("latin", "café"), ("latin", "au"), ("latin", "lait"), ("utf", "café"), ("image", None), ("zip", None)]
+    assert bag(words, "host", "word") == bag(expected)
+
+
 def spread(points: np.ndarray, clusters: np.ndarray) -> float:
     return sum(((points[clusters == n] - points[clusters == n].mean(axis=0)) ** 2).sum() for n in set(clusters))
 
