@@ -184,7 +184,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, also_decode: bool = False) ->
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, readable: bool = False) -> DataFrame:
-    """Add `decoded`, the tokens of `ids` joined by spaces, or if `readable` the words that they spell. Null is empty."""
+    """Add `decoded`, the tokens of `ids` joined by spaces, or if `readable` the words they spell. Null is empty."""
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
 
     @F.arrow_udf("string")

@@ -72,7 +72,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, part_bytes:
             "kept_bytes": F.when(removed.isNull(), raw).otherwise(F.array_join(pieces, "").cast("binary")),
         }
 
-    return with_lookup(docs, document_key(), _repeats(docs, whole_text().cast("binary"), min_bytes, part_bytes), results)
+    repeats = _repeats(docs, whole_text().cast("binary"), min_bytes, part_bytes)
+    return with_lookup(docs, document_key(), repeats, results)
 
 
 def remove_repeated_word_passages(docs: DataFrame, min_words: int = 50, part_bytes: int = 1 << 19) -> DataFrame:
@@ -96,14 +97,17 @@ def remove_repeated_word_passages(docs: DataFrame, min_words: int = 50, part_byt
     def results(match: Column) -> dict[str, Column]:
         removed = F.transform(match["removed"], whole_words)
         edited = let(F.split(F.concat(F.lit(" "), "text"), _BEFORE_A_WORD), lambda pieces: remaining(pieces, removed))
-        return {"text": F.when(match.isNull(), F.col("text")).otherwise(edited), "removed": F.coalesce(removed, F.array())}
+        return {
+            "text": F.when(match.isNull(), F.col("text")).otherwise(edited),
+            "removed": F.coalesce(removed, F.array()),
+        }
 
     codes = map_texts(whole_text(), _word_codes, "binary")
     return with_lookup(docs, document_key(), _repeats(docs, codes, min_words * _WORD_CODE_BYTES, part_bytes), results)
 
 
 def _repeats(docs: DataFrame, tokens: Column, depth: int, part_bytes: int) -> DataFrame:
-    """For each document whose binary `tokens` have a repeated window: its key, and the runs of bytes to be `removed`."""
+    """For each document whose binary `tokens` have a repeated window: its key, and the bytes to be `removed`."""
     if depth < 1 or part_bytes < 4 * depth:
         raise ValueError("a passage can't be empty, and part_bytes must hold four of them")
 

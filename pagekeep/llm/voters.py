@@ -7,7 +7,7 @@ import math
 import string
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pagekeep.scratch import temporary
 
 # Common English terms of abuse. They give the label model a start where there are few labels or none.
 STATED_LEXICONS = {
-    "name_calling": "bastard buffoon cretin dimwit dumbass idiot idiots imbecile jerk loser moron morons nitwit scumbag",
+    "insults": "bastard buffoon cretin dimwit dumbass idiot idiots imbecile jerk loser moron morons nitwit scumbag",
     "contempt": "brainless despicable disgusting dumb filthy pathetic repulsive stupid ugly vile worthless",
     "profanity": "arse asshole bitch bullshit crap damn fuck* piss shit*",
 }
@@ -64,7 +64,7 @@ class Voters:
     patterns: list[str]  # of the last voters
 
     @classmethod
-    def of(cls, lexicons: Mapping[str, Sequence[str]], patterns: Mapping[str, str], doubtful: Sequence[str]) -> "Voters":
+    def of(cls, lexicons: Mapping[str, Sequence[str]], patterns: Mapping[str, str], doubtful: Sequence[str]) -> Self:
         """A term of several lexicons counts for the last."""
         voter_of = dict.fromkeys(doubtful, -1)
         voter_of |= {term: number for number, terms in enumerate(lexicons.values()) for term in terms}
@@ -95,7 +95,7 @@ def find_voters(labelled: DataFrame, max_terms: int) -> Voters:
 
     Each grade has two lexicons of words, which get its words in turn, and one of stems.
     """
-    # Copies, and most near copies, have the same least hash of a shingle. Counting them all would blame their every word.
+    # Copies and most near copies share their least shingle hash. Counting them all would blame their every word.
     family = let(words_of(F.col("text")), lambda words: F.array_min(windows_of(words, 3, lambda w, _: F.xxhash64(w))))
     texts = labelled.select("toxic", unicode_text().alias("text"))
     one_of_each = texts.groupBy("toxic", F.coalesce(family, F.xxhash64("text"))).agg(F.min("text").alias("text"))

@@ -19,7 +19,7 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "12 345 !!! ###",
-    "ÀÉÎ İstanbul ΟΔΟΣ ß 中文 😀 é  nbsp line \x1c\x85 \x00nul",
+    "ÀÉÎ İstanbul ΟΔΟΣ ß 中文 😀 e\u0301 \u00a0nbsp\u2028line \x1c\x85 \x00nul",
     "same line\nsame line\r\n\nsame line\n",
     "go " * 700,
     "x" * 3000,

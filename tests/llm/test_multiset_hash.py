@@ -45,7 +45,8 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
 
 
 def test_odd_rows(odd_docs, passed_through):
-    assert all(row["fingerprint"] == plain_fingerprint(row["text"]) for row in passed_through(with_fingerprints(odd_docs)))
+    for row in passed_through(with_fingerprints(odd_docs)):
+        assert row["fingerprint"] == plain_fingerprint(row["text"])
 
 
 def test_the_next_document_of_odd_rows(odd_docs, passed_through):

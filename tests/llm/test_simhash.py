@@ -9,7 +9,7 @@ import xxhash
 from pagekeep.llm import queries
 from pagekeep.llm.bit_slices import close_pairs
 from pagekeep.llm.simhash import band_masks, drop_near_copies, link_fingerprints, near_copy_groups
-from tests.llm.corpus import CLASHING, by_id, collected, odd_rows
+from tests.llm.corpus import CLASHING, collected, odd_rows
 
 
 def plain_simhash(text: str | None) -> int:
@@ -87,6 +87,6 @@ def test_no_rows(no_docs):
 
 def test_the_sample_agrees_with_comparing_all_pairs(spark, sample_dir, sample):
     values = {doc_id: plain_simhash(row["text"]) for doc_id, row in sample.items()}
-    groups = least_reachable(values, [p for p in combinations(values, 2) if (values[p[0]] ^ values[p[1]]).bit_count() < 4])
-    found = by_id(queries.near_copy_components(spark, sample_dir))
-    assert found == {at: {"doc_id": at, "fingerprint": f"{values[at]:016x}", "component_id": groups[at]} for at in values}
+    close = [(a, b) for a, b in combinations(values, 2) if (values[a] ^ values[b]).bit_count() <= 3]
+    expected = [(doc_id, f"{values[doc_id]:016x}", least) for doc_id, least in least_reachable(values, close).items()]
+    assert sorted(queries.near_copy_components(spark, sample_dir).collect()) == sorted(expected)
