@@ -74,6 +74,16 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), offsets - np.searchsorted(np.flatnonzero(~filled), offsets)
 
 
+def cut_at_spaces(texts: pa.Array, limit: int) -> tuple[pa.Array, np.ndarray]:
+    """The texts in pieces that end at the first space after about `limit` bytes, and the text that each is from."""
+    data, offsets = flat_bytes(texts)
+    if len(data) <= 2 * limit:
+        return texts, np.arange(len(texts))
+    whole = data.tobytes()
+    cuts = np.union1d(offsets, [max(whole.find(b" ", start), 0) for start in range(limit, len(data), limit)])
+    return binaries(data, cuts).view(pa.string()), np.searchsorted(offsets, cuts[:-1], "right") - 1
+
+
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 

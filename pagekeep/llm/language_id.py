@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagekeep.llm.batches import map_texts, offsets_of, owners_of, run_starts, struct_of, text_slices
+from pagekeep.llm.batches import cut_at_spaces, map_texts, offsets_of, owners_of, run_starts, struct_of, text_slices
 from pagekeep.llm.columns import unicode_text, with_fields
 
 UNDETERMINED = "und"
@@ -89,8 +89,22 @@ def _letter_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes[:-1][kept], owners_of(offsets_of(pc.utf8_length(texts).to_numpy() + 1))[kept]
 
 
-def _count_grams(codes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct owner and n-gram, in that order, and its count. Shorter n-grams are prefixes of the longest."""
+def _count_grams(texts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct owner and n-gram, in that order, and its count. A very long text is counted piece by piece."""
+    pieces, sources = cut_at_spaces(texts, _TEXT_BYTES_AT_ONCE)
+    counted = []
+    for part in text_slices(pieces, _TEXT_BYTES_AT_ONCE):
+        codes, numbers = _letter_codes(pieces[part])
+        counted.append(_count_keys(codes, owners[sources[part]][numbers]))
+    keys, counts = map(np.concatenate, zip(*counted))
+    order = np.argsort(keys, kind="stable")
+    firsts = run_starts(keys[order])
+    keys = keys[order[firsts]]
+    return keys >> _GRAM_BITS, keys & (1 << _GRAM_BITS) - 1, np.add.reduceat(counts[order], firsts)
+
+
+def _count_keys(codes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams with their owners, and their counts. Shorter ones are prefixes of the longest, so one sort does."""
     codes = np.append(codes, [_SPACE, _SPACE]).astype(np.int64)
     longest = owners << _GRAM_BITS | codes[:-2] << 2 * _CODE_BITS | codes[1:-1] << _CODE_BITS | codes[2:]
     longest.sort()
@@ -104,23 +118,21 @@ def _count_grams(codes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.
     grams = keys & (1 << _GRAM_BITS) - 1
     bare_space = grams == _SPACE << 2 * _CODE_BITS
     across_words = (grams >> _CODE_BITS & 0xFFFF == _SPACE) & (grams & 0xFFFF != 0)
-    wanted = np.flatnonzero(~bare_space & ~across_words)
-    wanted = wanted[np.argsort(keys[wanted], kind="stable")]
-    return keys[wanted] >> _GRAM_BITS, grams[wanted], counts[wanted]
+    wanted = ~bare_space & ~across_words
+    return keys[wanted], counts[wanted]
 
 
 def _count_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
             languages = batch["lang"][part].dictionary_encode()
-            codes, texts = _letter_codes(batch["text"][part])
-            owners, grams, counts = _count_grams(codes, languages.indices.to_numpy().astype(np.int64)[texts])
+            owners, grams, counts = _count_grams(batch["text"][part], languages.indices.to_numpy().astype(np.int64))
             yield pa.record_batch({"lang": languages.dictionary.take(owners), "gram": grams, "count": counts})
 
 
 def _nearest(learned: Broadcast, texts: pa.Array) -> pa.Array:
     size, profiles = learned.value.size, learned.value.profiles
-    owners, grams, counts = _count_grams(*_letter_codes(texts))
+    owners, grams, counts = _count_grams(texts, np.arange(len(texts)))
     by_frequency = np.argsort((owners << 32) - counts, kind="stable")
     ranks = np.arange(len(owners)) - offsets_of(np.bincount(owners))[owners]
     listed = ranks < size

@@ -4,7 +4,7 @@ import pytest
 
 from pagekeep.llm import queries
 from pagekeep.llm.language_id import learn_language_profiles
-from tests.llm.corpus import collected, frame, prose, rows_of
+from tests.llm.corpus import by_id, collected, frame, prose, rows_of
 
 
 def plain_profile(texts: list[str], size: int) -> dict[str, int]:
@@ -34,6 +34,14 @@ def test_odd_rows_get_the_language_at_the_least_out_of_place_distance(spark, odd
         assert (row["lang_pred"], row["score"]) == expected
 
 
+def test_a_text_of_megabytes_counts_to_its_end(spark):
+    start, end = prose(1, 30, "aa") + " ", prose(2, 90, "bb") + " "
+    learned = learn_language_profiles(frame(spark, rows_of([start], lang="aa") + rows_of([end], lang="bb")), size=60)
+    texts = ["", start + end, start * 3_000 + end * 3_000, None]
+    found = by_id(learned.identify(frame(spark, rows_of(texts), partitions=1)))
+    assert (found[2]["lang_pred"], found[2]["score"]) == ("bb", found[1]["score"])
+
+
 def test_letters_beyond_sixteen_bits_count(spark):
     rows = rows_of(["𐌰𐌱𐌲 𐌳𐌰"], lang="gothic") + rows_of(["abc da"], lang="latin")
     identified = collected(learn_language_profiles(frame(spark, rows)).identify(frame(spark, rows)))
