@@ -30,44 +30,44 @@ class LabelModel:
     accuracies: np.ndarray  # by voter: how often the label is 1 when it fires
     dependencies: np.ndarray  # by pair of voters: their mutual information once the label is known
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each row of zeros and ones."""
+    def posterior(self, votes: np.ndarray, voices: np.ndarray | float = 1.0) -> np.ndarray:
+        """The probability of label 1 for each row of zeros and ones. `voices` scales the evidence of each voter."""
         chances = self.firing[:, _parent_votes(votes, self.parents), np.arange(len(self.parents))]
-        negative, positive = np.log(np.where(votes, chances, 1 - chances)).sum(axis=2)
-        return _probability(positive - negative, self.share)
+        negative, positive = (voices * np.log(np.where(votes, chances, 1 - chances))).sum(axis=2)
+        return np.exp(-np.logaddexp(0, np.log((1 - self.share) / self.share) + negative - positive))
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> LabelModel:
-    """Fit to patterns of `votes` that occur `counts` times. `known` is their label, or NaN where there is none."""
-    guesses = _first_guesses(votes, counts)
-    for _ in range(_MOST_STEPS):
-        beliefs = np.where(np.isnan(known), guesses, known)
-        model = _maximise(votes, counts * np.stack([1 - beliefs, beliefs]))
-        before, guesses = guesses, model.posterior(votes)
-        if np.abs(guesses - before).max(initial=0) < _SETTLED:
-            break
+    """Fit to patterns of `votes` that occur `counts` times. `known` is their label, or NaN where there is none.
+
+    From a poor start, EM can take a group of echoes for the label, or explain the label away by dependencies. So it
+    first fits independent voters of which echoes share one voice, and only then lets them have parents.
+    """
+    shared_voices = _shared_voices(votes, counts)
+    guesses = 1 - 0.5 ** (votes @ shared_voices)
+    for with_parents, voices in ((False, shared_voices), (True, 1.0)):
+        for _ in range(_MOST_STEPS):
+            beliefs = np.where(np.isnan(known), guesses, known)
+            model = _maximise(votes, counts * np.stack([1 - beliefs, beliefs]), with_parents)
+            before, guesses = guesses, model.posterior(votes, voices)
+            if np.abs(guesses - before).max(initial=0) < _SETTLED:
+                break
     return model
 
 
-def _first_guesses(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A vote in which echoes share one voice. Otherwise EM could mistake the largest group of them for the label."""
+def _shared_voices(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each voter, one over the sum of its squared correlations with all voters: a third for each of three twins."""
     centred = votes - counts @ votes / max(counts.sum(), 1)
     covariances = (centred.T * counts) @ centred + 1e-9 * np.eye(votes.shape[1])
-    echoes = (covariances**2 / np.outer(covariances.diagonal(), covariances.diagonal())).sum(axis=1)
-    negative, positive = (np.log(np.where(votes, chance, 1 - chance)) @ (1 / echoes) for chance in _ASSUMED_FIRING)
-    return _probability(positive - negative, _ASSUMED_SHARE)
+    return 1 / (covariances**2 / np.outer(covariances.diagonal(), covariances.diagonal())).sum(axis=1)
 
 
-def _probability(log_ratio: np.ndarray, share: float) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, np.log((1 - share) / share) - log_ratio))
-
-
-def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
+def _maximise(votes: np.ndarray, weights: np.ndarray, with_parents: bool) -> LabelModel:
     """`weights` are the expected numbers of rows, by label and pattern."""
     rows, fired = weights.sum(axis=1), weights @ votes
     dependencies = sum(_shared_information(votes, own) for own in weights) / (rows.sum() + 1)
     entropies = dependencies.diagonal()
-    marked = dependencies >= _LEAST_SHARED_ENTROPY * np.minimum.outer(entropies, entropies)
+    marked = with_parents & (dependencies >= _LEAST_SHARED_ENTROPY * np.minimum.outer(entropies, entropies))
     # A parent costs two more parameters, and has to earn them (the Bayesian information criterion).
     parents = _strongest_tree(dependencies * marked, least=np.log(rows.sum() + 1) / (rows.sum() + 1))
 

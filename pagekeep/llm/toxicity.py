@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +23,7 @@ from pagekeep.llm import batches
 from pagekeep.llm.columns import unicode_text, with_fields
 from pagekeep.llm.label_model import LabelModel, fit_label_model
 from pagekeep.llm.voters import Evidence, Voters, find_voters
-from pagekeep.scratch import materialize, temporary
+from pagekeep.scratch import materialize, materialize_measured, scratch_scope
 
 # A stray word in a long text says little: a lexicon fires only if it has a hit for every so many words.
 _WORDS_PER_HIT = 1000
@@ -48,11 +48,12 @@ class ToxicityModel:
         """The rows that `score` would not predict to be toxic, with their columns unchanged."""
         return docs.where(self._scores(docs) < threshold)
 
-    def _scores(self, docs: DataFrame):
+    def _scores(self, docs: DataFrame) -> Column:
         shared = docs.sparkSession.sparkContext.broadcast(self)
         return batches.map_texts(unicode_text(), partial(_score, shared), "double")
 
 
+@scratch_scope()
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, max_labelled: int = 100_000, max_terms: int = 20_000, penalty: float = 3.0
 ) -> ToxicityModel:
@@ -63,31 +64,38 @@ def train_toxicity_model(
     of the losses. Without any document, every text scores the share of toxic texts that is assumed beforehand.
     """
     spark = docs.sparkSession
-    verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic") > 0).alias("toxic"))
-    verdicts = verdicts.join(docs.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id"))
-    sample = F.broadcast(materialize(verdicts.limit(max_labelled), "labels"))
+    sample = F.broadcast(_sample_labels(docs, labels, max_labelled))
     texts = docs.select(F.col("doc_id").cast("long"), unicode_text().alias("text"))
     voters = find_voters(texts.join(sample, "doc_id"), max_terms)
 
     schema = StructType().add("doc_id", "long").add("votes", "long").add("features", VectorUDT())
     examined = texts.mapInArrow(partial(_examine, spark.sparkContext.broadcast(voters)), schema)
-    with temporary(examined.join(sample, "doc_id", "left").drop("doc_id"), "votes") as rows:
-        tally = rows.groupBy("votes", F.col("toxic").cast("double").alias("known")).count().toArrow()
-        patterns, known, counts = (column.to_numpy() for column in tally.sort_by("votes").columns)
-        votes = patterns[:, None] >> np.arange(len(voters.names)) & 1
-        label_model = fit_label_model(votes, counts, known)
-        if not len(patterns):
-            odds = label_model.share / (1 - label_model.share)
-            return ToxicityModel(voters, label_model, np.zeros(_feature_count(voters)), float(np.log(odds)))
-
-        patterns, firsts = np.unique(patterns, return_index=True)
-        posteriors = pa.table({"votes": patterns, "posterior": label_model.posterior(votes[firsts])})
-        belief = F.coalesce(F.col("toxic").cast("double"), "posterior")
-        believed = rows.join(F.broadcast(spark.createDataFrame(posteriors)), "votes").withColumn("belief", belief)
-        weights, intercept = _fit_classifier(believed, penalty / counts.sum())
+    rows = materialize(examined.join(sample, "doc_id", "left").drop("doc_id"), "votes")
+    tally = rows.groupBy("votes", F.col("toxic").cast("double").alias("known")).count().toArrow()
+    patterns, known, counts = (column.to_numpy() for column in tally.sort_by("votes").columns)
+    votes = patterns[:, None] >> np.arange(len(voters.names)) & 1
+    label_model = fit_label_model(votes, counts, known)
+    if not len(patterns):
+        odds = label_model.share / (1 - label_model.share)
+        return ToxicityModel(voters, label_model, np.zeros(_feature_count(voters)), float(np.log(odds)))
+
+    patterns, firsts = np.unique(patterns, return_index=True)
+    posteriors = pa.table({"votes": patterns, "posterior": label_model.posterior(votes[firsts])})
+    belief = F.coalesce(F.col("toxic").cast("double"), "posterior")
+    believed = rows.join(F.broadcast(spark.createDataFrame(posteriors)), "votes").withColumn("belief", belief)
+    weights, intercept = _fit_classifier(believed, penalty / counts.sum())
     return ToxicityModel(voters, label_model, weights, intercept)
 
 
+def _sample_labels(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """Up to `size` ids of `docs` with their label. A filter on their hashes leaves few more than that to be sorted."""
+    verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic") > 0).alias("toxic"))
+    verdicts = verdicts.join(docs.select("doc_id").distinct(), "doc_id")
+    verdicts, measured = materialize_measured(verdicts, "labels", n=F.count("*"))
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(measured["n"] + 1))
+    return materialize(verdicts.where(lot <= 2 * size).orderBy(lot, "doc_id").limit(size), "sample")
+
+
 def _fit_classifier(rows: DataFrame, penalty: float) -> tuple[np.ndarray, float]:
     """A row counts for both labels, as much as it is believed to have them; never quite 0, so both always occur."""
     softened = rows.selectExpr("features", "1e-6 + (1 - 2e-6) * belief AS belief")
