@@ -57,7 +57,7 @@ class Tokenizer:
 
     @classmethod
     def from_file(cls, path: str | Path) -> "Tokenizer":
-        """Read a file on the driver. One that prepares or merges text in another way is refused."""
+        """Read a file, which executors need not see. One that prepares or merges text in another way is refused."""
         definition = Path(path).read_text(encoding="utf-8")
         settings = json.loads(definition)
         model, token_options = settings["model"], ("single_word", "lstrip", "rstrip", "normalized")
