@@ -1,12 +1,11 @@
 WITH delivered AS (
     SELECT file_name, cells['Archive_Link'] AS archive_link,
-           regexp_extract(archive_link, '^https://web[.]archive[.]example/web/([0-9]+)/(.*)', ['t', 'url']) AS link,
-           link.t[:14] AS link_time
+           regexp_extract(archive_link, '^https://web[.]archive[.]example/web/([0-9]+)/(.*)', ['t', 'url']) AS link
     FROM csv_rows
     WHERE kind = 'list'
 ), judged AS (
     SELECT *, CASE WHEN archive_link IS NULL THEN 'no_link' WHEN $host(link.url) IS NULL THEN 'bad_url'
-                   WHEN $moment(link_time) IS NULL THEN 'bad_timestamp' ELSE 'usable' END AS finding
+                   WHEN $moment(link.t[:14]) IS NULL THEN 'bad_timestamp' ELSE 'usable' END AS finding
     FROM delivered
 ), counted AS (
     SELECT file_name, count(finding) AS row_count, count(*) FILTER (finding = 'no_link') AS no_link,

@@ -36,7 +36,7 @@ def tasks_for(spark: SparkSession, size: int) -> int:
 
 
 def list_folder(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
-    """The file table of `folder`. Tasks list it, and its subfolders side by side; no name passes through the driver."""
+    """The file table of `folder`. Tasks list it, its subfolders side by side, straight into a scratch table."""
     place = Folder(qualify(spark, folder))
 
     def expanded(entries: DataFrame, deep: bool) -> DataFrame:
