@@ -1,5 +1,4 @@
 import os
-import zlib
 from importlib import resources
 
 import duckdb
@@ -51,7 +50,6 @@ def sample(spark, sample_dir) -> dict[int, dict]:
 def matches_statement(sample_dir):
     """Checks rows, by id, against the columns that an SQL file of the package computes from the sample."""
     database = duckdb.connect()
-    database.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
     database.sql(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
 
     def check(name: str, rows: dict[int, dict]) -> None:
