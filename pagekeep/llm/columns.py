@@ -69,3 +69,8 @@ def with_lookup(
     same_keys = [F.col(own[name]) == F.col(match)[name] for name in keys]
     joined = keyed.join(table.select(F.struct("*").alias(match)), same_keys, "left")
     return joined.withColumns(results(F.col(match))).drop(match, *own.values())
+
+
+def never_broadcast(by_document: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus. Spark would go by its compressed size, a tenth of that in memory."""
+    return by_document.hint("merge")

@@ -33,10 +33,10 @@ from pagekeep.llm.batches import (
     split_words,
     text_slices,
 )
-from pagekeep.llm.columns import document_key, let, named, whole_text, with_lookup
+from pagekeep.llm.columns import document_key, let, named, never_broadcast, whole_text, with_lookup
 from pagekeep.llm.suffix_sort import anchor_runs, sort_suffixes
 from pagekeep.operators.joins import skew_join
-from pagekeep.scratch import materialize, materialize_measured, temporary
+from pagekeep.scratch import materialize, materialize_measured, release, temporary
 
 # A row without a bucket is a finished stretch of repeated bytes; any other is a run that is still to be sorted.
 _ROWS = "id long, check long, start long, size long, bucket long, anchors long, bytes binary"
@@ -126,7 +126,9 @@ def _repeats(docs: DataFrame, tokens: Column, depth: int, part_bytes: int) -> Da
         handed_on = _in_shared_buckets(found.where("bucket IS NOT NULL"), part_bytes)
         found, unsorted = sort(handed_on.withColumn("copies", F.lit(1)), len(passes))
         passes.append(found)
-    return materialize(_merge_stretches(reduce(DataFrame.union, passes).where("bucket IS NULL")), "repeats")
+    repeats = materialize(_merge_stretches(reduce(DataFrame.union, passes).where("bucket IS NULL")), "repeats")
+    release(*passes)
+    return never_broadcast(repeats)
 
 
 def _in_shared_buckets(runs: DataFrame, part_bytes: int) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pagekeep.llm.batches import map_texts, offsets_of, slices_by_size
 from pagekeep.llm.bit_slices import link_within_groups
-from pagekeep.llm.columns import document_key, named, spare_name, whole_text
+from pagekeep.llm.columns import document_key, named, never_broadcast, spare_name, whole_text
 from pagekeep.operators.graph import connected_components
 from pagekeep.operators.joins import skew_join
 from pagekeep.scratch import materialize, materialize_measured
@@ -67,7 +67,7 @@ def drop_near_copies(
     _, groups = _group(docs, shingle_words, max_distance, tile_size)
     key = {spare_name(docs, name): column for name, column in document_key().items()}
     keepers = groups.where("fingerprint = keeper.fingerprint").select("keeper.id", "keeper.check").toDF(*key)
-    return docs.withColumns(key).dropDuplicates(list(key)).join(keepers, list(key)).drop(*key)
+    return docs.withColumns(key).dropDuplicates(list(key)).join(never_broadcast(keepers), list(key)).drop(*key)
 
 
 def band_masks(fingerprints: int, max_distance: int) -> list[int]:
