@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagekeep.llm.columns import WHITE_SPACE, document_key, let, named, whole_text, with_lookup
+from pagekeep.llm.columns import WHITE_SPACE, document_key, let, named, never_broadcast, whole_text, with_lookup
 from pagekeep.operators.joins import skew_join
 from pagekeep.scratch import materialize, temporary
 
@@ -50,7 +50,7 @@ def remove_boilerplate_lines(
             "removed_lines": F.coalesce(F.sort_array(match["numbers"]), F.array()),
         }
 
-    return with_lookup(docs, key, removals, results)
+    return with_lookup(docs, key, never_broadcast(removals), results)
 
 
 def _lines() -> Column:
