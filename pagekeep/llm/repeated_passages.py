@@ -41,6 +41,8 @@ from pagekeep.scratch import materialize, materialize_measured, release, tempora
 # A row without a bucket is a finished stretch of repeated bytes; any other is a run that is still to be sorted.
 _ROWS = "id long, check long, start long, size long, bucket long, anchors long, bytes binary"
 
+_BYTES_SORTED_AT_ONCE = 1 << 19
+
 # Each further pass leaves a window this many times fewer places to choose its anchor from.
 _NARROWING = 8
 
@@ -51,7 +53,7 @@ _BEFORE_A_WORD = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 _BROKEN_ENDS = r"\A[\x80-\xBF]+|(?:[\xC0-\xDF]|[\xE0-\xEF][\x80-\xBF]?|[\xF0-\xF7][\x80-\xBF]{0,2})\z"
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, part_bytes: int = 1 << 19) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, part_bytes: int = 1 << 17) -> DataFrame:
     """Remove each byte that is covered by a string of `min_bytes` UTF-8 bytes which also starts anywhere else.
 
     Every occurrence goes, the first too. Matches may overlap or lie in one document, but never cross documents, and
@@ -76,7 +78,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, part_bytes:
     return with_lookup(docs, document_key(), repeats, results)
 
 
-def remove_repeated_word_passages(docs: DataFrame, min_words: int = 50, part_bytes: int = 1 << 19) -> DataFrame:
+def remove_repeated_word_passages(docs: DataFrame, min_words: int = 50, part_bytes: int = 1 << 17) -> DataFrame:
     """Like `remove_repeated_passages` with words for tokens, whatever white space is between them.
 
     Words are the runs between ASCII white space, and are sorted as 32-bit hashes. A removed word takes the white space
@@ -114,7 +116,7 @@ def _repeats(docs: DataFrame, tokens: Column, depth: int, part_bytes: int) -> Da
     def sort(runs: DataFrame, number: int) -> tuple[DataFrame, int]:
         part = F.pmod(F.xxhash64("id", "check", "start", F.lit(number)), F.col("parts"))
         dealt = runs.withColumn("part", part).repartition("bucket", "part").sortWithinPartitions("bucket", "part")
-        found = dealt.mapInArrow(partial(_sort_parts, depth=depth, part_bytes=part_bytes, next_pass=number + 1), _ROWS)
+        found = dealt.mapInArrow(partial(_sort_parts, depth=depth, next_pass=number + 1), _ROWS)
         found, measured = materialize_measured(found, "suffixes", unsorted=F.count("bucket"))
         return found, measured["unsorted"]
 
@@ -223,11 +225,9 @@ def _whole_parts(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.R
         yield unfinished
 
 
-def _sort_parts(
-    batches: Iterable[pa.RecordBatch], depth: int, part_bytes: int, next_pass: int
-) -> Iterator[pa.RecordBatch]:
+def _sort_parts(batches: Iterable[pa.RecordBatch], depth: int, next_pass: int) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of whole parts. Runs with equal bytes are sorted once and weigh as much as all of them."""
-    for runs in _whole_parts(batches, part_bytes):
+    for runs in _whole_parts(batches, _BYTES_SORTED_AT_ONCE):
         encoded = runs["bytes"].dictionary_encode()
         kinds = encoded.indices.to_numpy()
         data, offsets = flat_bytes(encoded.dictionary)
