@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pagekeep.operators.captures import PORT_CLEANERS
-from pagekeep.operators.seeds import PERIODS, PUBLIC_LINK_PREFIX
+from pagekeep.operators.seeds import LINK_PREFIX, PERIODS
 from pagekeep.plans.convert import Conversion, convert, convert_files, publish_skipped
 from pagekeep.plans.download import DownloadFolder, download_lists
 from pagekeep.plans.fetch import fetch
@@ -16,7 +16,7 @@ from pagekeep.plans.list_checks import check_lists, link_totals
 from pagekeep.queries import archives, captures, conversions, downloads, manifests, models, streams
 from pagekeep.scratch import scratch_output
 from pagekeep.session import build_session
-from pagekeep.sources.manifests import PUBLIC_LINK_HEADER, csv_files_at, read_seeds
+from pagekeep.sources.manifests import LINK_HEADER, csv_files_at, read_seeds
 from pagekeep.sources.outputs import Output
 from pagekeep.sources.remote import RemoteArchive
 from pagekeep.sources.warc_writer import check_name
@@ -41,8 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     downloading.add_argument("--payloads", help="the Parquet table with the bodies of --captures")
     downloading.add_argument("--workers", type=int, default=RemoteArchive.workers, help="connections to --index-url")
     downloading.add_argument("--downloads", default="downloads", help="the download folder")
-    downloading.add_argument("--column-name", default=PUBLIC_LINK_HEADER, help="the column that holds the links")
-    downloading.add_argument("--link-prefix", default=PUBLIC_LINK_PREFIX, help="what a link has before its time")
+    downloading.add_argument("--column-name", default=LINK_HEADER, help="the column that holds the links")
+    downloading.add_argument("--link-prefix", default=LINK_PREFIX, help="what a link has before its time")
     downloading.add_argument("--period", type=str.lower, choices=PERIODS, default="day", help="reach around each link")
     downloading.add_argument("--reset", action="store_true", help="start over instead of resuming")
 

@@ -12,9 +12,8 @@ from pagekeep.functions.urls import host_of, page_of
 from pagekeep.operators.captures import computed_once
 from pagekeep.sources.tables import require_columns
 
-# What links start with in the tables of a harvesting site, and in lists that were made for the public archive.
-LINK_PREFIX = "https://web.archive.example/web/"
-PUBLIC_LINK_PREFIX = "https://web.archive.org/web/"
+# What a link to the public archive starts with.
+LINK_PREFIX = "https://web.archive.org/web/"
 
 # How far a download reaches to either side of a link's time, in seconds.
 PERIODS = {"day": times.DAY, "week": times.WEEK}

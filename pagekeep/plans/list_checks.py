@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagekeep.operators.seeds import PUBLIC_LINK_PREFIX, parse_seeds
+from pagekeep.operators.seeds import LINK_PREFIX, parse_seeds
 from pagekeep.scratch import store, temporary
 from pagekeep.sources.csv_files import read_headers
-from pagekeep.sources.manifests import LIST_SEPARATOR, PUBLIC_LINK_HEADER, read_seeds
+from pagekeep.sources.manifests import LIST_SEPARATOR, LINK_HEADER, read_seeds
 from pagekeep.sources.outputs import Output
 
 logger = logging.getLogger(__name__)
@@ -22,7 +22,7 @@ _VERDICT = """
 
 
 def check_lists(
-    list_files: DataFrame, output: Output, link_header: str = PUBLIC_LINK_HEADER, link_prefix: str = PUBLIC_LINK_PREFIX
+    list_files: DataFrame, output: Output, link_header: str = LINK_HEADER, link_prefix: str = LINK_PREFIX
 ) -> DataFrame:
     """Publish the `rejected_links` with their file and reason, and publish and return a `report` of the files.
 

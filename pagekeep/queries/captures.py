@@ -8,7 +8,7 @@ from pagekeep.operators.seeds import requests_of
 from pagekeep.plans.curation import publish_index, publish_year_sketches
 from pagekeep.reports import estimates, history, links
 from pagekeep.scratch import scratch_output
-from pagekeep.sources.tables import load, load_all
+from pagekeep.sources.tables import TABLE_LINK_PREFIX, load, load_all
 
 
 def capture_time_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def moved_site_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every host that links lead to from the listed hosts, and in how many steps."""
     curated, captures, payloads = load_all(spark, tables_dir, "curated_urls", "captures", "payloads")
-    return links.distances_from(requests_of(curated), captures, payloads)
+    return links.distances_from(requests_of(curated, link_prefix=TABLE_LINK_PREFIX), captures, payloads)
 
 
 def host_rank(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pagekeep.plans.convert import Conversion, convert, convert_by_category, con
 from pagekeep.plans.download import DownloadFolder
 from pagekeep.plans.resumable import convert_in_slices
 from pagekeep.scratch import scratch_path
-from pagekeep.sources.tables import load, load_all
+from pagekeep.sources.tables import TABLE_LINK_PREFIX, load, load_all
 
 ARCHIVE_NAME = "harvest"
 
@@ -97,6 +97,7 @@ def full_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         scratch_path(spark, "archives"),
         ARCHIVE_NAME,
         earlier=load(spark, tables_dir, "manifests"),
+        link_prefix=TABLE_LINK_PREFIX,
         fallback_date=FALLBACK_DATE,
     )
     return with_body_facts(conversion.archive.records()).select(*_RECORD, "body_sha256")
@@ -105,7 +106,7 @@ def full_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archives_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Harvest and convert into one archive for each category, and show their counts."""
     tables = load_all(spark, tables_dir, "curated_urls", "captures", "payloads")
-    return convert_by_category(*tables, scratch_path(spark, "archives"), ARCHIVE_NAME)
+    return convert_by_category(*tables, scratch_path(spark, "archives"), ARCHIVE_NAME, link_prefix=TABLE_LINK_PREFIX)
 
 
 def conversion_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,28 +12,28 @@ from pagekeep.plans.list_checks import check_lists
 from pagekeep.queries.conversions import FALLBACK_DATE
 from pagekeep.reports import planning
 from pagekeep.scratch import scratch_output, scratch_path
-from pagekeep.sources.manifests import LINK_HEADER, read_seeds
-from pagekeep.sources.tables import load, load_all
+from pagekeep.sources.manifests import read_seeds
+from pagekeep.sources.tables import TABLE_LINK_HEADER, TABLE_LINK_PREFIX, load, load_all
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return seeds.requests_of(load(spark, tables_dir, "curated_urls"))
+    return seeds.requests_of(load(spark, tables_dir, "curated_urls"), link_prefix=TABLE_LINK_PREFIX)
 
 
 def listed_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The link column of every delivered list file, as a download would take it."""
-    return seeds.seed_urls(read_seeds(load(spark, tables_dir, "list_files")))
+    return seeds.seed_urls(read_seeds(load(spark, tables_dir, "list_files"), TABLE_LINK_HEADER))
 
 
 def check_list_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The usable links of each delivered list file, its other rows by what is wrong with them, and a verdict."""
     output = scratch_output(spark, "list-check")
-    return check_lists(load(spark, tables_dir, "list_files"), output, LINK_HEADER, seeds.LINK_PREFIX)
+    return check_lists(load(spark, tables_dir, "list_files"), output, TABLE_LINK_HEADER, TABLE_LINK_PREFIX)
 
 
 def parse_archive_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every curated link with its time, URL and day and week windows, or the reason why it is unusable."""
-    parsed = seeds.parse_seeds(load(spark, tables_dir, "curated_urls"))
+    parsed = seeds.parse_seeds(load(spark, tables_dir, "curated_urls"), link_prefix=TABLE_LINK_PREFIX)
     return seeds.with_window(seeds.with_window(parsed, "day"), "week").select(
         "collection_id",
         "archive_link",
@@ -50,14 +50,14 @@ def parse_archive_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def harvest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What an archive of everything captured within a day of the curated links would hold. Nothing is written."""
     curated, captures, payloads = load_all(spark, tables_dir, "curated_urls", "captures", "payloads")
-    return conversion_summary(harvest(curated, captures), payloads)
+    return conversion_summary(harvest(curated, captures, link_prefix=TABLE_LINK_PREFIX), payloads)
 
 
 def download_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Go on with a download: note only the captures that no earlier manifest has."""
     curated, captures, manifests = load_all(spark, tables_dir, "curated_urls", "captures", "manifests")
     folder = DownloadFolder(spark, scratch_path(spark, "download"))
-    return download(curated, captures, folder, earlier=manifests).select(HARVEST_COLUMNS)
+    return download(curated, captures, folder, earlier=manifests, link_prefix=TABLE_LINK_PREFIX).select(HARVEST_COLUMNS)
 
 
 def download_week_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,14 +65,15 @@ def download_week_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
     curated, captures, manifests = load_all(spark, tables_dir, "curated_urls", "captures", "manifests")
     folder = DownloadFolder(spark, scratch_path(spark, "download"))
     folder.adopt(manifests)
-    download(curated, captures, folder, period="week", reset=True)
+    download(curated, captures, folder, period="week", reset=True, link_prefix=TABLE_LINK_PREFIX)
     return folder.manifest().select(HARVEST_COLUMNS)
 
 
 def run_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every collection in its own mode, and report what each downloaded and wrote, or why it was refused."""
     tables = load_all(spark, tables_dir, "collections", "curated_urls", "captures", "manifests", "payloads")
-    return run_all(*tables, scratch_output(spark, "collections"), fallback_date=FALLBACK_DATE)
+    output = scratch_output(spark, "collections")
+    return run_all(*tables, output, fallback_date=FALLBACK_DATE, link_prefix=TABLE_LINK_PREFIX)
 
 
 def request_capture_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +90,8 @@ def exact_url_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def import_curated_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add the new links of the delivered list files to the curated ones, and show what became of each row."""
     list_files, curated = load_all(spark, tables_dir, "list_files", "curated_urls")
-    return curation.import_lists(list_files, curated, scratch_output(spark, "lists"))
+    output = scratch_output(spark, "lists")
+    return curation.import_lists(list_files, curated, output, TABLE_LINK_PREFIX, TABLE_LINK_HEADER)
 
 
 def request_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,26 +116,27 @@ def merge_request_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_harvest_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the day and the week period would cost for each category."""
-    return planning.category_sizes(*load_all(spark, tables_dir, "curated_urls", "captures"))
+    return planning.category_sizes(*load_all(spark, tables_dir, "curated_urls", "captures"), TABLE_LINK_PREFIX)
 
 
 def collection_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each collection's download has come."""
     tables = load_all(spark, tables_dir, "collections", "curated_urls", "captures", "manifests")
-    return planning.download_progress(*tables)
+    return planning.download_progress(*tables, link_prefix=TABLE_LINK_PREFIX)
 
 
 def collection_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much the harvests of any two collections have in common."""
-    return planning.harvest_overlap(*load_all(spark, tables_dir, "curated_urls", "captures"))
+    return planning.harvest_overlap(*load_all(spark, tables_dir, "curated_urls", "captures"), TABLE_LINK_PREFIX)
 
 
 def listed_url_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List entries whose link leads somewhere else than the address that the curator noted."""
-    return planning.url_drift(*load_all(spark, tables_dir, "curated_urls", "captures"))
+    return planning.url_drift(*load_all(spark, tables_dir, "curated_urls", "captures"), TABLE_LINK_PREFIX)
 
 
 def reduce_request_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write a list that fetches the same within a week with no link to spare, and show which links it keeps."""
     requests, captures = _requests(spark, tables_dir), load(spark, tables_dir, "captures")
-    return curation.publish_reduced_list(requests, captures, scratch_output(spark, "reduced-list"))
+    output = scratch_output(spark, "reduced-list")
+    return curation.publish_reduced_list(requests, captures, output, link_header=TABLE_LINK_HEADER)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagekeep.learning import host_kinds, page_change, site_category, soft_errors
 from pagekeep.learning.logistic import with_score
 from pagekeep.scratch import materialize, scratch_output
-from pagekeep.sources.tables import load, load_all
+from pagekeep.sources.tables import TABLE_LINK_PREFIX, load, load_all
 
 
 def learn_soft_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,7 +19,8 @@ def learn_soft_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def learn_site_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A suggested category for every captured host, learnt from the hosts that curators have categorised."""
     curated, captures, payloads = load_all(spark, tables_dir, "curated_urls", "captures", "payloads")
-    words, labels = site_category.host_words(captures, payloads), site_category.host_labels(curated)
+    words = site_category.host_words(captures, payloads)
+    labels = site_category.host_labels(curated, link_prefix=TABLE_LINK_PREFIX)
     return site_category.train_and_suggest(words, labels, scratch_output(spark, "site-category"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagekeep.operators.records import RECORD_SOURCE_COLUMNS, outcome_counts, with_outcome
 from pagekeep.queries.conversions import ARCHIVE_NAME, FALLBACK_DATE, with_body_facts
 from pagekeep.scratch import scratch_output, scratch_path
-from pagekeep.sources.tables import load, load_stream
+from pagekeep.sources.tables import TABLE_LINK_PREFIX, load, load_stream
 from pagekeep.sources.warc_writer import open_archive
 from pagekeep.streaming import ingest, monitors
 
@@ -13,8 +13,8 @@ from pagekeep.streaming import ingest, monitors
 def stream_download(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The captures that the lists ask for, noted once as their rows reach the index."""
     output = scratch_output(spark, "followed-index")
-    captures = load_stream(spark, tables_dir, "captures")
-    ingest.follow_index(captures, load(spark, tables_dir, "curated_urls"), output).awaitTermination()
+    captures, curated = load_stream(spark, tables_dir, "captures"), load(spark, tables_dir, "curated_urls")
+    ingest.follow_index(captures, curated, output, link_prefix=TABLE_LINK_PREFIX).awaitTermination()
     return ingest.followed_captures(output)
 
 

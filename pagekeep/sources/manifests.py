@@ -25,13 +25,10 @@ MANIFEST_HEADERS = {name: header for header, name in MANIFEST_COLUMNS.items()}
 REQUIRED_HEADERS = ("file", "response", "timestamp", "url_origin")
 
 # The same for a list file.
-LINK_HEADER = "Archive_Link"
-LIST_COLUMNS = {"URL": "url", "Category": "category", LINK_HEADER: "archive_link"}
+LINK_HEADER = "Internet_Archive_URL"
+LIST_HEADERS = {"url": "URL", "category": "Category"}
 LIST_SEPARATOR = ";"
 
-# The link column of lists that were made for the public archive.
-PUBLIC_LINK_HEADER = "Internet_Archive_URL"
-
 
 def is_csv_name(file_name: Column) -> Column:
     """Whether the shell pattern `*.csv` matches: no subfolders, no hidden files, and case counts."""
@@ -52,16 +49,16 @@ def csv_files_at(spark: SparkSession, path: str) -> DataFrame:
 
 def read_seeds(files: DataFrame, link_header: str = LINK_HEADER) -> DataFrame:
     """The rows of list files: `file_name`, `url`, `category`, and the column `link_header` as `archive_link`."""
-    headers = dict(zip(LIST_COLUMNS.values(), ("URL", "Category", link_header)))
+    headers = LIST_HEADERS | {"archive_link": link_header}
     # The links may stand in the column `URL`, which is then read once and shown twice.
     columns = {header: column for column, header in headers.items()}
     cells = read_csv(files, columns, LIST_SEPARATOR)
     return cells.select("file_name", *(F.col(columns[header]).alias(column) for column, header in headers.items()))
 
 
-def write_seeds(seeds: DataFrame, path: str) -> None:
+def write_seeds(seeds: DataFrame, path: str, link_header: str = LINK_HEADER) -> None:
     """Write a new folder of list files that `read_seeds` reads."""
-    write_csv(seeds.withColumnsRenamed({name: header for header, name in LIST_COLUMNS.items()}), path, LIST_SEPARATOR)
+    write_csv(seeds.withColumnsRenamed(LIST_HEADERS | {"archive_link": link_header}), path, LIST_SEPARATOR)
 
 
 def read_manifest(files: DataFrame) -> DataFrame:

@@ -20,6 +20,10 @@ SCHEMAS = {
     "warc_files": "file_name string, content binary",
 }
 
+# The archive that the links of these tables lead to, and the column of `list_files` that holds them.
+TABLE_LINK_PREFIX = "https://web.archive.example/web/"
+TABLE_LINK_HEADER = "Archive_Link"
+
 # By default a file stream passes over files that are a week older than the newest that it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 

@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 LINK_PREFIX = "https://web.archive.example/web/"
+LIST_FORMAT = {"link_header": "Archive_Link", "link_prefix": LINK_PREFIX}
 DAY = 86_400
 
 

@@ -258,7 +258,7 @@ def test_every_revisit_points_to_a_response_of_the_same_archive(spark, odd, tmp_
 
 def test_each_category_gets_a_folder_of_its_own(spark, odd, tmp_path):
     tables = load_all(spark, odd.path, "curated_urls", "captures", "payloads")
-    counts = dicts(convert_by_category(*tables, tmp_path, "all"))
+    counts = dicts(convert_by_category(*tables, tmp_path, "all", link_prefix=plain.LINK_PREFIX))
     (part,) = (tmp_path / "all").glob("run-*")
     folders = {file.parent for file in tmp_path.rglob("*.warc.gz")}
     assert {folder.parent for folder in folders} == {part}

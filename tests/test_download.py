@@ -2,6 +2,7 @@ import csv
 import json
 import re
 from dataclasses import replace
+from functools import partial
 from urllib.parse import parse_qsl, unquote
 
 import pytest
@@ -30,10 +31,11 @@ def csv_rows(folder) -> list[dict]:
 def test_runs_add_up_to_one_whole_download(spark, odd, tmp_path):
     curated, captures, payloads = load_all(spark, odd.path, "curated_urls", "captures", "payloads")
     folder = DownloadFolder(spark, tmp_path)
-    first = download(curated.where("collection_id < 4"), captures, folder, payloads=payloads).count()
-    second = download(curated, captures, folder, period="WEEK", payloads=payloads).count()
+    run = partial(download, captures=captures, folder=folder, link_prefix=plain.LINK_PREFIX)
+    first = run(curated.where("collection_id < 4")).count()
+    second = run(curated, period="WEEK", payloads=payloads).count()
     assert first and second
-    assert download(curated, captures, folder).count() == 0
+    assert run(curated, payloads=payloads).count() == 0
 
     odd.check("download_week_reset", folder.manifest().drop("redirect_url"))
     assert len(csv_rows(tmp_path)) == first + second
@@ -49,7 +51,8 @@ def test_runs_add_up_to_one_whole_download(spark, odd, tmp_path):
 def test_a_second_full_run_gives_the_same_archive(spark, odd, tmp_path):
     *tables, earlier = load_all(spark, odd.path, "curated_urls", "captures", "payloads", "manifests")
     job = (*tables, DownloadFolder(spark, tmp_path / "downloads"), tmp_path, "all")
-    first, second = (bag(full(*job, earlier=earlier).archive.records(), "target_uri", "body") for _ in range(2))
+    runs = (full(*job, earlier=earlier, link_prefix=plain.LINK_PREFIX) for _ in range(2))
+    first, second = (bag(run.archive.records(), "target_uri", "body") for run in runs)
     assert first == second
 
 
@@ -68,7 +71,7 @@ def test_bad_arguments_are_refused_before_any_work(spark, odd, tmp_path):
 def test_each_collection_gets_its_own_manifest_and_archive(spark, odd, tmp_path):
     output = Output(spark, tmp_path)
     tables = load_all(spark, odd.path, "collections", "curated_urls", "captures", "manifests", "payloads")
-    report = dicts(run_all(*tables, output))
+    report = dicts(run_all(*tables, output, link_prefix=plain.LINK_PREFIX))
     part = local(output.parts()[0])
     for row in report:
         own = f"collection_id={row['collection_id']}"

@@ -99,7 +99,7 @@ def test_site_categories_are_learnt_and_stored(spark, delivered, tmp_path):
 
     output = Output(spark, tmp_path)
     words = site_category.host_words(*load_all(spark, delivered.path, "captures", "payloads"))
-    labels = site_category.host_labels(load(spark, delivered.path, "curated_urls"))
+    labels = site_category.host_labels(load(spark, delivered.path, "curated_urls"), link_prefix=plain.LINK_PREFIX)
     rows = dicts(site_category.train_and_suggest(words, labels, output))
     assert bag(rows, "host", "fold", "label") == bag(expected)
     assert {row["predicted"] for row in rows} <= {row["label"] for row in rows if row["fold"] == "train"}

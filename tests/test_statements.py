@@ -12,6 +12,7 @@ from pagekeep.queries.statements import stated_queries
 from pagekeep.sources.files import list_folder
 from pagekeep.sources.outputs import Output
 from pagekeep.sources.tables import load, load_all
+from tests import plain
 
 NAMES = [name for name in stated_queries() if name in named_queries()]
 
@@ -40,7 +41,7 @@ def test_download_from_a_folder_of_lists(spark, odd, tmp_path):
     lists = list_folder(spark, odd.lay_out("list_files", tmp_path / "lists"))
     captures, payloads = load_all(spark, odd.path, "captures", "payloads")
     folder = DownloadFolder(spark, tmp_path / "downloads")
-    rows = download_lists(lists, captures, folder, payloads=payloads)
+    rows = download_lists(lists, captures, folder, payloads=payloads, **plain.LIST_FORMAT)
     odd.check("download_from_lists", with_bytes_saved(rows.drop("redirect_url"), folder))
     assert {"_list 6.csv", "_list 7.csv"} <= {row.file_name for row in folder.read("lists_without_links").collect()}
 

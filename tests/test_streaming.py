@@ -58,8 +58,8 @@ def feed(spark, tmp_path, odd) -> Feed:
 
 
 def test_download(spark, odd, feed):
-    seeds = load(spark, odd.path, "curated_urls")
-    feed.run(lambda: ingest.follow_index(feed.stream("captures"), seeds, feed.output), "captures")
+    job = load(spark, odd.path, "curated_urls"), feed.output
+    feed.run(lambda: ingest.follow_index(feed.stream("captures"), *job, link_prefix=plain.LINK_PREFIX), "captures")
     odd.check("stream_download", ingest.followed_captures(feed.output))
 
 
