@@ -27,8 +27,8 @@ _PIECE = "file_name string, content binary"
 
 def _rows(separator: str) -> Column:
     """The rows of `content` without their line ends. Empty lines are none; a quote counts only where a cell starts."""
-    text = F.expr("make_valid_utf8(string(content))")
-    text = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+    # Matching a pattern decodes the text, which also replaces bytes that are not UTF-8.
+    text = F.expr("string(substr(binary(content), IF(startswith(string(content), string(X'EFBBBF')), 4, 1)))")
     row = rf'(?:[^"\r\n]+|\r(?!\n)|(?<![^{re.escape(separator)}\n]){_QUOTED}|")++'
     return F.regexp_extract_all(text, F.lit(row), 0)
 

@@ -45,6 +45,11 @@ def test_each_file_is_read_by_its_own_header(spark):
     assert bag(read_csv(files, {"a": "a", "b": "b"})) == bag(expected)
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    files = frame(spark, "warc_files", [("latin.csv", b"\xef\xbb\xbfa\ncaf\xe9")])
+    assert bag(read_csv(files, {"a": "a"}), "a") == bag([("caf\ufffd",)])
+
+
 def test_any_text_is_cut_up_in_the_jvm_as_pythons_parser_does_it(spark):
     draw = random.Random(5)
     texts = ["a,b\n" + "".join(draw.choices(['"', '""', ",", "\n", "\r\n", "é", "x "], k=30)) for _ in range(400)]
