@@ -1,11 +1,13 @@
-"""Encode and decode texts with a byte-pair vocabulary that marks word ends, read from a `tokenizer.json` file.
+"""Encode and decode texts with a byte-pair vocabulary from a `tokenizer.json` file, as the tokenizers library does.
 
-The ids equal those of the tokenizers library. Each task encodes only the distinct words of a few megabytes of text,
-merges them in rank arrays (see `merges`), and copies their ids to every occurrence. Nothing is shuffled.
+Two kinds are supported: *word-end* vocabularies, which lower-case the text and drop its white space, and *byte-level*
+ones, which keep every byte. Each task encodes only the distinct words of a few megabytes of text, merges them in rank
+arrays (see `merges`), and copies their ids to every occurrence. Nothing is shuffled.
 """
 
 import json
 from functools import cached_property, partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,26 +20,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagekeep.llm import batches
-from pagekeep.llm.columns import unicode_text, with_fields
+from pagekeep.llm.columns import WHITE_SPACE, unicode_text, with_fields
 from pagekeep.llm.merges import Merges
 
 TEXT_BYTES_AT_ONCE = 8 << 20
 
-# The one way of preparing text that is supported: compose, lower-case, split into words, and read these as bytes.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-]
-_PRE_TOKENIZERS = [
-    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
-]
+# How each kind splits text into words, and the settings by which its file is recognised.
+_WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_END_SETTINGS = {
+    "normalizer": {
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ]
+    },
+    "pre_tokenizer": {
+        "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": _WORD_END_PATTERN}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ]
+    },
+    "decoder": None,
+    "model": {"end_of_word_suffix": "</w>"},
+}
+_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_BYTE_LEVEL_SETTINGS = {
+    "normalizer": None,
+    "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+    "decoder": {"type": "ByteLevel"},
+    "model": {"end_of_word_suffix": None},
+}
+_PLAIN_MODEL = {"type": "BPE", "dropout": None, "continuing_subword_prefix": None, "ignore_merges": None}
+_PLAIN_SPECIAL_TOKEN = {"single_word": False, "lstrip": False, "rstrip": False, "normalized": False}
+
+# The bytes in which a white space character can end in UTF-8.
+_ASCII_SPACES = list(WHITE_SPACE.encode())
+_LAST_BYTES_OF_SPACES = [*_ASCII_SPACES, *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
 
 # Characters that are composed already, and whose case and class every Unicode version agrees on: Latin, Cyrillic,
 # dashes and quotes, and the common ideographs. Any other is prepared by the tokenizers library, with its own tables.
-_SETTLED = r"^[\x21-\x7E\x{A1}-\x{24F}\x{400}-\x{45F}\x{2010}-\x{2027}\x{4E00}-\x{9FA5}]*$"
+_SETTLED = r"^[\t-\r -~\x{A1}-\x{24F}\x{400}-\x{45F}\x{2010}-\x{2027}\x{4E00}-\x{9FA5}]*$"
 
 # Bytes that a byte-level vocabulary spells as themselves. The others are spelled from U+0100 on, in their order.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -60,21 +83,17 @@ class Tokenizer:
         """Read a file, which executors need not see. One that prepares or merges text in another way is refused."""
         definition = Path(path).read_text(encoding="utf-8")
         settings = json.loads(definition)
-        model, token_options = settings["model"], ("single_word", "lstrip", "rstrip", "normalized")
         if not (
-            (settings["normalizer"] or {}).get("normalizers") == _NORMALIZERS
-            and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _PRE_TOKENIZERS
-            and settings["decoder"] is None
-            and model.get("end_of_word_suffix")
-            and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
-            and not any(token[option] for token in settings["added_tokens"] for option in token_options)
+            (_fits(settings, _WORD_END_SETTINGS) or _fits(settings, _BYTE_LEVEL_SETTINGS))
+            and _fits(settings["model"], _PLAIN_MODEL)
+            and all(_fits(token, _PLAIN_SPECIAL_TOKEN) for token in settings["added_tokens"])
         ):
-            raise ValueError(f"{path} is not a lower-casing byte-pair vocabulary with word ends")
+            raise ValueError(f"{path} is neither a word-end nor a byte-level byte-pair vocabulary")
         return cls(definition)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offset of each text's first id."""
-        chunks, chunk_offsets = batches.split_words(texts)
+        chunks, chunk_offsets = batches.split_words(texts) if self._tables.word_end else _split_before_spaces(texts)
         chunks = chunks.dictionary_encode()
         starts = range(0, max(len(chunks.dictionary), 1), _CHUNKS_AT_ONCE)
         encoded = [self._tables.encode_chunks(chunks.dictionary[at : at + _CHUNKS_AT_ONCE]) for at in starts]
@@ -82,13 +101,15 @@ class Tokenizer:
         return everywhere.flatten().to_numpy(), everywhere.offsets.to_numpy()[chunk_offsets].astype(np.int64)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The tokens joined by spaces, as the library decodes without a decoder. Unknown and null ids are left out."""
+        """The text of byte-level tokens, or word-end tokens joined by spaces. Unknown and null ids are left out."""
         sizes = pc.list_value_length(ids).fill_null(0).to_numpy()
         parts = batches.slices_by_size(sizes, _IDS_AT_ONCE) or [slice(0, 0)]
         return pa.concat_arrays([self._tables.spell(ids[part], sizes[part]) for part in parts])
 
     def readable(self, decoded: pa.Array) -> pa.Array:
-        """Turn what `decode` gives into text: the lower-case words, digits and punctuation, separated by spaces."""
+        """Turn word-end tokens from `decode` into text: lower-case words, digits and punctuation between spaces."""
+        if not self._tables.word_end:
+            return decoded
         return pa.array([self._tables.unspell(tokens) for tokens in decoded.to_pylist()], pa.string())
 
     @cached_property
@@ -99,28 +120,30 @@ class Tokenizer:
 class _Tables:
     def __init__(self, settings: dict):
         model = settings["model"]
-        ids, self._word_end = model["vocab"], model["end_of_word_suffix"]
+        ids, self.word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
 
         self._specials = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        tokens = {number: token for token, number in (ids | self._specials).items()}
-        self._tokens = pa.array([tokens.get(number) for number in range(max(tokens) + 2)], pa.string())
 
         unprintable = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
         self._byte_of = {0x100 + number: byte for number, byte in enumerate(unprintable)}
         letters = [chr(0x100 + unprintable.index(byte) if byte in unprintable else byte) for byte in range(256)]
         self._inner_ids = np.array([ids[letter] for letter in letters], np.int32)
-        self._final_ids = np.array([ids[letter + self._word_end] for letter in letters], np.int32)
+        self._final_ids = np.array([ids[letter + self.word_end] for letter in letters], np.int32)
 
-        self._word_or_break = regex.compile(_WORD_PATTERN + r"|\n")
+        decoded = {number: token.encode() if self.word_end else self._bytes_of(token) for token, number in ids.items()}
+        decoded |= {number: token.encode() for token, number in self._specials.items()}
+        self._tokens = pa.array([decoded.get(number) for number in range(max(decoded) + 2)], pa.binary())
+
+        self._find_words = regex.compile(_WORD_END_PATTERN if self.word_end else _BYTE_LEVEL_PATTERN).findall
         bare = settings | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
         self._library = tokenizers.Tokenizer.from_str(json.dumps(bare))
 
     def encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
-        """The ids of each chunk, a run between ASCII white space. No step of the encoding looks beyond one."""
+        """The ids of each chunk, a piece of text that ends at white space. No step of the encoding looks beyond one."""
         settled = pc.match_substring_regex(chunks, _SETTLED)
         for special in self._specials:
             settled = pc.and_not(settled, pc.match_substring(chunks, special))
@@ -133,24 +156,30 @@ class _Tables:
         tokens = self._tokens.take(np.where(numbers < 0, unknown, np.minimum(numbers, unknown)))
         offsets = batches.offsets_of(sizes)
         offsets -= np.searchsorted(pc.indices_nonzero(tokens.is_null()).to_numpy(), offsets)
-        return pc.binary_join(batches.lists(tokens.drop_null(), offsets), " ")
+        joined = pc.binary_join(batches.lists(tokens.drop_null(), offsets), b" " if self.word_end else b"")
+        if self.word_end:
+            return joined.view(pa.string())
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     def unspell(self, tokens: str) -> str:
-        spelled = tokens.replace(self._word_end + " ", "\n").removesuffix(self._word_end).replace(" ", "")
-        return spelled.replace("\n", " ").translate(self._byte_of).encode("latin-1", "replace").decode(errors="replace")
+        spelled = tokens.replace(self.word_end + " ", "\n").removesuffix(self.word_end).replace(" ", "")
+        return self._bytes_of(spelled.replace("\n", " ")).decode(errors="replace")
+
+    def _bytes_of(self, spelled: str) -> bytes:
+        return spelled.translate(self._byte_of).encode("latin-1", "replace")
 
     def _encode_settled(self, chunks: pa.Array) -> pa.ListArray:
-        lines = batches.flat_bytes(pc.binary_join_element_wise(chunks, "", "\n"))[0].tobytes().decode()
-        found = pa.array(self._word_or_break.findall(lines.lower()), pa.string())
-        breaks = pc.equal(found, "\n")
-        word_offsets = np.append(0, pc.indices_nonzero(breaks).to_numpy().astype(int) - np.arange(len(chunks)))
-        words = found.filter(pc.invert(breaks)).dictionary_encode()
+        texts = chunks.to_numpy(zero_copy_only=False)
+        found = list(map(self._find_words, map(str.lower, texts) if self.word_end else texts))
+        word_offsets = batches.offsets_of(np.fromiter(map(len, found), np.int64))
+        words = pa.array(list(chain.from_iterable(found)), pa.string()).dictionary_encode()
         return _regrouped(self._encode_words(words.dictionary).take(words.indices), word_offsets)
 
     def _encode_any(self, chunks: pa.Array) -> pa.ListArray:
         """Special tokens take the first places in the list of words; their ids need no merging."""
         specials, words, places, word_offsets = list(self._specials), [], [], [0]
-        normalize, split = self._library.normalizer.normalize_str, self._library.pre_tokenizer.pre_tokenize_str
+        normalize = self._library.normalizer.normalize_str if self.word_end else str
+        split = self._library.pre_tokenizer.pre_tokenize_str
         for chunk in chunks.to_pylist():
             for piece in self._special.split(chunk):
                 if piece in self._specials:
@@ -158,7 +187,7 @@ class _Tables:
                     continue
                 for spelled, _ in split(normalize(piece)):
                     places.append(len(specials) + len(words))
-                    words.append(spelled.translate(self._byte_of).encode("latin-1"))
+                    words.append(self._bytes_of(spelled))
             word_offsets.append(len(places))
         special_ids = pa.array([[number] for number in self._specials.values()], pa.list_(pa.int32()))
         encoded = pa.concat_arrays([special_ids, self._encode_words(pa.array(words, pa.binary()))])
@@ -172,7 +201,7 @@ class _Tables:
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, also_decode: bool = False) -> DataFrame:
-    """Add the `ids` of each whole text; none for a null or blank one. Special tokens in a text get their own ids.
+    """Add the `ids` of each whole text; none for a null or empty one. Special tokens in a text get their own ids.
 
     `also_decode` adds what `decode` would, in the same pass.
     """
@@ -184,7 +213,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, also_decode: bool = False) ->
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, readable: bool = False) -> DataFrame:
-    """Add `decoded`, the tokens of `ids` joined by spaces, or if `readable` the words they spell. Null is empty."""
+    """Add `decoded`, what `Tokenizer.decode` makes of `ids`, if wanted in `readable` form. Null ids are no ids."""
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
 
     @F.arrow_udf("string")
@@ -200,6 +229,21 @@ def _encode(tokenizer: Broadcast, also_decode: bool, texts: pa.Array) -> pa.Arra
     return batches.struct_of(ids=ids, **({"decoded": tokenizer.value.decode(ids)} if also_decode else {}))
 
 
+def _fits(settings: object, wanted: object) -> bool:
+    """Whether `settings` have all the `wanted` values. Absent, null, empty and false are alike."""
+    if isinstance(wanted, dict):
+        return isinstance(settings, dict) and all(_fits(settings.get(key), value) for key, value in wanted.items())
+    return (settings or None) == (wanted or None)
+
+
+def _split_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Like `split_words`, but each chunk keeps the white space before it."""
+    data, offsets = batches.flat_bytes(texts)
+    opens = np.isin(data[1:], _ASCII_SPACES) & ~np.isin(data[:-1], _LAST_BYTES_OF_SPACES)
+    cuts = np.union1d(np.flatnonzero(opens) + 1, offsets)
+    return batches.binaries(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
+
+
 def _regrouped(ids: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     """Concatenate the lists between `offsets`."""
     return batches.lists(ids.flatten(), ids.offsets.to_numpy()[offsets])
