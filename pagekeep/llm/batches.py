@@ -1,13 +1,16 @@
 """Arrow and NumPy helpers for tasks, which work through their partition a few megabytes at a time."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
 
@@ -98,5 +101,25 @@ def map_texts(
         for texts in batches:
             for part in text_slices(texts, limit):
                 yield function(texts[part])
+        _give_back_memory()
 
     return in_slices(text)
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """`rows.mapInArrow(function, schema)` for functions that need much working memory."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _give_back_memory()
+
+    return rows.mapInArrow(task, schema)
+
+
+def _give_back_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep all that the hungriest task has ever needed."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

@@ -123,7 +123,7 @@ def train_language_model(
         raise ValueError("states, shards and span must be positive, and common_words at most broadcast_words and 65534")
     spark = docs.sparkSession
     texts = docs.select(whole_text().alias("text"))
-    counted = texts.mapInArrow(_count_words, "word string, count long")
+    counted = batches.map_batches(texts, _count_words, "word string, count long")
     word_counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), "words")
     vocabulary = _vocabulary(word_counts, common_words, broadcast_words)
     chain = _first_guess(vocabulary.symbol_masses, states, seed)
@@ -132,7 +132,7 @@ def train_language_model(
         columns = [f"state_{state}" for state in range(states)]
         shared = spark.sparkContext.broadcast(chain.in_single_precision())
         schema = ", ".join(["slot long", *(f"{column} float" for column in columns)])
-        partials = sequences.select("symbols").mapInArrow(partial(_expect, shared, span, columns), schema)
+        partials = batches.map_batches(sequences.select("symbols"), partial(_expect, shared, span, columns), schema)
         slots, *sums = partials.groupBy("slot").sum(*columns).toArrow().columns
         shared.destroy()
         counts = np.zeros((1 + states + len(chain.emissions), states))

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagekeep.llm.batches import binaries, offsets_of, text_slices
+from pagekeep.llm.batches import binaries, map_batches, offsets_of, text_slices
 from pagekeep.llm.bpe import TEXT_BYTES_AT_ONCE, Tokenizer
 from pagekeep.llm.columns import unicode_text
 
@@ -114,7 +114,7 @@ def pack_documents(
     streams = docs.select(F.col("doc_id").cast("long"), unicode_text().alias("text")).sortWithinPartitions(
         "doc_id", "text"
     )
-    pieces = streams.mapInArrow(partial(_pack_stream, shared, end_id, capacity, close_gaps), _PIECES)
+    pieces = map_batches(streams, partial(_pack_stream, shared, end_id, capacity, close_gaps), _PIECES)
     return pieces.withColumn("sequence_id", F.spark_partition_id() * _SEQUENCES_IN_A_STREAM + F.col("sequence_id"))
 
 

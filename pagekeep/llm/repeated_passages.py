@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pagekeep.llm.batches import (
     binaries,
     flat_bytes,
+    map_batches,
     map_texts,
     offsets_of,
     ranges,
@@ -74,8 +75,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, part_bytes:
             "kept_bytes": F.when(removed.isNull(), raw).otherwise(F.array_join(pieces, "").cast("binary")),
         }
 
-    repeats = _repeats(docs, whole_text().cast("binary"), min_bytes, part_bytes)
-    return with_lookup(docs, document_key(), repeats, results)
+    return with_lookup(docs, document_key(), _repeats(docs, min_bytes, part_bytes), results)
 
 
 def remove_repeated_word_passages(docs: DataFrame, min_words: int = 50, part_bytes: int = 1 << 17) -> DataFrame:
@@ -104,25 +104,27 @@ def remove_repeated_word_passages(docs: DataFrame, min_words: int = 50, part_byt
             "removed": F.coalesce(removed, F.array()),
         }
 
-    codes = map_texts(whole_text(), _word_codes, "binary")
-    return with_lookup(docs, document_key(), _repeats(docs, codes, min_words * _WORD_CODE_BYTES, part_bytes), results)
+    repeats = _repeats(docs, min_words * _WORD_CODE_BYTES, part_bytes, by_words=True)
+    return with_lookup(docs, document_key(), repeats, results)
 
 
-def _repeats(docs: DataFrame, tokens: Column, depth: int, part_bytes: int) -> DataFrame:
-    """For each document whose binary `tokens` have a repeated window: its key, and the bytes to be `removed`."""
+def _repeats(docs: DataFrame, depth: int, part_bytes: int, by_words: bool = False) -> DataFrame:
+    """For each document with a repeated window: its key, and the bytes of its text or word codes to be `removed`."""
     if depth < 1 or part_bytes < 4 * depth:
         raise ValueError("a passage can't be empty, and part_bytes must hold four of them")
 
     def sort(runs: DataFrame, number: int) -> tuple[DataFrame, int]:
         part = F.pmod(F.xxhash64("id", "check", "start", F.lit(number)), F.col("parts"))
         dealt = runs.withColumn("part", part).repartition("bucket", "part").sortWithinPartitions("bucket", "part")
-        found = dealt.mapInArrow(partial(_sort_parts, depth=depth, next_pass=number + 1), _ROWS)
+        found = map_batches(dealt, partial(_sort_parts, depth=depth, next_pass=number + 1), _ROWS)
         found, measured = materialize_measured(found, "suffixes", unsorted=F.count("bucket"))
         return found, measured["unsorted"]
 
-    texts = docs.select(*named(document_key()), tokens.alias("bytes"))
-    with temporary(texts.mapInArrow(partial(_list_runs, depth=depth), _ROWS).drop("bytes"), "runs") as runs:
-        found, unsorted = sort(_fetch_bytes(_in_shared_buckets(runs, part_bytes), texts), 0)
+    texts = docs.select(*named(document_key()), whole_text().alias("text"))
+    tokens = map_texts(F.col("text"), _word_codes, "binary") if by_words else F.col("text").cast("binary")
+    listed = map_batches(texts, partial(_list_runs, depth=depth, by_words=by_words), _ROWS).drop("bytes")
+    with temporary(listed, "runs") as runs:
+        found, unsorted = sort(_fetch_bytes(_in_shared_buckets(runs, part_bytes), texts.withColumn("bytes", tokens)), 0)
     passes = [found]
     while unsorted:
         handed_on = _in_shared_buckets(found.where("bucket IS NOT NULL"), part_bytes)
@@ -202,10 +204,11 @@ def _rows(source: pa.RecordBatch, owners: np.ndarray, **columns: np.ndarray | pa
     return pa.record_batch(keys | blank | {"bytes": pa.nulls(len(owners), pa.binary())} | columns)
 
 
-def _list_runs(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+def _list_runs(batches: Iterable[pa.RecordBatch], depth: int, by_words: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch["bytes"]):
-            runs = anchor_runs(*flat_bytes(batch["bytes"][part]), depth, _anchor_bytes(depth, 0), seed=0)
+        for part in text_slices(batch["text"]):
+            tokens = _word_codes(batch["text"][part]) if by_words else batch["text"][part]
+            runs = anchor_runs(*flat_bytes(tokens), depth, _anchor_bytes(depth, 0), seed=0)
             yield _rows(
                 batch[part], runs.text, start=runs.start, size=runs.size, bucket=runs.bucket, anchors=runs.anchors
             )

@@ -101,7 +101,7 @@ def find_voters(labelled: DataFrame, max_terms: int) -> Voters:
     one_of_each = texts.groupBy("toxic", F.coalesce(family, F.xxhash64("text"))).agg(F.min("text").alias("text"))
     with temporary(one_of_each.select("toxic", "text"), "labelled") as examples:
         toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-        counts = examples.mapInArrow(_count_terms, "term string, toxic long, clean long").groupBy("term")
+        counts = batches.map_batches(examples, _count_terms, "term string, toxic long, clean long").groupBy("term")
         counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic > 1")
         rated = counts.select("term", *_ratings(toxic + 1, clean + 1))
         rated = rated.where((F.col("evidence") >= _EVIDENCE_TO_WEIGH) & (F.col("lift") >= _LIFT_TO_WEIGH))
