@@ -1,6 +1,7 @@
 """Arrow and NumPy helpers for tasks, which work through their partition a few megabytes at a time."""
 
 import ctypes
+import pickle
 import platform
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -8,7 +9,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -91,6 +93,19 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
+class _WithItsCode:
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size together with its classes, which executors need not have installed."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
 def map_texts(
     text: Column, function: Callable[[pa.Array], pa.Array], result_type: str, limit: int = SLICE_BYTES
 ) -> Column:

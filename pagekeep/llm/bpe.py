@@ -6,7 +6,7 @@ arrays (see `merges`), and copies their ids to every occurrence. Nothing is shuf
 """
 
 import json
-from functools import cached_property, partial
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -73,7 +73,7 @@ class Tokenizer:
     """Only the file's text travels to the executors. Each process builds its tables when it first needs them."""
 
     def __init__(self, definition: str):
-        self._definition = definition
+        self._definition, self._built = definition, None
 
     def __reduce__(self):
         return Tokenizer, (self._definition,)
@@ -112,9 +112,10 @@ class Tokenizer:
             return decoded
         return pa.array([self._tables.unspell(tokens) for tokens in decoded.to_pylist()], pa.string())
 
-    @cached_property
+    @property
     def _tables(self) -> "_Tables":
-        return _Tables(json.loads(self._definition))
+        self._built = self._built or _Tables(json.loads(self._definition))
+        return self._built
 
 
 class _Tables:
@@ -205,7 +206,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, also_decode: bool = False) ->
 
     `also_decode` adds what `decode` would, in the same pass.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = batches.share(docs.sparkSession, tokenizer)
     fields = {"ids": "array<int>"} | ({"decoded": "string"} if also_decode else {})
     schema = f"struct<{', '.join(f'{name}: {kind}' for name, kind in fields.items())}>"
     encoded = batches.map_texts(unicode_text(), partial(_encode, shared, also_decode), schema, TEXT_BYTES_AT_ONCE)
@@ -214,7 +215,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, also_decode: bool = False) ->
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, readable: bool = False) -> DataFrame:
     """Add `decoded`, what `Tokenizer.decode` makes of `ids`, if wanted in `readable` form. Null ids are no ids."""
-    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = batches.share(rows.sparkSession, tokenizer)
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:

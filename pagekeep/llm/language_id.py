@@ -15,7 +15,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagekeep.llm.batches import cut_at_spaces, map_texts, offsets_of, owners_of, run_starts, struct_of, text_slices
+from pagekeep.llm.batches import (
+    cut_at_spaces,
+    map_texts,
+    offsets_of,
+    owners_of,
+    run_starts,
+    share,
+    struct_of,
+    text_slices,
+)
 from pagekeep.llm.columns import unicode_text, with_fields
 
 UNDETERMINED = "und"
@@ -45,7 +54,7 @@ class LanguageProfiles:
         lacks it. The score falls from 1, for equal profiles, to 0, for nothing in common. Ties go to the first language
         by name. A null text, one without a letter, and any text if no language was learned, get `und` and 0.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = share(docs.sparkSession, self)
         schema = "struct<language: string, score: double>"
         nearest = map_texts(unicode_text(), partial(_nearest, shared), schema, _TEXT_BYTES_AT_ONCE)
         return with_fields(docs, nearest, lambda found: {"lang_pred": found["language"], "score": found["score"]})

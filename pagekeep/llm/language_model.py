@@ -79,7 +79,7 @@ class LanguageModel:
         single tokens. Of the `n_tokens`, `n_known` occur among the `train_tokens`. An empty text is one end token.
         """
         vocabulary, scored, row = self.vocabulary, spare_name(docs, "scored"), spare_name(docs, "row")
-        shared = docs.sparkSession.sparkContext.broadcast((vocabulary, self.chain))
+        shared = batches.share(docs.sparkSession, (vocabulary, self.chain))
         scores = batches.map_texts(whole_text(), partial(_score, shared), _SCORED, _TEXT_BYTES_AT_ONCE)
         # The rows are numbered in the table, so the numbers can't change when a later task is rerun.
         rows = materialize(docs.withColumns({scored: scores, row: F.monotonically_increasing_id()}).drop("text"), "lm")
@@ -130,7 +130,7 @@ def train_language_model(
 
     def expected_counts(sequences: DataFrame) -> np.ndarray:
         columns = [f"state_{state}" for state in range(states)]
-        shared = spark.sparkContext.broadcast(chain.in_single_precision())
+        shared = batches.share(spark, chain.in_single_precision())
         schema = ", ".join(["slot long", *(f"{column} float" for column in columns)])
         partials = batches.map_batches(sequences.select("symbols"), partial(_expect, shared, span, columns), schema)
         slots, *sums = partials.groupBy("slot").sum(*columns).toArrow().columns
@@ -139,7 +139,7 @@ def train_language_model(
         counts[slots.to_numpy()] = np.column_stack([column.to_numpy() for column in sums])
         return counts
 
-    symbols = batches.map_texts(F.col("text"), partial(_encode, spark.sparkContext.broadcast(vocabulary)), "binary")
+    symbols = batches.map_texts(F.col("text"), partial(_encode, batches.share(spark, vocabulary)), "binary")
     encoded = texts.select(symbols.alias("symbols"), F.pmod(F.xxhash64("text"), F.lit(shards)).alias("shard"))
     with temporary(encoded, "symbols", partition_by=["shard"]) as sequences:
         running = 0.0

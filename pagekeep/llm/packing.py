@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagekeep.llm.batches import binaries, map_batches, offsets_of, text_slices
+from pagekeep.llm.batches import binaries, map_batches, offsets_of, share, text_slices
 from pagekeep.llm.bpe import TEXT_BYTES_AT_ONCE, Tokenizer
 from pagekeep.llm.columns import unicode_text
 
@@ -110,7 +110,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share(docs.sparkSession, tokenizer)
     streams = docs.select(F.col("doc_id").cast("long"), unicode_text().alias("text")).sortWithinPartitions(
         "doc_id", "text"
     )

@@ -49,7 +49,7 @@ class ToxicityModel:
         return docs.where(self._scores(docs) < threshold)
 
     def _scores(self, docs: DataFrame) -> Column:
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = batches.share(docs.sparkSession, self)
         return batches.map_texts(unicode_text(), partial(_score, shared), "double")
 
 
@@ -69,7 +69,7 @@ def train_toxicity_model(
     voters = find_voters(texts.join(sample, "doc_id"), max_terms)
 
     schema = StructType().add("doc_id", "long").add("votes", "long").add("features", VectorUDT())
-    examined = batches.map_batches(texts, partial(_examine, spark.sparkContext.broadcast(voters)), schema)
+    examined = batches.map_batches(texts, partial(_examine, batches.share(spark, voters)), schema)
     rows = materialize(examined.join(sample, "doc_id", "left").drop("doc_id"), "votes")
     tally = rows.groupBy("votes", F.col("toxic").cast("double").alias("known")).count().toArrow()
     patterns, known, counts = (column.to_numpy() for column in tally.sort_by("votes").columns)
