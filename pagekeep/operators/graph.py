@@ -23,9 +23,6 @@ _RANK_STEPS_PER_PASS = 8
 # A node with more edges than this would slow down the task that gets all of them.
 _HUB_EDGES = 1_000_000
 
-# Fewer edges than this aren't worth a task of their own.
-_FEW_EDGES = 20_000
-
 
 def follow_chains(steps: DataFrame) -> DataFrame:
     """For each `source`, which has one step, the `final` node of its chain and the `hops`; both null for a loop.
@@ -83,8 +80,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _joinable_by_node(links: DataFrame, count: int, has_hubs: bool) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
-    """A function that joins `count` stored `links` with a table by `node`, as every step of a loop has to.
+def _joinable_by_node(links: DataFrame, has_hubs: bool) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function that joins the stored `links` with a table by `node`, as every step of a loop has to.
 
     The links are partitioned and sorted once and cached, so that steps neither shuffle nor sort them. A lost partition
     is read from the stored table again. Only links with hubs are shuffled every time, which lets Spark split these.
@@ -92,11 +89,12 @@ def _joinable_by_node(links: DataFrame, count: int, has_hubs: bool) -> Iterator[
     if has_hubs:
         yield lambda other, how: skew_join(links, other, "node", how)
         return
-    tasks = count // _HUB_EDGES + min(links.sparkSession.sparkContext.defaultParallelism, count // _FEW_EDGES) + 1
+    # With as many partitions as an aggregation has, its result can be joined without a further shuffle.
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     arranged = links.repartition(tasks, "node").sortWithinPartitions("node").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         arranged.count()  # the planner trusts the arrangement only of a cache that is filled
-        yield lambda other, how: arranged.join(other.repartition(tasks, "node").hint("merge"), "node", how)
+        yield lambda other, how: arranged.join(other.hint("merge"), "node", how)
     finally:
         arranged.unpersist()
 
@@ -104,9 +102,9 @@ def _joinable_by_node(links: DataFrame, count: int, has_hubs: bool) -> Iterator[
 def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each `node` reachable from `starts`, its `distance`, and as `via` the least node that leads to it that early."""
     links = materialize(edges.selectExpr("source AS node", "target"), "edges")
-    count, most = links.groupBy("node").count().selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+    hubs = links.groupBy("node").count().where(F.col("count") > _HUB_EDGES)
     levels = [materialize(starts.selectExpr("node", "0L AS distance", "string(NULL) AS via").distinct(), "level")]
-    with _joinable_by_node(links, count, has_hubs=most > _HUB_EDGES) as links_with:
+    with _joinable_by_node(links, has_hubs=not hubs.isEmpty()) as links_with:
         for distance in itertools.count(1):
             reached = reduce(DataFrame.unionByName, levels)
             arrivals = (
@@ -146,7 +144,6 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         .agg(F.sum("arriving").alias("in_edges"), F.sum("leaving").alias("out_edges")),
         "degrees",
         nodes=F.count("*"),
-        edges=F.sum("out_edges"),
         hubs=F.expr(f"count_if(out_edges > {_HUB_EDGES})"),
     )
     shares = degrees.where("out_edges > 0").selectExpr("node AS source", f"{damping}D / out_edges AS share")
@@ -155,7 +152,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 
     # Only nodes with arriving edges have a state; the others keep their one unit.
     state, steps, error = degrees.selectExpr("node", "0D AS received", "1D AS fresh"), 0, float("inf")
-    with _joinable_by_node(links, counted["edges"] or 0, has_hubs=counted["hubs"] > 0) as links_with:
+    with _joinable_by_node(links, has_hubs=counted["hubs"] > 0) as links_with:
         while error > tolerance:
             before = state
             for _ in range(_RANK_STEPS_PER_PASS):

@@ -79,7 +79,7 @@ def test_breadth_first_goes_to_any_depth(spark):
 
 def test_a_loop_neither_shuffles_nor_sorts_its_links_again(spark):
     links = spark.range(50_000).selectExpr("id % 999 AS node", "id AS target")
-    with graph._joinable_by_node(links, 50_000, has_hubs=False) as links_with:
+    with graph._joinable_by_node(links, has_hubs=False) as links_with:
         plan = final_plan(links_with(spark.range(3).selectExpr("id AS node"), "left_semi"))
     down_to_the_links = plan.partition("SortMergeJoin")[2].partition("InMemoryTableScan")[0]
     assert down_to_the_links and "Sort" not in down_to_the_links and "Exchange" not in down_to_the_links
