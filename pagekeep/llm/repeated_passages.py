@@ -78,7 +78,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, part_bytes:
     return with_lookup(docs, document_key(), _repeats(docs, min_bytes, part_bytes), results)
 
 
-def remove_repeated_word_passages(docs: DataFrame, min_words: int = 50, part_bytes: int = 1 << 17) -> DataFrame:
+def remove_repeated_word_passages(docs: DataFrame, min_words: int = 50, part_bytes: int = 1 << 16) -> DataFrame:
     """Like `remove_repeated_passages` with words for tokens, whatever white space is between them.
 
     Words are the runs between ASCII white space, and are sorted as 32-bit hashes. A removed word takes the white space
