@@ -8,6 +8,8 @@ A lane takes one byte of the digest, centred on zero. Vectors of different parag
 two fingerprints also tell roughly what share of their paragraphs the texts have in common.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +17,27 @@ from pagekeep.llm.columns import WORD, let
 
 LANES = 64
 _MODULUS = 1 << 32
+_WORD_BYTES = 7
 
 
 def fingerprint(text: Column, separator: str = "\n") -> Column:
     """The lanes, as signed numbers. Blank paragraphs don't count, so a null, empty or blank text has only zeros."""
 
-    def add_paragraph(sums: Column, paragraph: Column) -> Column:
-        return let(_digest_words(paragraph), lambda words: F.transform(sums, lambda total, i: total + _lane(words, i)))
+    def lanes(digests: Column) -> Column:
+        def lane(word: Column, shift: Column) -> Column:
+            def add_byte(total: Column, words: Column) -> Column:
+                return total + F.call_function("shiftright", F.get(words, word), shift).bitwiseAND(255)
+
+            # Each byte b counts as the odd number 2b - 255.
+            total, count = F.aggregate(digests, F.lit(0).cast("long"), add_byte), F.size(digests).cast("long")
+            return _wrapped(2 * total - 255 * count)
+
+        words = _constants(number // _WORD_BYTES for number in range(LANES))
+        shifts = _constants(8 * (_WORD_BYTES - 1 - number % _WORD_BYTES) for number in range(LANES))
+        return F.zip_with(words, shifts, lane)
 
     paragraphs = F.filter(F.split(F.coalesce(text, F.lit("")), separator), lambda paragraph: paragraph.rlike(WORD))
-    zeros = F.array_repeat(F.lit(0).cast("long"), LANES)
-    return F.transform(F.aggregate(paragraphs, zeros, add_paragraph), _wrapped)
+    return let(F.transform(paragraphs, _digest_words), lanes)
 
 
 def with_fingerprints(docs: DataFrame, separator: str = "\n") -> DataFrame:
@@ -60,18 +72,17 @@ def to_hex(lanes: Column) -> Column:
 
 
 def _digest_words(paragraph: Column) -> Column:
-    """The SHA-512 as sixteen numbers of four bytes."""
+    """The SHA-512 as numbers of `_WORD_BYTES` bytes, the last filled up with zeros."""
 
     def parse(digest: Column) -> Column:
-        return F.array(*(F.conv(F.substring(digest, at, 8), 16, 10).cast("long") for at in range(1, 2 * LANES, 8)))
+        pieces = (F.substring(digest, at, 2 * _WORD_BYTES) for at in range(1, 2 * LANES, 2 * _WORD_BYTES))
+        return F.array(*(F.conv(piece.cast("string"), 16, 10).cast("long") for piece in pieces))
 
-    return let(F.sha2(paragraph, 512), parse)
+    return let(F.concat(F.sha2(paragraph, 512), F.lit("00" * _WORD_BYTES)).cast("binary"), parse)
 
 
-def _lane(words: Column, lane: Column) -> Column:
-    """An odd number from -255 to 255."""
-    byte = F.call_function("shiftright", words[F.shiftright(lane, 2)], 24 - 8 * lane.bitwiseAND(3)).bitwiseAND(255)
-    return 2 * byte - 255
+def _constants(numbers: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, numbers))})")
 
 
 def _wrapped(total: Column) -> Column:
