@@ -2,13 +2,16 @@
 
 Copies collapse into one fingerprint first. The distinct fingerprints are then filed under several masks of their bits,
 chosen so that any two within the distance agree under at least one (Manku, Jain and Das Sarma, 2007). Tasks compare
-each bucket in bit slices and return one link for each linked fingerprint, never all pairs. A crowded bucket is cut
-into tiles that are compared two at a time in separate tasks, so no link is lost and no task holds a whole bucket.
+each bucket in bit slices and return one link for each linked fingerprint, never all pairs.
+
+No task holds a crowded bucket, and none of its links is lost. A bucket of a few tiles is compared two tiles at a time.
+As that costs the square of their number, a larger one is first filed anew under masks of the bits that vary within it,
+again and again if need be.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -32,6 +35,9 @@ _FINGERPRINTS_AT_ONCE = 1 << 15
 # More masks cost shuffled rows and fewer cost comparisons. They are chosen for buckets of about this size at most.
 _USUAL_BUCKET = 1024
 
+# A bucket of more tiles is filed anew.
+_MOST_TILES = 8
+
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
     """The 64 bits, as a long, that are set in over half of the XXH64 hashes of the text's shingles.
@@ -84,27 +90,68 @@ def band_masks(fingerprints: int, max_distance: int) -> list[int]:
 
 def link_fingerprints(distinct: DataFrame, masks: list[int], max_distance: int, tile_size: int) -> DataFrame:
     """Enough links, `source` to `target`, to connect every `fingerprint` with all those within `max_distance`."""
-    signed_masks = np.array(masks, np.uint64).view(np.int64).tolist()
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in signed_masks]
-    filed = distinct.select(F.explode(F.array(*keys)).alias("bucket"), "fingerprint")
-    crowded = filed.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles")).where("tiles > 1")
-    crowded, measured = materialize_measured(crowded, "crowded", buckets=F.count("*"))
-
-    members = F.collect_list("fingerprint").alias("members")
-    groups = skew_join(filed, crowded, "bucket", "left_anti").groupBy("bucket").agg(members).select("members")
-    if measured["buckets"]:
-        tile_pairs = (
-            skew_join(filed, crowded, "bucket")
-            .groupBy("bucket", "tiles", F.expr("pmod(xxhash64(fingerprint), tiles) AS tile"))
-            .agg(members)
-            .selectExpr("*", "explode(array_remove(sequence(0, tiles - 1), tile)) AS other")
-            .groupBy("bucket", F.least("tile", "other"), F.greatest("tile", "other"))
-            .agg(F.flatten(F.collect_list("members")).alias("members"))
+    groups = comparison_groups(distinct, masks, max_distance, tile_size)
+    return groups.mapInArrow(partial(_links, radius=max_distance), "source long, target long")
+
+
+def comparison_groups(distinct: DataFrame, masks: list[int], max_distance: int, tile_size: int) -> DataFrame:
+    """Lists of about two tiles of `members` at most, such that any two fingerprints within `max_distance` share one."""
+    signed_masks = F.lit(np.array(masks, np.uint64).view(np.int64))
+    filed, groups = _filed(distinct.select(F.lit(0).alias("bucket"), "fingerprint", signed_masks.alias("masks"))), []
+    while True:
+        crowded, measured = materialize_measured(
+            _crowded_buckets(filed, max_distance, tile_size), "crowded", buckets=F.count("*"), refiled=F.count("masks")
         )
-        groups = groups.union(tile_pairs.select("members"))
+        roomy = skew_join(filed, crowded, "bucket", "left_anti") if measured["buckets"] else filed
+        groups.append(roomy.groupBy("bucket").agg(F.collect_list("fingerprint").alias("members")).select("members"))
+        if measured["buckets"] > measured["refiled"]:
+            groups.append(_tile_pairs(skew_join(filed, crowded.where("masks IS NULL"), "bucket")))
+        if not measured["refiled"]:
+            break
+        filed = materialize(_filed(skew_join(filed, crowded.where("masks IS NOT NULL"), "bucket")), "refiled")
     # In sorted groups the links don't depend on the order in which a rerun task receives its rows.
-    ordered = groups.where("size(members) > 1").select(F.sort_array("members").alias("members"))
-    return ordered.mapInArrow(partial(_links, radius=max_distance), "source long, target long")
+    return reduce(DataFrame.union, groups).where("size(members) > 1").select(F.sort_array("members").alias("members"))
+
+
+def _filed(rows: DataFrame) -> DataFrame:
+    """Each `fingerprint` once for each of its `masks`, in the part of its `bucket` that agrees under that mask."""
+    masked = rows.selectExpr("bucket", "fingerprint", "explode(masks) AS mask")
+    return masked.selectExpr("xxhash64(bucket, mask, fingerprint & mask) AS bucket", "fingerprint")
+
+
+def _crowded_buckets(filed: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
+    """Each `bucket` of several `tiles`, with the `masks` to file it anew by, or null if it is to be compared as it is.
+
+    The bits that vary within the bucket are dealt into one band more than a link may have differing bits. That pays
+    only if a band can take on more values than there are bands, as each fingerprint is filed under every one.
+    """
+    bands = max_distance + 1
+    bits = "filter(sequence(0, 63), place -> getbit(varying, place) = 1)"
+    dealt = f"filter({bits}, (place, number) -> number % {bands} = band)"
+    mask = f"aggregate({dealt}, 0L, (mask, place) -> mask | shiftleft(1L, place))"
+    masks = f"transform(sequence(0, {max_distance}), band -> {mask})"
+    pays = f"tiles > {_MOST_TILES} AND bit_count(varying) >= {bands * bands.bit_length()}"
+    return (
+        filed.groupBy("bucket")
+        .agg(
+            F.ceil(F.count("*") / tile_size).alias("tiles"),
+            F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"),
+        )
+        .where("tiles > 1")
+        .selectExpr("bucket", "tiles", f"IF({pays}, {masks}, NULL) AS masks")
+    )
+
+
+def _tile_pairs(crowded: DataFrame) -> DataFrame:
+    """The `members` of every two of the `tiles` of each bucket."""
+    return (
+        crowded.groupBy("bucket", "tiles", F.expr("pmod(xxhash64(fingerprint), tiles) AS tile"))
+        .agg(F.collect_list("fingerprint").alias("members"))
+        .selectExpr("*", "explode(array_remove(sequence(0, tiles - 1), tile)) AS other")
+        .groupBy("bucket", F.least("tile", "other"), F.greatest("tile", "other"))
+        .agg(F.flatten(F.collect_list("members")).alias("members"))
+        .select("members")
+    )
 
 
 def _group(docs: DataFrame, shingle_words: int, max_distance: int, tile_size: int) -> tuple[DataFrame, DataFrame]:

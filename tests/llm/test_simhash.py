@@ -3,12 +3,13 @@ import re
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from pagekeep.llm import queries
 from pagekeep.llm.bit_slices import close_pairs
-from pagekeep.llm.simhash import band_masks, drop_near_copies, link_fingerprints, near_copy_groups
+from pagekeep.llm.simhash import band_masks, comparison_groups, drop_near_copies, link_fingerprints, near_copy_groups
 from tests.llm.corpus import CLASHING, collected, odd_rows
 
 
@@ -67,6 +68,20 @@ def test_links_connect_what_all_pairs_would_however_buckets_are_cut(spark, corpu
     assert least_reachable(values, links) == least_reachable(values, close)
 
 
+def test_a_bucket_with_a_third_of_all_fingerprints_costs_in_proportion_and_loses_no_pair(spark):
+    draw, masks = random.Random(0), band_masks(0, 3)
+    free_bits = [1 << bit for bit in range(64) if not masks[0] >> bit & 1]
+    crowd = [draw.getrandbits(64) & ~masks[0] for _ in range(2_000)]
+    planted = [(value, value ^ sum(draw.sample(free_bits, 3))) for value in crowd]
+    values = [value for pair in planted for value in pair] + [draw.getrandbits(64) for _ in range(8_000)]
+    distinct = spark.createDataFrame(pa.table({"fingerprint": np.array(values, np.uint64).view(np.int64)}))
+
+    rows = collected(comparison_groups(distinct, masks, 3, tile_size=16))
+    groups = [sorted(value % (1 << 64) for value in row["members"]) for row in rows]
+    assert max(map(len, groups)) <= 32 and sum(map(len, groups)) <= len(masks) * len(values)
+    assert {pair for group in groups for pair in combinations(group, 2)} >= {tuple(sorted(pair)) for pair in planted}
+
+
 def test_odd_rows(odd_docs):
     found = collected(near_copy_groups(odd_docs))
     expected = [(str(row["doc_id"]), plain_simhash(row["text"])) for row in odd_rows()]
