@@ -45,6 +45,16 @@ def with_fingerprints(docs: DataFrame, separator: str = "\n") -> DataFrame:
     return docs.withColumn("fingerprint", fingerprint(F.col("text"), separator))
 
 
+def compare_texts(docs: DataFrame, *others: str, separator: str = "\n") -> DataFrame:
+    """Compare each `text` with the other texts of its row, such as its revisions, which are in the columns `others`.
+
+    Adds its `fingerprint`, and for each of these columns `NAME_fingerprint` and `near_NAME`, the `likeness` of the two.
+    """
+    theirs = {f"{name}_fingerprint": fingerprint(F.col(name), separator) for name in others}
+    near = {f"near_{name}": likeness(F.col("fingerprint"), F.col(f"{name}_fingerprint")) for name in others}
+    return with_fingerprints(docs, separator).withColumns(theirs).withColumns(near)
+
+
 def insert(whole: Column, part: Column) -> Column:
     """The fingerprint of the paragraphs behind both fingerprints together."""
     return F.zip_with(whole, part, lambda own, other: _wrapped(own.cast("long") + other))

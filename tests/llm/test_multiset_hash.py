@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagekeep.llm import queries
-from pagekeep.llm.multiset_hash import delete, fingerprint, insert, likeness, to_hex, with_fingerprints
+from pagekeep.llm.multiset_hash import compare_texts, delete, fingerprint, insert, likeness, to_hex, with_fingerprints
 from pagekeep.llm.neighbours import with_next_document
 from tests.llm.corpus import by_id, collected, frame, odd_rows
 
@@ -49,6 +49,18 @@ def test_odd_rows(odd_docs, passed_through):
         assert row["fingerprint"] == plain_fingerprint(row["text"])
 
 
+def test_odd_rows_are_compared_with_their_other_texts(odd_docs, passed_through):
+    others = {"turned": F.array_join(F.reverse(F.split("text", "\n")), "\n"), "lost": F.lit(None).cast("string")}
+    for row in passed_through(compare_texts(odd_docs.withColumns(others), *others)):
+        assert row["fingerprint"] == row["turned_fingerprint"] == plain_fingerprint(row["text"])
+        assert row["lost_fingerprint"] == plain_fingerprint(None)
+        assert (row["near_turned"], row["near_lost"]) == (1, 0 if any(row["fingerprint"]) else 1)
+
+
+def test_no_rows(no_docs):
+    assert collected(compare_texts(no_docs, "source")) == []
+
+
 def test_the_next_document_of_odd_rows(odd_docs, passed_through):
     ordered = sorted(odd_rows(), key=lambda row: (-1 if row["doc_id"] is None else row["doc_id"], row["text"] or ""))
     texts = [row["text"] for row in ordered]
