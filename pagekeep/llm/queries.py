@@ -9,13 +9,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagekeep.llm import bpe, multiset_hash
+from pagekeep.llm import bpe
 from pagekeep.llm.boilerplate import remove_boilerplate_lines
-from pagekeep.llm.columns import whole_text
 from pagekeep.llm.host_quality import with_host_verdicts, with_rule_measures
 from pagekeep.llm.language_id import learn_language_profiles
 from pagekeep.llm.language_model import train_language_model
-from pagekeep.llm.neighbours import with_next_document
 from pagekeep.llm.packing import pack_documents
 from pagekeep.llm.repeated_passages import remove_repeated_passages
 from pagekeep.llm.simhash import near_copy_groups
@@ -88,24 +86,6 @@ def boilerplate_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaned.selectExpr("doc_id", "source", "text", "bigint(size(removed_lines)) AS n_removed", "removed_lines")
 
 
-def paragraph_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each text's fingerprint, and how it responds when the text's second half is replaced by the start of the next."""
-    docs = multiset_hash.with_fingerprints(_texts(spark, tables_dir).withColumn("text", whole_text()))
-    paired = with_next_document(docs, F.struct("text", "fingerprint")).withColumn("n_chars", F.length("text"))
-    edit = "concat(left(text, n_chars - n_chars DIV 2), left(next.text, n_chars DIV 2))"
-    edited = paired.withColumn("edited", F.expr(edit)).withColumn("changed", multiset_hash.fingerprint(F.col("edited")))
-    own, changed = F.col("fingerprint"), F.col("changed")
-    return edited.select(
-        "doc_id",
-        F.col("n_chars").cast("long"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        multiset_hash.to_hex(own).alias("fingerprint"),
-        multiset_hash.to_hex(changed).alias("edited_fingerprint"),
-        multiset_hash.likeness(own, changed).alias("near_edited"),
-        multiset_hash.likeness(own, F.col("next.fingerprint")).alias("near_next"),
-    )
-
-
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the quality rules measure in each text, how often its source fails them, and whether it is kept."""
     docs = load(spark, tables_dir, "documents").select("doc_id", "source", "text")

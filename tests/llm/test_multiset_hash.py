@@ -1,15 +1,10 @@
 import hashlib
-import random
-from collections import Counter
-from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
-from pagekeep.llm import queries
 from pagekeep.llm.multiset_hash import compare_texts, delete, fingerprint, insert, likeness, to_hex, with_fingerprints
-from pagekeep.llm.neighbours import with_next_document
-from tests.llm.corpus import by_id, collected, frame, odd_rows
+from tests.llm.corpus import by_id, collected
 
 
 def plain_fingerprint(text: str | None) -> list[int]:
@@ -61,27 +56,7 @@ def test_no_rows(no_docs):
     assert collected(compare_texts(no_docs, "source")) == []
 
 
-def test_the_next_document_of_odd_rows(odd_docs, passed_through):
-    ordered = sorted(odd_rows(), key=lambda row: (-1 if row["doc_id"] is None else row["doc_id"], row["text"] or ""))
-    texts = [row["text"] for row in ordered]
-    paired = passed_through(with_next_document(odd_docs, F.col("text")))
-    assert Counter((row["text"], row["next"]) for row in paired) == Counter(zip(texts, texts[1:] + texts[:1]))
-
-
-@pytest.mark.parametrize("count", [0, 1, 2, 1000])
-def test_the_next_document_across_ranges_and_gaps(spark, count):
-    ids = sorted(random.Random(count * 7 + at).getrandbits(64) - 2**63 for at in range(count))
-    paired = with_next_document(frame(spark, [{"doc_id": doc_id} for doc_id in ids]), F.col("doc_id"))
-    assert sorted((row["doc_id"], row["next"]) for row in collected(paired)) == list(zip(ids, ids[1:] + ids[:1]))
-
-
-def test_the_sample(spark, sample_dir, sample, matches_statement):
-    found = by_id(queries.paragraph_fingerprints(spark, sample_dir))
-    matches_statement("edited_text_digests", found)
-    ids = sorted(sample)
-    for doc_id, following in zip(ids, ids[1:] + ids[:1]):
-        text, half = sample[doc_id]["text"], len(sample[doc_id]["text"]) // 2
-        edited = text[: len(text) - half] + sample[following]["text"][:half]
-        expected = ["".join(f"{lane % 2**32:08x}" for lane in plain_fingerprint(own)) for own in (text, edited)]
-        assert [found[doc_id]["fingerprint"], found[doc_id]["edited_fingerprint"]] == expected
-    assert mean(row["near_edited"] for row in found.values()) > 4 * mean(row["near_next"] for row in found.values())
+def test_the_sample(spark, sample_dir, sample):
+    found = by_id(with_fingerprints(spark.read.parquet(f"{sample_dir}/documents.parquet")))
+    assert found.keys() == sample.keys()
+    assert all(found[doc_id]["fingerprint"] == plain_fingerprint(row["text"]) for doc_id, row in sample.items())
