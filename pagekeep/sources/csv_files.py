@@ -34,18 +34,20 @@ def _rows(separator: str) -> Column:
 
 
 def _cells(row: Column, separator: str) -> Column:
-    def unquoted(cell: Column) -> Column:
-        inside, after = (F.regexp_extract(cell, f"(?s)^{_QUOTED}(.*)", group) for group in (1, 2))
-        return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
-
+    """The cells as they are written, with their quotes."""
     mark = re.escape(separator)
-    as_written = F.regexp_extract_all(F.concat(F.lit(separator), row), F.lit(f"{mark}((?:{_QUOTED})?[^{mark}]*)"), 1)
-    return F.when(row.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(row, mark))
+    matched = F.regexp_extract_all(F.concat(F.lit(separator), row), F.lit(f"{mark}((?:{_QUOTED})?[^{mark}]*)"), 1)
+    return F.when(row.contains('"'), matched).otherwise(F.split(row, mark))
+
+
+def _unquoted(cell: Column) -> Column:
+    inside, after = (F.regexp_extract(cell, f"(?s)^{_QUOTED}(.*)", group) for group in (1, 2))
+    return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
 
 
 def _with_header(pieces: DataFrame, separator: str) -> DataFrame:
     """Each piece's `file_name`, its `header`, and its `rows`, of which the header is the first."""
-    header = F.coalesce(_cells(F.get("rows", 0), separator), F.array())
+    header = F.coalesce(F.transform(_cells(F.get("rows", 0), separator), _unquoted), F.array())
     return pieces.select("file_name", _rows(separator).alias("rows")).withColumn("header", header)
 
 
@@ -138,13 +140,15 @@ def read_csv(
     Empty cells, absent cells and absent columns are null. Of equal headers the first counts.
     """
     places = F.transform(F.lit(list(columns)), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    # Each value is unquoted on its own, as a function over the array of cells would keep Spark from compiling the step.
+    values = (_unquoted(F.expr(f"get(cells, places[{at}])")) for at in range(len(columns)))
     return (
         _with_header(_pieces(files, separator, split_bytes), separator)
         .select("file_name", places.alias("places"), "rows")
         .selectExpr("file_name", "places", "posexplode_outer(rows) AS (number, row)")
         .where("number > 0")
         .select("file_name", "places", _cells(F.col("row"), separator).alias("cells"))
-        .selectExpr("file_name", *(f"nullif(get(cells, places[{at}]), '')" for at in range(len(columns))))
+        .select("file_name", *(F.nullif(value, F.lit("")) for value in values))
         .toDF("file_name", *columns.values())
     )
 
