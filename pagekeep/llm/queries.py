@@ -5,6 +5,7 @@ Bulky outputs, such as texts and ids, are reported by their digests.
 """
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,24 @@ from pagekeep.sources.tables import load
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
+# Spark cuts files into splits of no less than the first size. Text is worth a task of its own from the second on.
+_LEAST_SPLIT_BYTES, _LEAST_TASK_BYTES = 4 << 20, 1 << 20
+
+
+def load_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table `documents`. One that is too small to give every core a split is dealt out, as texts take much work."""
+    docs, cores = load(spark, tables_dir, "documents"), spark.sparkContext.defaultParallelism
+    size = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size >= cores * _LEAST_SPLIT_BYTES:
+        return docs
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    return docs.repartition(tasks, "doc_id") if tasks > len(docs.inputFiles()) else docs
+
+
+def statement(name: str) -> str:
+    """The DuckDB SQL in `sql/NAME.sql`, which states the result of a query, or some of its columns, for unique ids."""
+    return resources.files(__package__).joinpath(f"sql/{name}.sql").read_text()
+
 
 def production_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
     """The vocabulary in `folder`, which defaults to the environment's TOKENIZER_DIR."""
@@ -65,7 +84,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each text."""
-    docs = load(spark, tables_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
+    docs = load_documents(spark, tables_dir).withColumn("held_out", _in_fold(2, of=4))
     identified = learn_language_profiles(docs.where("NOT held_out")).identify(docs)
     return identified.select("doc_id", "held_out", "lang_pred", "score")
 
@@ -82,13 +101,13 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def boilerplate_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each text without the lines that its source repeats on over one page in a hundred."""
-    cleaned = remove_boilerplate_lines(load(spark, tables_dir, "documents"))
+    cleaned = remove_boilerplate_lines(load_documents(spark, tables_dir))
     return cleaned.selectExpr("doc_id", "source", "text", "bigint(size(removed_lines)) AS n_removed", "removed_lines")
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the quality rules measure in each text, how often its source fails them, and whether it is kept."""
-    docs = load(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    docs = load_documents(spark, tables_dir).select("doc_id", "source", "text")
     judged = with_host_verdicts(with_rule_measures(docs).drop("text"))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *measures, "base_failed", "kept", "host_failure_rate", "host_rejected")
@@ -107,7 +126,7 @@ def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load(spark, tables_dir, "documents").select("doc_id", "text")
+    return load_documents(spark, tables_dir).select("doc_id", "text")
 
 
 def _in_fold(remainder: int, of: int) -> Column:

@@ -1,5 +1,4 @@
 import os
-from importlib import resources
 
 import duckdb
 import pytest
@@ -53,8 +52,7 @@ def matches_statement(sample_dir):
     database.sql(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
 
     def check(name: str, rows: dict[int, dict]) -> None:
-        statement = resources.files("pagekeep.llm").joinpath(f"sql/{name}.sql").read_text()
-        expected = database.sql(statement).to_arrow_table().to_pylist()
+        expected = database.sql(queries.statement(name)).to_arrow_table().to_pylist()
         assert len(expected) == len(rows)
         for row in expected:
             rounded = {column: pytest.approx(value, 1e-9) for column, value in row.items() if isinstance(value, float)}
