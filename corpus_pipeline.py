@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagekeep.llm.boilerplate import remove_boilerplate_lines
-from pagekeep.llm.queries import packed_pieces, production_toxicity_model
+from pagekeep.llm.queries import load_documents, packed_pieces, production_toxicity_model
 from pagekeep.llm.repeated_passages import remove_repeated_word_passages
 from pagekeep.llm.simhash import drop_near_copies
 from pagekeep.scratch import materialize
@@ -18,7 +18,7 @@ from pagekeep.sources.tables import load
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train on `docs` and the table `labels`, and drop the documents that score 0.7 or more."""
+    """Drop the documents that score 0.7 or more under the model that `toxicity_scores` trains and evaluates."""
     return production_toxicity_model(docs, load(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
@@ -53,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`. Each result is written to the shared folder and read back."""
-    docs = load(spark, sf_dir, "documents")
+    docs = load_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
