@@ -1,4 +1,4 @@
--- The texts that boilerplate_removal returns, for DuckDB.
+-- The result of boilerplate_removal, for DuckDB.
 WITH lines AS (
     SELECT doc_id, source, count(*) OVER (PARTITION BY source) AS source_pages,
            unnest(string_split(coalesce(text, ''), chr(10))) AS line,
@@ -13,6 +13,7 @@ WITH lines AS (
 )
 SELECT doc_id, source,
        IF(absent, NULL, coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT dropped), '')) AS text,
-       count(*) FILTER (dropped) AS n_removed
+       count(*) FILTER (dropped) AS n_removed,
+       coalesce(list(number - 1 ORDER BY number) FILTER (dropped), []) AS removed_lines
 FROM counted
 GROUP BY doc_id, source, absent

@@ -61,5 +61,5 @@ def test_no_rows(no_docs):
 
 def test_the_sample_matches_the_statement(spark, sample_dir, matches_statement):
     judged = by_id(queries.quality_verdicts(spark, sample_dir))
-    matches_statement("base_quality_measures", judged)
+    matches_statement("quality_verdicts", judged)
     assert all(row["kept"] == (not row["base_failed"] and not row["host_rejected"]) for row in judged.values())
