@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
 
+# Odd multipliers with well-mixed bits: the golden ratio, and one of SplitMix64.
+_HASH_BASE, _HASH_MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, and where the last one ends."""
@@ -79,6 +82,16 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), offsets - np.searchsorted(np.flatnonzero(~filled), offsets)
 
 
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """A quick 64-bit hash of each non-empty word. It is fit to spread words, not to tell them apart."""
+    data, offsets = flat_bytes(words)
+    lengths = np.diff(offsets)
+    powers = np.cumprod(np.full(lengths.max(initial=0), _HASH_BASE))
+    sums = np.add.reduceat(data * powers[ranges(np.zeros_like(lengths), lengths)], offsets[:-1])
+    mixed = (sums ^ sums >> np.uint64(29)) * _HASH_MIXER
+    return mixed ^ mixed >> np.uint64(32)
+
+
 def cut_at_spaces(texts: pa.Array, limit: int) -> tuple[pa.Array, np.ndarray]:
     """The texts in pieces that end at the first space after about `limit` bytes, and the text that each is from."""
     data, offsets = flat_bytes(texts)

@@ -1,5 +1,6 @@
-"""The operators with their production settings, bound to a folder with `documents.parquet` and `labels.parquet`.
+"""The operators with their production settings, bound to a folder of Parquet tables.
 
+The tables are `documents`, their `labels`, `embeddings`, and the items of a `benchmark`.
 Models learn from one part of the documents and mark the rest as `held_out`, so that their results can be evaluated.
 Bulky outputs, such as texts and ids, are reported by their digests.
 """
@@ -15,10 +16,13 @@ from pagekeep.llm.boilerplate import remove_boilerplate_lines
 from pagekeep.llm.host_quality import with_host_verdicts, with_rule_measures
 from pagekeep.llm.language_id import learn_language_profiles
 from pagekeep.llm.language_model import train_language_model
+from pagekeep.llm.lexical_search import index_documents
+from pagekeep.llm.mixing import mix_sources, repeating_weights, with_sizes
 from pagekeep.llm.packing import pack_documents
 from pagekeep.llm.repeated_passages import remove_repeated_passages
 from pagekeep.llm.simhash import near_copy_groups
 from pagekeep.llm.toxicity import ToxicityModel, train_toxicity_model
+from pagekeep.llm.whitening import fit_whitening, quantize
 from pagekeep.sources.tables import load
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -125,6 +129,35 @@ def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's whitened value on the first 16 principal components, with the figures of the fit."""
+    vectors = quantize(load(spark, tables_dir, "embeddings").select("vec_id", "embedding"), scale=64, offset=1_000_000)
+    model = fit_whitening(vectors, components=16)
+    values = model.apply(vectors).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return values.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words taken of each text when sources weigh 3, 1, 2 in turn, in a mix of 150% that repeats none over twice."""
+    docs = load_documents(spark, tables_dir).select("doc_id", "source", "text")
+    mixed = mix_sources(with_sizes(docs).drop("text"), repeating_weights(docs, (3, 1, 2)), budget=1.5, max_repeats=2)
+    shown = ("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies", "inclusion")
+    return mixed.selectExpr(*shown)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return index_documents(_texts(spark, tables_dir)).search(load(spark, tables_dir, "benchmark"), k=10)
+
+
 def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_documents(spark, tables_dir).select("doc_id", "text")
 
