@@ -1,16 +1,20 @@
 """Output folders that show finished work only.
 
-A job writes into a *part*, a subfolder with a fresh name, and publishes it by creating one empty marker file in
-`_published/`. Creating an empty file is atomic on object stores too, so a job can fail at any moment without readers
-seeing half of it. A part is either added to the earlier ones or replaces them. Replaced parts stay on disk for
-readers that are still running; `Output.superseded` lists them for whoever manages retention.
+A job writes into a *part*, a subfolder with a fresh name, and publishes it by taking the next *turn*: it creates the
+file in `_published/` that has the turn's number, which only one job can do. That is a single step, so a job can fail at
+any moment without readers seeing half of it or writers having to wait for it. An empty *marker* beside the turn's file
+repeats its text as a name, so that one listing tells the whole history.
 
-Other tools need not know of markers: `files.txt` in the output folder names the current archive files.
+A part is either added to the earlier ones or replaces them. Replaced parts stay on disk for readers that are still
+running; `Output.superseded` lists them for whoever manages retention.
+
+Other tools need not know of turns: `files.txt` in the output folder names the current archive files.
 """
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from dataclasses import dataclass
 from itertools import groupby
 
 from pyspark.errors import AnalysisException
@@ -25,40 +29,77 @@ _MARKERS = "_published"
 _MOST_PARTS_ASKED_IN_TURN = 32
 
 
+class ConflictError(RuntimeError):
+    """Another job has changed an output in a way that the running one can't make up for."""
+
+
+@dataclass(frozen=True)
+class State:
+    """An output at one moment: how many turns had been taken, and the URIs of its parts, oldest first."""
+
+    turns: int
+    parts: list[str]
+
+
 class Output:
-    """One output folder. It has one writer at a time and any number of readers."""
+    """One output folder, with any number of writers and readers. Each thread needs an object of its own."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = SparkFolder(spark, path)
         self.uri = self._folder.uri
-        self._known_markers: list[str] | None = None
+        self._known_markers: list[str] = []
+        self._drafts: set[str] = set()
 
     @contextmanager
     def publish(self, label: str = "run", *, replace: bool = False) -> Iterator[str]:
         """Yield the URI of a new part, and publish it if the block ends without an error."""
-        part = f"{label}-{uuid.uuid4().hex[:12]}"
+        with self.draft(label) as part:
+            yield part
+            self.commit(part, replace=replace)
+
+    @contextmanager
+    def draft(self, label: str = "run") -> Iterator[str]:
+        """Yield the URI of a new part, which is removed at the end of the block unless it has been committed."""
+        name = f"{label}-{uuid.uuid4().hex[:12]}"
+        self._drafts.add(name)
         try:
-            yield f"{self.uri}/{part}"
-        except BaseException:
-            self._folder.discard(part)
-            raise
-        turn = _turn(self._markers())
-        if not self._folder.has(turn):
-            self._folder.touch(turn)
-        marker = f"{turn}.{'replace' if replace else 'add'}.{part}"
-        self._folder.touch(marker)
-        self._known_markers = [*self._known_markers, marker.removeprefix(f"{_MARKERS}/")]
-        if self._folder.has(f"{part}/{FILE_LIST}"):
+            yield f"{self.uri}/{name}"
+        finally:
+            if name in self._drafts:
+                self._drafts.remove(name)
+                self._folder.discard(name)
+
+    def commit(self, part: str, *, replace: bool = False, after: State | None = None) -> bool:
+        """Publish a draft and return True. With `after`, return False instead if the output has left that state."""
+        name = part.rpartition("/")[2]
+        # Should the storage fail to answer, the part may be published all the same, and must stay.
+        self._drafts.remove(name)
+        while True:
+            markers = self._markers()
+            if after is not None and len(markers) != after.turns:
+                self._drafts.add(name)
+                return False
+            marker = f"{len(markers):010d}.{'replace' if replace else 'add'}.{name}"
+            if self._folder.create_once(_turn(len(markers)), marker):
+                break
+        self._folder.touch(f"{_MARKERS}/{marker}")
+        self._known_markers = [*markers, marker]
+        if self._folder.has(f"{name}/{FILE_LIST}"):
             self._list_current_files()
+        return True
+
+    def state(self) -> State:
+        markers = self._markers()
+        return State(len(markers), self._history(markers)[1])
 
     def parts(self) -> list[str]:
         """The URIs of the current parts, oldest first."""
-        return self._history()[1]
+        return self.state().parts
 
     def superseded(self) -> list[str]:
         """The URIs of the parts that have been replaced."""
-        return self._history()[0]
+        return self._history(self._markers())[0]
 
     def labelled_parts(self) -> list[tuple[str, str]]:
         """The label and URI of each current part, oldest first."""
@@ -87,22 +128,30 @@ class Output:
         return empty_table(self.spark, schema)
 
     def _markers(self) -> list[str]:
-        """Each marker is announced by a file with just its number, so one lookup tells whether to list them again."""
-        if self._known_markers is None or self._folder.has(_turn(self._known_markers)):
-            self._known_markers = [name for name in self._folder.names_in(_MARKERS) if "." in name]
+        """One for each turn. One lookup tells whether to list them again. A job may have died before writing its own."""
+        if self._folder.has(_turn(len(self._known_markers))):
+            names = [name for name in self._folder.names_in(_MARKERS) if name[0].isdigit()]
+            listed = {int(name.partition(".")[0]): name for name in names if "." in name}
+            turns = range(int(names[-1].partition(".")[0]) + 1)
+            self._known_markers = [listed.get(turn) or self._folder.read_text(_turn(turn)) for turn in turns]
         return self._known_markers
 
     def _list_current_files(self) -> None:
-        """Join the lists of the current parts, reading only those that the last joined list lacks."""
-        lines = self._folder.read_text(FILE_LIST).splitlines(keepends=True)
-        listed = {part: "".join(own) for part, own in groupby(lines, lambda line: line.partition("/")[0])}
-        names = (part.rpartition("/")[2] for part in self.parts())
-        lists = (listed.get(name) or self._folder.read_text(f"{name}/{FILE_LIST}") for name in names)
-        self._folder.write_text(FILE_LIST, "".join(lists))
-
-    def _history(self) -> tuple[list[str], list[str]]:
+        """Join the lists of the current parts, reading only those that the last joined list lacks.
+
+        It is done again if another job has published meanwhile, whose newer list this one may have replaced.
+        """
+        state = None
+        while state != (state := self.state()):
+            lines = self._folder.read_text(FILE_LIST).splitlines(keepends=True)
+            listed = {part: "".join(own) for part, own in groupby(lines, lambda line: line.partition("/")[0])}
+            names = (part.rpartition("/")[2] for part in state.parts)
+            lists = (listed.get(name) or self._folder.read_text(f"{name}/{FILE_LIST}") for name in names)
+            self._folder.write_text(FILE_LIST, "".join(lists))
+
+    def _history(self, markers: list[str]) -> tuple[list[str], list[str]]:
         superseded, current = [], []
-        for marker in self._markers():
+        for marker in filter(None, markers):
             _, action, part = marker.split(".", 2)
             if action == "replace":
                 superseded += current
@@ -111,5 +160,5 @@ class Output:
         return superseded, current
 
 
-def _turn(markers: list[str]) -> str:
-    return f"{_MARKERS}/{len(markers):010d}"
+def _turn(number: int) -> str:
+    return f"{_MARKERS}/{number:010d}"

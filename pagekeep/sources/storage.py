@@ -7,6 +7,7 @@ and fail on names with `:`, and mirrored sites have all of these.
 
 import errno
 import io
+import os
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
@@ -21,6 +22,9 @@ from pyspark.sql import SparkSession
 # Hadoop's names for file systems that Arrow knows by another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# Object stores on which a new file appears whole when it is closed, and only if its name is still free then.
+_CONDITIONAL_WRITES = ("s3:", "s3a:", "gs:")
+
 
 class SparkFolder:
     """A folder as the session sees it. It can't be sent to tasks."""
@@ -52,6 +56,29 @@ class SparkFolder:
         """Create an empty file that doesn't exist yet."""
         self._system.create(self._new_path(self._path, name), False).close()
 
+    def create_once(self, name: str, text: str) -> bool:
+        """Save a small file, whole or not at all, unless there is one. Of jobs that try at once, one gets True.
+
+        Each must bring a `text` of its own. On S3 this takes a connector with conditional writes (Hadoop 3.4.2).
+        """
+        final, draft_name = self._new_path(self._path, name), _draft_beside(name)
+        draft = final if self.uri.startswith(_CONDITIONAL_WRITES) else self._new_path(self._path, draft_name)
+        try:
+            with closing(self._system.create(draft, False)) as stream:
+                stream.write(text.encode())
+            if self.uri.startswith("file:"):
+                os.link(draft.toUri().getPath(), final.toUri().getPath())  # A rename would replace the other's file.
+            elif draft is not final and not self.has(name):
+                self._system.rename(draft, final)
+        except (Py4JJavaError, OSError):
+            if not self.has(name):
+                raise
+        finally:
+            self.discard(draft_name)
+        if not self.has(name):
+            raise OSError(f"{self.uri}/{name} could not be created")
+        return self.read_text(name) == text
+
     def read_text(self, name: str) -> str:
         """The text of a small file; empty if there is none."""
         if not self.has(name):
@@ -91,7 +118,7 @@ class SparkFolder:
 
     @contextmanager
     def _drafted(self, name: str) -> Iterator:
-        draft_name = f".{uuid.uuid4().hex}.draft"
+        draft_name = _draft_beside(name)
         draft, final = self._new_path(self._path, draft_name), self._new_path(self._path, name)
         if self._system.isDirectory(final):
             raise IsADirectoryError(f"{self.uri}/{name}")
@@ -117,6 +144,10 @@ class SparkFolder:
         return array
 
 
+def _draft_beside(name: str) -> str:
+    return posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}.draft")
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """`path` as an absolute URI, resolved as Spark's readers and writers would resolve it."""
     return SparkFolder(spark, path).uri
@@ -172,7 +203,7 @@ class Folder:
 
     def write(self, name: str, chunks: Iterable[bytes]) -> None:
         """Save a file that appears whole or not at all, even if two attempts of a task write it at once."""
-        draft = posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}.draft")
+        draft = _draft_beside(name)
         with self.create(draft) as stream:
             stream.writelines(chunks)
         self._system.move(self._at(draft), self._at(name))
