@@ -1,7 +1,8 @@
 """Join rows with the bytes of the files that they name, which is the costliest step of a conversion.
 
-Only those Parquet files of the store are read that hold a wanted path. Of their rows, few but the wanted ones reach the
-shuffle. And a file that many rows name is copied to as many tasks as its share of the output calls for.
+From a `PayloadStore`, only the buckets of the wanted paths are read, and the rows go to the contents. From a plain
+table, only those Parquet files are read that hold a wanted path, and few but the wanted rows reach the one shuffle.
+Either way, a file that many rows name is copied to as many tasks as its share of the output calls for.
 The bounds below choose among plans; none of them changes the result.
 """
 
@@ -15,8 +16,11 @@ from pagekeep.operators.bloom import screened
 from pagekeep.operators.joins import skew_join
 from pagekeep.scratch import materialize, materialize_measured
 from pagekeep.sources.files import TASK_BYTES
+from pagekeep.sources.stores import PayloadStore
 from pagekeep.sources.tables import require_columns
 
+Payloads = DataFrame | PayloadStore
+
 # Up to this many path hashes, of eight bytes each, are broadcast as they are. More become a Bloom filter.
 MOST_BROADCAST_PATHS = 1_000_000
 
@@ -29,6 +33,7 @@ _HARMLESS_USES = 16
 _COPIES_PER_TASK = 8
 _HASHED_ROWS_PER_TASK = 500_000
 _RECORD_HEAD_BYTES = 500
+_IS_NAMED = "xxhash64(file_path) = path_hash"
 
 
 def with_store_file(payloads: DataFrame) -> tuple[DataFrame, int]:
@@ -45,45 +50,71 @@ def with_store_file(payloads: DataFrame) -> tuple[DataFrame, int]:
 
 
 def narrowed_payloads(
-    payloads: DataFrame, named: DataFrame, rows: int, most_paths: int = MOST_BROADCAST_PATHS
+    payloads: Payloads, named: DataFrame, rows: int, most_paths: int = MOST_BROADCAST_PATHS
 ) -> DataFrame:
     """The files that `named`, which has so many `rows`, has in its `file_path`, and few others. No bytes are moved."""
-    payloads, store_files = with_store_file(payloads)
     hashes = named.selectExpr("xxhash64(file_path) AS path_hash")
-    is_named = F.expr("xxhash64(file_path) = path_hash")
+    files = payloads.holding(named, rows)[0] if isinstance(payloads, PayloadStore) else _holding_files(payloads, hashes)
+    if rows <= most_paths:
+        return files.join(F.broadcast(hashes), F.expr(_IS_NAMED), "left_semi")
+    return screened(files, ["file_path"], named, rows)
+
+
+def _holding_files(payloads: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The rows of those Parquet files of a table that hold a path with one of the `hashes`. All paths are scanned."""
+    payloads, store_files = with_store_file(payloads)
     if store_files > 1:
-        holders = payloads.drop("content").join(hashes.distinct(), is_named, "left_semi").select("store_file")
+        holders = payloads.drop("content").join(hashes.distinct(), F.expr(_IS_NAMED), "left_semi").select("store_file")
         wanted = [row.store_file for row in holders.distinct().take(_MOST_NAMED_STORE_FILES + 1)]
         if len(wanted) < min(store_files, _MOST_NAMED_STORE_FILES) and None not in wanted:
             literals = ", ".join(f"string(X'{name.encode().hex()}')" for name in wanted or [""])
             payloads = payloads.where(f"store_file IN ({literals})")
-    payloads = payloads.drop("store_file")
-    if rows <= most_paths:
-        return payloads.join(F.broadcast(hashes), is_named, "left_semi")
-    return screened(payloads, ["file_path"], named, rows)
+    return payloads.drop("store_file")
 
 
-def join_contents(rows: DataFrame, path: str, payloads: DataFrame, copy_bytes: int = TASK_BYTES) -> DataFrame:
+def join_contents(rows: DataFrame, path: str, payloads: Payloads, copy_bytes: int = TASK_BYTES) -> DataFrame:
     """Add to each row the `content` of the file that its column `path` names, or null. This reads `rows`.
 
     Adaptive execution weighs a task by what goes into a join, but here each row comes out with a whole file. So a file
     is sent to one task for every `copy_bytes` that it will give, each with an equal share of its rows. The rows are
     the hashed side of the join, so contents stream through it without being sorted or broadcast.
     """
-    named = rows.selectExpr(f"{path} AS file_path").where("file_path IS NOT NULL")
     uses = rows.groupBy(F.expr(f"nvl2({path}, xxhash64({path}), NULL) AS path_hash")).agg(F.count("*").alias("uses"))
     is_popular = f"path_hash IS NOT NULL AND uses > {_HARMLESS_USES}"
     total, popular = uses.selectExpr("coalesce(sum(uses), 0)", f"count_if({is_popular})").first()
-    stored = narrowed_payloads(payloads, named, total).selectExpr(f"file_path AS {path}", "content")
+    heavy, copies = _heavy_files(_named(rows, path), popular, payloads, copy_bytes) if popular else (None, 0)
+    if not isinstance(payloads, PayloadStore):
+        return _join_shuffled(rows, path, payloads, total, heavy, copies)
+    if not copies:
+        return _join_in_buckets(rows, path, payloads, total)
+    light, copied = (rows.join(heavy, F.xxhash64(path) == heavy.path_hash, how) for how in ("left_anti", "left_semi"))
+    in_buckets = _join_in_buckets(light, path, payloads, total)
+    return in_buckets.unionByName(_join_shuffled(copied, path, payloads, total, heavy, copies))
 
+
+def _named(rows: DataFrame, path: str) -> DataFrame:
+    return rows.selectExpr(f"{path} AS file_path").where("file_path IS NOT NULL")
+
+
+def _join_in_buckets(rows: DataFrame, path: str, store: PayloadStore, total: int) -> DataFrame:
+    """Only the rows are shuffled. Where they are too many to be hashed, each bucket is merged with its own."""
+    stored, buckets = store.holding(_named(rows, path), total)
+    naming = rows.where(F.isnotnull(path)).hint("shuffle_hash" if total <= buckets * _HASHED_ROWS_PER_TASK else "merge")
+    # Otherwise every bucket that isn't read would still get a task.
+    joined = naming.join(stored.withColumnRenamed("file_path", path), path, "left").coalesce(max(buckets, 1))
+    return joined.unionByName(rows.where(F.isnull(path)), allowMissingColumns=True)
+
+
+def _join_shuffled(
+    rows: DataFrame, path: str, payloads: Payloads, total: int, heavy: DataFrame | None, copies: int
+) -> DataFrame:
+    stored = narrowed_payloads(payloads, _named(rows, path), total).selectExpr(f"file_path AS {path}", "content")
     # Rows that want no file get keys of their own, or all of them would meet in the task of the null key.
     row_hash = F.xxhash64(*(f"`{name}`" for name, kind in rows.dtypes if kind in ("string", "bigint")))
     rows = rows.withColumn("path_hash", F.when(F.isnull(path), row_hash).otherwise(F.xxhash64(path)))
     stored = stored.withColumn("path_hash", F.xxhash64(path))
     usual_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys, tasks, copies = ["path_hash", path], math.ceil(total / _HASHED_ROWS_PER_TASK), 0
-    if popular:
-        heavy, copies = _heavy_files(named, popular, payloads, copy_bytes)
+    keys, tasks = ["path_hash", path], math.ceil(total / _HASHED_ROWS_PER_TASK)
     if copies:
         rows = _salted(rows, heavy, "pmod(xxhash64(monotonically_increasing_id()), nvl(copies, 1))")
         # Once they are stored, the salts can't change when a task is run again.
@@ -94,7 +125,7 @@ def join_contents(rows: DataFrame, path: str, payloads: DataFrame, copy_bytes: i
     return rows.hint("shuffle_hash").join(stored, keys, "left").drop("path_hash", "payload_salt")
 
 
-def _heavy_files(named: DataFrame, popular: int, payloads: DataFrame, copy_bytes: int) -> tuple[DataFrame, int]:
+def _heavy_files(named: DataFrame, popular: int, payloads: Payloads, copy_bytes: int) -> tuple[DataFrame, int]:
     """The `path_hash` and number of `copies` of each file that needs several, and the sum of those numbers."""
     uses = named.groupBy("file_path").agg(F.count("*").alias("uses")).where(F.col("uses") > _HARMLESS_USES)
     sizes = narrowed_payloads(payloads, uses, popular).selectExpr("file_path", "bigint(length(content)) AS size")

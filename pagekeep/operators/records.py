@@ -13,7 +13,7 @@ from pagekeep.functions import times
 from pagekeep.functions.media import HTML, declared_type
 from pagekeep.functions.text import empty_if_null, look_up, null_if_empty, stripped
 from pagekeep.functions.urls import header_safe
-from pagekeep.operators.balancing import join_contents
+from pagekeep.operators.balancing import Payloads, join_contents
 from pagekeep.operators.captures import URL_COLUMNS
 from pagekeep.operators.joins import skew_join
 from pagekeep.sources.mirror import with_mirrored_files
@@ -40,14 +40,14 @@ def route_responses(manifest: DataFrame) -> DataFrame:
     return manifest.withColumn("status", stripped("response")).withColumn("route", F.expr(route))
 
 
-def attach_payloads(routed: DataFrame, payloads: DataFrame | str) -> DataFrame:
+def attach_payloads(routed: DataFrame, payloads: Payloads | str) -> DataFrame:
     """Add the `content` of its file to each row on the payload route, and to every row its `outcome`.
 
-    `payloads` is a payload table or the root folder of a mirror. The number of rows stays the same. A skipped row gets
-    a `skip_reason`: `no_path`, `outside_root` or `no_file`.
+    `payloads` is a payload table or store, or the root folder of a mirror. The number of rows stays the same. A skipped
+    row gets a `skip_reason`: `no_path`, `outside_root` or `no_file`.
     """
     wanted = routed.selectExpr("*", _WANTED_PATH)
-    if isinstance(payloads, DataFrame):
+    if isinstance(payloads, Payloads):
         attached = join_contents(wanted, "stored_path", payloads).withColumn("outside_root", F.lit(False))
     else:
         attached = with_mirrored_files(wanted, "stored_path", payloads)
@@ -128,12 +128,12 @@ def preview_records(manifest: DataFrame, payloads: DataFrame) -> DataFrame:
     return previews.withColumn("body_bytes", _by_outcome(successful="body_bytes", error="0"))
 
 
-def build_records(manifest: DataFrame, payloads: DataFrame | str) -> DataFrame:
+def build_records(manifest: DataFrame, payloads: Payloads | str) -> DataFrame:
     """Every manifest row with its `outcome` and the columns of its record."""
     return as_records(attach_payloads(route_responses(_checked(manifest)), payloads))
 
 
-def success_records(manifest: DataFrame, payloads: DataFrame | str) -> DataFrame:
+def success_records(manifest: DataFrame, payloads: Payloads | str) -> DataFrame:
     return build_records(manifest, payloads).where("outcome = 'successful'")
 
 
@@ -145,7 +145,7 @@ def server_error_records(manifest: DataFrame) -> DataFrame:
     return _error_records(manifest, "internal_errors")
 
 
-def true_status_records(manifest: DataFrame, payloads: DataFrame | str) -> DataFrame:
+def true_status_records(manifest: DataFrame, payloads: Payloads | str) -> DataFrame:
     """Like `build_records`, but every status from 300 to 599 is kept, and redirects keep their `redirect_to`."""
     require_columns(manifest, "the manifest", "redirect_url")
     own_route = F.expr(r"IF(route = 'payload' AND status RLIKE '^[345][0-9][0-9]\\z', 'own_status', route)")

@@ -21,8 +21,11 @@ from pagekeep.functions.times import DAY
 from pagekeep.operators.captures import CAPTURE_KEY, sound_rows
 from pagekeep.operators.joins import skew_join
 from pagekeep.operators.seeds import LINK_PREFIX, reach_of, usable_seeds
+from pagekeep.sources.stores import CaptureIndex
 from pagekeep.sources.tables import require_columns
 
+Captures = DataFrame | CaptureIndex
+
 HARVEST_COLUMNS = ["url_origin", "capture_time", "url_archive", "response", "file_path"]
 IS_COVERED = "epoch <= covered_until OR epoch >= covered_from"
 
@@ -120,10 +123,16 @@ def sum_open_windows(points: DataFrame, windows: DataFrame, weights: Sequence[st
     return skew_join(points, totals, [*_CELL, "epoch"])
 
 
-def select_captures(requests: DataFrame, captures: DataFrame, period: str = "day", match: str = "prefix") -> DataFrame:
+def within_reach(captures: Captures, requests: DataFrame, reach: int) -> DataFrame:
+    """The sound rows of an index table, or of those shards of a stored index that the requests can reach."""
+    return sound_rows(captures.reachable(requests, reach) if isinstance(captures, CaptureIndex) else captures)
+
+
+def select_captures(requests: DataFrame, captures: Captures, period: str = "day", match: str = "prefix") -> DataFrame:
     """Pair each request with every index row that it selects, as the archive would answer it."""
     reach = reach_of(period)
-    return pair_with_requests(requests, selected_rows(requests, sound_rows(captures), reach, match=match), reach)
+    selected = selected_rows(requests, within_reach(captures, requests, reach), reach, match=match)
+    return pair_with_requests(requests, selected, reach)
 
 
 def pending_captures(selected: DataFrame, done: DataFrame | None, groups: Sequence[str] = ()) -> DataFrame:
@@ -138,23 +147,26 @@ def pending_captures(selected: DataFrame, done: DataFrame | None, groups: Sequen
 
 def harvest(
     seeds: DataFrame,
-    captures: DataFrame,
+    captures: Captures,
     period: str = "day",
     *,
     done: DataFrame | None = None,
     link_prefix: str = LINK_PREFIX,
 ) -> DataFrame:
-    """The manifest of what the links of `seeds` ask for and `done` doesn't note yet.
-
-    It has one row for each distinct `HARVEST_COLUMNS`, with the least of their `redirect_url` values.
-    """
+    """The `distinct_manifest` of what the links of `seeds` ask for and `done` doesn't note yet."""
     require_columns(captures, "the capture index", *HARVEST_COLUMNS)
-    selected = selected_rows(usable_seeds(seeds, link_prefix), sound_rows(captures), reach_of(period))
-    pending = pending_captures(as_manifest(selected), done)
-    return pending.groupBy(HARVEST_COLUMNS).agg(F.min("redirect_url").alias("redirect_url"))
+    requests, reach = usable_seeds(seeds, link_prefix), reach_of(period)
+    selected = selected_rows(requests, within_reach(captures, requests, reach), reach)
+    return distinct_manifest(pending_captures(as_manifest(selected), done))
 
 
-def as_manifest(rows: DataFrame) -> DataFrame:
-    """The columns that a download notes. Only `redirect_url` may be absent from `rows`."""
+def as_manifest(rows: DataFrame, *groups: str) -> DataFrame:
+    """The columns that a download notes, after those of `groups`. Only `redirect_url` may be absent from `rows`."""
     redirect_url = "redirect_url" if "redirect_url" in rows.columns else "string(NULL) AS redirect_url"
-    return rows.selectExpr(*HARVEST_COLUMNS, redirect_url)
+    return rows.selectExpr(*groups, *HARVEST_COLUMNS, redirect_url)
+
+
+def distinct_manifest(rows: DataFrame, *groups: str) -> DataFrame:
+    """One row for each of the `groups` and distinct `HARVEST_COLUMNS`, with the least of their `redirect_url`."""
+    alike = as_manifest(rows, *groups).groupBy(*groups, *HARVEST_COLUMNS)
+    return alike.agg(F.min("redirect_url").alias("redirect_url"))

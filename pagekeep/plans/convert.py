@@ -9,7 +9,7 @@ from pagekeep.functions import times
 from pagekeep.functions.digests import sha256
 from pagekeep.functions.text import path_safe
 from pagekeep.functions.urls import header_safe
-from pagekeep.operators.balancing import narrowed_payloads
+from pagekeep.operators.balancing import Payloads, narrowed_payloads
 from pagekeep.operators.captures import clean_urls, invalid_timestamps, sound_rows
 from pagekeep.operators.joins import skew_join
 from pagekeep.operators.records import (
@@ -23,7 +23,7 @@ from pagekeep.operators.records import (
     true_status_records,
 )
 from pagekeep.operators.seeds import LINK_PREFIX, category_requests, reach_of
-from pagekeep.operators.selection import HARVEST_COLUMNS, selected_rows
+from pagekeep.operators.selection import HARVEST_COLUMNS, Captures, selected_rows, within_reach
 from pagekeep.plans.download import DownloadFolder, download, with_earlier_rows
 from pagekeep.scratch import materialize, materialize_measured, scratch_scope, store
 from pagekeep.sources.manifests import CombinedManifest, combine_manifests, write_manifest
@@ -63,7 +63,7 @@ def reported_counts() -> list[Column]:
 
 def convert(
     manifest: DataFrame,
-    payloads: DataFrame | str,
+    payloads: Payloads | str,
     output_dir: str,
     name: str,
     *,
@@ -74,9 +74,9 @@ def convert(
 ) -> Conversion:
     """Write every row of `manifest` into the archive `name`, replacing an older one.
 
-    `payloads` is a payload table, or the root folder of the files that the rows name. `clean` names a way to remove
-    port 80 first (see `clean_urls`). `true_status` keeps redirects and all errors under their own status. `log_digests`
-    adds `body_sha256` to the log. `writer_options` are those of `write_warc`.
+    `payloads` is a payload table or store, or the root folder of the files that the rows name. `clean` names a way to
+    remove port 80 first (see `clean_urls`). `true_status` keeps redirects and all errors under their own status.
+    `log_digests` adds `body_sha256` to the log. `writer_options` are those of `write_warc`.
     """
     check_name(name)
     if clean is not None:
@@ -98,7 +98,7 @@ def publish_combined(files: DataFrame, output: Output, *, every_column: bool = T
     return combined
 
 
-def convert_files(files: DataFrame, payloads: DataFrame | str, output_dir: str, name: str, **options) -> Conversion:
+def convert_files(files: DataFrame, payloads: Payloads | str, output_dir: str, name: str, **options) -> Conversion:
     """Combine the usual columns of a file table of manifests into `name.manifest`, and `convert` that."""
     check_name(name)
     output = Output(files.sparkSession, f"{output_dir}/{name}.manifest")
@@ -118,8 +118,8 @@ def publish_skipped(conversion: Conversion, output: Output) -> DataFrame:
 
 def full(
     seeds: DataFrame,
-    captures: DataFrame,
-    payloads: DataFrame,
+    captures: Captures,
+    payloads: Payloads,
     folder: DownloadFolder,
     output_dir: str,
     name: str,
@@ -142,8 +142,8 @@ def full(
 
 def convert_by_category(
     seeds: DataFrame,
-    captures: DataFrame,
-    payloads: DataFrame,
+    captures: Captures,
+    payloads: Payloads,
     output_dir: str,
     name: str,
     *,
@@ -152,8 +152,8 @@ def convert_by_category(
 ) -> DataFrame:
     """Harvest and convert in one pass, into a subfolder of `name` for each category; return each one's counts."""
     output = archive_output(seeds.sparkSession, output_dir, name)
-    requests = category_requests(seeds, link_prefix)
-    selected = selected_rows(requests, sound_rows(captures), reach_of(period), groups=["category"])
+    requests, reach = category_requests(seeds, link_prefix), reach_of(period)
+    selected = selected_rows(requests, within_reach(captures, requests, reach), reach, groups=["category"])
     safe_name = path_safe(F.col("category"))
     with scratch_scope(), output.publish(replace=True) as part:
         rows = materialize(selected.select("category", *HARVEST_COLUMNS).distinct().drop("url_archive"), "categorised")
@@ -166,7 +166,7 @@ def convert_by_category(
 
 
 @scratch_scope()
-def convert_deduplicated(manifest: DataFrame, payloads: DataFrame, output_dir: str, name: str, **options) -> Conversion:
+def convert_deduplicated(manifest: DataFrame, payloads: Payloads, output_dir: str, name: str, **options) -> Conversion:
     """Archive each successful capture once, storing every body once and its later copies as revisit records.
 
     The original of a body is its first capture by time, URL and path. Originals are chosen by digest, so the copies

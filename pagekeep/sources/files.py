@@ -25,6 +25,7 @@ OPENING_BYTES = 16 << 10
 
 _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 10_000
+_ROWS_UNPACKED_AT_ONCE = 128
 _ENTRY = pa.schema({"file_name": pa.string(), "file_bytes": pa.int64()})
 
 FileReader = Callable[[dict[str, Any], BinaryIO], Iterable[tuple]]
@@ -41,9 +42,8 @@ def list_folder(spark: SparkSession, folder: str, *, recursive: bool = False) ->
 
     def expanded(entries: DataFrame, deep: bool) -> DataFrame:
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            for batch in batches:
-                for name, size in zip(*batch.to_pydict().values()):
-                    yield from place.entries(name, deep) if size is None else [(name, size)]
+            for name, size in rows_in(batches):
+                yield from place.entries(name, deep) if size is None else [(name, size)]
 
         return entries.mapInArrow(lambda batches: record_batches(rows(batches), _ENTRY), from_arrow_schema(_ENTRY))
 
@@ -89,6 +89,13 @@ def byte_ranges(files: DataFrame, split_bytes: int) -> DataFrame:
     )
 
 
+def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of Arrow batches as tuples, of which only a few exist at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_UNPACKED_AT_ONCE):
+            yield from zip(*(column[start : start + _ROWS_UNPACKED_AT_ONCE].to_pylist() for column in batch.columns))
+
+
 def record_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Pack `rows` into Arrow batches of bounded size, however many and however large the rows are."""
     batch, size = [], 0

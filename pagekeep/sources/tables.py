@@ -1,5 +1,7 @@
 """The tables of a harvesting site. Each is `NAME.parquet`, a file or a folder, in one tables folder."""
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
@@ -18,6 +20,7 @@ SCHEMAS = {
     "payloads": "file_path string, content binary, stored_at timestamp",
     "page_reviews": "review_id bigint, file_path string, soft_error boolean, reviewed_at timestamp",
     "warc_files": "file_name string, content binary",
+    "remote_faults": "address string, try_no bigint, http_status bigint",
 }
 
 # The archive that the links of these tables lead to, and the column of `list_files` that holds them.
@@ -28,7 +31,14 @@ TABLE_LINK_HEADER = "Archive_Link"
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
-def require_columns(rows: DataFrame, what: str, *names: str) -> None:
+class HasColumns(Protocol):
+    """A DataFrame or a store."""
+
+    @property
+    def columns(self) -> list[str]: ...
+
+
+def require_columns(rows: HasColumns, what: str, *names: str) -> None:
     """Refuse an input that lacks columns now, instead of failing in the middle of a job."""
     missing = [name for name in names if name not in rows.columns]
     if missing:

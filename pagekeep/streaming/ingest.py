@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pagekeep.operators.balancing import Payloads
 from pagekeep.operators.captures import CAPTURE_KEY, sound_rows
 from pagekeep.operators.records import build_records
 from pagekeep.operators.seeds import LINK_PREFIX, reach_of, requests_of
@@ -49,7 +50,7 @@ def followed_captures(output: Output) -> DataFrame:
 
 def follow_manifests(
     manifests: DataFrame,
-    payloads: DataFrame,
+    payloads: Payloads,
     output_dir: str,
     name: str,
     *,
