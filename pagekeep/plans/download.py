@@ -6,34 +6,43 @@ Every run publishes one part of the download folder, or nothing if it fails:
 * `rows/`: the same rows as Parquet, which tells null from empty, for later runs
 * `payloads/`: the files of these and of earlier rows that no earlier run has saved
 * `rejected_links/`, `lists_without_links/`: what had to be set aside
+* `noted_meanwhile/`: the captures that the run wanted, but that an overlapping run published first
+
+Runs may overlap, from any number of applications. None takes a lock, so one that dies holds up no other.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagekeep.operators.balancing import narrowed_payloads
+from pagekeep.operators.balancing import Payloads, narrowed_payloads
+from pagekeep.operators.captures import CAPTURE_KEY
 from pagekeep.operators.joins import skew_join
 from pagekeep.operators.seeds import LINK_PREFIX, reach_of, rejected_seeds
-from pagekeep.operators.selection import HARVEST_COLUMNS, as_manifest, harvest
+from pagekeep.operators.selection import HARVEST_COLUMNS, Captures, as_manifest, harvest, pending_captures
 from pagekeep.scratch import materialize, scratch_scope, store
 from pagekeep.sources.csv_files import read_headers
 from pagekeep.sources.manifests import LINK_HEADER, LIST_SEPARATOR, read_seeds, write_manifest
-from pagekeep.sources.outputs import Output
+from pagekeep.sources.outputs import ConflictError, Output, State
 from pagekeep.sources.tables import require_columns
 
 _ROWS_SCHEMA = ", ".join(f"{name} string" for name in (*HARVEST_COLUMNS, "redirect_url"))
+_NOTED_MEANWHILE = "noted_meanwhile"
 
 
 class DownloadFolder(Output):
     """The state of all download runs since the last reset."""
 
-    def manifest(self) -> DataFrame:
-        return self.read("rows", _ROWS_SCHEMA)
+    def manifest(self, parts: list[str] | None = None) -> DataFrame:
+        return self.read("rows", _ROWS_SCHEMA, parts)
 
-    def payloads(self) -> DataFrame:
-        return self.read("payloads", "file_path string, content binary, bytes_saved bigint")
+    def payloads(self, parts: list[str] | None = None) -> DataFrame:
+        return self.read("payloads", "file_path string, content binary, bytes_saved bigint", parts)
 
     def adopt(self, manifest: DataFrame) -> None:
         """Take over the manifest of downloads made elsewhere, so that later runs resume from it."""
@@ -41,6 +50,46 @@ class DownloadFolder(Output):
         with self.publish("adopted") as part:
             note_rows(manifest, part)
 
+    def add(
+        self,
+        wanted: DataFrame,
+        state: State | None,
+        payloads: Payloads | None,
+        write_reports: Callable[[str], None],
+        label: str = "run",
+    ) -> str:
+        """Publish the manifest rows `wanted`, which the folder lacked in `state`, and return the URI of their part.
+
+        If other runs have published since, the part is written again with only what is still missing, as often as it
+        takes. If one of them has reset the folder, what `wanted` left out is gone, and the run is refused. Without a
+        `state`, the part is itself a reset. `write_reports` gets the URI of each part that is written.
+        """
+        began = state
+        with scratch_scope(), ExitStack() as drafts:
+            part = drafts.enter_context(self.draft(label))
+            rows = all_wanted = note_rows(wanted, part)
+            while True:
+                if payloads is not None:
+                    self._save_lacking_files(rows, state.parts if state else [], payloads, part)
+                write_reports(part)
+                if self.commit(part, replace=state is None, after=state):
+                    return part
+
+                state, part = self.state(), drafts.enter_context(self.draft(label))
+                if state.parts[: len(began.parts)] != began.parts:
+                    raise ConflictError(f"{self.uri} was reset during this download; run it again")
+                rows = note_rows(pending_captures(all_wanted, self.manifest(state.parts[len(began.parts) :])), part)
+                store(pending_captures(all_wanted.select(CAPTURE_KEY).distinct(), rows), f"{part}/{_NOTED_MEANWHILE}")
+
+    def _save_lacking_files(self, rows: DataFrame, earlier_parts: list[str], payloads: Payloads, part: str) -> None:
+        """Save the files that `rows` or the earlier parts name, and that none of these parts has."""
+        lacking = rows.unionByName(self.manifest(earlier_parts)).select("file_path").distinct()
+        if earlier_parts:
+            saved = self.payloads(earlier_parts).select("file_path")
+            lacking = materialize(skew_join(lacking, saved, "file_path", "left_anti"), "unsaved")
+        named = narrowed_payloads(payloads, lacking, lacking.count())
+        save_payloads(skew_join(named, lacking, "file_path", "left_semi"), part)
+
 
 def note_rows(rows: DataFrame, part: str) -> DataFrame:
     """Write a run's manifest in both forms and return the stored rows."""
@@ -55,50 +104,74 @@ def save_payloads(payloads: DataFrame, part: str) -> None:
 
 def download(
     seeds: DataFrame,
-    captures: DataFrame,
+    captures: Captures,
     folder: DownloadFolder,
     *,
     period: str = "day",
     reset: bool = False,
     earlier: DataFrame | None = None,
-    payloads: DataFrame | None = None,
+    payloads: Payloads | None = None,
     link_prefix: str = LINK_PREFIX,
     reports: Mapping[str, DataFrame] | None = None,
+    label: str = "run",
+    state: State | None = None,
 ) -> DataFrame:
     """Add to `folder` the captures that the links of `seeds` ask for, and return the new manifest rows.
 
     Captures that `folder` or the manifest `earlier` already notes are left out. `reset` ignores both and replaces the
     folder's state. If `payloads` is given, every file that the folder notes but lacks is copied from it, so a resumed
-    run ends like an unbroken one. `reports` are stored with the run.
+    run ends like an unbroken one. `reports` are stored with the run, whose part is named after `label`. `state` is that
+    of the folder when the run began, if that was before this call.
     """
     if earlier is not None:
         require_columns(earlier, "the earlier manifest", "url_origin", "capture_time")
     if payloads is not None:
         require_columns(payloads, "the payload table", "file_path", "content")
-    done = None if reset else with_earlier_rows(folder.manifest(), earlier)
+    state = None if reset else state or folder.state()
+    done = None if reset else with_earlier_rows(folder.manifest(state.parts), earlier)
     wanted = harvest(seeds, captures, period, done=done, link_prefix=link_prefix)
 
-    with scratch_scope(), folder.publish(replace=reset) as part:
-        rows = note_rows(wanted, part)
-        if payloads is not None:
-            lacking = rows.select("file_path").distinct() if reset or not folder.parts() else _unsaved(rows, folder)
-            named = narrowed_payloads(payloads, lacking, lacking.count())
-            save_payloads(skew_join(named, lacking, "file_path", "left_semi"), part)
+    def write_reports(part: str) -> None:
         for name, report in {"rejected_links": rejected_seeds(seeds, link_prefix), **(reports or {})}.items():
             report.write.parquet(f"{part}/{name}")
-    return rows
 
+    return folder.manifest([folder.add(wanted, state, payloads, write_reports, label)])
+
+
+def download_together(runs: Mapping[str, DataFrame], captures: Captures, folder: DownloadFolder, **options) -> DataFrame:
+    """Start a `download` for each label and seeds of `runs` at once, and return a row for each capture that they add.
+
+    It tells which run it was `noted_by`, that run's `publish_no` among them, its `noted_rows`, and the sorted labels
+    of all runs that it was `wanted_by`. The runs share nothing but what is stored in the folder.
+    """
+    spark, began = folder.spark, folder.state()
+
+    @inheritable_thread_target(spark)
+    def run(label: str) -> None:
+        download(runs[label], captures, DownloadFolder(spark, folder.uri), label=label, state=began, **options)
+
+    with ThreadPoolExecutor(len(runs)) as pool:
+        list(pool.map(run, runs))
+
+    def claims(label: str, part: str, number: int) -> DataFrame:
+        noted = folder.manifest([part]).select(*CAPTURE_KEY, F.lit(number).cast("bigint").alias("publish_no"))
+        missed = folder.read(_NOTED_MEANWHILE, "url_origin string, capture_time string", [part])
+        return noted.unionByName(missed, allowMissingColumns=True).withColumn("run", F.lit(label))
 
-def _unsaved(new_rows: DataFrame, folder: DownloadFolder) -> DataFrame:
-    """The paths that `new_rows` or the folder's manifest name, and for which the folder has no file."""
-    paths = new_rows.unionByName(folder.manifest()).select("file_path").distinct()
-    return materialize(skew_join(paths, folder.payloads().select("file_path"), "file_path", "left_anti"), "unsaved")
+    own = [(label, part) for label, part in folder.labelled_parts() if label in runs and part not in began.parts]
+    claimed = reduce(DataFrame.union, (claims(*published, number) for number, published in enumerate(own, 1)))
+    return claimed.groupBy(CAPTURE_KEY).agg(
+        F.sort_array(F.collect_set("run")).alias("wanted_by"),
+        F.count("publish_no").alias("noted_rows"),
+        F.min_by("run", "publish_no").alias("noted_by"),
+        F.min("publish_no").alias("publish_no"),
+    )
 
 
 @scratch_scope()
 def download_lists(
     list_files: DataFrame,
-    captures: DataFrame,
+    captures: Captures,
     folder: DownloadFolder,
     *,
     link_header: str = LINK_HEADER,

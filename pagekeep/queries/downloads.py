@@ -1,20 +1,26 @@
 """Downloads, and what the curators' lists would fetch."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagekeep.operators import seeds
 from pagekeep.operators.records import conversion_summary
 from pagekeep.operators.selection import HARVEST_COLUMNS, harvest, select_captures
 from pagekeep.plans import curation
 from pagekeep.plans.collection_runs import run_all
-from pagekeep.plans.download import DownloadFolder, download
+from pagekeep.plans.deliveries import deliver
+from pagekeep.plans.download import DownloadFolder, download, download_together
 from pagekeep.plans.list_checks import check_lists
+from pagekeep.plans.retries import download_retrying
 from pagekeep.queries.conversions import FALLBACK_DATE
 from pagekeep.reports import planning
 from pagekeep.scratch import scratch_output, scratch_path
 from pagekeep.sources.manifests import read_seeds
+from pagekeep.sources.stores import write_stores
 from pagekeep.sources.tables import TABLE_LINK_HEADER, TABLE_LINK_PREFIX, load, load_all
 
+_LIST_FORMAT = {"link_header": TABLE_LINK_HEADER, "link_prefix": TABLE_LINK_PREFIX}
+
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seeds.requests_of(load(spark, tables_dir, "curated_urls"), link_prefix=TABLE_LINK_PREFIX)
@@ -69,6 +75,28 @@ def download_week_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return folder.manifest().select(HARVEST_COLUMNS)
 
 
+def download_with_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Download from an archive that fails at times, and show how each address fared in at most three tries."""
+    tables = load_all(spark, tables_dir, "curated_urls", "captures", "payloads", "remote_faults")
+    return download_retrying(*tables, DownloadFolder(spark, scratch_path(spark, "download")), **_LIST_FORMAT)
+
+
+def concurrent_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Download the curated and the delivered links into one folder at once, and show which run noted each capture."""
+    curated, lists, captures = load_all(spark, tables_dir, "curated_urls", "list_files", "captures")
+    folder = DownloadFolder(spark, scratch_path(spark, "download"))
+    folder.adopt(load(spark, tables_dir, "manifests"))
+    runs = {"curated": curated, "delivered": read_seeds(lists, TABLE_LINK_HEADER)}
+    noted = download_together(runs, captures, folder, link_prefix=TABLE_LINK_PREFIX)
+    return noted.withColumn("wanted_by", F.expr("IF(size(wanted_by) = 1, wanted_by[0], 'both')"))
+
+
+def serve_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the index and the files for lookups, answer each delivered list from them, and show what it has got."""
+    stores = write_stores(*load_all(spark, tables_dir, "captures", "payloads"), scratch_path(spark, "stores"))
+    return deliver(load(spark, tables_dir, "list_files"), *stores, scratch_output(spark, "deliveries"), **_LIST_FORMAT)
+
+
 def run_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every collection in its own mode, and report what each downloaded and wrote, or why it was refused."""
     tables = load_all(spark, tables_dir, "collections", "curated_urls", "captures", "manifests", "payloads")

@@ -1,14 +1,5 @@
-WITH listed AS (
-    SELECT regexp_extract(
-        cells['Archive_Link'], '^https://web[.]archive[.]example/web/([0-9]{14})[0-9]*/(.*)', ['t', 'url']
-    ) AS link
-    FROM csv_rows
-    WHERE kind = 'list'
-), asked AS (
-    SELECT $moment(link.t) AS moment, $host(link.url) AS host, $path(link.url) AS path FROM listed
-)
 SELECT DISTINCT url_origin, capture_time, url_archive, response, file_path, octet_length(content) AS bytes_saved
-FROM asked r
+FROM listed_requests r
 JOIN sound_captures c
   ON c.host = r.host AND starts_with(c.path, r.path) AND abs(date_diff('second', r.moment, c.moment)) <= 86400
 LEFT JOIN payloads USING (file_path)

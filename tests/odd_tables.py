@@ -83,6 +83,10 @@ class _Maker(random.Random):
         """The same capture with other answers."""
         return {**self.capture(contents), "url_origin": row["url_origin"], "capture_time": row["capture_time"]}
 
+    def faults(self, address):
+        tries = self.choices([-1, 0, 1, 1, 1, 2, 2, 3, 3, 4, 2**40], k=self.choice([0, 0, 1, 4, 9]))
+        return [(address, try_no, self.choice([None, 403, 429, 503])) for try_no in tries]
+
     def csv(self, columns, rows, separator):
         def cell(value):
             needs_quotes = any(mark in (value or "") for mark in f'{separator}\r\n"') or self.random() < 0.1
@@ -153,6 +157,8 @@ def build(seed: int) -> dict[str, list]:
         whole[3] + b"\0\0",
         whole[4] + plain.warc_member({"WARC-Target-URI": "broken\r\nline"}, b""),
     ]
+    addresses = [f"{plain.LINK_PREFIX}{row['capture_time']}id_/{row['url_origin']}" for row in plain.sound(captures)]
+    addresses += [*plain.requests(curated), "asked for by nobody"]
     spare = {"spare/named": b"kept", "spare/unnamed": b"orphan"}
     return {
         "collections": [
@@ -177,4 +183,5 @@ def build(seed: int) -> dict[str, list]:
             for day in range(90)
         ],
         "warc_files": [(f"_old/{number}.warc.gz", content) for number, content in enumerate(whole + damaged)],
+        "remote_faults": [fault for address in addresses for fault in make.faults(address)],
     }

@@ -73,6 +73,24 @@ def final_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def scan_metrics(result, column: str) -> Counter:
+    """Run `result`, and add up the `numFiles` and `numOutputRows` of its file scans that read `column`."""
+    result = result.select("*")
+    result.collect()
+    totals, waiting = Counter(), [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        kind, children = node.getClass().getSimpleName(), node.children()
+        waiting += [children.apply(at) for at in range(children.size())]
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        elif kind == "FileSourceScanExec" and column in node.requiredSchema().fieldNames():
+            totals.update({name: node.metrics().apply(name).value() for name in ("numFiles", "numOutputRows")})
+    return totals
+
+
 def shuffled_columns(result) -> set[str]:
     """The names of all columns that the plan of `result` sends through a shuffle."""
     plan = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
