@@ -28,7 +28,8 @@ from pagekeep.scratch import materialize, materialize_measured, scratch_scope, s
 from pagekeep.sources.manifests import write_manifest
 from pagekeep.sources.outputs import Output
 from pagekeep.sources.warc_reader import damage_of, header_value, records_of, responses_of, scan_warc
-from pagekeep.sources.warc_writer import LOG, Archive, archive_output, frame_records, write_part
+from pagekeep.sources.warc_sink import LOG
+from pagekeep.sources.warc_writer import Archive, archive_output, frame_records, write_part
 
 DAMAGED_FILES = "damaged_files"
 
@@ -37,7 +38,7 @@ _IDENTITY = ["target_uri", "warc_date"]
 
 
 @contextmanager
-def _scanned_once(scan: DataFrame, part: str, *columns: Column | str) -> Iterator[DataFrame]:
+def scanned_once(scan: DataFrame, part: str, *columns: Column | str) -> Iterator[DataFrame]:
     """Keep `columns` of a scan, so that the files are inflated only once, and report the damaged ones in `part`."""
     with temporary(scan.select(*_PLACE, *columns), "archive-scan") as scanned:
         damage_of(scanned).write.parquet(f"{part}/{DAMAGED_FILES}")
@@ -47,7 +48,7 @@ def _scanned_once(scan: DataFrame, part: str, *columns: Column | str) -> Iterato
 def build_index(files: DataFrame, output: Output) -> DataFrame:
     """Publish and return `index`: the URL, date, status and place of every record, sorted by page and date."""
     described = (*_IDENTITY, page_of("target_uri").alias("page"), "status", "content_type")
-    with output.publish(replace=True) as part, _scanned_once(scan_warc(files), part, *described) as scanned:
+    with output.publish(replace=True) as part, scanned_once(scan_warc(files), part, *described) as scanned:
         # With the place as the last sort key, the many records of one page and date can be split over tasks.
         return store(records_of(scanned).orderBy("page", "warc_date", "file_name", "record_offset"), f"{part}/index")
 
@@ -88,7 +89,7 @@ def merge(files: DataFrame, output_dir: str, name: str) -> Archive:
     """
     identity = [*(empty_if_null(column).alias(column) for column in _IDENTITY), sha256("body").alias("body_sha256")]
     output, scan = archive_output(files.sparkSession, output_dir, name), scan_warc(files, bodies=True, members=True)
-    with output.publish(replace=True) as part, _scanned_once(scan, part, *identity, "member") as scanned:
+    with output.publish(replace=True) as part, scanned_once(scan, part, *identity, "member") as scanned:
         kept = (
             responses_of(scanned)
             .groupBy(*_IDENTITY, "body_sha256")
@@ -117,7 +118,7 @@ def unpack(files: DataFrame, output: Output) -> DataFrame:
         F.col("body").alias("content"),
     )
     scan = scan_warc(files, bodies=True).withColumn("body_sha256", sha256("body"))
-    with output.publish(replace=True) as part, _scanned_once(scan, part, *described) as scanned:
+    with output.publish(replace=True) as part, scanned_once(scan, part, *described) as scanned:
         responses = responses_of(scanned)
         responses.select("file_path", "content").dropDuplicates(["file_path"]).write.parquet(f"{part}/payloads")
         manifest = store(responses.drop("record_bytes", "warc_type", "content"), f"{part}/rows")
@@ -135,7 +136,7 @@ def extend(manifest: DataFrame, payloads: DataFrame, files: DataFrame, output_di
     rows = with_record_identity(sound_rows(manifest).select(RECORD_SOURCE_COLUMNS))
     own = output.read(LOG, "target_uri string, warc_date string, file_name string").where("file_name IS NOT NULL")
     bare_uri = stripped("target_uri").alias("bare_uri")
-    with scratch_scope(), output.publish() as part, _scanned_once(scan_warc(files), part, *_IDENTITY) as scanned:
+    with scratch_scope(), output.publish() as part, scanned_once(scan_warc(files), part, *_IDENTITY) as scanned:
         held = responses_of(scanned).select(bare_uri, "warc_date").union(own.select(bare_uri, "warc_date")).distinct()
         missing = skew_join(rows.select("*", bare_uri), held, held.columns, "left_anti").distinct()
         missing, measured = materialize_measured(missing, "unarchived", n=F.count("*"))

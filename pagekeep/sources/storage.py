@@ -12,6 +12,8 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
+from functools import cached_property
+from itertools import accumulate
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -94,11 +96,15 @@ class SparkFolder:
     def join_files(self, name: str, source: "SparkFolder", sizes: Mapping[str, int]) -> None:
         """Make the file `name` of the files of `source` with these `sizes`, which the running job gives up for that.
 
-        Within HDFS their blocks are concatenated and no byte is copied. Elsewhere they are streamed into the file.
+        On mounted storage, tasks copy them into their places side by side. Within HDFS their blocks are concatenated
+        and no byte is copied. Other storage takes a file only as one stream, which the session has to write itself.
         """
         paths = [self._new_path(source._path, piece) for piece in sizes]
         with self._drafted(name) as draft:
-            if paths and self.uri.startswith("hdfs:") and self._system.equals(source._system):
+            if self.uri.startswith("file:"):
+                self._system.create(draft, False).close()
+                _copy_side_by_side(self._spark, Folder(source.uri), sizes, draft.toUri().getPath())
+            elif paths and self.uri.startswith("hdfs:") and self._system.equals(source._system):
                 if others := paths[1:]:
                     self._system.concat(paths[0], self._java_array(self._new_path, others))
                 self._system.mkdirs(self._path)
@@ -144,6 +150,22 @@ class SparkFolder:
         return array
 
 
+def _copy_side_by_side(spark: SparkSession, source: "Folder", sizes: Mapping[str, int], path: str) -> None:
+    """Write the files of `source` one behind the other into the file `path`. A repeated task writes the same bytes."""
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with open(path, "r+b") as joined:
+            for batch in batches:
+                for name, end in zip(*batch.to_pydict().values()):
+                    joined.seek(end - source.size(name))
+                    joined.writelines(source.pieces(name))
+                yield batch
+
+    places = pa.table([list(sizes), list(accumulate(sizes.values()))], pa.schema({"name": "string", "end": "int64"}))
+    dealt = spark.createDataFrame(places).repartition(max(len(sizes), 1))
+    dealt.mapInArrow(copy, dealt.schema).write.format("noop").mode("append").save()
+
+
 def _draft_beside(name: str) -> str:
     return posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}.draft")
 
@@ -154,11 +176,11 @@ def qualify(spark: SparkSession, path: str) -> str:
 
 
 class Folder:
-    """The files under one absolute URI, by their relative names. Names are taken literally, never as patterns."""
+    """The files under an absolute path or URI, by their relative names, which are never taken as patterns."""
 
     def __init__(self, uri: str):
         self.uri = uri
-        scheme, _, rest = uri.partition(":")
+        scheme, _, rest = (f"file:{uri}" if uri.startswith("/") else uri).partition(":")
         if scheme == "file":
             self._system, self.path = fs.LocalFileSystem(), "/" + rest.strip("/")
         else:
@@ -170,13 +192,30 @@ class Folder:
         """A task gets the URI and connects for itself, with its own credentials."""
         return Folder, (self.uri,)
 
+    @property
+    def is_object_store(self) -> bool:
+        """Whether the storage has no real folders, and renames by copying."""
+        return self._system.type_name not in ("local", "hdfs")
+
     def entries(self, subfolder: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
-        """The name and size of each file and, unless `recursive`, the name of each folder. What is absent has none."""
+        """The name and size of each file and, unless `recursive`, the name of each folder. What is absent has none.
+
+        Mounted storage is listed page by page, without following links to folders. Arrow lists any other at once.
+        """
+        if self._system.type_name == "local":
+            yield from self._mounted_entries(subfolder, recursive)
+            return
         selector = fs.FileSelector(self._at(subfolder), allow_not_found=True, recursive=recursive)
         for info in self._system.get_file_info(selector):
             if info.is_file or not recursive and info.type == fs.FileType.Directory:
                 yield info.path[len(self.path) :].lstrip("/"), info.size
 
+    def encloses(self, name: str) -> bool:
+        """False if a symbolic link leads `name` out of the folder."""
+        if self._system.type_name != "local" or "\0" in name:
+            return True
+        return f"{os.path.realpath(self._at(name))}/".startswith(self._real_prefix)
+
     def size(self, name: str) -> int | None:
         """None if there is no regular file, or the storage can't have one of that name."""
         if "\0" in name:
@@ -196,6 +235,11 @@ class Folder:
         with self._system.open_input_file(self._at(name)) as stream:
             return stream.read()
 
+    def pieces(self, name: str, piece_bytes: int = 1 << 20) -> Iterator[bytes]:
+        with self._system.open_input_file(self._at(name)) as stream:
+            while piece := stream.read(piece_bytes):
+                yield piece
+
     def create(self, name: str) -> pa.NativeFile:
         """Open a new file for writing. The bytes are stored as given, whatever the extension."""
         self._make_parent(name)
@@ -212,8 +256,26 @@ class Folder:
         self._make_parent(name)
         self._system.move(self._at(draft), self._at(name))
 
+    def discard(self, name: str) -> None:
+        """Remove, as far as possible, a file or subfolder that the running job has made and no longer needs."""
+        with suppress(OSError):
+            (self._system.delete_dir if self.size(name) is None else self._system.delete_file)(self._at(name))
+
+    @cached_property
+    def _real_prefix(self) -> str:
+        return os.path.join(os.path.realpath(self.path), "")
+
+    def _mounted_entries(self, subfolder: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
+        with suppress(FileNotFoundError), os.scandir(self._at(subfolder)) as listing:
+            for entry in listing:
+                name = posixpath.join(subfolder, entry.name)
+                if entry.is_dir(follow_symlinks=False):
+                    yield from self._mounted_entries(name, recursive) if recursive else [(name, None)]
+                elif (size := self.size(name)) is not None:
+                    yield name, size
+
     def _make_parent(self, name: str) -> None:
-        if self._system.type_name in ("local", "hdfs"):
+        if not self.is_object_store:
             self._system.create_dir(posixpath.dirname(self._at(name)))
 
     def _at(self, name: str) -> str:

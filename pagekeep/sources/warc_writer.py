@@ -1,49 +1,37 @@
 """Write records as `.warc.gz` files (WARC 1.0, ISO 28500), from all tasks at once.
 
-Spark expressions frame and digest the records. Python only compresses each into a gzip member and appends it to the
-task's file. Beside the files lies a *log*, a Parquet table with a row for every input row that tells where its record
-is. The log serves as the archive's index and as the report of the rows that gave no record.
-
-Files get their `.warc.gz` names only after every task has succeeded, so a run that is killed while it writes, or a
-task attempt that is lost, leaves nothing that looks like an archive.
+Spark expressions frame and digest the records. The `warc` format (see `warc_sink`) only compresses each into a gzip
+member and appends it to the task's file. Beside the files lies a *log*, a Parquet table with a row for every input row
+that tells where its record is. The log serves as the archive's index and as the report of the rows that gave no record.
 """
 
 import itertools
 import json
 import logging
-import uuid
 import zlib
 from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager, nullcontext
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from pagekeep.functions.digests import warc_digest
-from pagekeep.scratch import scratch_path, store, temporary
+from pagekeep.scratch import scratch_path, temporary
+from pagekeep.sources import warc_sink
 from pagekeep.sources.files import TASK_BYTES, tasks_for
 from pagekeep.sources.outputs import FILE_LIST, Output
 from pagekeep.sources.storage import Folder, SparkFolder, qualify
 from pagekeep.sources.tables import require_columns
 from pagekeep.sources.warc_reader import GZIP_WINDOW, scan_warc
+from pagekeep.sources.warc_sink import DEFAULT_FILE_BYTES, LOG, SUFFIX
 
 logger = logging.getLogger(__name__)
 
-# The file size that the WARC standard recommends.
-DEFAULT_FILE_BYTES = 1_000_000_000
-SUFFIX = ".warc.gz"
-LOG = "log"
-
-_UNFINISHED = "_unfinished"
 _ISO_FORMAT = "%Y-%m-%dT%H:%M:%SZ"
 _OPTIONAL_COLUMNS = ("redirect_to", "refers_to_uri", "refers_to_date", "refers_to_sha1")
-_PLACE = pa.schema({"file_name": pa.string(), "record_offset": pa.int64(), "record_bytes": pa.int64()})
 
 # The two heads of a record, each ending in an empty line. A header whose value is null is left out.
 _HTTP_HEAD = r"""
@@ -53,7 +41,7 @@ _HTTP_HEAD = r"""
         'Location: ' || redirect_to,
         '\r\n')
 """
-_WARC_HEAD = r"""
+_WARC_OPENING = r"""
     concat_ws('\r\n',
         'WARC/1.0',
         'WARC-Type: ' || nvl2(refers_to_uri, 'revisit', 'response'),
@@ -62,7 +50,11 @@ _WARC_HEAD = r"""
         'WARC-Date: ' || warc_date,
         nvl2(refers_to_uri, 'WARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest', NULL),
         'WARC-Refers-To-Target-URI: ' || refers_to_uri,
-        'WARC-Refers-To-Date: ' || refers_to_date,
+        'WARC-Refers-To-Date: ' || refers_to_date)
+"""
+_WARC_HEAD = rf"""
+    concat_ws('\r\n',
+        {_WARC_OPENING},
         'WARC-Payload-Digest: ' || body_digest,
         'WARC-Block-Digest: ' || block_digest,
         'Content-Type: application/http; msgtype=response',
@@ -126,14 +118,14 @@ def frame_records(records: DataFrame, fallback_date: str | None = None) -> DataF
 
     A row with a `refers_to_uri`, `refers_to_date` and `refers_to_sha1` becomes a revisit of that response.
     `redirect_to` becomes the Location header. A null `warc_date` becomes `fallback_date`, by default the present,
-    and `has_fallback_date` says so.
+    and `has_fallback_date` says so. A row with a `large_file` gets only the heads, and its body is streamed later.
     """
     require_columns(records, "the record table", "target_uri", "warc_date", "status_line", "content_type", "body")
     fallback_date = settle_fallback_date(fallback_date)
 
-    absent = {name: F.lit(None).cast("string") for name in _OPTIONAL_COLUMNS if name not in records.columns}
+    absent = _absent_options(records)
     dated = {"warc_date": F.coalesce("warc_date", F.lit(fallback_date)), "has_fallback_date": F.isnull("warc_date")}
-    return (
+    framed = (
         records.withColumns(absent | dated)
         .selectExpr("*", f"concat(binary({_HTTP_HEAD}), body) AS block")
         .selectExpr("*", "coalesce(refers_to_sha1, sha1(body)) AS body_digest", "sha1(block) AS block_digest")
@@ -141,45 +133,20 @@ def frame_records(records: DataFrame, fallback_date: str | None = None) -> DataF
         .selectExpr("*", f"concat(binary({_WARC_HEAD}), block, X'0D0A0D0A') AS record")
         .drop("body", "block", "body_digest", "block_digest", *absent)
     )
+    if "large_file" not in records.columns:
+        return framed
+    return with_streaming_heads(framed).withColumn("record", F.nvl2("large_file", "opening", "record")).drop("opening")
 
 
-def _members_of(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, list[bytes | None]]:
-    """Split a batch into its descriptive columns and its gzip members, compressing records that aren't yet."""
-    if "member" in batch.schema.names:
-        return batch.drop_columns("member"), batch["member"].to_pylist()
-    records = batch["record"].to_pylist()
-    return batch.drop_columns("record"), [record and zlib.compress(record, wbits=GZIP_WINDOW) for record in records]
-
-
-def _draft_name(file_name: str) -> str:
-    """Where a file lies until the run has succeeded. The last three pieces of its name make it unique."""
-    unique = "-".join(file_name.removesuffix(SUFFIX).rsplit("-", 3)[1:])
-    return f"{file_name.partition('/')[0]}/{_UNFINISHED}/{unique}.open"
-
+def with_streaming_heads(records: DataFrame) -> DataFrame:
+    """Add what is known of each record's heads without its body: the `opening` of the first, and the `http_head`."""
+    absent = _absent_options(records)
+    heads = (rf"binary({_WARC_OPENING} || '\r\n') AS opening", f"binary({_HTTP_HEAD}) AS http_head")
+    return records.withColumns(absent).selectExpr("*", *heads).drop(*absent)
 
-class _TaskFiles:
-    """The files of one task attempt. Their names are its own, so a retried or duplicated task can't mix into them."""
 
-    def __init__(self, folder: Folder, part: str, max_file_bytes: int):
-        self._folder, self._part, self._max_file_bytes = folder, part, max_file_bytes
-        self._attempt = f"{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex[:8]}"
-        self._numbers = itertools.count()
-        self._stream = self._stem = self._name = None
-        self._size = 0
-
-    def append(self, stem: str, member: bytes) -> tuple[str, int, int]:
-        if stem != self._stem or self._size + len(member) > self._max_file_bytes:
-            self.close()
-            self._stem, self._size = stem, 0
-            self._name = f"{self._part}/{stem}-{self._attempt}-{next(self._numbers):03d}{SUFFIX}"
-            self._stream = self._folder.create(_draft_name(self._name))
-        self._stream.write(member)
-        self._size += len(member)
-        return self._name, self._size - len(member), len(member)
-
-    def close(self) -> None:
-        if self._stream is not None:
-            self._stream.close()
+def _absent_options(records: DataFrame) -> dict[str, Column]:
+    return {name: F.lit(None).cast("string") for name in _OPTIONAL_COLUMNS if name not in records.columns}
 
 
 def write_part(
@@ -204,60 +171,31 @@ def _write_files(
     framed: DataFrame, part: str, stem: Column, counts: Sequence[Column], max_file_bytes: int
 ) -> tuple[DataFrame, dict[str, int]]:
     """The log, and the size of each file by its name there."""
-    root, _, part_name = part.rpartition("/")
-    folder = Folder(root)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with closing(_TaskFiles(folder, part_name, max_file_bytes)) as files:
-            for batch in batches:
-                described, members = _members_of(batch.drop_columns("stem"))
-                places = [
-                    files.append(name, member) if member else (None, None, None)
-                    for name, member in zip(batch["stem"].to_pylist(), members)
-                ]
-                for position, field in enumerate(_PLACE):
-                    values = pa.array([place[position] for place in places], field.type)
-                    described = described.append_column(field, values)
-                yield described
-
-    framed = framed.withColumn("stem", stem).drop(*_PLACE.names)
-    schema = StructType([*framed.drop("record", "member", "stem").schema, *from_arrow_schema(_PLACE)])
-    summary = Observation()
-    written = framed.mapInArrow(write, schema)
-    log = store(written.observe(summary, *counts, F.count("file_name").alias("records")), f"{part}/{LOG}")
-    sizes = _name_files(log, folder)
-    SparkFolder(log.sparkSession, part).discard(_UNFINISHED)
-    Folder(part).write("summary.json", [json.dumps(summary.get).encode()])
+    spark, folder, summary = framed.sparkSession, Folder(part), Observation()
+    is_record = F.coalesce(*(name for name in ("record", "member") if name in framed.columns)).isNotNull()
+    is_whole = F.col("following") == 0 if "following" in framed.columns else F.lit(True)
+    rows = framed.withColumn("stem", stem).observe(summary, *counts, F.count_if(is_record & is_whole).alias("records"))
+    warc_sink.register(spark)
+    options = {"prefix": f"{part.rpartition('/')[2]}/", "max_file_bytes": max_file_bytes}
+    rows.write.format("warc").options(**options).mode("append").save(part)
+    folder.write("summary.json", [json.dumps(summary.get).encode()])
     logger.info("wrote %s: %s", part, summary.get)
-    return log, sizes
-
-
-def _name_files(log: DataFrame, folder: Folder) -> dict[str, int]:
-    """Give the logged files their names. Spark commits the log rows of one attempt per task, so no other gets one."""
-
-    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = batch["file_name"].to_pylist()
-            for name in names:
-                if folder.size(name) is None:
-                    folder.rename(_draft_name(name), name)
-            yield batch.append_column("size", pa.array(map(folder.size, names), pa.int64()))
-
-    files = log.where("record_offset = 0").select("file_name")
-    return dict(sorted(files.mapInArrow(rename, "file_name string, size bigint").collect()))
+    log = spark.read.schema(warc_sink.log_schema(rows.schema)).parquet(f"{part}/{LOG}")
+    return log, json.loads(folder.read(warc_sink.FILE_SIZES))
 
 
 @contextmanager
 def _well_filled(framed: DataFrame, max_file_bytes: int) -> Iterator[DataFrame]:
     """Compress first and then give every task at least a file's worth, so that few files come out small."""
 
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for described, members in map(_members_of, batches):
-            yield described.append_column("member", pa.array(members, pa.binary()))
+    @F.arrow_udf("binary")
+    def compressed(records: pa.Array) -> pa.Array:
+        return pa.array([own and zlib.compress(own, wbits=GZIP_WINDOW) for own in records.to_pylist()], pa.binary())
 
-    schema = StructType(framed.drop("record", "member").schema.fields).add("member", "binary")
-    measured = framed.mapInArrow(compress, schema).selectExpr("*", "length(member) AS record_bytes")
-    with temporary(measured, "members") as members:
+    is_streamed = F.isnotnull("large_file") if "large_file" in framed.columns else F.lit(False)
+    held, streamed = (F.when(condition, F.col("record")) for condition in (~is_streamed, is_streamed))
+    measured = framed.withColumns({"member": compressed(held), "record": streamed})
+    with temporary(measured.selectExpr("*", "length(member) AS record_bytes"), "members") as members:
         size = members.agg(F.sum("record_bytes")).first()[0] or 0
         yield members.coalesce(max(1, size // max_file_bytes))
 
@@ -293,8 +231,8 @@ def write_warc(
     """Publish `records` (see `frame_records`) as the archive `name`, replacing an older one once this one is whole.
 
     The archive is the folder `output_dir/name`. With `max_file_bytes`, only a file of one record exceeds that size,
-    and the files are on average at least a quarter full. With `single_file` it is `output_dir/name.warc.gz`. HDFS
-    joins that from the tasks' shards without copying; on other storage it is written as one stream, which takes time.
+    and the files are on average at least a quarter full. With `single_file` it is `output_dir/name.warc.gz`, joined
+    from the tasks' shards (see `SparkFolder.join_files`).
     """
     spark = records.sparkSession
     check_name(name)

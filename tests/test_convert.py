@@ -13,8 +13,9 @@ from pagekeep.operators.records import build_records
 from pagekeep.plans.convert import convert, convert_by_category, convert_deduplicated, convert_files
 from pagekeep.plans.resumable import convert_in_slices
 from pagekeep.queries.conversions import conversion_preview, convert_size_limited
+from pagekeep.sources import warc_sink
 from pagekeep.sources.tables import load_all
-from pagekeep.sources.warc_writer import open_archive, write_warc
+from pagekeep.sources.warc_writer import frame_records, open_archive, write_warc
 from tests import plain
 from tests.support import bag, dicts, frame, local, settings
 
@@ -127,6 +128,26 @@ def test_a_lost_task_leaves_no_record_twice_and_never_a_file_that_looks_finished
     assert sorted(int(r.headers["warc-target-uri"]) for r in plain.read_warc_folder(tmp_path)) == list(range(2_000))
 
 
+def test_sparks_own_writer_appends_records_and_a_failed_write_leaves_nothing(spark, inputs, tmp_path):
+    def append(rows) -> None:
+        rows.write.format("warc").option("stem", "kids").mode("append").save(str(tmp_path))
+
+    warc_sink.register(spark)
+    framed = frame_records(build_records(*inputs), FALLBACK)
+    append(framed.where("status <=> '200'"))
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(PySparkException):
+        append(framed.coalesce(1).withColumn("stem", F.lit("kids")).withColumn("record", F.lit(1)))
+    assert sorted(tmp_path.rglob("*")) == before
+
+    append(framed.where("NOT status <=> '200'"))
+    assert_holds_the_cases(plain.read_warc_folder(tmp_path))
+    sizes = {file.name: file.stat().st_size for file in tmp_path.glob("kids-*.warc.gz")}
+    assert json.loads((tmp_path / "files.json").read_text()) == sizes
+    logged = spark.read.parquet(str(tmp_path / "log")).groupBy("file_name").sum("record_bytes")
+    assert dict(logged.collect()) == sizes | {None: None}
+
+
 def test_reading_back_a_damaged_archive_is_an_error(inputs, tmp_path):
     archive = convert(*inputs, tmp_path, "all").archive
     file = next(tmp_path.rglob("*.warc.gz"))
