@@ -133,24 +133,42 @@ def _shared_out(files: DataFrame, separator: str, split_bytes: int) -> DataFrame
 
 
 def read_csv(
-    files: DataFrame, columns: Mapping[str, str], separator: str = ",", split_bytes: int = PIECE_BYTES
+    files: DataFrame,
+    columns: Mapping[str, str],
+    separator: str = ",",
+    split_bytes: int = PIECE_BYTES,
+    others: str | None = None,
 ) -> DataFrame:
     """One row per data row of a file table: `file_name`, and for each header in `columns` the column it maps to.
 
-    Empty cells, absent cells and absent columns are null. Of equal headers the first counts.
+    Empty cells, absent cells and absent columns are null. Of equal headers the first counts. `others` names a further
+    column, with a map from each other header to its cell unless that is empty; it is null for files without any.
     """
-    places = F.transform(F.lit(list(columns)), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    headers = F.lit(list(columns))
+    places = F.transform(headers, lambda name: (F.array_position("header", name) - 1).cast("int"))
     # Each value is unquoted on its own, as a function over the array of cells would keep Spark from compiling the step.
     values = (_unquoted(F.expr(f"get(cells, places[{at}])")) for at in range(len(columns)))
-    return (
-        _with_header(_pieces(files, separator, split_bytes), separator)
-        .select("file_name", places.alias("places"), "rows")
-        .selectExpr("file_name", "places", "posexplode_outer(rows) AS (number, row)")
+    pieces = _with_header(_pieces(files, separator, split_bytes), separator)
+    maps = F.transform("rows", lambda row, number: F.when(number > 0, _other_cells(_cells(row, separator), headers)))
+    has_others = F.lit(bool(others)) & (F.size(F.array_except("header", headers)) > 0)
+    maps = F.when(has_others, maps).otherwise(F.array())
+    rows = (
+        pieces.select("file_name", places.alias("places"), "rows", maps.alias("maps"))
+        .selectExpr("file_name", "places", "posexplode_outer(arrays_zip(rows, maps)) AS (number, own)")
         .where("number > 0")
-        .select("file_name", "places", _cells(F.col("row"), separator).alias("cells"))
-        .select("file_name", *(F.nullif(value, F.lit("")) for value in values))
-        .toDF("file_name", *columns.values())
+        .select("file_name", "places", _cells(F.col("own.rows"), separator).alias("cells"), "own.maps")
     )
+    named = (F.nullif(value, F.lit("")).alias(name) for value, name in zip(values, columns.values()))
+    return rows.select("file_name", *named, *([F.col("maps").alias(others)] if others else []))
+
+
+def _other_cells(cells: Column, usual_headers: Column) -> Column:
+    def entry(cell: Column, at: Column) -> Column:
+        name = F.get("header", at)
+        counts = (cell != "") & ~F.array_contains(usual_headers, name) & (F.array_position("header", name) == at + 1)
+        return F.when(counts, F.struct(name, _unquoted(cell)))
+
+    return F.map_filter(F.map_from_entries(F.array_compact(F.transform(cells, entry))), lambda _, value: value != "")
 
 
 def read_headers(files: DataFrame, separator: str = ",") -> DataFrame:

@@ -1,15 +1,15 @@
 """Manifests, the comma CSV files in which downloads note their captures, and the curators' semicolon CSV lists."""
 
 import posixpath
-import re
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagekeep.scratch import materialize_measured
 from pagekeep.sources.csv_files import read_csv, read_headers, write_csv
 from pagekeep.sources.files import list_folder, single_file
+from pagekeep.sources.sparse_csv import write_sparse_csv
 from pagekeep.sources.storage import Folder, qualify
 
 # The headers of a manifest file, and the names of those columns in tables.
@@ -56,9 +56,12 @@ def read_seeds(files: DataFrame, link_header: str = LINK_HEADER) -> DataFrame:
     return cells.select("file_name", *(F.col(columns[header]).alias(column) for column, header in headers.items()))
 
 
-def write_seeds(seeds: DataFrame, path: str, link_header: str = LINK_HEADER) -> None:
+def write_seeds(
+    seeds: DataFrame, path: str, link_header: str = LINK_HEADER, partition_by: tuple[str, ...] = ()
+) -> None:
     """Write a new folder of list files that `read_seeds` reads."""
-    write_csv(seeds.withColumnsRenamed(LIST_HEADERS | {"archive_link": link_header}), path, LIST_SEPARATOR)
+    with_headers = seeds.withColumnsRenamed(LIST_HEADERS | {"archive_link": link_header})
+    write_csv(with_headers, path, LIST_SEPARATOR, partition_by)
 
 
 def read_manifest(files: DataFrame) -> DataFrame:
@@ -73,57 +76,57 @@ def write_manifest(manifest: DataFrame, path: str, partition_by: tuple[str, ...]
 
 @dataclass(frozen=True)
 class CombinedManifest:
-    """The rows of many manifest files, the number of those files, and the column of `rows` for each exact header."""
+    """The `rows` of so many manifest `files`, with `file_name` and the usual columns.
+
+    If all columns were kept, the rows have the others as one map, `other_cells`, and `other_headers` has each `header`.
+    """
 
     rows: DataFrame
     files: int
-    columns: dict[str, str]
+    other_headers: DataFrame | None = None
+    source_header: str = "file_name"
 
     def column(self, header: str) -> Column:
         """The values under exactly this header; null if no file has it."""
-        return F.col(self.columns[header]) if header in self.columns else F.lit(None).cast("string")
+        if header in MANIFEST_COLUMNS:
+            return F.col(MANIFEST_COLUMNS[header])
+        return F.try_element_at("other_cells", F.lit(header)) if self.other_headers else F.lit(None).cast("string")
 
     def write(self, path: str) -> None:
         """Write a new folder of CSV files with the original headers, after a column that names each row's file."""
-        source = next(name for number in count() if (name := "file_name" + "_" * number) not in self.columns)
-        write_csv(self.rows.toDF(source, *self.columns), path)
+        rows = self.rows.withColumnsRenamed(MANIFEST_HEADERS | {"file_name": self.source_header})
+        if self.other_headers is None:
+            write_csv(rows, path)
+        else:
+            write_sparse_csv(rows, "other_cells", self.other_headers, path)
 
 
 def combine_manifests(files: DataFrame, *, every_column: bool = True) -> CombinedManifest:
     """Stack the `*.csv` files of a file table by column name, keeping repeats.
 
-    The result has every column that any file has, or just the usual six. Those can be read however many different
-    headers there are, as when files have lost theirs and start with data.
+    The result has every column that any file has, or just the usual six. Its plan is the same however many different
+    headers there are, as when thousands of files have lost theirs and start with data.
     """
     files = csv_files_in(files)
     if every_column:
         # The null that is appended to every header counts the files, empty ones too.
-        names = read_headers(files).selectExpr("explode(array_append(header, string(NULL))) AS name")
-        counts = dict(names.groupBy("name").count().collect())
+        names = read_headers(files).selectExpr("explode(array_append(header, string(NULL))) AS header")
+        headers, found = materialize_measured(
+            names.groupBy("header").count(),
+            "headers",
+            files=F.expr("max(IF(header IS NULL, count, NULL))"),
+            free_name=F.expr(r"nvl(max(regexp_substr(header, '^file_name_*\\z')) || '_', 'file_name')"),
+        )
+        rows = read_csv(files, MANIFEST_COLUMNS, others="other_cells")
+        other_headers = headers.where(~F.col("header").isin(*MANIFEST_COLUMNS)).select("header")
+        combined = CombinedManifest(rows, found["files"], other_headers, found["free_name"])
     else:
-        counts = {None: files.count()}
-    if not (file_count := counts.pop(None, 0)):
+        combined = CombinedManifest(read_csv(files, MANIFEST_COLUMNS), files.count())
+    if not combined.files:
         raise ValueError("there are no CSV files to combine")
-    columns = _column_names(sorted(counts))
-    return CombinedManifest(read_csv(files, columns), file_count, columns)
+    return combined
 
 
 def manifest_stats(combined: CombinedManifest) -> DataFrame:
     """One row: how many files were combined and how many rows they have."""
     return combined.rows.agg(F.lit(combined.files).cast("bigint").alias("files_combined"), F.count("*").alias("total"))
-
-
-def _column_names(headers: list[str]) -> dict[str, str]:
-    """A column name for every header. Spark ignores case in names, so ones that would clash get a number."""
-    columns = dict(MANIFEST_COLUMNS)
-    taken = {"file_name", *columns, *columns.values()}
-    for header in headers:
-        if header not in columns:
-            name = plain = re.sub(r"[.`*]", "_", header) or "unnamed"
-            number = 1
-            while name.lower() in taken:
-                number += 1
-                name = f"{plain}_{number}"
-            taken.add(name.lower())
-            columns[header] = name
-    return columns

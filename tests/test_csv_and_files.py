@@ -1,6 +1,7 @@
 import csv
 import io
 import random
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 from pyarrow import fs
 from pyspark.errors import PySparkException
 
+from pagekeep.operators.records import attach_payloads, route_responses
 from pagekeep.operators.seeds import seed_urls
 from pagekeep.plans.convert import publish_combined
 from pagekeep.sources.csv_files import measure_csv, read_csv, write_csv
@@ -84,13 +86,60 @@ def test_combining_keeps_every_header_and_value_even_if_names_clash(spark, tmp_p
     assert bag([tuple(row[header] or None for header in [*headers, "note"]) for row in written]) == expected
 
 
-def test_any_number_of_different_headers_can_be_combined(spark):
-    files = [(f"{file}.csv", ",".join(f"{file}-{cell}" for cell in range(6)) + "\nx") for file in range(200)]
-    combined = combine_manifests(frame(spark, "list_files", files))
-    assert len(combined.columns) == 6 + 1_200
+def test_any_number_of_different_headers_can_be_combined_with_the_same_columns(spark):
+    files = [(f"{file}.csv", ",".join(f"{file}-{cell}" for cell in range(6)) + "\nx") for file in range(10_000)]
+    few, combined = (combine_manifests(frame(spark, "list_files", own)) for own in (files[:1], files))
+    assert (combined.files, combined.other_headers.count()) == (10_000, 60_000)
+    assert combined.rows.schema == few.rows.schema and len(few.rows.columns) == 8
     assert bag(combined.rows.where(combined.column("77-0") == "x"), "file_name") == bag([("77.csv",)])
 
 
+def test_thousands_of_columns_are_written_and_every_value_reads_back(spark, tmp_path):
+    files = [(f"{n}.csv", f'z{n},file,"a,{n}",z{n},unused{n}\n"q""{n}", p ,"x\r\ny",lost\n,,""\n') for n in range(700)]
+    files += [("odd.csv", "file_name,,file_name_\n1,2,3"), ("usual.csv", "response\n404")]
+    expected = [
+        *({"file_name__": f"{n}.csv", f"z{n}": f'q"{n}', "file": " p ", f"a,{n}": "x\r\ny"} for n in range(700)),
+        *({"file_name__": f"{n}.csv"} for n in range(700)),
+        {"file_name__": "odd.csv", "file_name": "1", "": "2", "file_name_": "3"},
+        {"file_name__": "usual.csv", "response": "404"},
+    ]
+    output = Output(spark, tmp_path)
+    publish_combined(frame(spark, "list_files", files), output)
+
+    def filled(rows) -> list:
+        return sorted(sorted(cell for cell in row.items() if cell[1]) for row in rows)
+
+    written = [row for file in tmp_path.rglob("*.csv") for row in csv.DictReader(file.open(newline=""), restval=0)]
+    assert filled(written) == filled(expected)
+    assert all(len(row) == 7 + 2_103 and 0 not in row.values() for row in written)
+    again = combine_manifests(list_folder(spark, f"{output.parts()[0]}/manifest")).rows.collect()
+    assert filled(row.other_cells | {"file": row.file_path, "response": row.response} for row in again) == filled(expected)
+
+
+def test_a_flat_folder_is_listed_without_holding_its_names(tmp_path):
+    for number in range(3_000):
+        (tmp_path / f"{number:0200}").touch()
+    tracemalloc.start()
+    listed = sum(size == 0 for _, size in Folder(str(tmp_path)).entries("", recursive=False))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert listed == 3_000 and peak < 50_000
+
+
+def test_a_symbolic_link_is_followed_only_within_the_root(spark, tmp_path):
+    root = tmp_path / "root"
+    root.mkdir()
+    (root / "file").write_bytes(b"inside")
+    (tmp_path / "root2").write_bytes(b"outside")
+    for link, target in {"root/near": "file", "root/far": "../root2", "root/up": "..", "entrance": "root"}.items():
+        (tmp_path / link).symlink_to(target)
+    manifest = frame(spark, "file_path string, response string", zip(["near", "far", "up/root2", "up/root/file"]))
+    inside = [("near", b"inside"), ("up/root/file", b"inside")]
+    assert bag(read_payloads(manifest, tmp_path / "entrance")) == bag(inside)
+    skipped = attach_payloads(route_responses(manifest), root).where("outcome = 'skipped'")
+    assert bag(skipped, "file_path", "skip_reason") == bag([("far", "outside_root"), ("up/root2", "outside_root")])
+
+
 def test_a_long_name_is_left_to_the_storage(tmp_path):
     folder, name = Folder(f"file:{tmp_path}"), "n" * 300
     assert folder.size(name) is None
