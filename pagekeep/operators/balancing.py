@@ -49,6 +49,11 @@ def with_store_file(payloads: DataFrame) -> tuple[DataFrame, int]:
     return payloads.select("file_path", "content", place.alias("store_file")), files
 
 
+def stored_paths(payloads: Payloads, named: DataFrame) -> DataFrame:
+    """The `file_path` of every stored file that `named` has in its own, and of any number of others."""
+    return (payloads.holding(named)[0] if isinstance(payloads, PayloadStore) else payloads).select("file_path")
+
+
 def narrowed_payloads(
     payloads: Payloads, named: DataFrame, rows: int, most_paths: int = MOST_BROADCAST_PATHS
 ) -> DataFrame:

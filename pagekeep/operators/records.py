@@ -13,13 +13,14 @@ from pagekeep.functions import times
 from pagekeep.functions.media import HTML, declared_type
 from pagekeep.functions.text import empty_if_null, look_up, null_if_empty, stripped
 from pagekeep.functions.urls import header_safe
-from pagekeep.operators.balancing import Payloads, join_contents
-from pagekeep.operators.captures import URL_COLUMNS
+from pagekeep.operators.balancing import Payloads, join_contents, stored_paths
+from pagekeep.operators.captures import URL_COLUMNS, sound_rows
 from pagekeep.operators.joins import skew_join
 from pagekeep.sources.mirror import with_mirrored_files
 from pagekeep.sources.tables import require_columns
 
 RECORD_SOURCE_COLUMNS = ["url_origin", "capture_time", "response", "file_path"]
+COPY_KEY = ["page", "capture_time"]
 
 # The HTTP status line that each outcome is written with.
 STATUS_LINES = {
@@ -75,9 +76,15 @@ def payload_sizes(payloads: DataFrame) -> DataFrame:
     return payloads.selectExpr("file_path", "bigint(length(content)) AS body_bytes")
 
 
-def held_rows(rows: DataFrame, payloads: DataFrame) -> DataFrame:
+def held_rows(rows: DataFrame, payloads: Payloads) -> DataFrame:
     """The rows whose file is stored."""
-    return skew_join(rows, payloads.select("file_path"), "file_path", "left_semi")
+    return skew_join(rows, stored_paths(payloads, rows), "file_path", "left_semi")
+
+
+def held_copies(manifest: DataFrame, payloads: Payloads) -> DataFrame:
+    """Each page and time that was downloaded with status 200, with its `epoch` and the least stored `file_path`."""
+    held = held_rows(sound_rows(_checked(manifest), "200"), payloads)
+    return held.groupBy(*COPY_KEY, "epoch").agg(F.min("file_path").alias("file_path"))
 
 
 def with_outcome(manifest: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -118,7 +125,8 @@ def with_record_identity(manifest: DataFrame) -> DataFrame:
 def as_records(attached: DataFrame) -> DataFrame:
     """Turn rows with an `outcome` and their `content` into the writer's columns. Skipped rows get a null `body`."""
     body = _by_outcome(successful="content", error="X''")
-    sized = {"body": body, "body_bytes": F.length(body).cast("bigint")}
+    streamed_bytes = F.col("large_file.size") if "large_file" in attached.columns else F.lit(None)
+    sized = {"body": body, "body_bytes": F.coalesce(streamed_bytes, F.length(body).cast("bigint"))}
     return _with_heads(attached).withColumns(sized).drop("content", "route")
 
 

@@ -27,6 +27,7 @@ from pagekeep.operators.selection import HARVEST_COLUMNS, Captures, selected_row
 from pagekeep.plans.download import DownloadFolder, download, with_earlier_rows
 from pagekeep.scratch import materialize, materialize_measured, scratch_scope, store
 from pagekeep.sources.manifests import CombinedManifest, combine_manifests, write_manifest
+from pagekeep.sources.mirror import sha256_of_large_file
 from pagekeep.sources.outputs import Output
 from pagekeep.sources.tables import require_columns
 from pagekeep.sources.warc_writer import Archive, archive_output, check_name, frame_records, write_part, write_warc
@@ -85,7 +86,8 @@ def convert(
     with scratch_scope():
         records = build(manifest.withColumnRenamed("file_name", "source_file"), payloads)
         if log_digests:
-            records = records.withColumn("body_sha256", sha256("body"))
+            streamed = [sha256_of_large_file(F.col("large_file"))] if "large_file" in records.columns else []
+            records = records.withColumn("body_sha256", F.coalesce(*streamed, sha256("body")))
         return Conversion(write_warc(records, output_dir, name, counts=reported_counts(), **writer_options))
 
 

@@ -1,24 +1,29 @@
 """Payloads that lie as files under a root folder, as a download tool has mirrored them.
 
 A manifest's path is resolved as text: against the root unless it is absolute, following `..`. Nothing outside the root
-is opened. A file that isn't there is reported; any other read error fails the task.
+is opened, also not through a symbolic link. A file that isn't there is reported; any other read error fails the task.
 """
 
+import hashlib
 import posixpath
 from collections.abc import Iterator
+from typing import Any, BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from pagekeep.operators.joins import skew_join
 from pagekeep.scratch import materialize_measured
-from pagekeep.sources.files import OPENING_BYTES, record_batches, tasks_for
+from pagekeep.sources.files import OPENING_BYTES, TASK_BYTES, read_each, record_batches, rows_in, tasks_for
 from pagekeep.sources.storage import Folder, qualify
 from pagekeep.sources.tables import require_columns
 
+# A conversion streams the files that are larger than this, instead of holding them.
+LARGEST_HELD_FILE = 16 << 20
+
 _LOCATED = pa.schema({"file_path": pa.string(), "uses": pa.int64(), "name": pa.string(), "size": pa.int64()})
 _CONTENT = pa.schema({"content": pa.binary()})
 
@@ -28,47 +33,109 @@ def read_payloads(manifest: DataFrame, root: str, *, exact: bool = True) -> Data
 
     Unless `exact`, spellings such as `./a`, `a//b` and `b/../a` also name their file.
     """
-    require_columns(manifest, "the manifest", "file_path")
     folder = Folder(qualify(manifest.sparkSession, root))
-    located, tasks = _locate(manifest.select("file_path").distinct().withColumn("uses", F.lit(1)), folder)
-    files = located.where("size IS NOT NULL")
-    if exact:
-        files = files.where(F.col("file_path").isin(F.col("name"), F.concat(F.lit(_prefix(folder)), "name")))
+    located, tasks, _ = _locate(_distinct_paths(manifest), folder)
+    files = located.where(_is_exact_file(folder) if exact else F.isnotnull("size"))
     return _with_contents(files.select("file_path", "name").repartition(tasks), "name", folder)
 
 
+def read_pieces(manifest: DataFrame, root: str, piece_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Like `read_payloads` for files of any size, which many tasks share; and the other paths with a `skip_reason`.
+
+    A file of `file_bytes` gives a row with `piece_no` and `content` for every `piece_bytes`, and an empty one gives one.
+    """
+    if piece_bytes < 1:
+        raise ValueError("a piece must hold at least one byte")
+    folder, range_bytes = Folder(qualify(manifest.sparkSession, root)), max(TASK_BYTES // piece_bytes, 1) * piece_bytes
+    located, tasks, _ = _locate(_distinct_paths(manifest), folder)
+
+    def cut(file: dict[str, Any], stream: BinaryIO) -> Iterator[tuple]:
+        start, size = stream.seek(file["start"]), file["size"]
+        for offset in range(start, min(start + range_bytes, max(size, 1)), piece_bytes):
+            content = stream.read(piece_bytes)
+            if len(content) != min(piece_bytes, size - offset):
+                raise OSError(f"{file['file_path']} has changed while it was being read")
+            yield file["file_path"], offset // piece_bytes, content, size
+
+    ranges = located.where(_is_exact_file(folder)).selectExpr(
+        "file_path", "name AS file_name", "size", f"explode(sequence(0L, greatest(size - 1, 0), {range_bytes}L)) start"
+    )
+    schema = "file_path string, piece_no bigint, content binary, file_bytes bigint"
+    ranges = ranges.repartition(tasks).withColumn("folder", F.lit(folder.uri))
+    reason = "CASE WHEN file_path IS NULL THEN 'no_path' WHEN name IS NULL THEN 'outside_root' ELSE 'no_file' END"
+    missing = located.where(~_is_exact_file(folder)).selectExpr("file_path", f"{reason} AS skip_reason")
+    return read_each(ranges, cut, schema, "file_path", "size", "start"), missing
+
+
 def with_mirrored_files(rows: DataFrame, path: str, root: str) -> DataFrame:
     """Add the `content` of the file that the column `path` names, or null, and whether that lies `outside_root`.
 
     Each task opens the files of its own rows, so no content is shuffled and a file that many rows name is no hot key.
+    If there are files beyond `LARGEST_HELD_FILE`, their `content` is left empty, and a further column `large_file`
+    has their `folder`, `name` and `size`.
     """
     folder = Folder(qualify(rows.sparkSession, root))
-    located, tasks = _locate(rows.groupBy(F.col(path).alias("file_path")).agg(F.count("*").alias("uses")), folder)
-    found = located.selectExpr(f"file_path {path}", "nvl2(size, name, NULL) found", "isnull(name) outside_root")
-    return _with_contents(skew_join(rows, found, path, "left").repartition(tasks), "found", folder)
+    uses = rows.groupBy(F.col(path).alias("file_path")).agg(F.count("*").alias("uses"))
+    located, tasks, largest = _locate(uses, folder)
+    is_large = F.col("size") > LARGEST_HELD_FILE
+    found = located.select(
+        F.col("file_path").alias(path),
+        F.when(~is_large, F.col("name")).alias("found"),
+        F.when(is_large, F.struct(F.lit(folder.uri).alias("folder"), "name", "size")).alias("large_file"),
+        F.isnull("name").alias("outside_root"),
+    )
+    joined = skew_join(rows, found, path, "left").repartition(tasks)
+    if largest <= LARGEST_HELD_FILE:
+        return _with_contents(joined.drop("large_file"), "found", folder)
+    return _with_contents(joined, "found", folder).withColumn("content", F.nvl2("large_file", F.lit(b""), "content"))
+
+
+def sha256_of_large_file(large_file: Column) -> Column:
+    """The digest of a `large_file` of `with_mirrored_files`, or null. The file is read for that, piece by piece."""
+
+    def digest(file: dict[str, Any]) -> str:
+        with Folder(file["folder"]).open(file["name"]) as stream:
+            return hashlib.file_digest(stream, "sha256").hexdigest()
+
+    @F.arrow_udf("string")
+    def digests(files: pa.Array) -> pa.Array:
+        return pa.array([file and digest(file) for file in files.to_pylist()], pa.string())
+
+    return digests(large_file)
+
+
+def _distinct_paths(manifest: DataFrame) -> DataFrame:
+    require_columns(manifest, "the manifest", "file_path")
+    return manifest.select("file_path").distinct().withColumn("uses", F.lit(1))
 
 
 def _prefix(folder: Folder) -> str:
     return posixpath.join("/", folder.path, "")
 
 
-def _locate(paths: DataFrame, folder: Folder) -> tuple[DataFrame, int]:
-    """Each path's `name` under the folder and the file's `size`, as far as they exist; and the tasks to read them."""
+def _is_exact_file(folder: Folder) -> Column:
+    return F.isnotnull("size") & F.col("file_path").isin(F.col("name"), F.concat(F.lit(_prefix(folder)), "name"))
+
+
+def _locate(paths: DataFrame, folder: Folder) -> tuple[DataFrame, int, int]:
+    """Each path's `name` under the folder and the file's `size`, if any; the tasks to read them; the largest size."""
     prefix = _prefix(folder)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for path, uses in zip(*batch.to_pydict().values()):
-                whole = posixpath.normpath("/" + posixpath.join(prefix, path or "").lstrip("/"))
-                name = whole[len(prefix) :] if f"{whole}/".startswith(prefix) else None
-                yield path, uses, name, folder.size(name) if name else None
+        for path, uses in rows_in(batches):
+            whole = posixpath.normpath("/" + posixpath.join(prefix, path or "").lstrip("/"))
+            name = whole[len(prefix) :]
+            if f"{whole}/".startswith(prefix) and folder.encloses(name):
+                yield path, uses, name, folder.size(name)
+            else:
+                yield path, uses, None, None
 
     # Lookups are slow for the few bytes that describe them, so their tasks must not be merged by size.
     spread = paths.repartition(int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_path")
     located = spread.mapInArrow(lambda batches: record_batches(rows(batches), _LOCATED), from_arrow_schema(_LOCATED))
     work = F.expr(f"coalesce(sum(uses * (coalesce(size, 0) + {OPENING_BYTES})), 0)")
-    located, measured = materialize_measured(located, "located", work=work)
-    return located, tasks_for(paths.sparkSession, measured["work"])
+    located, measured = materialize_measured(located, "located", work=work, largest=F.max("size"))
+    return located, tasks_for(paths.sparkSession, measured["work"]), measured["largest"] or 0
 
 
 def _with_contents(rows: DataFrame, name: str, folder: Folder) -> DataFrame:
