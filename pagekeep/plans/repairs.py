@@ -34,7 +34,11 @@ def redact(files: DataFrame, captures: DataFrame, output: Output) -> DataFrame:
 
     Records without a URI stay, and unreadable bytes go. `removed` logs each withdrawn record. Returns for each file the
     records `kept` and `removed`, the `unread_bytes`, and the size and digest of its copy, if anything was left for one.
+
+    An output with earlier copies is refused: they may hold what has been withdrawn since, and are never deleted.
     """
+    if output.parts():
+        raise ValueError(f"{output.uri} holds earlier copies; redact into a new folder, and remove this one")
     identity = ["target_uri", "warc_date"]
     listed = with_record_identity(sound_rows(captures)).select(stripped("target_uri").alias("target_uri"), "warc_date")
     places = scan_warc(files).select("file_name", "record_offset", "record_bytes", "unread_bytes", *identity)
@@ -47,7 +51,7 @@ def redact(files: DataFrame, captures: DataFrame, output: Output) -> DataFrame:
         F.expr("sum(unread_bytes) AS unread_bytes"),
         F.expr(f"sort_array(collect_list(IF(withdrawn OR unread_bytes > 0, {cut}, NULL))) AS cuts"),
     )
-    with output.publish(replace=True) as part:
+    with output.publish() as part:
         marked.where("withdrawn").select("file_name", "record_offset", *identity).write.parquet(f"{part}/removed")
         copies = _copy_without_cuts(_chosen(files, plans.where("kept > 0")), f"{part}/copies")
         return store(plans.drop("cuts").join(copies, "file_name", "left").fillna(0, ["copy_bytes"]), f"{part}/report")

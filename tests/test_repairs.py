@@ -46,6 +46,8 @@ def test_redact(spark, tables, output, tmp_path):
     assert bag(repairs.redact(files, load(spark, tables.path, "captures"), output)) == bag(expected)
     assert bag(output.read("removed")) == bag(removed)
     assert written_files(output, "copies") == copies
+    with pytest.raises(ValueError, match="earlier copies"):
+        repairs.redact(files, load(spark, tables.path, "captures").limit(1), output)
 
 
 def spans_byte_by_byte(content: bytes) -> list[tuple[int, bytes, plain.Record | None]]:
