@@ -1,4 +1,4 @@
-"""The command line: download, convert, full, and query."""
+"""The command line: download, convert, full, store, deliver, and query."""
 
 import argparse
 import inspect
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagekeep.operators.captures import PORT_CLEANERS
 from pagekeep.operators.seeds import LINK_PREFIX, PERIODS
 from pagekeep.plans.convert import Conversion, convert, convert_files, publish_skipped
+from pagekeep.plans.deliveries import deliver
 from pagekeep.plans.download import DownloadFolder, download_lists
 from pagekeep.plans.fetch import fetch
 from pagekeep.plans.list_checks import check_lists, link_totals
@@ -17,10 +18,13 @@ from pagekeep.queries import archives, captures, conversions, downloads, manifes
 from pagekeep.scratch import scratch_output
 from pagekeep.session import build_session
 from pagekeep.sources.manifests import LINK_HEADER, csv_files_at, read_seeds
-from pagekeep.sources.outputs import Output
+from pagekeep.sources.outputs import ConflictError, Output
 from pagekeep.sources.remote import RemoteArchive
+from pagekeep.sources.stores import open_stores, write_stores
 from pagekeep.sources.warc_writer import check_name
 
+_STORE_HELP = "a folder that the mode store has written"
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of `pagekeep.queries` that take a session and a tables folder."""
@@ -33,17 +37,20 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    downloading = argparse.ArgumentParser(add_help=False)
-    downloading.add_argument("lists", help="a semicolon CSV list of archive links, or a folder of them")
+    listing = argparse.ArgumentParser(add_help=False)
+    listing.add_argument("lists", help="a semicolon CSV list of archive links, or a folder of them")
+    listing.add_argument("--column-name", default=LINK_HEADER, help="the column that holds the links")
+    listing.add_argument("--link-prefix", default=LINK_PREFIX, help="what a link has before its time")
+    listing.add_argument("--period", type=str.lower, choices=PERIODS, default="day", help="reach around each link")
+
+    downloading = argparse.ArgumentParser(add_help=False, parents=[listing])
     archive = downloading.add_mutually_exclusive_group(required=True)
+    archive.add_argument("--store", help=_STORE_HELP)
     archive.add_argument("--captures", help="the archive's index as a Parquet table")
     archive.add_argument("--index-url", help="the CDX endpoint of an archive that is reached over HTTP")
     downloading.add_argument("--payloads", help="the Parquet table with the bodies of --captures")
     downloading.add_argument("--workers", type=int, default=RemoteArchive.workers, help="connections to --index-url")
     downloading.add_argument("--downloads", default="downloads", help="the download folder")
-    downloading.add_argument("--column-name", default=LINK_HEADER, help="the column that holds the links")
-    downloading.add_argument("--link-prefix", default=LINK_PREFIX, help="what a link has before its time")
-    downloading.add_argument("--period", type=str.lower, choices=PERIODS, default="day", help="reach around each link")
     downloading.add_argument("--reset", action="store_true", help="start over instead of resuming")
 
     converting = argparse.ArgumentParser(add_help=False)
@@ -64,10 +71,22 @@ def _parser() -> argparse.ArgumentParser:
     mode = modes.add_parser("convert", parents=[converting], help="write manifests as a WARC archive")
     mode.add_argument("manifests", help="a download folder, a folder of manifest CSV files, or one such file")
     files = mode.add_mutually_exclusive_group()
+    files.add_argument("--store", help=_STORE_HELP)
     files.add_argument("--payloads", help="the Parquet table with the files that the rows name")
     files.add_argument("--files-root", help="the folder with those files; by default the download's own, or else .")
     mode.set_defaults(run=_convert)
 
+    mode = modes.add_parser("store", help="lay an index and its files out so that small requests read little")
+    mode.add_argument("captures", help="the archive's index as a Parquet table")
+    mode.add_argument("payloads", help="the Parquet table with its bodies")
+    mode.add_argument("store", help="the folder to write")
+    mode.set_defaults(run=_store)
+
+    mode = modes.add_parser("deliver", parents=[listing], help="give each list its own manifest and files")
+    mode.add_argument("--store", required=True, help=_STORE_HELP)
+    mode.add_argument("--deliveries", default="deliveries", help="the folder for the deliveries")
+    mode.set_defaults(run=_deliver)
+
     mode = modes.add_parser("query", help="run a job or report on a tables folder")
     mode.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     mode.add_argument("tables_dir")
@@ -94,9 +113,10 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> DownloadFolder:
         archive = RemoteArchive(args.index_url, args.link_prefix, args.workers)
         fetch(read_seeds(lists, args.column_name), archive, folder, **options)
     else:
-        payloads = spark.read.parquet(args.payloads) if args.payloads else None
+        tables = (path and spark.read.parquet(path) for path in (args.captures, args.payloads))
+        index, payloads = open_stores(spark, args.store) if args.store else tables
         options |= {"link_header": args.column_name, "link_prefix": args.link_prefix, "payloads": payloads}
-        download_lists(lists, spark.read.parquet(args.captures), folder, **options)
+        download_lists(lists, index, folder, **options)
     print(f"{folder.uri} notes {folder.manifest().count()} rows")
     return folder
 
@@ -117,6 +137,8 @@ def _report(spark: SparkSession, conversion: Conversion, args: argparse.Namespac
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     folder, options = DownloadFolder(spark, args.manifests), _conversion_options(args)
     given = spark.read.parquet(args.payloads) if args.payloads else args.files_root
+    if args.store:
+        _, given = open_stores(spark, args.store)
     if folder.parts():
         conversion = convert(folder.manifest(), folder.payloads() if given is None else given, **options)
     else:
@@ -132,6 +154,17 @@ def _full(spark: SparkSession, args: argparse.Namespace) -> None:
     _report(spark, convert(folder.manifest(), folder.payloads(), **_conversion_options(args)), args)
 
 
+def _store(spark: SparkSession, args: argparse.Namespace) -> None:
+    write_stores(spark.read.parquet(args.captures), spark.read.parquet(args.payloads), args.store)
+
+
+def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    lists, output = csv_files_at(spark, args.lists), Output(spark, args.deliveries)
+    _check_lists(lists, args)
+    options = {"period": args.period, "link_header": args.column_name, "link_prefix": args.link_prefix}
+    deliver(lists, *open_stores(spark, args.store), output, **options).show(truncate=False)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     result = named_queries()[args.name](spark, args.tables_dir)
     if args.save:
@@ -147,5 +180,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("pagekeep").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except ValueError as refusal:
+    except (ValueError, ConflictError) as refusal:
         parser.error(str(refusal))

@@ -155,6 +155,18 @@ def test_the_command_line_runs_all_modes(spark, odd, tmp_path, capsys):
     assert "has the column Elsewhere" in capsys.readouterr().err
 
 
+def test_the_command_line_works_from_a_store(spark, tmp_path, capsys):
+    row = {"url_origin": "http://kids.example/a", "capture_time": "19990402041743", "file_path": "a.txt"}
+    Tables.write(tmp_path, {"captures": [row], "payloads": [("a.txt", b"hello")]})
+    (tmp_path / "list.csv").write_text("Internet_Archive_URL\nhttps://web.archive.org/web/19990402000000/kids.example")
+    main(["store", *(str(tmp_path / name) for name in ("captures.parquet", "payloads.parquet", "store"))])
+    job = [str(tmp_path / "list.csv"), "--store", str(tmp_path / "store")]
+    main(["deliver", *job, "--deliveries", str(tmp_path / "deliveries")])
+    assert plain.sha256(plain.sha256(b"hello").encode()) in capsys.readouterr().out
+    main(["full", *job, "--downloads", str(tmp_path / "downloads"), "--output-dir", str(tmp_path), "--output", "all"])
+    assert [record.body for record in plain.read_warc_folder(tmp_path)] == [b"hello"]
+
+
 def test_a_list_for_the_public_archive_needs_no_flags_and_one_without_usable_links_fails(spark, tmp_path, capsys):
     tables = Tables.write(tmp_path, {"captures": [("http://h.test/", "20010101000000", None, "404")]})
     job = ["download", str(tmp_path / "list.csv"), "--captures", f"{tables.path}/captures.parquet", "--downloads"]
