@@ -1,5 +1,9 @@
 """Text, links and embeds of stored pages. Old pages are rarely well formed, so they are searched, not parsed."""
 
+import html
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +11,16 @@ from pyspark.sql import functions as F
 _HYPERLINK = r"""(?is)href=["']?(?=https?://)(?:([^"'\s>]++)["'\s>]|.+)"""
 _EMBED = r"""(?is)src=["']?(?=[^"'\s>])(?:([^"'\s>]++)["'\s>]|.+)"""
 
+# Matches that cover a whole page: the text before a link of either kind, and the link, which is empty in the last.
+_UP_TO_A_LINK = r"""(?is)(.*?(?:href|src)=["']?+(?=[^"'\s>])(?:[^"'\s>]++\z)?+|.+)([^"'\s>]*+)"""
+
+_NUMERIC_REFERENCE = re.compile(r"&#(?:0*([0-9]+)|[xX]0*([0-9a-fA-F]+));?")
+_LATIN_1 = "ISO-8859-1"
+
+
+def is_markup(content: Column) -> Column:
+    return F.substring(content, 1, 1) == F.lit(b"<")
+
 
 def text_of(content: Column) -> Column:
     """`content` read as UTF-8, with bad bytes replaced."""
@@ -27,8 +41,55 @@ def embeds(content: Column) -> Column:
     return _closed_links(content, _EMBED)
 
 
+def as_latin1(content: Column) -> Column:
+    """Text with one character for each byte, which can be edited without touching the encoding of the rest."""
+    return F.decode(content.cast("binary"), _LATIN_1)
+
+
+def links(content: Column) -> Column:
+    """Every link that follows an `href=` or a `src=`, in order and `as_latin1`."""
+    return F.array_remove(F.regexp_extract_all(as_latin1(content), F.lit(_UP_TO_A_LINK), 2), "")
+
+
+def link_text(link: Column) -> Column:
+    """One of `links`, read as UTF-8."""
+    return text_of(F.encode(link, _LATIN_1))
+
+
+def with_links(content: Column, replacements: Column) -> Column:
+    """`content` with these `replacements` in the places of its `links`."""
+    between = F.regexp_extract_all(as_latin1(content), F.lit(_UP_TO_A_LINK), 1)
+    pieces = F.zip_with(between, replacements, lambda before, link: F.concat_ws("", before, link))
+    return F.encode(F.array_join(pieces, ""), _LATIN_1)
+
+
 def words(content: Column) -> Column:
     """The lower-case words outside the tags of `content`, in order. What isn't UTF-8 is read as Latin-1."""
-    text = F.coalesce(F.try_validate_utf8(content.cast("string")), F.decode(content, "ISO-8859-1"))
-    visible = F.lower(F.regexp_replace(text, "<[^<>]*+>", " "))
+    visible = F.lower(F.regexp_replace(_decoded(content), "<[^<>]*+>", " "))
     return F.regexp_extract_all(visible, F.lit(r"[\p{L}\p{N}\x{FFFD}]+"), 0)
+
+
+def readable_text(content: Column) -> Column:
+    """`content` with a space for each tag, closed or not, and with its character references decoded as in HTML5."""
+
+    @F.arrow_udf("string")
+    def unescaped(texts: pa.Array) -> pa.Array:
+        plain = (text and html.unescape(_NUMERIC_REFERENCE.sub(_tamed_reference, text)) for text in texts.to_pylist())
+        return pa.array(plain, pa.string())
+
+    return unescaped(F.regexp_replace(_decoded(content), "<[^>]*+>?", " "))
+
+
+def search_words(text: Column) -> Column:
+    """The runs of letters and decimal digits, each in lower case."""
+    return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0), F.lower)
+
+
+def _decoded(content: Column) -> Column:
+    return F.coalesce(F.try_validate_utf8(content.cast("string")), as_latin1(content))
+
+
+def _tamed_reference(reference: re.Match) -> str:
+    """Python's decoder fails on very long numbers, and drops the control characters that HTML5 keeps."""
+    number = int(reference[1][:8]) if reference[1] else int(reference[2][:8], 16)
+    return f"&#{number};" if html.unescape(f"&#{number};") else chr(number)

@@ -77,3 +77,9 @@ def without_dot_segments(url: Column) -> Column:
 
     walked = F.aggregate(segments, F.expr("CAST(array() AS array<string>)"), walk)
     return F.when(url.contains("/."), F.concat(origin, F.lit("/"), F.array_join(walked, "/"), rest)).otherwise(url)
+
+
+def resolved_link(link: Column, base_page: Column) -> Column:
+    """`absolute_link` and `without_dot_segments` in one. A link that has no path leaves that of the base as it is."""
+    once = F.array(absolute_link(link, base_page))
+    return F.transform(once, lambda url: F.when(link.rlike("^[?#]"), url).otherwise(without_dot_segments(url)))[0]

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagekeep.plans import archives, repairs
+from pagekeep.plans import archives, extracts, repairs
 from pagekeep.scratch import scratch_output, scratch_path
-from pagekeep.sources.tables import load, load_all
+from pagekeep.sources.tables import TABLE_LINK_HEADER, TABLE_LINK_PREFIX, load, load_all
 
 
 def verify_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,6 +30,13 @@ def append_to_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return added.index().select("target_uri", "warc_date", "status_line", "body_sha256")
 
 
+def extract_from_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy what each collection's links ask for within a week into an archive of its own, and show where it was."""
+    job = (*load_all(spark, tables_dir, "curated_urls", "warc_files"), scratch_path(spark, "archives"), "extracts")
+    written = extracts.extract(*job, period="week", link_prefix=TABLE_LINK_PREFIX, link_header=TABLE_LINK_HEADER)
+    return written.index().drop("file_name", "record_offset")
+
+
 def redact_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write access copies without the captures that the index no longer lists, and show what each file has lost."""
     return repairs.redact(*load_all(spark, tables_dir, "warc_files", "captures"), scratch_output(spark, "redacted"))

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pagekeep.operators import records
 from pagekeep.operators.captures import invalid_timestamps
 from pagekeep.plans import curation
+from pagekeep.plans.replay import publish_browsable
+from pagekeep.plans.text_index import TextIndex
 from pagekeep.reports import audits
 from pagekeep.scratch import scratch_output
 from pagekeep.sources import manifests
@@ -105,3 +107,16 @@ def held_capture_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def review_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten files of each collection and year for curators to inspect, the same ones every time."""
     return audits.sample_files(*load_all(spark, tables_dir, "manifests", "payloads"))
+
+
+def publish_browsable_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the downloaded pages with their links pointing at each other, and show how many do in each copy."""
+    written = publish_browsable(*load_all(spark, tables_dir, "manifests", "payloads"), scratch_output(spark, "replay"))
+    return written.selectExpr("page", "capture_time", "rewritten", "unresolved", "sha2(content, 256) AS body_sha256")
+
+
+def build_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a full-text index of the downloaded pages, and show its entries."""
+    index = TextIndex.build(*load_all(spark, tables_dir, "manifests", "payloads"), scratch_output(spark, "text-index"))
+    places = ("bigint(size(positions)) AS occurrences", "array_join(CAST(positions AS array<string>), ',') AS positions")
+    return index.entries().selectExpr("word", "page", "capture_time", *places, "word_copies")
