@@ -1,6 +1,7 @@
 """Arrow and NumPy helpers for tasks, which work through their partition a few megabytes at a time."""
 
 import ctypes
+import hashlib
 import pickle
 import platform
 from collections.abc import Callable, Iterator
@@ -82,6 +83,16 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), offsets - np.searchsorted(np.flatnonzero(~filled), offsets)
 
 
+def with_stand_ins(words: pa.Array, longest: int = 64) -> pa.Array:
+    """Each word of over `longest` bytes as a space, its SHA-256 and its ending, so that no word takes much room."""
+    is_long = pc.greater(pc.binary_length(words), longest)
+    if not is_long.true_count:
+        return words
+    long_words = words.filter(is_long).cast(pa.large_binary()).to_pylist()
+    stand_ins = [f" {hashlib.sha256(word).hexdigest()}{word.decode(errors='replace')[-2:]}" for word in long_words]
+    return pc.replace_with_mask(words, is_long, pa.array(stand_ins, words.type))
+
+
 def hashes_of(words: pa.Array) -> np.ndarray:
     """A quick 64-bit hash of each non-empty word. It is fit to spread words, not to tell them apart."""
     data, offsets = flat_bytes(words)

@@ -1,59 +1,119 @@
-"""The scaled forward and backward recursions of a hidden Markov model (Rabiner, 1989), over many sequences at once."""
+"""The scaled forward and backward recursions of a hidden Markov model (Rabiner, 1989), over many sequences at once.
+
+All sequences advance one position in each step, so one that is far longer than the others would take most steps alone.
+It is cut into pieces that advance side by side instead. That changes no result: the product of each piece's matrices
+carries the forward vector to the next piece and the backward vector to the one before.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
+from pagekeep.llm.batches import ranges
+
+# A step for fewer sequences than this costs more than multiplying out their matrices would.
+_ENOUGH_SEQUENCES = 64
+
+
+class _Pieces(NamedTuple):
+    """Whole sequences and pieces of others, the longest first."""
+
+    sequence: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+    is_first: np.ndarray
+    is_last: np.ndarray
+    entry: np.ndarray  # by state at the first symbol: its probability, given all symbols before
+    exit: np.ndarray  # by state after the last symbol: the scaled probability of all that follows; zero if nothing does
+
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
-    """Sequences are given as their `symbols` end to end and the `offsets` at which they start and end."""
+    """Non-empty sequences are given as their `symbols` end to end and the `offsets` at which they start and end."""
 
     start: np.ndarray  # by state
     transitions: np.ndarray  # by state and next state
     emissions: np.ndarray  # by symbol and state
 
-    def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The probability of each sequence, summed over all paths of states."""
-        longest_first = np.argsort(-np.diff(offsets), kind="stable")
-        totals = np.zeros(len(longest_first))
-        for _, _, scale in self._forward(symbols, offsets, longest_first):
+    def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray, span: int = 256) -> np.ndarray:
+        """The probability of each sequence, summed over all paths of states. `span` is the length of pieces."""
+        pieces = self._pieces(symbols, offsets, span)
+        totals = np.zeros(len(pieces.start))
+        for _, _, scale in self._forward(symbols, pieces):
             totals[: len(scale)] += np.log10(scale)
-        return totals[np.argsort(longest_first)]
+        return np.bincount(pieces.sequence, totals, len(offsets) - 1)
 
-    def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray, span: int = 256) -> np.ndarray:
         """Baum-Welch counts with a column for each state: a row of starts, those of transitions, those of emissions."""
-        steps = list(self._forward(symbols, offsets, np.argsort(-np.diff(offsets), kind="stable")))
-        moves = np.zeros(self.transitions.shape)
-        ahead = np.empty((0, len(self.start)), self.emissions.dtype)
+        pieces = self._pieces(symbols, offsets, span)
+        steps = list(self._forward(symbols, pieces))
+        moves, ahead, going_on = np.zeros(self.transitions.shape), pieces.exit, 0
         for seen, forward, scale in reversed(steps):
-            going_on = len(ahead)
-            moves += forward[:going_on].T @ ahead
-            backward = ahead @ self.transitions.T
-            forward[:going_on] *= backward  # from here on, the posterior of the states
-            ahead = self.emissions.take(seen, axis=0) / scale[:, None]
-            ahead[:going_on] *= backward
+            running = len(seen)
+            moves += forward.T @ ahead[:running]
+            backward = ahead[:running] @ self.transitions.T
+            if going_on < running:
+                backward[going_on:] += pieces.is_last[going_on:running, None]
+            forward *= backward  # from here on, the posterior of the states
+            backward *= self.emissions.take(seen, axis=0)
+            np.divide(backward, scale[:, None], out=ahead[:running])
+            going_on = running
         seen = np.concatenate([step[0] for step in steps]).astype(np.intp)
         posteriors = np.concatenate([np.ascontiguousarray(step[1].T) for step in steps], axis=1)
         emitted = np.stack([np.bincount(seen, state, len(self.emissions)) for state in posteriors], axis=1)
-        return np.vstack([steps[0][1].sum(axis=0), moves * self.transitions, emitted])
+        return np.vstack([steps[0][1][pieces.is_first].sum(axis=0), moves * self.transitions, emitted])
 
     def in_single_precision(self) -> "HiddenMarkovModel":
         return HiddenMarkovModel(*(part.astype(np.float32) for part in (self.start, self.transitions, self.emissions)))
 
-    def _forward(
-        self, symbols: np.ndarray, offsets: np.ndarray, longest_first: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each position, over the sequences that reach it: the symbols, the state probabilities and their scale."""
-        starts, lengths = offsets[longest_first], np.diff(offsets)[longest_first]
-        still_running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
-        predicted, ones = self.start[None, :], np.ones_like(self.start)
-        for position, running in enumerate(still_running.tolist()):
-            seen = symbols[position:].take(starts[:running])
+    def _forward(self, symbols: np.ndarray, pieces: _Pieces) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each position, over the pieces that reach it: the symbols, the state probabilities and their scale."""
+        predicted, ones = pieces.entry, np.ones_like(self.start)
+        for seen in _by_position(symbols, pieces.start, pieces.length):
             forward = self.emissions.take(seen, axis=0)
-            forward *= predicted[:running]
+            forward *= predicted[: len(seen)]
             scale = forward @ ones
             forward /= scale[:, None]
             predicted = forward @ self.transitions
             yield seen, forward, scale
+
+    def _pieces(self, symbols: np.ndarray, offsets: np.ndarray, span: int) -> _Pieces:
+        sizes = np.diff(offsets)
+        usual = np.sort(sizes)[-_ENOUGH_SEQUENCES] if len(sizes) >= _ENOUGH_SEQUENCES else 0
+        counts = np.where(sizes > 2 * max(span, usual), -(-sizes // span), 1)
+        sequences, numbers = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
+        starts, is_first, is_last = offsets[sequences] + span * numbers, numbers == 0, numbers == counts[sequences] - 1
+        lengths = np.where(is_last, offsets[sequences + 1] - starts, span)
+        longest_first = np.argsort(-lengths, kind="stable")
+
+        cut = longest_first[~(is_first & is_last)[longest_first]]
+        products = dict(zip(cut, self._products(symbols, starts[cut], lengths[cut])))
+        entries = np.tile(self.start, (len(starts), 1))
+        exits = np.zeros_like(entries)
+        for piece in np.flatnonzero(~is_last):
+            reached = entries[piece] @ products[piece]
+            entries[piece + 1] = reached / reached.sum()
+        for piece in np.flatnonzero(~is_first)[::-1]:
+            rest = products[piece] @ (exits[piece] + is_last[piece])
+            exits[piece - 1] = rest / (entries[piece] @ rest)
+        return _Pieces(*(own[longest_first] for own in (sequences, starts, lengths, is_first, is_last, entries, exits)))
+
+    def _products(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each piece, up to a factor: the probability of its symbols and the state after them, by its first state."""
+        states = len(self.start)
+        products = np.tile(np.eye(states, dtype=self.start.dtype), (len(starts), 1, 1))
+        ones = np.ones(states * states, self.start.dtype)
+        for seen in _by_position(symbols, starts, lengths):
+            running = products[: len(seen)]
+            emitted = self.emissions.take(seen, axis=0) / (running.reshape(len(seen), -1) @ ones)[:, None]
+            np.matmul((running * emitted[:, None]).reshape(-1, states), self.transitions, out=running.reshape(-1, states))
+        return products
+
+
+def _by_position(symbols: np.ndarray, starts: np.ndarray, falling_lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """The symbols at each position, of the pieces that reach it."""
+    still_running = np.searchsorted(-falling_lengths, -np.arange(falling_lengths.max(initial=0)))
+    for position, running in enumerate(still_running.tolist()):
+        yield symbols[position:].take(starts[:running])

@@ -2,7 +2,8 @@
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token after each text. Every
 word is counted exactly, in a table that grows with the corpus. The states emit the end, one of the most common words,
-or "another word", which is then drawn by its smoothed count; so the model gives a probability to any text.
+or a class of the others, which goes by their last letters. A word is drawn from its class by its smoothed count, so
+the model gives a probability to any text.
 
 Only a bounded number of frequent words is broadcast. The counts of all others reach the texts through a join.
 """
@@ -25,8 +26,9 @@ from pagekeep.llm.hmm import HiddenMarkovModel
 from pagekeep.operators.joins import skew_join
 from pagekeep.scratch import materialize, temporary
 
-_END, _OTHER, _FIRST_WORD = range(3)
-_LONGEST_BROADCAST_WORD = 64
+# The symbols are the end, the classes, and then the common words.
+_END, _FIRST_CLASS = range(2)
+
 _TEXT_BYTES_AT_ONCE = 12 << 20
 _SYMBOLS_AT_ONCE = 1 << 18
 _STATES_IN_A_GROUP = 2
@@ -40,6 +42,7 @@ class Vocabulary:
     words: pa.Array
     counts: np.ndarray
     own_symbols: int
+    class_masses: np.ndarray  # the counts of a class's words, each plus one, and one more for the unseen
     texts: int
     tokens: int
     distinct: int
@@ -51,18 +54,17 @@ class Vocabulary:
 
     @property
     def symbol_masses(self) -> np.ndarray:
-        """How `smoothed_total` is shared among the symbols."""
-        masses = np.concatenate(([self.texts + 1, 0], self.counts[: self.own_symbols] + 1))
-        masses[_OTHER] = max(self.smoothed_total - masses.sum(), 1)
-        return masses.astype(float)
+        return np.concatenate(([self.texts + 1.0], self.class_masses, self.counts[: self.own_symbols] + 1))
 
     def ranks(self, words: pa.Array) -> np.ndarray:
         """The place of each word among the frequent ones, or their number if it isn't listed."""
         return pc.index_in(words, value_set=self.words).fill_null(len(self.words)).to_numpy()
 
-    def symbols(self, ranks: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def symbols(self, words: pa.Array, ranks: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbols of the texts, each with its end, and their offsets."""
-        symbols = np.where(ranks < self.own_symbols, ranks + _FIRST_WORD, _OTHER).astype(np.uint16)
+        first_word, uncommon = _FIRST_CLASS + len(self.class_masses), np.flatnonzero(ranks >= self.own_symbols)
+        symbols = (ranks + first_word).astype(np.min_scalar_type(first_word + self.own_symbols))
+        symbols[uncommon] = _FIRST_CLASS + _classes(words.take(uncommon), len(self.class_masses))
         return np.insert(symbols, offsets[1:], _END), offsets + np.arange(len(offsets))
 
 
@@ -108,31 +110,31 @@ def train_language_model(
     common_words: int = 8192,
     shards: int = 8,
     full_passes: int = 2,
-    span: int = 256,
+    word_classes: int = 256,
     broadcast_words: int = 1 << 18,
     seed: int = 0,
 ) -> LanguageModel:
-    """Train on every token of `docs` by Baum-Welch. Without rows, the model is uniform over the end and any word.
+    """Train on every token of `docs` by Baum-Welch. Without rows, the model is uniform over the end and the classes.
 
     In each step, tasks compute expected counts and Spark adds them up. The first pass over the corpus takes a step
     after each of its `shards` (stepwise EM: Liang and Klein, 2009), which gets much further than one step would. The
-    `full_passes` that follow are plain Baum-Welch. For training only, texts are cut into sequences of `span` tokens.
-    `broadcast_words` changes only which counts are looked up in a task and which by a join.
+    `full_passes` that follow are plain Baum-Welch. Counts are those of whole texts. `broadcast_words` changes only
+    which counts are looked up in a task and which by a join; the `common_words` are looked up in tasks in any case.
     """
-    if min(states, shards, span) < 1 or not 0 <= common_words <= min(broadcast_words, (1 << 16) - _FIRST_WORD):
-        raise ValueError("states, shards and span must be positive, and common_words at most broadcast_words and 65534")
+    if min(states, shards, word_classes) < 1 or min(common_words, broadcast_words) < 0:
+        raise ValueError("states, shards and word_classes must be positive, and no number of words negative")
     spark = docs.sparkSession
     texts = docs.select(whole_text().alias("text"))
-    counted = batches.map_batches(texts, _count_words, "word string, count long")
-    word_counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), "words")
-    vocabulary = _vocabulary(word_counts, common_words, broadcast_words)
+    counted = batches.map_batches(texts, partial(_count_words, word_classes), "word string, class int, count long")
+    word_counts = materialize(counted.groupBy("word", "class").agg(F.sum("count").alias("count")), "words")
+    vocabulary = _vocabulary(word_counts, common_words, word_classes, broadcast_words)
     chain = _first_guess(vocabulary.symbol_masses, states, seed)
 
     def expected_counts(sequences: DataFrame) -> np.ndarray:
         columns = [f"state_{state}" for state in range(states)]
         shared = batches.share(spark, chain.in_single_precision())
         schema = ", ".join(["slot long", *(f"{column} float" for column in columns)])
-        partials = batches.map_batches(sequences.select("symbols"), partial(_expect, shared, span, columns), schema)
+        partials = batches.map_batches(sequences.select("symbols"), partial(_expect, shared, columns), schema)
         slots, *sums = partials.groupBy("slot").sum(*columns).toArrow().columns
         shared.destroy()
         counts = np.zeros((1 + states + len(chain.emissions), states))
@@ -151,22 +153,35 @@ def train_language_model(
     return LanguageModel(vocabulary, chain, word_counts)
 
 
-def _vocabulary(word_counts: DataFrame, common_words: int, most_words: int) -> Vocabulary:
-    """The end token is counted as the null word. A histogram of a few hundred steps tells which words to fetch."""
+def _vocabulary(word_counts: DataFrame, common_words: int, classes: int, broadcast_words: int) -> Vocabulary:
+    """The end token is counted as the null word. A histogram of a few hundred levels tells which words to fetch."""
     level = F.floor(8 * F.log2("count"))
-    histogram = word_counts.groupBy(level.alias("level")).agg(
-        F.count("*").alias("distinct"),
-        F.sum("count").alias("tokens"),
-        F.sum(F.when(F.isnull("word"), F.col("count")).otherwise(0)).alias("ends"),
+    histogram = word_counts.groupBy(level.alias("level"), "class").agg(
+        F.count("*").alias("distinct"), F.sum("count").alias("tokens")
     )
-    steps = sorted(histogram.collect(), reverse=True)
-    so_far = np.cumsum([step.distinct for step in steps])
-    too_low = max((step.level for step, words in zip(steps, so_far) if words > most_words), default=-1)
-    frequent = word_counts.where((level > too_low) & (F.octet_length("word") <= _LONGEST_BROADCAST_WORD)).toArrow()
+    cells = histogram.toArrow().to_pandas()
+    of_words = cells.dropna()
+    so_far = of_words.groupby("level")["distinct"].sum().sort_index(ascending=False).cumsum()
+    too_low = int(max(so_far.index[so_far > max(broadcast_words, common_words)], default=-1))
+
+    words = word_counts.where("word IS NOT NULL")
+    frequent = words.where(level > too_low).toArrow()
+    if too_low >= 0 and len(frequent) < common_words:
+        next_best = words.where(level == too_low).orderBy(F.desc("count"), "word").limit(common_words - len(frequent))
+        frequent = pa.concat_tables([frequent, next_best.toArrow()])
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    texts, tokens, distinct = (sum(step[name] for step in steps) for name in ("ends", "tokens", "distinct"))
-    words, counts = frequent["word"].combine_chunks(), frequent["count"].to_numpy()
-    return Vocabulary(words, counts, min(common_words, len(words)), texts, tokens, distinct)
+
+    common, tokens = frequent[:common_words], int(cells["tokens"].sum())
+    masses = np.bincount(of_words["class"].astype(int), of_words["tokens"] + of_words["distinct"], classes)
+    return Vocabulary(
+        words=frequent["word"].combine_chunks(),
+        counts=frequent["count"].to_numpy(),
+        own_symbols=len(common),
+        class_masses=1 + masses - np.bincount(common["class"].to_numpy(), common["count"].to_numpy() + 1, classes),
+        texts=tokens - int(of_words["tokens"].sum()),
+        tokens=tokens,
+        distinct=int(cells["distinct"].sum()),
+    )
 
 
 def _first_guess(masses: np.ndarray, states: int, seed: int) -> HiddenMarkovModel:
@@ -191,34 +206,41 @@ def _normalised(weights: np.ndarray, axis: int) -> np.ndarray:
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    return batches.split_words(pc.ascii_lower(texts))
+    words, offsets = batches.split_words(pc.ascii_lower(texts))
+    return batches.with_stand_ins(words), offsets
+
+
+def _classes(words: pa.Array, classes: int) -> np.ndarray:
+    """A hash of each word's last two bytes, which tell something of its language and its part in a sentence."""
+    data, offsets = batches.flat_bytes(words)
+    last, before_last = data[offsets[1:] - 1], data[np.maximum(offsets[1:] - 2, offsets[:-1])]
+    return (31 * last.astype(np.int32) + before_last) % classes
 
 
-def _count_words(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(classes: int, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["word", "class", "count"]
     for batch in rows:
-        yield pa.record_batch({"word": pa.nulls(1, pa.string()), "count": [len(batch)]})
+        yield pa.record_batch([pa.nulls(1, pa.string()), pa.nulls(1, pa.int32()), [len(batch)]], names)
         for part in batches.text_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
-            yield pa.record_batch(pc.value_counts(_words(batch["text"][part])[0]).flatten(), ["word", "count"])
+            words, counts = pc.value_counts(_words(batch["text"][part])[0]).flatten()
+            yield pa.record_batch([words, _classes(words, classes), counts], names)
 
 
 def _encode(vocabulary: Broadcast, texts: pa.Array) -> pa.Array:
     words, offsets = _words(texts)
-    return batches.binaries(*vocabulary.value.symbols(vocabulary.value.ranks(words), offsets))
+    return batches.binaries(*vocabulary.value.symbols(words, vocabulary.value.ranks(words), offsets))
 
 
-def _expect(
-    chain: Broadcast, span: int, columns: list[str], rows: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The expected counts of one partition."""
+def _expect(chain: Broadcast, columns: list[str], rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The expected counts of one partition. Texts of about one length are taken together, which saves steps."""
     counts = np.zeros((1 + len(columns) + len(chain.value.emissions), len(columns)))
+    symbol_type = np.min_scalar_type(len(chain.value.emissions))
     for batch in rows:
-        data, byte_offsets = batches.flat_bytes(batch["symbols"])
-        symbols, offsets = data.view(np.uint16), byte_offsets // 2
-        pieces = -(-np.diff(offsets) // span)
-        starts = np.repeat(offsets[:-1], pieces) + span * batches.ranges(np.zeros_like(pieces), pieces)
-        cuts = np.append(starts, offsets[-1])
-        for part in batches.slices_by_size(np.diff(cuts), _SYMBOLS_AT_ONCE):
-            counts += chain.value.expected_counts(symbols, cuts[part.start : part.stop + 1])
+        by_length = pc.sort_indices(pc.binary_length(batch["symbols"]))
+        data, byte_offsets = batches.flat_bytes(batch["symbols"].take(by_length))
+        symbols, offsets = data.view(symbol_type), byte_offsets // symbol_type.itemsize
+        for part in batches.slices_by_size(np.diff(offsets), _SYMBOLS_AT_ONCE):
+            counts += chain.value.expected_counts(symbols, offsets[part.start : part.stop + 1])
     slots = np.flatnonzero(counts.any(axis=1))
     yield pa.record_batch([slots, *np.ascontiguousarray(counts[slots].T, np.float32)], ["slot", *columns])
 
@@ -230,18 +252,19 @@ def _score(model: Broadcast, texts: pa.Array) -> pa.Array:
     ranks = vocabulary.ranks(words)
     unlisted = np.flatnonzero(ranks == len(vocabulary.words))
     unlisted_offsets = np.searchsorted(unlisted, offsets)
-    symbols, symbol_offsets = vocabulary.symbols(ranks, offsets)
+    symbols, symbol_offsets = vocabulary.symbols(words, ranks, offsets)
 
-    def summed_by_text(by_rank: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(np.insert(by_rank.take(ranks), offsets[1:], 0.0), symbol_offsets[:-1])
+    def summed_by_text(by_token: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(by_token, symbol_offsets[:-1])
 
-    counted = np.log10(np.append(vocabulary.counts, 0) + 1)
-    drawn = counted - math.log10(vocabulary.symbol_masses[_OTHER])
-    drawn[: vocabulary.own_symbols] = 0
+    counted = np.log10(np.append(vocabulary.counts, 0) + 1).take(ranks)
+    counted = np.insert(counted, offsets[1:], math.log10(vocabulary.texts + 1))
+    # A token is drawn from its symbol by its share of the symbol's mass, which for a symbol of its own is all of it.
+    drawn = counted - np.log10(vocabulary.symbol_masses).take(symbols)
     return batches.struct_of(
         tokens=np.diff(symbol_offsets),
         known=np.diff(offsets) - np.diff(unlisted_offsets) + (vocabulary.texts > 0),
-        counted=summed_by_text(counted) + math.log10(vocabulary.texts + 1),
+        counted=summed_by_text(counted),
         modelled=summed_by_text(drawn) + chain.log10_likelihoods(symbols, symbol_offsets),
         unlisted=batches.lists(words.take(unlisted), unlisted_offsets),
     )

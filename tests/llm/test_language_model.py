@@ -9,7 +9,7 @@ from pagekeep.llm import queries
 from pagekeep.llm.batches import offsets_of
 from pagekeep.llm.hmm import HiddenMarkovModel
 from pagekeep.llm.language_model import train_language_model
-from tests.llm.corpus import by_id, collected, frame, odd_rows, rows_of
+from tests.llm.corpus import by_id, collected, frame, odd_rows, prose, rows_of
 
 SEQUENCES = [[0, 1], [2], [3, 3, 0, 1, 2], [1, 0, 2]]
 
@@ -33,19 +33,38 @@ def end_to_end(sequences: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sequences), offsets_of(np.array([len(own) for own in sequences]))
 
 
-def test_the_forward_recursion_sums_over_all_paths(chain):
+@pytest.mark.parametrize("span", [1, 2, 256])
+def test_the_forward_recursion_sums_over_all_paths(chain, span):
     expected = [math.log10(sum(all_paths(chain, symbols).values())) for symbols in SEQUENCES]
-    assert chain.log10_likelihoods(*end_to_end(SEQUENCES)) == pytest.approx(expected)
+    assert chain.log10_likelihoods(*end_to_end(SEQUENCES), span) == pytest.approx(expected)
 
 
-def test_expected_counts_weigh_all_paths(chain):
+@pytest.mark.parametrize("span", [1, 2, 256])
+def test_expected_counts_weigh_all_paths(chain, span):
     expected = np.zeros((1 + 3 + 4, 3))
     for symbols in SEQUENCES:
         paths = all_paths(chain, symbols)
         for path, probability in paths.items():
             rows = [0, *(1 + state for state in path[:-1]), *(4 + symbol for symbol in symbols)]
             np.add.at(expected, (rows, [*path, *path]), probability / sum(paths.values()))
-    assert chain.expected_counts(*end_to_end(SEQUENCES)) == pytest.approx(expected)
+    assert chain.expected_counts(*end_to_end(SEQUENCES), span) == pytest.approx(expected)
+
+
+def test_a_long_sequence_in_pieces_has_the_counts_and_likelihood_of_one_uncut_pass(chain):
+    sequences = end_to_end([*SEQUENCES, np.random.default_rng(2).integers(0, 4, 1_000), *SEQUENCES])
+    uncut = chain.expected_counts(*sequences, span=1_000)
+    assert chain.expected_counts(*sequences) == pytest.approx(uncut, 1e-12)
+    assert chain.in_single_precision().expected_counts(*sequences) == pytest.approx(uncut, 1e-4)
+    assert chain.log10_likelihoods(*sequences) == pytest.approx(chain.log10_likelihoods(*sequences, span=1_000), 1e-12)
+
+
+def test_scores_depend_neither_on_the_length_of_a_word_nor_on_what_is_broadcast(spark):
+    def scores(word: str, broadcast_words: int) -> list[float]:
+        docs = frame(spark, rows_of([f"{word} {prose(seed, 30)} {word}" for seed in range(40)]))
+        model = train_language_model(docs, 2, 12, shards=1, full_passes=0, broadcast_words=broadcast_words)
+        return [row["score"] for row in collected(model.score(docs).orderBy("doc_id"))]
+
+    assert scores("x" * 64, 1 << 18) == pytest.approx(scores("x" * 65, 0), 1e-5)
 
 
 def test_odd_rows_get_their_exact_probability_though_few_counts_are_broadcast(odd_docs, passed_through):
@@ -54,15 +73,20 @@ def test_odd_rows_get_their_exact_probability_though_few_counts_are_broadcast(od
     trained_on = [row["text"] or "" for row in odd_rows() if row["doc_id"] not in (6, None)]
     counts = Counter(token for text in trained_on for token in [*text.encode().lower().split(), None])
     common = [word.encode() for word in model.vocabulary.words.to_pylist()[:20]]
-    symbol_of = {None: 0} | {word: 2 + rank for rank, word in enumerate(common)}
-    other_mass = 1 + sum(count + 1 for word, count in counts.items() if word not in symbol_of)
+    symbol_of = {None: 0} | {word: 257 + rank for rank, word in enumerate(common)}
+
+    def symbol(token: bytes | None) -> int:
+        return symbol_of[token] if token in symbol_of else 1 + (31 * token[-1] + token[-2:][0]) % 256
+
+    masses = Counter(range(1, 257))
+    for word, count in counts.items():
+        masses[symbol(word)] += count + 1
 
     for row in passed_through(model.score(docs)):
         tokens = [*(row["original"] or "").encode().lower().split(), None]
         states, score = model.chain.start, 0.0
         for token in tokens:
-            drawn = 1 if token in symbol_of else (counts[token] + 1) / other_mass
-            states = states * model.chain.emissions[symbol_of.get(token, 1)] * drawn
+            states = states * model.chain.emissions[symbol(token)] * (counts[token] + 1) / masses[symbol(token)]
             score += math.log10(states.sum())
             states = states / states.sum() @ model.chain.transitions
         total = counts.total() + len(counts) + 1
@@ -75,7 +99,7 @@ def test_no_rows(spark, no_docs):
     model = train_language_model(no_docs, shards=1, full_passes=0)
     assert collected(model.score(no_docs)) == []
     (row,) = collected(model.score(frame(spark, rows_of(["never seen"]))))
-    assert (row["n_known"], row["base_score"], row["score"]) == (0, 0, pytest.approx(3 * math.log10(0.5)))
+    assert (row["n_known"], row["base_score"], row["score"]) == (0, 0, pytest.approx(3 * math.log10(1 / 257)))
 
 
 def test_the_sample_has_exact_counts_and_the_model_beats_them_on_held_out_texts(spark, sample_dir, matches_statement):
