@@ -25,9 +25,6 @@ from pagekeep.llm.label_model import LabelModel, fit_label_model
 from pagekeep.llm.voters import Evidence, Voters, find_voters
 from pagekeep.scratch import materialize, materialize_measured, scratch_scope
 
-# A stray word in a long text says little: a lexicon fires only if it has a hit for every so many words.
-_WORDS_PER_HIT = 1000
-
 _FEATURES_BESIDE_VOTERS_AND_TERMS = 5
 
 
@@ -55,13 +52,14 @@ class ToxicityModel:
 
 @scratch_scope()
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 100_000, max_terms: int = 20_000, penalty: float = 3.0
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 100_000, max_terms: int | None = None, penalty: float = 3.0
 ) -> ToxicityModel:
     """Train on all of `docs`, of which `labels` (`doc_id`, `toxic` as 0 or 1) may cover some, or none.
 
     At most `max_labelled` labelled ids, chosen by hash, are used: to find the lexicons and to anchor the label model.
-    Null labels and ids are ignored, and an id with both labels counts as toxic. `penalty` is the L2 penalty on the sum
-    of the losses. Without any document, every text scores the share of toxic texts that is assumed beforehand.
+    That also bounds the lexicons, unless `max_terms` does. Null labels and ids are ignored, and an id with both labels
+    counts as toxic. `penalty` is the L2 penalty on the sum of the losses. Without any document, every text scores the
+    share of toxic texts that is assumed beforehand.
     """
     spark = docs.sparkSession
     sample = F.broadcast(_sample_labels(docs, labels, max_labelled))
@@ -111,8 +109,7 @@ def _feature_count(voters: Voters) -> int:
 
 def _features(voters: Voters, seen: Evidence) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, index and value of each feature that isn't zero: the terms, the voters' hits, and overall measures."""
-    voting = voters.lexicon_of[seen.term] >= 0
-    distinct, occurrences = seen.hits.sum(axis=1), np.bincount(seen.text[voting], seen.count[voting], len(seen.words))
+    distinct, occurrences = seen.hits.sum(axis=1), seen.occurrences
     overall = [np.log1p(seen.words), np.log1p(distinct), np.log1p(occurrences)]
     overall += [np.log1p(100 * hits / (seen.words + 20)) for hits in (distinct, occurrences)]
     dense = np.column_stack([np.log1p(seen.hits), *overall])
@@ -127,7 +124,7 @@ def _examine(voters: Broadcast, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.R
     for batch in rows:
         for part in batches.text_slices(batch["text"]):
             seen = voters.value.examine(batch["text"][part])
-            fired = (seen.hits > 0) & (seen.hits * _WORDS_PER_HIT >= seen.words[:, None])
+            fired = seen.hits > 0
             texts, indices, values = _features(voters.value, seen)
             offsets = batches.offsets_of(np.bincount(texts, minlength=len(fired)))
             features = batches.struct_of(

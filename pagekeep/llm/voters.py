@@ -3,6 +3,7 @@
 A *term* is a lower-case word, or the first letters of words followed by `*`.
 """
 
+import logging
 import math
 import string
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -19,6 +20,8 @@ from pagekeep.llm import batches
 from pagekeep.llm.columns import let, unicode_text, windows_of, words_of
 from pagekeep.scratch import temporary
 
+logger = logging.getLogger(__name__)
+
 # Common English terms of abuse. They give the label model a start where there are few labels or none.
 STATED_LEXICONS = {
     "insults": "bastard buffoon cretin dimwit dumbass idiot idiots imbecile jerk loser moron morons nitwit scumbag",
@@ -34,8 +37,10 @@ STATED_PATTERNS = {
     "shouting": r"\b[A-Z]{3,}( [A-Z]{2,}){2,}!",
 }
 
+# A stray word in a long text says little. These voters fire on one occurrence of a voting term in so many words.
+DENSITY_VOTERS = {"dense_terms": 100}
+
 _STEM_LETTERS = (4, 5, 6, 7)
-_LONGEST_TERM = 64
 _TYPOGRAPHIC_MARKS = "¡«»¿–—‘’‚“”„…"
 
 # A term gets a weight in the classifier from the first likelihood ratio on, and a vote from the second.
@@ -53,7 +58,8 @@ class Evidence(NamedTuple):
     term: np.ndarray
     count: np.ndarray
     words: np.ndarray  # by text
-    hits: np.ndarray  # by text and voter: the distinct terms of a lexicon, or 1 for a pattern that matches
+    occurrences: np.ndarray  # by text, of the terms that vote
+    hits: np.ndarray  # by text and voter: the distinct terms of a lexicon, or 1 for any other voter that fires
 
 
 @dataclass(frozen=True)
@@ -69,7 +75,7 @@ class Voters:
         voter_of = dict.fromkeys(doubtful, -1)
         voter_of |= {term: number for number, terms in enumerate(lexicons.values()) for term in terms}
         terms, lexicon_of = pa.array(voter_of, pa.string()), np.array(list(voter_of.values()), int)
-        return cls([*lexicons, *patterns], terms, lexicon_of, list(patterns.values()))
+        return cls([*lexicons, *DENSITY_VOTERS, *patterns], terms, lexicon_of, list(patterns.values()))
 
     def examine(self, texts: pa.Array) -> Evidence:
         words, offsets = _words(texts)
@@ -85,15 +91,19 @@ class Voters:
 
         hits, voting = np.zeros((len(texts), len(self.names)), int), self.lexicon_of[terms] >= 0
         np.add.at(hits, (owners[voting], self.lexicon_of[terms[voting]]), 1)
+        sizes, occurring = np.diff(offsets), np.bincount(owners[voting], counts[voting], len(texts))
+        for name, words_for_each in DENSITY_VOTERS.items():
+            hits[:, self.names.index(name)] = occurring * words_for_each >= np.maximum(sizes, 1)
         for voter, pattern in enumerate(self.patterns, len(self.names) - len(self.patterns)):
             hits[:, voter] = pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
-        return Evidence(owners, terms, counts, np.diff(offsets), hits)
+        return Evidence(owners, terms, counts, sizes, occurring, hits)
 
 
-def find_voters(labelled: DataFrame, max_terms: int) -> Voters:
-    """The stated voters, and lexicons of the at most `max_terms` terms that best tell the `toxic` rows from the others.
+def find_voters(labelled: DataFrame, max_terms: int | None) -> Voters:
+    """The stated voters, and lexicons of the terms that tell the `toxic` rows from the others.
 
-    Each grade has two lexicons of words, which get its words in turn, and one of stems.
+    Each grade has two lexicons of words, which get its words in turn, and one of stems. With `max_terms`, only so many
+    of the best terms are taken, and a warning is logged if there are more.
     """
     # Copies and most near copies share their least shingle hash. Counting them all would blame their every word.
     family = let(words_of(F.col("text")), lambda words: F.array_min(windows_of(words, 3, lambda w, _: F.xxhash64(w))))
@@ -105,7 +115,11 @@ def find_voters(labelled: DataFrame, max_terms: int) -> Voters:
         counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic > 1")
         rated = counts.select("term", *_ratings(toxic + 1, clean + 1))
         rated = rated.where((F.col("evidence") >= _EVIDENCE_TO_WEIGH) & (F.col("lift") >= _LIFT_TO_WEIGH))
-        candidates = rated.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
+        ranked = rated.orderBy(F.desc("evidence"), "term")
+        candidates = ranked.collect() if max_terms is None else ranked.take(max_terms + 1)
+    if max_terms is not None and len(candidates) > max_terms:
+        logger.warning("over %d terms tell toxic texts from others; the rest are left out", max_terms)
+        candidates.pop()
 
     lexicons, ceiling = {}, math.inf
     for grade, floor in _LIFT_BY_GRADE.items():
@@ -140,7 +154,7 @@ def _terms(words: pa.Array) -> list[pa.Array]:
     """The words themselves and their stems of each length; null where a word is too short for that."""
     words = pc.utf8_lower(pc.utf8_trim(words, _TYPOGRAPHIC_MARKS))
     letters, nothing = pc.utf8_length(words), pa.scalar(None, pa.string())
-    terms = [pc.if_else(pc.less_equal(letters, _LONGEST_TERM), words, nothing)]
+    terms = [batches.with_stand_ins(words)]
     for length in _STEM_LETTERS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "", "*")
         terms.append(pc.if_else(pc.greater_equal(letters, length), stems, nothing))

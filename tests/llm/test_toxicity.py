@@ -1,17 +1,71 @@
 """The abusive texts here are made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pagekeep.llm import queries
 from pagekeep.llm.label_model import fit_label_model
 from pagekeep.llm.toxicity import train_toxicity_model
-from pagekeep.llm.voters import find_voters
-from tests.llm.corpus import collected, frame, prose, rows_of
+from pagekeep.llm.voters import STATED_LEXICONS, STATED_PATTERNS, Voters, find_voters
+from tests.llm.corpus import ODD_TEXTS, collected, frame, prose, rows_of
 
 LABELS = "doc_id long, toxic int"
+LEXICONS = {name: terms.split() for name, terms in STATED_LEXICONS.items()} | {"long": [f"gr{'o' * 30}x"]}
+EXAMPLES = {
+    "insults": "what an Idiot.",
+    "contempt": "“pathetic”",
+    "profanity": "shitty",
+    "told_off": "Get lost",
+    "threat": "I will hurt you",
+    "masked_profanity": "sh!t",
+    "shouting": "STOP IT NOW!",
+}
+
+
+def voters_that_fire(texts: list[str]) -> list[set[str]]:
+    voters = Voters.of(LEXICONS, STATED_PATTERNS, [])
+    return [{name for name, hits in zip(voters.names, own) if hits} for own in voters.examine(pa.array(texts)).hits]
+
+
+def plain_votes(text: str) -> set[str]:
+    words = [word.strip("“”").lower() for word in re.findall("[A-Za-z\x80-\U0010ffff]+", text)]
+    terms = Counter(words + [f"{word[:size]}*" for word in words for size in (4, 5, 6, 7) if len(word) >= size])
+    occurrences = {name: sum(terms[term] for term in own) for name, own in LEXICONS.items()}
+    occurrences["dense_terms"] = 100 * sum(occurrences.values()) >= max(len(words), 1)
+    occurrences |= {name: re.search(pattern, text, re.ASCII) for name, pattern in STATED_PATTERNS.items()}
+    return {name for name, found in occurrences.items() if found}
+
+
+@pytest.mark.parametrize("voter", EXAMPLES)
+def test_each_stated_voter_fires_on_its_example_in_a_text_of_any_length(voter):
+    assert voters_that_fire([f"{prose(0, words)} {EXAMPLES[voter]}" for words in (200, 50_000)]) == [{voter}] * 2
+
+
+def test_votes_agree_with_looking_for_every_term_and_pattern():
+    abuse = [*EXAMPLES.values(), *LEXICONS["long"], "idiotic", "shut upwards"]
+    texts = [" ".join([prose(at, at * 3), *random.Random(at).choices(abuse, k=at % 5)]) for at in range(200)]
+    assert voters_that_fire(texts + ODD_TEXTS[1:]) == list(map(plain_votes, texts + ODD_TEXTS[1:]))
+
+
+def test_posteriors_are_those_of_bayes_rule_over_the_tree_of_voters():
+    patterns = np.array(list(product((0, 1), repeat=4)))
+    counts = np.array([1 + 900 * (a == b) // (1 + 3 * c + 9 * d) for a, b, c, d in patterns])
+    model = fit_label_model(patterns, counts, np.full(len(counts), np.nan))
+
+    def joint(label: int, votes: np.ndarray) -> float:
+        chances = [model.firing[label, parent >= 0 and votes[parent] or 0, at] for at, parent in enumerate(model.parents)]
+        return abs(1 - label - model.share) * math.prod(abs(1 - vote - own) for vote, own in zip(votes, chances))
+
+    assert max(model.parents) >= 0 and sum(joint(0, own) + joint(1, own) for own in patterns) == pytest.approx(1)
+    expected = [joint(1, own) / (joint(0, own) + joint(1, own)) for own in patterns]
+    assert model.posterior(patterns) == pytest.approx(expected)
 
 
 def test_the_label_model_finds_accuracies_and_echoes_without_any_label():
@@ -38,6 +92,16 @@ def test_copies_of_one_toxic_text_do_not_put_its_other_words_into_a_lexicon(spar
     assert "grox" in voting and "bystander" not in voting
 
 
+def test_a_word_of_any_length_can_vote_and_a_limit_on_terms_is_reported(spark, caplog):
+    rude, harmless = "x" * 80 + "rude", "x" * 80 + "mild"
+    rows = [(seed < 9, f"{prose(seed, 9)} {rude if seed < 9 else harmless}") for seed in range(200)]
+    labelled = spark.createDataFrame(rows, "toxic boolean, text string")
+    assert find_voters(labelled, None).examine(pa.array([rude, harmless])).hits.any(axis=1).tolist() == [True, False]
+    assert "left out" not in caplog.text
+    find_voters(labelled, max_terms=0)
+    assert "left out" in caplog.text
+
+
 def test_the_stated_voters_are_enough_to_train_without_labels(spark):
     abuse = ["idiot", "Moron!", "“stupid”", "vile", "fucking", "crap", "shut up"]
     texts = [prose(at, 60) + " " + " ".join(random.Random(at).sample(abuse, 0 if at % 5 else 4)) for at in range(600)]
