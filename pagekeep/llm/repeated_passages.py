@@ -1,32 +1,35 @@
 """Remove every passage that occurs twice in a corpus, by a depth-limited radix sort of its suffixes.
 
-Suffixes are ordered only through their first `min_bytes` bytes, their *window*, so a group that is still tied at that
-depth is exactly one repeated window. Three things keep the sort affordable and balanced:
+Tokens are either bytes or words. Suffixes are ordered only through as many tokens as a passage must have, their
+*window*, so a group that is still tied at that depth is exactly one repeated window. Three things keep the sort
+affordable and balanced:
 
 * The leading digit, by which Spark deals suffixes to tasks, is the hash of the window's *anchor*. Neighbouring
-  suffixes mostly share it, so they travel together as one *run* with one copy of their bytes.
+  suffixes mostly share it, so they travel together as one *run* with one copy of their text.
 * That first pass moves no text. A bucket whose anchor was chosen at one place only is finished, as any group of one is.
-  Only the other buckets fetch their bytes, and tasks sort them by the remaining digits of eight bytes each.
-* A bucket over `part_bytes` is salted into parts. Each part settles the repeats within itself and hands one suffix of
-  each distinct window to a further pass, which has a longer anchor and therefore smaller buckets.
+  Only the other buckets fetch their text, and tasks sort them by the remaining digits.
+* A crowded bucket is salted into parts. Each part settles the repeats within itself and hands one suffix of each
+  distinct window to a further pass, which has a longer anchor and therefore smaller buckets.
 
-Hashes decide only where a suffix is sorted. Whether windows are equal is decided on their bytes.
+Hashes decide only where a suffix is sorted. Whether windows are equal is decided on their tokens.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagekeep.llm.batches import (
     binaries,
     flat_bytes,
+    hashes_of,
+    lists,
     map_batches,
-    map_texts,
     offsets_of,
     ranges,
     run_starts,
@@ -34,20 +37,28 @@ from pagekeep.llm.batches import (
     split_words,
     text_slices,
 )
-from pagekeep.llm.columns import document_key, let, named, never_broadcast, whole_text, with_lookup
-from pagekeep.llm.suffix_sort import anchor_runs, sort_suffixes
+from pagekeep.llm.columns import (
+    document_key,
+    let,
+    named,
+    never_broadcast,
+    unicode_text,
+    whole_text,
+    with_lookup,
+    words_of,
+)
+from pagekeep.llm.suffix_sort import Runs, anchor_runs, sort_suffixes
 from pagekeep.operators.joins import skew_join
 from pagekeep.scratch import materialize, materialize_measured, release, temporary
 
-# A row without a bucket is a finished stretch of repeated bytes; any other is a run that is still to be sorted.
+# A row without a bucket is a finished stretch of repeated tokens; any other is a run that is still to be sorted.
 _ROWS = "id long, check long, start long, size long, bucket long, anchors long, bytes binary"
 
-_BYTES_SORTED_AT_ONCE = 1 << 19
+_TOKENS_SORTED_AT_ONCE = 1 << 19
 
 # Each further pass leaves a window this many times fewer places to choose its anchor from.
 _NARROWING = 8
 
-_WORD_CODE_BYTES = 4
 _BEFORE_A_WORD = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 
 # What is left of a cut UTF-8 character at either end of a piece, with bytes read as Latin-1.
@@ -63,6 +74,30 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, part_bytes:
     Adds `n_bytes`, `removed` (the maximal runs, as `start` and exclusive `end` offsets) and `kept_bytes`. `text`
     becomes the kept bytes without the remains of characters that a removal cut through; a null text stays null.
     """
+    return cut_bytes(docs, find_repeated_bytes(docs, min_bytes, part_bytes))
+
+
+def remove_repeated_word_passages(docs: DataFrame, min_words: int = 50, part_words: int = 1 << 14) -> DataFrame:
+    """Like `remove_repeated_passages` with words for tokens, whatever white space is between them.
+
+    Words are the runs between ASCII white space. A removed word takes the white space after it along. Adds only
+    `removed`, whose offsets count words.
+    """
+    return cut_words(docs, find_repeated_words(docs, min_words, part_words))
+
+
+def find_repeated_bytes(docs: DataFrame, min_bytes: int = 400, part_bytes: int = 1 << 17) -> DataFrame:
+    """The first half of `remove_repeated_passages`: a stored table of what is to be `removed` from which document."""
+    return _repeats(docs, min_bytes, part_bytes, by_words=False)
+
+
+def find_repeated_words(docs: DataFrame, min_words: int = 50, part_words: int = 1 << 14) -> DataFrame:
+    """The first half of `remove_repeated_word_passages`."""
+    return _repeats(docs, min_words, part_words, by_words=True)
+
+
+def cut_bytes(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Apply the result of `find_repeated_bytes` to rows with the same ids and texts."""
 
     def results(match: Column) -> dict[str, Column]:
         removed, raw = match["removed"], whole_text().cast("binary")
@@ -75,15 +110,11 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, part_bytes:
             "kept_bytes": F.when(removed.isNull(), raw).otherwise(F.array_join(pieces, "").cast("binary")),
         }
 
-    return with_lookup(docs, document_key(), _repeats(docs, min_bytes, part_bytes), results)
+    return with_lookup(docs, document_key(), never_broadcast(repeats), results)
 
 
-def remove_repeated_word_passages(docs: DataFrame, min_words: int = 50, part_bytes: int = 1 << 16) -> DataFrame:
-    """Like `remove_repeated_passages` with words for tokens, whatever white space is between them.
-
-    Words are the runs between ASCII white space, and are sorted as 32-bit hashes. A removed word takes the white space
-    after it along. Adds only `removed`, whose offsets count words.
-    """
+def cut_words(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Apply the result of `find_repeated_words` to rows with the same ids and texts."""
 
     def remaining(pieces: Column, spans: Column) -> Column:
         """The first piece is a space and what precedes the first word; each other is a word and what follows it."""
@@ -92,66 +123,64 @@ def remove_repeated_word_passages(docs: DataFrame, min_words: int = 50, part_byt
         kept = F.zip_with(starts, ends, lambda start, end: F.slice(pieces, start + 2, end - start))
         return F.substr(F.array_join(F.flatten(kept), ""), F.lit(2))
 
-    def whole_words(span: Column) -> Column:
-        start, end = F.ceil(span["start"] / _WORD_CODE_BYTES), F.floor(span["end"] / _WORD_CODE_BYTES)
-        return F.struct(start.alias("start"), end.alias("end"))
-
     def results(match: Column) -> dict[str, Column]:
-        removed = F.transform(match["removed"], whole_words)
+        removed = match["removed"]
         edited = let(F.split(F.concat(F.lit(" "), "text"), _BEFORE_A_WORD), lambda pieces: remaining(pieces, removed))
         return {
             "text": F.when(match.isNull(), F.col("text")).otherwise(edited),
             "removed": F.coalesce(removed, F.array()),
         }
 
-    repeats = _repeats(docs, min_words * _WORD_CODE_BYTES, part_bytes, by_words=True)
-    return with_lookup(docs, document_key(), repeats, results)
+    return with_lookup(docs, document_key(), never_broadcast(repeats), results)
 
 
-def _repeats(docs: DataFrame, depth: int, part_bytes: int, by_words: bool = False) -> DataFrame:
-    """For each document with a repeated window: its key, and the bytes of its text or word codes to be `removed`."""
-    if depth < 1 or part_bytes < 4 * depth:
-        raise ValueError("a passage can't be empty, and part_bytes must hold four of them")
+def _repeats(docs: DataFrame, depth: int, part_size: int, by_words: bool) -> DataFrame:
+    """For each document with a repeated window of `depth` tokens: its key, and the tokens to be `removed`."""
+    if depth < 1 or part_size < 4 * depth:
+        raise ValueError("a passage can't be empty, and a part must hold four of them")
 
     def sort(runs: DataFrame, number: int) -> tuple[DataFrame, int]:
         part = F.pmod(F.xxhash64("id", "check", "start", F.lit(number)), F.col("parts"))
         dealt = runs.withColumn("part", part).repartition("bucket", "part").sortWithinPartitions("bucket", "part")
-        found = map_batches(dealt, partial(_sort_parts, depth=depth, next_pass=number + 1), _ROWS)
+        found = map_batches(dealt, partial(_sort_parts, depth=depth, by_words=by_words, next_pass=number + 1), _ROWS)
         found, measured = materialize_measured(found, "suffixes", unsorted=F.count("bucket"))
         return found, measured["unsorted"]
 
-    texts = docs.select(*named(document_key()), whole_text().alias("text"))
-    tokens = map_texts(F.col("text"), _word_codes, "binary") if by_words else F.col("text").cast("binary")
+    texts = docs.select(*named(document_key()), (unicode_text() if by_words else whole_text()).alias("text"))
     listed = map_batches(texts, partial(_list_runs, depth=depth, by_words=by_words), _ROWS).drop("bytes")
     with temporary(listed, "runs") as runs:
-        found, unsorted = sort(_fetch_bytes(_in_shared_buckets(runs, part_bytes), texts.withColumn("bytes", tokens)), 0)
+        found, unsorted = sort(_fetch_bytes(_in_shared_buckets(runs, part_size), texts, by_words), 0)
     passes = [found]
     while unsorted:
-        handed_on = _in_shared_buckets(found.where("bucket IS NOT NULL"), part_bytes)
+        handed_on = _in_shared_buckets(found.where("bucket IS NOT NULL"), part_size)
         found, unsorted = sort(handed_on.withColumn("copies", F.lit(1)), len(passes))
         passes.append(found)
     repeats = materialize(_merge_stretches(reduce(DataFrame.union, passes).where("bucket IS NULL")), "repeats")
     release(*passes)
-    return never_broadcast(repeats)
+    return repeats
 
 
-def _in_shared_buckets(runs: DataFrame, part_bytes: int) -> DataFrame:
+def _in_shared_buckets(runs: DataFrame, part_size: int) -> DataFrame:
     """The runs whose anchor was chosen at more than one place, with the number of `parts` of their bucket."""
     buckets = runs.groupBy("bucket").agg(
-        F.sum("anchors").alias("places"), F.ceil(F.sum("size") / part_bytes).alias("parts")
+        F.sum("anchors").alias("places"), F.ceil(F.sum("size") / part_size).alias("parts")
     )
     return skew_join(runs.drop("anchors"), buckets.where("places > 1").drop("places"), "bucket")
 
 
-def _fetch_bytes(runs: DataFrame, texts: DataFrame) -> DataFrame:
+def _fetch_bytes(runs: DataFrame, texts: DataFrame, by_words: bool) -> DataFrame:
     """Give each run its `bytes`. Repeated rows of `texts` get one set of runs, with their number in `copies`."""
     wanted = runs.groupBy("id", "check").agg(F.collect_set(F.struct("start", "size", "bucket", "parts")).alias("runs"))
-    distinct = texts.groupBy("id", "check").agg(F.first("bytes").alias("whole"), F.count("*").alias("copies"))
+    distinct = texts.groupBy("id", "check").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
 
-    def cut(whole: Column) -> Column:
-        return F.transform("runs", lambda run: run.withField("bytes", _piece(whole, run["start"], run["size"])))
+    def spelled(whole: Column, run: Column) -> Column:
+        if by_words:
+            return F.array_join(F.slice(whole, run["start"] + 1, run["size"]), " ").cast("binary")
+        return _piece(whole, run["start"], run["size"])
 
-    return distinct.join(wanted, ["id", "check"]).select("id", "check", "copies", F.inline(let(F.col("whole"), cut)))
+    tokens = words_of(F.col("text")) if by_words else F.col("text").cast("binary")
+    cut = let(tokens, lambda whole: F.transform("runs", lambda run: run.withField("bytes", spelled(whole, run))))
+    return distinct.join(wanted, ["id", "check"]).select("id", "check", "copies", F.inline(cut))
 
 
 def _merge_stretches(stretches: DataFrame) -> DataFrame:
@@ -185,16 +214,40 @@ def _without_broken_ends(piece: Column) -> Column:
     return F.when(F.is_valid_utf8(piece), piece).otherwise(F.encode(trimmed, "ISO-8859-1").cast("string"))
 
 
-def _word_codes(texts: pa.Array) -> pa.Array:
-    words, offsets = split_words(texts)
-    words = words.cast(pa.large_binary()).dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, words.dictionary.to_pylist()), np.uint32)
-    return binaries(hashes[words.indices.to_numpy()], offsets)
+class _Tokens(NamedTuple):
+    """Texts as `codes` that are equal exactly where their tokens are: bytes, or places among the distinct `words`."""
+
+    codes: np.ndarray
+    offsets: np.ndarray
+    words: pa.Array | None = None
+
+    @classmethod
+    def of(cls, texts: pa.Array, by_words: bool) -> Self:
+        if not by_words:
+            return cls(*flat_bytes(texts))
+        words, offsets = split_words(texts.cast(pa.string()))
+        words = words.dictionary_encode()
+        return cls(words.indices.to_numpy(), offsets, words.dictionary)
+
+    def runs(self, depth: int, pass_number: int) -> Runs:
+        """The anchor is a third of the window in the first pass, and in the end all of it."""
+        anchor = depth + 1 - max(1, 2 * depth // 3 // _NARROWING**pass_number)
+        same_in_any_task = self.codes if self.words is None else hashes_of(self.words)[self.codes]
+        return anchor_runs(same_in_any_task, self.offsets, depth, anchor, seed=pass_number)
+
+    def sorted_suffixes(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """`sort_suffixes` for every token that has a window within its text."""
+        starts, width = ranges(self.offsets[:-1], np.diff(self.offsets) - (depth - 1)), self.codes.itemsize
+        ordered, opens = sort_suffixes(self.codes.view(np.uint8), starts * width, depth * width)
+        return ordered // width, opens
 
+    def pieces(self, texts: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Self:
+        return self._replace(codes=self.codes[ranges(self.offsets[texts] + starts, sizes)], offsets=offsets_of(sizes))
 
-def _anchor_bytes(depth: int, pass_number: int) -> int:
-    """A third of the window in the first pass, and in the end all of it."""
-    return depth + 1 - max(1, 2 * depth // 3 // _NARROWING**pass_number)
+    def spelled(self) -> pa.Array:
+        if self.words is None:
+            return binaries(self.codes, self.offsets)
+        return pc.binary_join(lists(self.words.take(self.codes), self.offsets), " ").cast(pa.binary())
 
 
 def _rows(source: pa.RecordBatch, owners: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -207,15 +260,14 @@ def _rows(source: pa.RecordBatch, owners: np.ndarray, **columns: np.ndarray | pa
 def _list_runs(batches: Iterable[pa.RecordBatch], depth: int, by_words: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"]):
-            tokens = _word_codes(batch["text"][part]) if by_words else batch["text"][part]
-            runs = anchor_runs(*flat_bytes(tokens), depth, _anchor_bytes(depth, 0), seed=0)
+            runs = _Tokens.of(batch["text"][part], by_words).runs(depth, 0)
             yield _rows(
                 batch[part], runs.text, start=runs.start, size=runs.size, bucket=runs.bucket, anchors=runs.anchors
             )
 
 
 def _whole_parts(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `limit` bytes that never divide a part of a bucket."""
+    """The same rows in batches of about `limit` tokens that never divide a part of a bucket."""
     unfinished = None
     for batch in batches:
         batch = batch if unfinished is None else pa.concat_batches([unfinished, batch])
@@ -228,15 +280,18 @@ def _whole_parts(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.R
         yield unfinished
 
 
-def _sort_parts(batches: Iterable[pa.RecordBatch], depth: int, next_pass: int) -> Iterator[pa.RecordBatch]:
+def _sort_parts(
+    batches: Iterable[pa.RecordBatch], depth: int, by_words: bool, next_pass: int
+) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of whole parts. Runs with equal bytes are sorted once and weigh as much as all of them."""
-    for runs in _whole_parts(batches, _BYTES_SORTED_AT_ONCE):
+    for runs in _whole_parts(batches, _TOKENS_SORTED_AT_ONCE):
         encoded = runs["bytes"].dictionary_encode()
         kinds = encoded.indices.to_numpy()
-        data, offsets = flat_bytes(encoded.dictionary)
+        tokens = _Tokens.of(encoded.dictionary, by_words)
+        offsets = tokens.offsets
         weights = np.repeat(np.bincount(kinds, runs["copies"].to_numpy()), np.diff(offsets))
 
-        ordered, opens = sort_suffixes(data, ranges(offsets[:-1], np.diff(offsets) - (depth - 1)), depth)
+        ordered, opens = tokens.sorted_suffixes(depth)
         groups = np.cumsum(opens) - 1
         repeated = ordered[np.bincount(groups, weights[ordered])[groups] > 1]
 
@@ -251,11 +306,11 @@ def _sort_parts(batches: Iterable[pa.RecordBatch], depth: int, next_pass: int) -
             kind, start, size = _stretches(ordered[opens], offsets, depth)
             owners = np.unique(kinds, return_index=True)[1][kind]
             kind, start, size, owners = (values[salted[owners]] for values in (kind, start, size, owners))
-            yield _cut_anew(runs, owners, start, size, data[ranges(offsets[kind] + start, size)], depth, next_pass)
+            yield _cut_anew(runs, owners, start, tokens.pieces(kind, start, size), depth, next_pass)
 
 
 def _stretches(suffixes: np.ndarray, offsets: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each sequence of neighbouring `suffixes`: its text, its start there, and the bytes that its windows cover."""
+    """For each sequence of neighbouring `suffixes`: its text, its start there, and the tokens that its windows span."""
     suffixes = np.sort(suffixes)
     texts = np.searchsorted(offsets, suffixes, "right") - 1
     firsts = run_starts(texts, suffixes - np.arange(len(suffixes)))
@@ -264,17 +319,10 @@ def _stretches(suffixes: np.ndarray, offsets: np.ndarray, depth: int) -> tuple[n
 
 
 def _cut_anew(
-    source: pa.RecordBatch,
-    owners: np.ndarray,
-    starts: np.ndarray,
-    sizes: np.ndarray,
-    data: np.ndarray,
-    depth: int,
-    pass_number: int,
+    source: pa.RecordBatch, owners: np.ndarray, starts: np.ndarray, stretches: _Tokens, depth: int, pass_number: int
 ) -> pa.RecordBatch:
-    """The runs, for a further pass, of stretches of the rows `owners`, whose bytes lie end to end in `data`."""
-    offsets = offsets_of(sizes)
-    runs = anchor_runs(data, offsets, depth, _anchor_bytes(depth, pass_number), seed=pass_number)
+    """The runs, for a further pass, of the `stretches` that lie at `starts` within the rows `owners`."""
+    runs = stretches.runs(depth, pass_number)
     return _rows(
         source,
         owners[runs.text],
@@ -282,5 +330,5 @@ def _cut_anew(
         size=runs.size,
         bucket=runs.bucket,
         anchors=runs.anchors,
-        bytes=binaries(data[ranges(offsets[runs.text] + runs.start, runs.size)], offsets_of(runs.size)),
+        bytes=stretches.pieces(runs.text, runs.start, runs.size).spelled(),
     )

@@ -20,7 +20,7 @@ class Runs(NamedTuple):
 
     text: np.ndarray
     start: np.ndarray
-    size: np.ndarray  # bytes, from the start of the first window to the end of the last
+    size: np.ndarray  # tokens, from the start of the first window to the end of the last
     bucket: np.ndarray  # the anchor's hash
     anchors: np.ndarray  # at how many places of the run the anchor was chosen
 
@@ -55,13 +55,13 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.
     return ordered, opens
 
 
-def anchor_runs(data: np.ndarray, offsets: np.ndarray, depth: int, anchor_bytes: int, seed: int) -> Runs:
-    """Put every suffix that has `depth` bytes within its text into exactly one run.
+def anchor_runs(data: np.ndarray, offsets: np.ndarray, depth: int, anchor_size: int, seed: int) -> Runs:
+    """Put every suffix that has `depth` tokens of `data` within its text into exactly one run.
 
-    A window's anchor is its substring of `anchor_bytes` with the least hash, the leftmost of equal ones (winnowing:
+    A window's anchor is its substring of `anchor_size` with the least hash, the leftmost of equal ones (winnowing:
     Schleimer, Wilkerson and Aiken, 2003). It depends on nothing but the window, so equal windows get equal buckets.
     """
-    changes, hashes = _anchor_changes(data, depth, anchor_bytes, seed)
+    changes, hashes = _anchor_changes(data, depth, anchor_size, seed)
     beyond_last = offsets[1:] - (depth - 1)
     starts = np.union1d(changes, offsets[:-1][offsets[:-1] < beyond_last])
     texts = np.searchsorted(offsets, starts, "right") - 1
@@ -76,18 +76,18 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, depth: int, anchor_bytes:
     return Runs(texts, starts - offsets[texts], suffixes + (depth - 1), buckets[firsts], anchors)
 
 
-def _anchor_changes(data: np.ndarray, depth: int, anchor_bytes: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _anchor_changes(data: np.ndarray, depth: int, anchor_size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The starts of the windows whose anchor lies elsewhere than that of the window before, and the anchors' hashes."""
     base, span = _HASH_BASE + 2 * seed, min(len(data), _BLOCK_WINDOWS + depth - 1)
     powers = np.cumprod(np.full(span + 1, base, np.uint64))[1:]
     inverse_powers = np.cumprod(np.full(span, pow(base, -1, 1 << 64), np.uint64))
-    places, choices = np.arange(span, dtype=np.uint64), depth - anchor_bytes + 1
+    places, choices = np.arange(span, dtype=np.uint64), depth - anchor_size + 1
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
     for at in range(0, len(data) - depth + 1, _BLOCK_WINDOWS):
         block = data[at : at + span]
         sums = np.zeros(len(block) + 1, np.uint64)
         np.cumsum(block * powers[: len(block)], out=sums[1:])
-        hashes = sums[anchor_bytes:] - sums[:-anchor_bytes]
+        hashes = sums[anchor_size:] - sums[:-anchor_size]
         hashes *= inverse_powers[: len(hashes)]
         least, covered = hashes & ~_PLACE_BITS | places[: len(hashes)], 1
         while covered < choices:

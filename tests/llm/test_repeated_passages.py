@@ -43,6 +43,21 @@ def expected_rows(rows: list[dict], depth: int) -> Counter:
     return expected
 
 
+def without_repeated_words(rows: list[dict], depth: int) -> Counter:
+    """Each row's id and the words that are left of it, by counting all windows of words."""
+    texts = [(row["text"] or "").encode().split() for row in rows]
+    windows = [[hash(tuple(words[at : at + depth])) for at in range(len(words) - depth + 1)] for words in texts]
+    counts, left = Counter(window for own in windows for window in own), Counter()
+    for row, words, own in zip(rows, texts, windows):
+        covered = {at + step for at, window in enumerate(own) if counts[window] > 1 for step in range(depth)}
+        left[row["doc_id"], *(word for at, word in enumerate(words) if at not in covered)] += 1
+    return left
+
+
+def words_left(rows: list[dict], column: str = "text") -> Counter:
+    return Counter((row["doc_id"], *(row[column] or "").encode().split()) for row in rows)
+
+
 def found_rows(rows: list[dict]) -> Counter:
     return Counter((row["doc_id"], str(row["removed"]), row["kept_bytes"], row["text"]) for row in rows)
 
@@ -99,6 +114,20 @@ def test_crowded_buckets_are_split_without_losing_a_repeat(spark):
     assert found_rows(collected(result)) == expected_rows(rows, 60)
 
 
+def test_crowded_buckets_of_words_are_split_and_no_two_words_are_taken_for_one(spark):
+    texts = [f"{prose(100 + at, 9)} {prose(0, 14, 'bb')} {prose(1000 + at // 2, 4)} {at}" for at in range(300)]
+    # These two have the same XXH32.
+    texts += [f"{prose(5, 6)} {word} {prose(6, 5)}" for word in ("6ba0bf4c", "a767b139")]
+    rows = rows_of(texts + [prose(7, 30)] * 150 + ["a " * length for length in (11, 13, 9000)])
+    found = by_id(remove_repeated_word_passages(frame(spark, rows), min_words=12, part_words=400))
+    assert words_left(found.values()) == without_repeated_words(rows, 12)
+    assert [found[at]["text"] for at in (300, 301)] == texts[300:]
+
+
+def test_odd_rows_by_words(odd_docs, passed_through):
+    assert words_left(passed_through(remove_repeated_word_passages(odd_docs))) == without_repeated_words(odd_rows(), 50)
+
+
 def test_odd_rows(odd_docs, passed_through):
     assert found_rows(passed_through(remove_repeated_passages(odd_docs))) == expected_rows(odd_rows(), 400)
 
