@@ -50,9 +50,12 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 
 def with_fields(rows: DataFrame, value: Column, results: Callable[[Column], dict[str, Column]]) -> DataFrame:
-    """Add the columns `results(value)`, computing `value` once."""
+    """Add the columns `results(value)`, computing `value` once.
+
+    It comes out of a one-row generator, or the optimizer would copy it into every later filter on the results.
+    """
     name = spare_name(rows, "value")
-    return rows.withColumn(name, value).withColumns(results(F.col(name))).drop(name)
+    return rows.withColumn(name, F.explode(F.array(value))).withColumns(results(F.col(name))).drop(name)
 
 
 def with_lookup(

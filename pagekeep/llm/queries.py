@@ -114,7 +114,8 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = load_documents(spark, tables_dir).select("doc_id", "source", "text")
     judged = with_host_verdicts(with_rule_measures(docs).drop("text"))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *measures, "base_failed", "kept", "host_failure_rate", "host_rejected")
+    reasons = ["host_failure_rate", "host_rejected", F.array_join("failed_rules", ",").alias("failed_rules")]
+    return judged.select("doc_id", *measures, "base_failed", "kept", *reasons)
 
 
 def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,8 +17,12 @@ WITH texts AS (
            len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
            n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
-           base_failed OR 100 * n_symbols > 10 * n_words OR 100 * n_dup_lines > 30 * len(lines)
-               OR word_chars NOT BETWEEN 3 * n_words AND 12 * n_words AS failed
+           concat_ws(',', IF(n_words < 20, 'few_words', NULL),
+                     IF(100 * n_repeat_words > 30 * n_words, 'repeated_words', NULL),
+                     IF(100 * n_symbols > 10 * n_words, 'symbols', NULL),
+                     IF(100 * n_dup_lines > 30 * len(lines), 'repeated_lines', NULL),
+                     IF(word_chars NOT BETWEEN 3 * n_words AND 12 * n_words, 'word_length', NULL)) AS failed_rules,
+           failed_rules != '' AS failed
     FROM texts LEFT JOIN covered USING (doc_id)
 ), hosts AS (
     SELECT source AS host, count(*) AS pages, count(*) FILTER (failed) AS failures FROM measured GROUP BY source
@@ -30,6 +34,6 @@ WITH texts AS (
     FROM moments
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-       NOT base_failed AND rate <= 0.5 AS kept, rate AS host_failure_rate, rate > 0.5 AS host_rejected
+       NOT base_failed AND rate <= 0.5 AS kept, rate AS host_failure_rate, rate > 0.5 AS host_rejected, failed_rules
 FROM measured JOIN (SELECT host, (failures + mean * strength) / (pages + strength) AS rate FROM hosts, fitted)
     ON source IS NOT DISTINCT FROM host

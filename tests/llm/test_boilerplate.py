@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 from pagekeep.llm import queries
 from pagekeep.llm.boilerplate import remove_boilerplate_lines
 from tests.llm.corpus import by_id, collected, frame, odd_rows, rows_of
@@ -19,6 +22,19 @@ def test_a_line_is_judged_by_the_share_of_its_own_hosts_pages(spark):
     assert found["tiny", 0] == ("only page", [])
 
 
+def test_removal_agrees_with_counting_the_pages_of_every_line(spark):
+    draw = random.Random(3)
+    pages = [[draw.choice(["", " "]) + "x" * int(draw.expovariate(0.08)) for _ in range(at % 6)] for at in range(400)]
+    sources = draw.choices(["hot", "mid", "small", None], [60, 25, 3, 12], k=len(pages))
+    holders = Counter((source, line) for source, page in zip(sources, pages) for line in set(map(str.strip, page)))
+    doomed = {key for key, count in holders.items() if key[1] and count >= 3 and count / sources.count(key[0]) > 0.1}
+    rows = [row | {"source": source} for row, source in zip(rows_of(map("\n".join, pages)), sources)]
+    cleaned = by_id(remove_boilerplate_lines(frame(spark, rows), max_ratio=0.1, min_pages=3))
+    for at, (source, page) in enumerate(zip(sources, pages)):
+        assert cleaned[at]["text"] == "\n".join(line for line in page if (source, line.strip()) not in doomed)
+    assert 10 < len(doomed) < len(holders) / 2
+
+
 def test_rows_without_a_host_form_one_host(spark):
     docs = frame(spark, rows_of([f"footer\n{at}" for at in range(5)], source=None))
     assert sorted(row["text"] for row in collected(remove_boilerplate_lines(docs))) == list("01234")

@@ -1,13 +1,58 @@
+from collections import Counter, defaultdict
+from statistics import fmean, pvariance
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from pagekeep.llm import queries
 from pagekeep.llm.host_quality import beta_prior, with_host_verdicts, with_rule_measures
-from tests.llm.corpus import by_id, collected, frame, prose, rows_of
+from tests.llm.corpus import ODD_TEXTS, SCHEMA, by_id, collected, frame, prose, rows_of
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
+def plain_measures(text: str | None) -> tuple[list[int], bool, bool]:
+    """The measures, whether a base rule fails, and whether any does."""
+    words = [word.decode() for word in (text or "").encode().split()]
+    lines = [line for line in (text or "").encode().split(b"\n") if line.strip()]
+    windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
+    counts = Counter(windows)
+    repeats = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(8)})
+    letters, echoes = "".join(words), len(lines) - len(set(lines))
+    symbols, base = sum(map(letters.count, "#*$%&|<>")), len(words) < 20 or 100 * repeats > 30 * len(words)
+    others = 10 * symbols > len(words) or 10 * echoes > 3 * len(lines) or not 3 <= len(letters) / (len(words) or 1) <= 12
+    return [len(words), len(letters), symbols, echoes, repeats], base, base or others
+
+
+def test_the_query_agrees_with_plain_counting_on_a_table_with_a_bad_host(spark, tmp_path):
+    texts = [prose(at, 25) + " ###" * 9 * (at % 8 == 0 and at % 7 > 0 or at % 13 == 0) for at in range(300)]
+    texts += [*ODD_TEXTS, f"{prose(1, 30)} {prose(2, 50)} {prose(1, 12)}"]
+    rows = [row | {"source": f"host{row['doc_id'] % 8}"} for row in rows_of(texts)]
+    pq.write_table(pa.Table.from_pylist(rows, SCHEMA), tmp_path / "documents.parquet")
+    failures = defaultdict(list)
+    for row in rows:
+        failures[row["source"]].append(plain_measures(row["text"])[2])
+    rates, noise = list(map(fmean, failures.values())), fmean(1 / len(own) for own in failures.values())
+    possible = fmean(rates) * (1 - fmean(rates))
+    strength = max(possible * (1 - noise) / (pvariance(rates) - possible * noise) - 1, 2)
+
+    judged = by_id(queries.quality_verdicts(spark, str(tmp_path)))
+    for row in rows:
+        found, own = judged[row["doc_id"]], failures[row["source"]]
+        measures, base_failed, _ = plain_measures(row["text"])
+        assert [found[name] for name in MEASURES] == measures
+        assert found["host_failure_rate"] == pytest.approx((sum(own) + strength * fmean(rates)) / (len(own) + strength))
+        assert found["kept"] == (not base_failed and row["source"] != "host0")
+
+
+def test_a_filter_on_the_results_does_not_measure_again(spark):
+    measured = with_rule_measures(spark.range(9).selectExpr("string(id) AS text"))
+    filtered = measured.where("size(failed_rules) = 0")._jdf.queryExecution().optimizedPlan()
+    assert filtered.toString().count("array_distinct") == 2
+
+
 def test_hand_worked_measures(spark):
     cases = {
         None: [0, 0, 0, 0, 0],
