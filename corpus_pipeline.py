@@ -1,19 +1,20 @@
 """From raw documents to packed training sequences.
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the tables, and works on all that the stage
-before it has kept. All but the last return the columns that they were given. A stage that edits texts keeps every row,
-even if nothing is left of its text, and brings `n_chars` up to date. Null texts stay null until they are packed as
-empty ones; repeated rows are near copies of each other; no rows give no rows.
+before it has kept. All but the last return the columns that they were given. A stage that edits texts brings
+`n_chars` up to date, and drops a row if it has taken all of its words. Null and blank texts stay as they are until they
+are packed; repeated rows are near copies of each other; no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagekeep.llm.boilerplate import remove_boilerplate_lines
+from pagekeep.llm.columns import WORD, with_fields
 from pagekeep.llm.queries import load_documents, packed_pieces, production_toxicity_model
 from pagekeep.llm.repeated_passages import remove_repeated_word_passages
 from pagekeep.llm.simhash import drop_near_copies
-from pagekeep.scratch import materialize
+from pagekeep.scratch import materialize, release
 from pagekeep.sources.tables import load
 
 
@@ -24,7 +25,8 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that a source repeats on over one page in a hundred."""
-    return _with_edited_texts(docs, remove_boilerplate_lines(_for_editing(docs, "source")))
+    edited = remove_boilerplate_lines(_for_editing(docs, "source"))
+    return _with_edited_texts(docs, edited.withColumnRenamed("removed_lines", "removed"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +54,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each result is written to the shared folder and read back."""
+    """Apply the stages to the table `documents`. Each result is stored in the shared folder until the next one is."""
     docs = load_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        given, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        release(given)
     return docs
 
 
@@ -65,6 +68,8 @@ def _for_editing(docs: DataFrame, *needed: str) -> DataFrame:
 
 
 def _with_edited_texts(docs: DataFrame, edited: DataFrame) -> DataFrame:
+    once = with_fields(edited, F.col("text"), lambda text: {"text": text})
+    not_emptied = once.where((F.size("removed") == 0) | F.col("text").rlike(WORD))
     fresh = {"text": F.col("text"), "n_chars": F.length("text")}
     columns = (fresh.get(field.name, F.col("others")[field.name]).cast(field.dataType) for field in docs.schema)
-    return edited.select(*columns).toDF(*docs.columns)
+    return not_emptied.select(*columns).toDF(*docs.columns)
