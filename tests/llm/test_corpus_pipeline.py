@@ -1,6 +1,6 @@
 """The abusive texts here are made up for the tests."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from pagekeep.scratch import materialize
-from tests.llm.corpus import CLASHING, SCHEMA, collected, prose, rows_of
+from tests.llm.corpus import CLASHING, SCHEMA, collected, odd_rows, prose, rows_of
 
 PASSAGE = prose(999, 51).replace("\n", " ")
 
@@ -22,6 +21,7 @@ def planted(tmp_path_factory) -> tuple[str, dict[int, str]]:
     cases += [(f"{prose(seed, 100)}\nall rights reserved", prose(seed, 100)) for seed in range(190, 200)]
     cases += [(prose(0, 100), None), (prose(1, 100).upper().replace(" ", "  "), None)]
     cases += [(f"{prose(seed, 200)}{seed} {PASSAGE}", f"{prose(seed, 200)}{seed}") for seed in (201, 202)]
+    cases += [(PASSAGE, None), ("all rights reserved", None)]
     folder = tmp_path_factory.mktemp("planted")
     pq.write_table(pa.Table.from_pylist(rows_of([text for text, _ in cases]), SCHEMA), folder / "documents.parquet")
     labels = [{"doc_id": at, "toxic": int("grox" in text)} for at, (text, _) in enumerate(cases) if at % 2]
@@ -38,17 +38,26 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_whole(spark,
     assert packed == {at: [*encode(text, add_special_tokens=False).ids, 1] for at, text in survivors.items()}
 
 
-@pytest.mark.parametrize("given", ["odd_docs", "no_docs"])
-def test_stages_keep_the_columns_that_they_are_given(spark, planted, request, given):
+@pytest.mark.parametrize(
+    "stage, lost",
+    [("toxicity", []), ("line_dedup", []), ("simhash_near_dedup", [1, 2, 16, None]), ("suffix_array_dedup", [8, 16, 16])],
+)
+def test_each_stage_takes_the_odd_rows_and_keeps_the_columns_that_it_is_given(spark, planted, odd_docs, stage, lost):
     named_like_results = ["score", "removed", "removed_lines", "n_bytes", "others"]
-    docs = request.getfixturevalue(given).selectExpr("*", *(f"'mine' AS {name}" for name in named_like_results))
-    columns = docs.dtypes
-    for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = materialize(stage(spark, docs, planted[0]), name)
-        assert docs.dtypes == columns
-    rows = collected(docs)
+    docs = odd_docs.selectExpr("*", *(f"'mine' AS {name}" for name in named_like_results))
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, planted[0])
+    assert result.dtypes == docs.dtypes
+    rows = collected(result)
+    assert Counter([*lost, *(row["doc_id"] for row in rows)]) == Counter(row["doc_id"] for row in odd_rows())
     assert all(row[name] == "mine" for row in rows for name in CLASHING + named_like_results)
-    assert all(row["n_chars"] == (None if row["text"] is None else len(row["text"])) for row in rows)
-    pieces = collected(corpus_pipeline.pack_sequences(spark, docs, planted[0]))
-    assert sum(piece["start"] == 0 for piece in pieces) == len(rows)
-    assert bool(rows) == (given == "odd_docs")
+    assert all(row["n_chars"] == len(row["text"]) for row in rows if row["text"] is not None)
+
+
+def test_every_odd_row_is_packed(spark, planted, odd_docs):
+    pieces = collected(corpus_pipeline.pack_sequences(spark, odd_docs, planted[0]))
+    assert sum(piece["start"] == 0 for piece in pieces) == len(odd_rows())
+
+
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
+def test_no_rows(spark, planted, no_docs, stage):
+    assert collected(dict(corpus_pipeline.STAGES)[stage](spark, no_docs, planted[0])) == []
