@@ -19,6 +19,9 @@ _BITS_PER_KEY = 6
 _WORDS_PER_FILE = 8 << 20
 _MOST_BROADCAST_WORDS = 4 << 20
 
+# A broadcast filter of more keys than this lets more and more other rows through.
+MOST_SCREENED_KEYS = _MOST_BROADCAST_WORDS * _KEYS_PER_WORD
+
 
 def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("fingerprint", F.xxhash64(*keys))
@@ -55,12 +58,17 @@ def ask_bloom_filter(rows: DataFrame, keys: Sequence[str], words: DataFrame, ans
     return looked_up.select(*rows.columns, holds.alias(answer))
 
 
-def screened(rows: DataFrame, keys: Sequence[str], wanted: DataFrame, wanted_rows: int) -> DataFrame:
-    """Drop, without a shuffle, most `rows` whose `keys` are not among those of the `wanted_rows` rows of `wanted`.
+def with_screening(rows: DataFrame, keys: Sequence[str], wanted: DataFrame, wanted_rows: int) -> DataFrame:
+    """Add, without a shuffle, `maybe_wanted`: false for most `rows` whose `keys` aren't among those of `wanted`.
 
-    The filter is broadcast and therefore bounded. Beyond 16 million keys it lets more and more other rows through.
+    That has `wanted_rows` rows. The filter is broadcast and therefore bounded, by `MOST_SCREENED_KEYS`.
     """
     word_count = min(wanted_rows // _KEYS_PER_WORD + 1024, _MOST_BROADCAST_WORDS)
     words = _placed(_hashed(wanted, keys), word_count).groupBy("word_no").agg(F.bit_or("key_bits").alias("word"))
-    asked = _placed(_hashed(rows, keys), word_count).join(F.broadcast(words), "word_no")
-    return asked.where("(word & key_bits) = key_bits").select(rows.columns)
+    asked = _placed(_hashed(rows, keys), word_count).join(F.broadcast(words), "word_no", "left")
+    return asked.select(*rows.columns, F.expr("(word & key_bits) <=> key_bits AS maybe_wanted"))
+
+
+def screened(rows: DataFrame, keys: Sequence[str], wanted: DataFrame, wanted_rows: int) -> DataFrame:
+    """The `rows` that `with_screening` lets through."""
+    return with_screening(rows, keys, wanted, wanted_rows).where("maybe_wanted").drop("maybe_wanted")
