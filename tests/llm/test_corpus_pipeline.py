@@ -50,7 +50,10 @@ def test_each_stage_takes_the_odd_rows_and_keeps_the_columns_that_it_is_given(sp
     rows = collected(result)
     assert Counter([*lost, *(row["doc_id"] for row in rows)]) == Counter(row["doc_id"] for row in odd_rows())
     assert all(row[name] == "mine" for row in rows for name in CLASHING + named_like_results)
-    assert all(row["n_chars"] == len(row["text"]) for row in rows if row["text"] is not None)
+    if stage in ("line_dedup", "suffix_array_dedup"):
+        assert all(row["n_chars"] == (None if row["text"] is None else len(row["text"])) for row in rows)
+    else:
+        assert all({name: row[name] for name in SCHEMA.names} in odd_rows() for row in rows)
 
 
 def test_every_odd_row_is_packed(spark, planted, odd_docs):
