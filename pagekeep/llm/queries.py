@@ -2,7 +2,7 @@
 
 The tables are `documents`, their `labels`, `embeddings`, and the items of a `benchmark`.
 Models learn from one part of the documents and mark the rest as `held_out`, so that their results can be evaluated.
-Bulky outputs, such as texts and ids, are reported by their digests.
+Token ids are reported by their digests.
 """
 
 import os
@@ -19,7 +19,7 @@ from pagekeep.llm.language_model import train_language_model
 from pagekeep.llm.lexical_search import index_documents
 from pagekeep.llm.mixing import mix_sources, repeating_weights, with_sizes
 from pagekeep.llm.packing import pack_documents
-from pagekeep.llm.repeated_passages import remove_repeated_passages
+from pagekeep.llm.repeated_passages import cut_bytes, cut_words, find_repeated_bytes, find_repeated_words
 from pagekeep.llm.simhash import near_copy_groups
 from pagekeep.llm.toxicity import ToxicityModel, train_toxicity_model
 from pagekeep.llm.whitening import fit_whitening, quantize
@@ -69,13 +69,20 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What each text loses and keeps when all passages of 400 bytes that occur twice are removed."""
-    return remove_repeated_passages(_texts(spark, tables_dir)).selectExpr(
+    """What each text loses and keeps, also as `text`, when all passages of 400 bytes that occur twice are removed.
+
+    Many repeated passages of 50 words are shorter than that. The last two columns tell what removing those instead
+    would take from the same input, and leave of it.
+    """
+    docs, total = _texts(spark, tables_dir), "aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"
+    by_bytes = cut_bytes(docs.withColumn("given", F.col("text")), find_repeated_bytes(docs, min_bytes=400)).selectExpr(
         "doc_id",
-        "n_bytes",
-        "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
-        "bigint(size(removed)) AS n_spans",
-        "sha2(kept_bytes, 256) AS kept_sha256",
+        "given AS text",
+        f"""struct(n_bytes, {total} AS n_removed, bigint(size(removed)) AS n_spans,
+                   sha2(kept_bytes, 256) AS kept_sha256, text) AS by_bytes""",
+    )
+    return cut_words(by_bytes, find_repeated_words(docs, min_words=50)).selectExpr(
+        "doc_id", "by_bytes.*", f"{total} AS n_repeated_words", "text AS text_without_repeated_words"
     )
 
 

@@ -141,4 +141,8 @@ def test_the_sample_agrees_with_counting_all_windows(spark, sample_dir, sample):
     for row, removed in zip(sample.values(), removed_by_counting([row["text"] for row in sample.values()], 400)):
         size, kept = len(row["text"].encode()), b"".join(kept_pieces(row["text"], removed))
         expected = [row["doc_id"], size, size - len(kept), len(removed), hashlib.sha256(kept).hexdigest()]
-        assert list(found[row["doc_id"]].values()) == expected
+        assert list(found[row["doc_id"]].values())[:5] == expected
+        assert found[row["doc_id"]]["text"] == "".join(own.decode(errors="ignore") for own in kept_pieces(row["text"], removed))
+    left = without_repeated_words(list(sample.values()), 50)
+    assert words_left(found.values(), "text_without_repeated_words") == left
+    assert all(found[at]["n_repeated_words"] + len(kept) == len(sample[at]["text"].encode().split()) for at, *kept in left)
