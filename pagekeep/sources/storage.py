@@ -45,6 +45,10 @@ class SparkFolder:
         """Whether there is a file or folder at `name`, which is relative or a whole URI."""
         return self._system.exists(self._new_path(self._path, name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._system.getContentSummary(self._new_path(self._path, name)).getLength()
+
     def names_in(self, subfolder: str) -> list[str]:
         """The sorted names in `subfolder`, fetched in one call however many there are."""
         if not self.has(subfolder):
