@@ -23,6 +23,7 @@ from pagekeep.llm.repeated_passages import cut_bytes, cut_words, find_repeated_b
 from pagekeep.llm.simhash import near_copy_groups
 from pagekeep.llm.toxicity import ToxicityModel, train_toxicity_model
 from pagekeep.llm.whitening import fit_whitening, quantize
+from pagekeep.sources.storage import SparkFolder
 from pagekeep.sources.tables import load
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -35,7 +36,7 @@ _LEAST_SPLIT_BYTES, _LEAST_TASK_BYTES = 4 << 20, 1 << 20
 def load_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table `documents`. One that is too small to give every core a split is dealt out, as texts take much work."""
     docs, cores = load(spark, tables_dir, "documents"), spark.sparkContext.defaultParallelism
-    size = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = SparkFolder(spark, tables_dir).size_of("documents.parquet")
     if size >= cores * _LEAST_SPLIT_BYTES:
         return docs
     tasks = min(cores, size // _LEAST_TASK_BYTES)
@@ -126,8 +127,8 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each piece of each document lies among the training sequences."""
-    pieces = packed_pieces(_texts(spark, tables_dir))
+    """Where each piece of each document lies among the training sequences, which follow the table's splits."""
+    pieces = packed_pieces(load(spark, tables_dir, "documents").select("doc_id", "text"))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
