@@ -101,14 +101,15 @@ class HiddenMarkovModel:
         return _Pieces(*(own[longest_first] for own in (sequences, starts, lengths, is_first, is_last, entries, exits)))
 
     def _products(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For each piece, up to a factor: the probability of its symbols and the state after them, by its first state."""
+        """For each piece, up to a factor: the probability of its symbols and the next state, by its first state."""
         states = len(self.start)
         products = np.tile(np.eye(states, dtype=self.start.dtype), (len(starts), 1, 1))
         ones = np.ones(states * states, self.start.dtype)
         for seen in _by_position(symbols, starts, lengths):
             running = products[: len(seen)]
             emitted = self.emissions.take(seen, axis=0) / (running.reshape(len(seen), -1) @ ones)[:, None]
-            np.matmul((running * emitted[:, None]).reshape(-1, states), self.transitions, out=running.reshape(-1, states))
+            weighted = running * emitted[:, None]
+            np.matmul(weighted.reshape(-1, states), self.transitions, out=running.reshape(-1, states))
         return products
 
 

@@ -44,7 +44,7 @@ def look_up(cells: np.ndarray, offsets: np.ndarray, hashes: np.ndarray) -> np.nd
 
 
 class BestMatches:
-    """The `k` best documents so far for each of some queries: by falling score, then ascending id, those without last."""
+    """The `k` best documents so far for each query: by falling score, then ascending id, those without last."""
 
     _MATCH = np.dtype([("query", np.int64), ("score", np.int64), ("no_id", bool), ("doc_id", np.int64)])
 

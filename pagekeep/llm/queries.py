@@ -155,7 +155,7 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The words taken of each text when sources weigh 3, 1, 2 in turn, in a mix of 150% that repeats none over twice."""
+    """The words taken of each text when sources weigh 3, 1, 2 in turn, in a mix of 150% that takes none over twice."""
     docs = load_documents(spark, tables_dir).select("doc_id", "source", "text")
     mixed = mix_sources(with_sizes(docs).drop("text"), repeating_weights(docs, (3, 1, 2)), budget=1.5, max_repeats=2)
     shown = ("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies", "inclusion")

@@ -40,7 +40,12 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_whole(spark,
 
 @pytest.mark.parametrize(
     "stage, lost",
-    [("toxicity", []), ("line_dedup", []), ("simhash_near_dedup", [1, 2, 16, None]), ("suffix_array_dedup", [8, 16, 16])],
+    [
+        ("toxicity", []),
+        ("line_dedup", []),
+        ("simhash_near_dedup", [1, 2, 16, None]),
+        ("suffix_array_dedup", [8, 16, 16]),
+    ],
 )
 def test_each_stage_takes_the_odd_rows_and_keeps_the_columns_that_it_is_given(spark, planted, odd_docs, stage, lost):
     named_like_results = ["score", "removed", "removed_lines", "n_bytes", "others"]

@@ -22,7 +22,8 @@ def plain_measures(text: str | None) -> tuple[list[int], bool, bool]:
     repeats = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(8)})
     letters, echoes = "".join(words), len(lines) - len(set(lines))
     symbols, base = sum(map(letters.count, "#*$%&|<>")), len(words) < 20 or 100 * repeats > 30 * len(words)
-    others = 10 * symbols > len(words) or 10 * echoes > 3 * len(lines) or not 3 <= len(letters) / (len(words) or 1) <= 12
+    mean_length = len(letters) / (len(words) or 1)
+    others = 10 * symbols > len(words) or 10 * echoes > 3 * len(lines) or not 3 <= mean_length <= 12
     return [len(words), len(letters), symbols, echoes, repeats], base, base or others
 
 

@@ -142,7 +142,9 @@ def test_the_sample_agrees_with_counting_all_windows(spark, sample_dir, sample):
         size, kept = len(row["text"].encode()), b"".join(kept_pieces(row["text"], removed))
         expected = [row["doc_id"], size, size - len(kept), len(removed), hashlib.sha256(kept).hexdigest()]
         assert list(found[row["doc_id"]].values())[:5] == expected
-        assert found[row["doc_id"]]["text"] == "".join(own.decode(errors="ignore") for own in kept_pieces(row["text"], removed))
+        whole_characters = (piece.decode(errors="ignore") for piece in kept_pieces(row["text"], removed))
+        assert found[row["doc_id"]]["text"] == "".join(whole_characters)
     left = without_repeated_words(list(sample.values()), 50)
     assert words_left(found.values(), "text_without_repeated_words") == left
-    assert all(found[at]["n_repeated_words"] + len(kept) == len(sample[at]["text"].encode().split()) for at, *kept in left)
+    for doc_id, *words in left:
+        assert found[doc_id]["n_repeated_words"] == len(sample[doc_id]["text"].encode().split()) - len(words)

@@ -60,7 +60,8 @@ def test_posteriors_are_those_of_bayes_rule_over_the_tree_of_voters():
     model = fit_label_model(patterns, counts, np.full(len(counts), np.nan))
 
     def joint(label: int, votes: np.ndarray) -> float:
-        chances = [model.firing[label, parent >= 0 and votes[parent] or 0, at] for at, parent in enumerate(model.parents)]
+        parent_votes = [votes[parent] if parent >= 0 else 0 for parent in model.parents]
+        chances = [model.firing[label, parent_vote, voter] for voter, parent_vote in enumerate(parent_votes)]
         return abs(1 - label - model.share) * math.prod(abs(1 - vote - own) for vote, own in zip(votes, chances))
 
     assert max(model.parents) >= 0 and sum(joint(0, own) + joint(1, own) for own in patterns) == pytest.approx(1)
