@@ -73,10 +73,12 @@ class SparkFolder:
             with closing(self._system.create(draft, False)) as stream:
                 stream.write(text.encode())
             if self.uri.startswith("file:"):
-                os.link(draft.toUri().getPath(), final.toUri().getPath())  # A rename would replace the other's file.
-            elif draft is not final and not self.has(name):
+                # Here a rename would replace the other's file, so it is left to mounts that have no hard links.
+                with suppress(OSError):
+                    os.link(draft.toUri().getPath(), final.toUri().getPath())
+            if draft is not final and not self.has(name):
                 self._system.rename(draft, final)
-        except (Py4JJavaError, OSError):
+        except Py4JJavaError:
             if not self.has(name):
                 raise
         finally:
