@@ -138,7 +138,9 @@ def download(
     return folder.manifest([folder.add(wanted, state, payloads, write_reports, label)])
 
 
-def download_together(runs: Mapping[str, DataFrame], captures: Captures, folder: DownloadFolder, **options) -> DataFrame:
+def download_together(
+    runs: Mapping[str, DataFrame], captures: Captures, folder: DownloadFolder, **options
+) -> DataFrame:
     """Start a `download` for each label and seeds of `runs` at once, and return a row for each capture that they add.
 
     It tells which run it was `noted_by`, that run's `publish_no` among them, its `noted_rows`, and the sorted labels

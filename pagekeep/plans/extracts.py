@@ -53,8 +53,9 @@ def extract(
         rejected_seeds(seeds, link_prefix).write.parquet(f"{part}/rejected_links")
         write_seeds(_unanswered(requests, selected, reach), f"{part}/still_wanted", link_header, ("collection_id",))
 
-        chosen = selected.drop("prefix", "epoch").distinct().selectExpr("*", "source_offset || '/' || source_file place")
-        members = responses_of(scanned).selectExpr("record_offset || '/' || file_name file_path", "member content")
+        chosen = selected.drop("prefix", "epoch").distinct()
+        chosen = chosen.selectExpr("*", "source_offset || '/' || source_file AS place")
+        members = responses_of(scanned).selectExpr("record_offset || '/' || file_name AS file_path", "member content")
         copies = join_contents(chosen, "place", members).drop("place").withColumnRenamed("content", "member")
         by_collection = copies.hint("rebalance", "collection_id").sortWithinPartitions("collection_id")
         return write_part(by_collection, part, F.format_string("collection-%1$s/collection-%1$s", "collection_id"))

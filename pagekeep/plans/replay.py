@@ -57,7 +57,8 @@ def publish_browsable(manifest: DataFrame, payloads: Payloads, output: Output, r
 def _links_of(copies: DataFrame, files: DataFrame) -> DataFrame:
     """A row for each link of each copy, with the `target` page that it leads to; empty if it leads to none."""
     found = files.where(html.is_markup(F.col("content"))).select("file_path", html.links(F.col("content")).alias("all"))
-    links = skew_join(copies, found, "file_path").select(*COPY_KEY, "epoch", F.posexplode("all").alias("link_no", "link"))
+    numbered = F.posexplode("all").alias("link_no", "link")
+    links = skew_join(copies, found, "file_path").select(*COPY_KEY, "epoch", numbered)
     links = computed_once(links, text=html.link_text(F.col("link")))
     target = page_of(resolved_link(F.col("text"), F.col("page")))
     return links.withColumn("target", F.coalesce(target, F.lit(""))).drop("text")

@@ -118,5 +118,5 @@ def publish_browsable_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write a full-text index of the downloaded pages, and show its entries."""
     index = TextIndex.build(*load_all(spark, tables_dir, "manifests", "payloads"), scratch_output(spark, "text-index"))
-    places = ("bigint(size(positions)) AS occurrences", "array_join(CAST(positions AS array<string>), ',') AS positions")
+    places = ("bigint(size(positions)) AS occurrences", "concat_ws(',', positions::array<string>) AS positions")
     return index.entries().selectExpr("word", "page", "capture_time", *places, "word_copies")

@@ -42,7 +42,7 @@ def read_payloads(manifest: DataFrame, root: str, *, exact: bool = True) -> Data
 def read_pieces(manifest: DataFrame, root: str, piece_bytes: int) -> tuple[DataFrame, DataFrame]:
     """Like `read_payloads` for files of any size, which many tasks share; and the other paths with a `skip_reason`.
 
-    A file of `file_bytes` gives a row with `piece_no` and `content` for every `piece_bytes`, and an empty one gives one.
+    A file of `file_bytes` gives a row with `piece_no` and `content` for every `piece_bytes`, and at least one.
     """
     if piece_bytes < 1:
         raise ValueError("a piece must hold at least one byte")

@@ -128,7 +128,7 @@ class Output:
         return empty_table(self.spark, schema)
 
     def _markers(self) -> list[str]:
-        """One for each turn. One lookup tells whether to list them again. A job may have died before writing its own."""
+        """One for each turn, also if its job died before writing it. One lookup tells whether to list them again."""
         if self._folder.has(_turn(len(self._known_markers))):
             names = [name for name in self._folder.names_in(_MARKERS) if name[0].isdigit()]
             listed = {int(name.partition(".")[0]): name for name in names if "." in name}

@@ -70,7 +70,7 @@ def _line(usual: list[str], cells: str, width: int) -> Column:
         return F.concat(line["text"], F.repeat(F.lit(","), width - 1 - line["place"]), F.lit("\n"))
 
     start = F.concat_ws(",", *(F.coalesce(_quoted(F.col(name)), F.lit("")) for name in usual))
-    pairs = F.zip_with("places", F.map_values(cells), lambda at, value: F.struct(at.alias("place"), value.alias("value")))
+    pairs = F.zip_with("places", F.map_values(cells), lambda at, own: F.struct(at.alias("place"), own.alias("value")))
     in_order = F.coalesce(F.sort_array(pairs), F.array())
     return F.aggregate(in_order, F.struct(start.alias("text"), F.lit(-1).alias("place")), add_cell, end_line)
 

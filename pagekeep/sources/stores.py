@@ -83,7 +83,7 @@ class CaptureIndex(_ShardedStore):
 
     @classmethod
     def write(cls, captures: DataFrame, path: str, site_groups: int | None = None) -> Self:
-        """Store `captures` in place of an older index. By default there are as many `site_groups` as their size needs."""
+        """Store `captures` in place of an older index. By default, their number decides on the `site_groups`."""
         if site_groups is None:
             months = sound_rows(captures).groupBy(_month("capture_time")).count()
             site_groups = math.ceil((months.agg(F.max("count")).first()[0] or 1) / _ROWS_PER_SHARD)
@@ -131,7 +131,7 @@ class PayloadStore(_ShardedStore):
 
     @classmethod
     def write(cls, payloads: DataFrame, path: str, buckets: int | None = None) -> Self:
-        """Store `payloads`, whose paths are unique, in place of an older store. `buckets` defaults to fit their size."""
+        """Store `payloads`, with unique paths, in place of an older store. `buckets` defaults to fit their size."""
         require_columns(payloads, "the payload table", *cls.columns)
         if buckets is None:
             size = payloads.agg(F.sum(F.length("content"))).first()[0] or 0

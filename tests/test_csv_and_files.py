@@ -113,7 +113,8 @@ def test_thousands_of_columns_are_written_and_every_value_reads_back(spark, tmp_
     assert filled(written) == filled(expected)
     assert all(len(row) == 7 + 2_103 and 0 not in row.values() for row in written)
     again = combine_manifests(list_folder(spark, f"{output.parts()[0]}/manifest")).rows.collect()
-    assert filled(row.other_cells | {"file": row.file_path, "response": row.response} for row in again) == filled(expected)
+    read_back = [row.other_cells | {"file": row.file_path, "response": row.response} for row in again]
+    assert filled(read_back) == filled(expected)
 
 
 def test_a_flat_folder_is_listed_without_holding_its_names(tmp_path):

@@ -123,4 +123,5 @@ def test_a_conversion_streams_the_large_files_of_a_mirror(spark, tmp_path, monke
     assert tuple(conversion.summary().first()) == (3, 1, 0, 1, 5)
     for row, record in checked_records(conversion.archive):
         assert record.body == (b"" if record.status == "404" else bodies[row["file_path"]])
-        assert (row["body_sha256"], row["content_type"]) == (plain.sha256(record.body), record.http_headers["content-type"])
+        assert row["body_sha256"] == plain.sha256(record.body)
+        assert row["content_type"] == record.http_headers["content-type"]
