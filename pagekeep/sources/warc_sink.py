@@ -26,6 +26,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -51,15 +52,17 @@ _PLACE = {"file_name": "string", "record_offset": "long", "record_bytes": "long"
 _RENAMES_AT_ONCE = 16
 
 _registered: WeakSet[SparkSession] = WeakSet()
+_registering = Lock()
 
 
 def register(spark: SparkSession) -> None:
     """Make the format known to `spark`, for writes from the calling thread."""
     # Spark looks a format up in the thread's active session, and a new thread has none.
     spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
-    if spark not in _registered:
-        spark.dataSource.register(WarcFormat)
-        _registered.add(spark)
+    with _registering:
+        if spark not in _registered:
+            spark.dataSource.register(WarcFormat)
+            _registered.add(spark)
 
 
 def log_schema(written: StructType) -> StructType:

@@ -55,7 +55,8 @@ def test_convert_a_folder_of_manifests(spark, odd, tmp_path, from_files):
 
 def test_combine_a_folder_of_manifests(spark, tables, tmp_path):
     files = list_folder(spark, tables.lay_out("manifest_files", tmp_path / "manifests"))
-    rows = publish_combined(files, Output(spark, tmp_path / "combined")).rows
+    combined = publish_combined(files, Output(spark, tmp_path / "combined"))
+    rows = combined.rows.withColumn("note", combined.column("note"))
     tables.check("combine_manifest_files", rows.select(tables.expected("combine_manifest_files").column_names))
 
 
