@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagekeep.llm.columns import WHITE_SPACE, document_key, let, named, never_broadcast, whole_text, with_lookup
+from pagekeep.llm.columns import WHITE_SPACE, document_key, let, named, whole_text, with_edits
 from pagekeep.operators.joins import skew_join
 from pagekeep.scratch import materialize, temporary
 
@@ -18,7 +18,7 @@ def remove_boilerplate_lines(
     Lines end at LF and are compared without white space at their ends, by a 64-bit hash within their host. Blank lines
     stay, and so do null texts. Adds `removed_lines`, the numbers of the dropped lines, counted from 0.
 
-    Lines are counted and matched as hashes, so the texts are shuffled once at most, and never by host.
+    Lines are counted and matched as hashes, so only the texts that change are shuffled, once, and never by host.
     """
     if not 0 <= max_ratio <= 1 or min_pages < 1:
         raise ValueError("max_ratio must be from 0 to 1, and min_pages positive")
@@ -50,7 +50,7 @@ def remove_boilerplate_lines(
             "removed_lines": F.coalesce(F.sort_array(match["numbers"]), F.array()),
         }
 
-    return with_lookup(docs, key, never_broadcast(removals), results)
+    return with_edits(docs, key, removals, results)
 
 
 def _lines() -> Column:

@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagekeep.operators.bloom import MOST_SCREENED_KEYS, with_screening
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -74,6 +76,27 @@ def with_lookup(
     return joined.withColumns(results(F.col(match))).drop(match, *own.values())
 
 
+def split_off(rows: DataFrame, keys: Mapping[str, Column], stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part `rows`, without a shuffle, into those whose `keys` the table `stored` may have and those that it lacks.
+
+    Only the first need to go through a join with it. If the table is too large for a useful filter, that is all rows.
+    """
+    if (size := stored.count()) > MOST_SCREENED_KEYS:
+        return rows, rows.limit(0)
+    keyed = rows.select(F.struct("*").alias("row"), *named(keys))
+    marked = with_screening(keyed, list(keys), stored.select(*keys), size)
+    return marked.where("maybe_wanted").select("row.*"), marked.where("NOT maybe_wanted").select("row.*")
+
+
+def with_edits(
+    docs: DataFrame, keys: Mapping[str, Column], stored: DataFrame, results: Callable[[Column], dict[str, Column]]
+) -> DataFrame:
+    """`with_lookup` for a stored table of what is to change in some documents. The others are not shuffled."""
+    affected, others = split_off(docs, keys, stored)
+    edited = with_lookup(affected, keys, never_broadcast(stored), results)
+    return edited.union(others.withColumns(results(F.lit(None).cast(stored.schema))))
+
+
 def never_broadcast(by_document: DataFrame) -> DataFrame:
     """Mark a table that grows with the corpus. Spark would go by its compressed size, a tenth of that in memory."""
     return by_document.hint("merge")

@@ -42,9 +42,10 @@ from pagekeep.llm.columns import (
     let,
     named,
     never_broadcast,
+    split_off,
     unicode_text,
     whole_text,
-    with_lookup,
+    with_edits,
     words_of,
 )
 from pagekeep.llm.suffix_sort import Runs, anchor_runs, sort_suffixes
@@ -110,7 +111,7 @@ def cut_bytes(docs: DataFrame, repeats: DataFrame) -> DataFrame:
             "kept_bytes": F.when(removed.isNull(), raw).otherwise(F.array_join(pieces, "").cast("binary")),
         }
 
-    return with_lookup(docs, document_key(), never_broadcast(repeats), results)
+    return with_edits(docs, document_key(), repeats, results)
 
 
 def cut_words(docs: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ def cut_words(docs: DataFrame, repeats: DataFrame) -> DataFrame:
             "removed": F.coalesce(removed, F.array()),
         }
 
-    return with_lookup(docs, document_key(), never_broadcast(repeats), results)
+    return with_edits(docs, document_key(), repeats, results)
 
 
 def _repeats(docs: DataFrame, depth: int, part_size: int, by_words: bool) -> DataFrame:
@@ -149,14 +150,16 @@ def _repeats(docs: DataFrame, depth: int, part_size: int, by_words: bool) -> Dat
     texts = docs.select(*named(document_key()), (unicode_text() if by_words else whole_text()).alias("text"))
     listed = map_batches(texts, partial(_list_runs, depth=depth, by_words=by_words), _ROWS).drop("bytes")
     with temporary(listed, "runs") as runs:
-        found, unsorted = sort(_fetch_bytes(_in_shared_buckets(runs, part_size), texts, by_words), 0)
+        own_runs = F.collect_set(F.struct("start", "size", "bucket", "parts")).alias("runs")
+        wanted = materialize(_in_shared_buckets(runs, part_size).groupBy("id", "check").agg(own_runs), "wanted")
+    found, unsorted = sort(_fetch_bytes(wanted, texts, by_words), 0)
     passes = [found]
     while unsorted:
         handed_on = _in_shared_buckets(found.where("bucket IS NOT NULL"), part_size)
         found, unsorted = sort(handed_on.withColumn("copies", F.lit(1)), len(passes))
         passes.append(found)
     repeats = materialize(_merge_stretches(reduce(DataFrame.union, passes).where("bucket IS NULL")), "repeats")
-    release(*passes)
+    release(wanted, *passes)
     return repeats
 
 
@@ -168,10 +171,10 @@ def _in_shared_buckets(runs: DataFrame, part_size: int) -> DataFrame:
     return skew_join(runs.drop("anchors"), buckets.where("places > 1").drop("places"), "bucket")
 
 
-def _fetch_bytes(runs: DataFrame, texts: DataFrame, by_words: bool) -> DataFrame:
-    """Give each run its `bytes`. Repeated rows of `texts` get one set of runs, with their number in `copies`."""
-    wanted = runs.groupBy("id", "check").agg(F.collect_set(F.struct("start", "size", "bucket", "parts")).alias("runs"))
-    distinct = texts.groupBy("id", "check").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+def _fetch_bytes(wanted: DataFrame, texts: DataFrame, by_words: bool) -> DataFrame:
+    """The `runs` of each `wanted` text with their `bytes`. Repeated rows get one set, with their number in `copies`."""
+    holders, _ = split_off(texts, {"id": F.col("id"), "check": F.col("check")}, wanted)
+    distinct = holders.groupBy("id", "check").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
 
     def spelled(whole: Column, run: Column) -> Column:
         if by_words:
@@ -180,7 +183,7 @@ def _fetch_bytes(runs: DataFrame, texts: DataFrame, by_words: bool) -> DataFrame
 
     tokens = words_of(F.col("text")) if by_words else F.col("text").cast("binary")
     cut = let(tokens, lambda whole: F.transform("runs", lambda run: run.withField("bytes", spelled(whole, run))))
-    return distinct.join(wanted, ["id", "check"]).select("id", "check", "copies", F.inline(cut))
+    return distinct.join(never_broadcast(wanted), ["id", "check"]).select("id", "check", "copies", F.inline(cut))
 
 
 def _merge_stretches(stretches: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pagekeep.llm.batches import map_texts, offsets_of, slices_by_size
 from pagekeep.llm.bit_slices import link_within_groups
-from pagekeep.llm.columns import document_key, named, never_broadcast, spare_name, whole_text
+from pagekeep.llm.columns import document_key, named, never_broadcast, spare_name, split_off, whole_text
 from pagekeep.operators.graph import connected_components
 from pagekeep.operators.joins import skew_join
 from pagekeep.scratch import materialize, materialize_measured
@@ -70,10 +70,19 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, tile_size: int = 4096
 ) -> DataFrame:
     """Keep exactly one row of each group of `near_copy_groups`: that with the least id, once if it is repeated."""
-    _, groups = _group(docs, shingle_words, max_distance, tile_size)
+    signed, groups = _group(docs, shingle_words, max_distance, tile_size)
+    contested = (
+        skew_join(signed, groups, "fingerprint")
+        .groupBy("id", "check", F.expr("id = keeper.id AND check = keeper.check AS stays"))
+        .count()
+        .where("count > 1 OR NOT stays")
+    )
+    contested = materialize(contested, "contested")
+    affected, others = split_off(docs, document_key(), contested)
     key = {spare_name(docs, name): column for name, column in document_key().items()}
-    keepers = groups.where("fingerprint = keeper.fingerprint").select("keeper.id", "keeper.check").toDF(*key)
-    return docs.withColumns(key).dropDuplicates(list(key)).join(never_broadcast(keepers), list(key)).drop(*key)
+    losers = never_broadcast(contested.where("NOT stays").select("id", "check").toDF(*key))
+    kept = affected.withColumns(key).dropDuplicates(list(key)).join(losers, list(key), "left_anti")
+    return kept.drop(*key).union(others)
 
 
 def band_masks(fingerprints: int, max_distance: int) -> list[int]:
