@@ -1,29 +1,31 @@
 """CSV files that each have their own header (RFC 4180, UTF-8, LF or CRLF). Every value stays text.
 
-Spark's CSV source binds the columns of many files by position, skips files named `_*.csv`, and can't share a file with
-line breaks in its cells among tasks. So the text is cut into rows and cells by column expressions. Python only fetches
-the bytes of files that lie in a folder, those of a large file in pieces of whole rows.
+Spark's CSV source binds the columns of many files by position, guesses line ends, and can't share a file with line
+breaks in its cells among tasks. So Spark scans small files whole and large ones as lines, and column expressions cut
+the text into rows and cells.
 """
 
 import codecs
+import csv
 import re
+import sys
 from collections.abc import Iterator, Mapping
 from typing import Any, BinaryIO
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagekeep.sources.files import byte_ranges, largest_file, read_each, tasks_for_files
+from pagekeep.scratch import materialize
+from pagekeep.sources.csv_lines import data_rows
+from pagekeep.sources.files import largest_file, read_each
+from pagekeep.sources.scans import file_contents, file_lines
 
-# A piece is held in memory several times over while it is cut up.
-PIECE_BYTES = 4 << 20
+# A file up to this size is read whole, and held in memory several times over while it is cut up.
+WHOLE_BYTES = 8 << 20
 
 # A quoted cell, with its text as a group. One that is never closed runs to the end of the file.
 _QUOTED = '"((?:[^"]+|"")*+)"?'
 
-_RANGE = ("range_start", "range_end", "starts_quoted")
-_PIECE = "file_name string, content binary"
-
 
 def _rows(separator: str) -> Column:
     """The rows of `content` without their line ends. Empty lines are none; a quote counts only where a cell starts."""
@@ -45,98 +47,32 @@ def _unquoted(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
 
 
-def _with_header(pieces: DataFrame, separator: str) -> DataFrame:
-    """Each piece's `file_name`, its `header`, and its `rows`, of which the header is the first."""
+def _with_header(contents: DataFrame, separator: str) -> DataFrame:
+    """Each file's `file_name`, its `header`, and its `rows`, of which the header is the first."""
     header = F.coalesce(F.transform(_cells(F.get("rows", 0), separator), _unquoted), F.array())
-    return pieces.select("file_name", _rows(separator).alias("rows")).withColumn("header", header)
-
-
-def _ends_quoted(lines: bytes, starts_quoted: bool, separator: str) -> bool:
-    """Whether a quoted cell is still open at the end of `lines`."""
-    if b'"' not in lines:
-        return starts_quoted
-    up_to_open_quote = rf'(?:[^"]++|(?<=[^{re.escape(separator)}\n])"|"(?:[^"]++|"")*+")*+"'
-    return bool(re.match(up_to_open_quote.encode(), b'"' + lines if starts_quoted else lines))
-
-
-def _read_rest_of_row(stream: BinaryIO, quoted: bool, separator: str) -> bytes:
-    lines = []
-    while quoted and (line := stream.readline()):
-        lines.append(line)
-        quoted = _ends_quoted(line, quoted, separator)
-    return b"".join(lines)
+    return contents.select("file_name", _rows(separator).alias("rows")).withColumn("header", header)
 
 
-def _read_lines_before(stream: BinaryIO, end: int) -> bytes:
-    """All lines that start from the stream's position to before `end`."""
-    return stream.read(end - stream.tell() - 1) + stream.readline() if stream.tell() < end else b""
-
-
-def _read_header(file: dict[str, Any], stream: BinaryIO, separator: str) -> bytes:
-    """Read the header as the start of a file, and go on to the first line after it that starts in the file's range."""
-    if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
-        stream.seek(0)
-    line = next((line for line in iter(stream.readline, b"") if line not in (b"\n", b"\r\n")), b"")
-    header = codecs.BOM_UTF8 + line + _read_rest_of_row(stream, _ends_quoted(line, False, separator), separator)
-    if file.get("range_start", 0) > stream.tell():
-        stream.seek(file["range_start"] - 1)
-        stream.readline()
-    return header
-
-
-def _pieces(files: DataFrame, separator: str, split_bytes: int) -> DataFrame:
-    """The `content` of the files, in pieces that each start with their file's header."""
+def _by_size(files: DataFrame, whole_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """The `content` of the small files, and the table of the large ones if there are any."""
     if "content" in files.columns:
-        return files
-
-    def fetch(file: dict[str, Any], stream: BinaryIO) -> Iterator[tuple]:
-        if "range_end" not in file:
-            yield file["file_name"], stream.read()
-            return
-        header = _read_header(file, stream, separator)
-        _read_rest_of_row(stream, file["starts_quoted"], separator)
-        lines = _read_lines_before(stream, file["range_end"])
-        rest = _read_rest_of_row(stream, _ends_quoted(lines, False, separator), separator)
-        yield file["file_name"], header + lines + rest
+        return files, None
+    is_large = F.col("file_bytes") > whole_bytes
+    if largest_file(files) <= whole_bytes or files.where(is_large).isEmpty():
+        return file_contents(files), None
+    return file_contents(files.where(~is_large)), files.where(is_large)
 
-    return read_each(_shared_out(files, separator, split_bytes), fetch, _PIECE, *_RANGE)
 
-
-def _shared_out(files: DataFrame, separator: str, split_bytes: int) -> DataFrame:
-    """Cut large files into ranges, and find out for each whether it `starts_quoted`, inside a cell.
-
-    That depends on all text before it, so each range first tells how it would end from either start (Ge et al.,
-    "Speculative Distributed CSV Data Parsing for Big Data Analytics", 2019).
-    """
-    if largest_file(files) <= 2 * split_bytes:
-        return files
-
-    def endings(file: dict[str, Any], stream: BinaryIO) -> Iterator[tuple]:
-        states = (False, True)
-        if file["range_end"] < file["file_bytes"]:
-            _read_header(file, stream, separator)
-            lines = _read_lines_before(stream, file["range_end"])
-            states = tuple(_ends_quoted(lines, state, separator) for state in states)
-        yield file["file_name"], file["folder"], file["range_start"], file["range_end"], *states
-
-    schema = "file_name string, folder string, range_start long, range_end long, if_plain boolean, if_quoted boolean"
-    in_file = Window.partitionBy("file_name").orderBy("range_start")
-    # A range that ends alike from both starts settles the state. Each later one either keeps or flips it.
-    since_settled = Window.partitionBy("file_name", "settled").orderBy("range_start")
-    return (
-        read_each(byte_ranges(files, split_bytes), endings, schema, "file_bytes", *_RANGE)
-        .withColumn("settled", F.count_if(F.expr("if_plain = if_quoted")).over(in_file))
-        .withColumn("ends_quoted", F.count_if("if_plain").over(since_settled) % 2 == 1)
-        .withColumn("starts_quoted", F.lag("ends_quoted", default=False).over(in_file))
-        .repartition(tasks_for_files(files))
-    )
+def _cells_of_large(files: DataFrame, separator: str) -> DataFrame:
+    rows = data_rows(file_lines(files), separator)
+    return rows.select("file_name", _cells(F.col("row"), separator).alias("cells"))
 
 
 def read_csv(
     files: DataFrame,
     columns: Mapping[str, str],
     separator: str = ",",
-    split_bytes: int = PIECE_BYTES,
+    whole_bytes: int = WHOLE_BYTES,
     others: str | None = None,
 ) -> DataFrame:
     """One row per data row of a file table: `file_name`, and for each header in `columns` the column it maps to.
@@ -148,16 +84,23 @@ def read_csv(
     places = F.transform(headers, lambda name: (F.array_position("header", name) - 1).cast("int"))
     # Each value is unquoted on its own, as a function over the array of cells would keep Spark from compiling the step.
     values = (_unquoted(F.expr(f"get(cells, places[{at}])")) for at in range(len(columns)))
-    pieces = _with_header(_pieces(files, separator, split_bytes), separator)
+    small, large = _by_size(files, whole_bytes)
     maps = F.transform("rows", lambda row, number: F.when(number > 0, _other_cells(_cells(row, separator), headers)))
     has_others = F.lit(bool(others)) & (F.size(F.array_except("header", headers)) > 0)
     maps = F.when(has_others, maps).otherwise(F.array())
     rows = (
-        pieces.select("file_name", places.alias("places"), "rows", maps.alias("maps"))
+        _with_header(small, separator)
+        .select("file_name", places.alias("places"), "rows", maps.alias("maps"))
         .selectExpr("file_name", "places", "posexplode_outer(arrays_zip(rows, maps)) AS (number, own)")
         .where("number > 0")
         .select("file_name", "places", _cells(F.col("own.rows"), separator).alias("cells"), "own.maps")
     )
+    if large is not None:
+        layout = places.alias("places"), F.when(has_others, F.col("header")).alias("header")
+        layouts = materialize(read_headers(large, separator).select("file_name", *layout), "layouts")
+        own = F.when(F.lit(bool(others)) & F.col("header").isNotNull(), _other_cells(F.col("cells"), headers))
+        placed = _cells_of_large(large, separator).join(layouts, "file_name")
+        rows = rows.union(placed.select("file_name", "places", "cells", own))
     named = (F.nullif(value, F.lit("")).alias(name) for value, name in zip(values, columns.values()))
     return rows.select("file_name", *named, *([F.col("maps").alias(others)] if others else []))
 
@@ -174,22 +117,41 @@ def _other_cells(cells: Column, usual_headers: Column) -> Column:
 def read_headers(files: DataFrame, separator: str = ",") -> DataFrame:
     """`file_name` and `header` of every file, reading no further than that."""
 
-    def header(file: dict[str, Any], stream: BinaryIO) -> Iterator[tuple]:
-        yield file["file_name"], _read_header(file, stream, separator)
+    def beginning(file: dict[str, Any], stream: BinaryIO) -> Iterator[tuple]:
+        yield file["file_name"], _through_first_row(stream, separator)
+
+    if "content" not in files.columns:
+        files = read_each(files, beginning, "file_name string, content binary")
+    return _with_header(files, separator).drop("rows")
 
-    beginnings = files if "content" in files.columns else read_each(files, header, _PIECE)
-    return _with_header(beginnings, separator).drop("rows")
 
+def _through_first_row(stream: BinaryIO, separator: str) -> bytes:
+    """The lines that Python's parser asks for until it has a row. It is shown no bare CR, which would end one."""
+    taken = []
 
-def measure_csv(files: DataFrame, separator: str = ",", split_bytes: int = PIECE_BYTES) -> DataFrame:
+    def lines() -> Iterator[str]:
+        for line in iter(stream.readline, b""):
+            shown = line if taken else line.removeprefix(codecs.BOM_UTF8)
+            taken.append(line)
+            yield shown.decode(errors="replace").replace("\r\n", "\n").replace("\r", "\ufffd")
+
+    csv.field_size_limit(sys.maxsize)
+    next(filter(None, csv.reader(lines(), delimiter=separator)), None)
+    return b"".join(taken)
+
+
+def measure_csv(files: DataFrame, separator: str = ",", whole_bytes: int = WHOLE_BYTES) -> DataFrame:
     """Every file's `header`, its `row_count`, and the `ragged_rows` among them that aren't as wide as the header."""
+    small, large = _by_size(files, whole_bytes)
     ragged = F.filter("rows", lambda row: F.size(_cells(row, separator)) != F.size("header"))
-    return (
-        _with_header(_pieces(files, separator, split_bytes), separator)
-        .withColumns({"row_count": F.expr("greatest(size(rows) - 1, 0)"), "ragged_rows": F.size(ragged)})
-        .groupBy("file_name", "header")
-        .agg(F.sum("row_count").alias("row_count"), F.sum("ragged_rows").alias("ragged_rows"))
-    )
+    counts = {"row_count": F.expr("greatest(size(rows) - 1, 0L)"), "ragged_rows": F.size(ragged).cast("long")}
+    measured = _with_header(small, separator).withColumns(counts).drop("rows")
+    if large is None:
+        return measured
+    widths = _cells_of_large(large, separator).groupBy("file_name", F.size("cells").alias("width")).count()
+    totals = F.expr("nvl(sum(count), 0)"), F.expr("nvl(sum(count) FILTER (WHERE width != size(header)), 0)")
+    by_file = read_headers(large, separator).join(widths, "file_name", "left").groupBy("file_name", "header")
+    return measured.union(by_file.agg(*totals))
 
 
 def write_csv(rows: DataFrame, path: str, separator: str = ",", partition_by: tuple[str, ...] = ()) -> None:

@@ -2,16 +2,20 @@ import csv
 import io
 import random
 import tracemalloc
+from contextlib import contextmanager
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import fs
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from pagekeep.operators.records import attach_payloads, route_responses
 from pagekeep.operators.seeds import seed_urls
 from pagekeep.plans.convert import publish_combined
+from pagekeep.scratch import materialize
+from pagekeep.sources import csv_files, csv_lines, scans
 from pagekeep.sources.csv_files import measure_csv, read_csv, write_csv
 from pagekeep.sources.files import list_folder, write_files
 from pagekeep.sources.manifests import combine_manifests, csv_files_at, read_seeds, write_seeds
@@ -63,16 +67,64 @@ def test_any_text_is_cut_up_in_the_jvm_as_pythons_parser_does_it(spark):
     assert "Arrow" not in final_plan(rows)
 
 
-def test_large_files_are_shared_by_many_tasks_with_the_same_result(spark, tmp_path):
-    draw = random.Random(11)
-    for number in range(40):
-        pieces = draw.choices(['"', '""', ",", "\n", "\r\n", "\r", "é", "text", ',"', '",'], k=number * 4)
-        (tmp_path / f"{number}.csv").write_bytes(('\ufeff"a\na",b\n' * (number > 0) + "".join(pieces)).encode())
-    files, columns = list_folder(spark, tmp_path), {"a\na": "a", "b": "b"}
-    for split_bytes in (1, 23):
-        assert bag(read_csv(files, columns, split_bytes=split_bytes)) == bag(read_csv(files, columns))
-    counts = ("file_name", "row_count", "ragged_rows")
-    assert bag(measure_csv(files, split_bytes=16), *counts) == bag(measure_csv(files), *counts)
+@contextmanager
+def splits_of(spark, size: int):
+    """Within the block, Spark cuts text files into splits of `size` bytes. It must end before tables are read."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    spark.conf.set("spark.sql.files.maxPartitionNum", 4)
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.maxPartitionNum")
+
+
+@pytest.mark.parametrize(("split_bytes", "block_lines"), [(1, 64), (23, 64), (1 << 20, 3)])
+def test_large_files_are_shared_by_many_tasks_with_the_same_result(
+    spark, tmp_path, monkeypatch, split_bytes, block_lines
+):
+    def stored_lines(files):
+        with splits_of(spark, split_bytes):
+            return materialize(scans.file_lines(files), "lines")
+
+    draw, header = random.Random(11), '"a\na",b\n'
+    marks = ['"', '""', ",", "\n", "\r\n", "\r", "é", "text", ',"', '",']
+    texts = [f"\ufeff{header}" * (number > 0) + "".join(draw.choices(marks, k=number * 4)) for number in range(40)]
+    texts += ["\ufeff", "\n\r\n" * 4 + "b,c\r\n" * 9, "b\n" * 9 + "x\r", 'b\n"' + "open\r\n\n" * 9, "c\rd,b\n1,2"]
+    texts += ["b\n" + '"\n' * 131, "b\n" + "".join(draw.choices([*marks, *"\n" * 9], k=300))]
+    for number, text in enumerate(texts):
+        for name in (f"{number}.csv", f"_{number}.csv"):
+            (tmp_path / name).write_bytes(text.encode())
+    (tmp_path / "latin.csv").write_bytes(b"b\n" + b"caf\xe9\r\n" * 9 + b'"\xe9\n\xe9"\n')
+    monkeypatch.setattr(csv_files, "file_lines", stored_lines)
+    monkeypatch.setattr(csv_lines, "BLOCK_LINES", block_lines)
+    files = list_folder(spark, tmp_path)
+
+    def read(**options):
+        rows = read_csv(files, {"a\na": "a", "b": "b"}, others="others", **options)
+        measured = measure_csv(files, **options).withColumn("header", F.to_json("header"))
+        return bag(rows.withColumn("others", F.to_json("others"))), bag(measured)
+
+    assert read(whole_bytes=0) == read()
+
+
+def test_spark_scans_the_files_that_it_can_open_and_tasks_open_the_others(spark, tmp_path, monkeypatch):
+    ordinary = {name: name.encode() for name in ("a.csv", "b c+%41#;=.CSV", *(f"{n}.txt" for n in range(40)))}
+    odd = {name: name.encode() for name in ("_a.csv", ".a.csv", "a:b.csv", "[a].csv", "é.csv", "a.gz")}
+    folders = {"day=1 #%": ordinary, "mixed": ordinary | odd | {"empty.csv": b""}, "[pattern]": ordinary}
+    for folder, contents in folders.items():
+        (tmp_path / folder).mkdir()
+        for name, content in contents.items():
+            (tmp_path / folder / name).write_bytes(content)
+
+    def ways(folder: str) -> tuple[bool, bool]:
+        found = scans.file_contents(list_folder(spark, tmp_path / folder))
+        assert bag(found) == bag(list(folders[folder].items()))
+        return "binaryFile" in final_plan(found), "MapInArrow" in final_plan(found)
+
+    assert list(map(ways, folders)) == [(True, False), (True, True), (False, True)]
+    monkeypatch.setattr(scans, "MOST_SCANNED_FILES", 10)
+    assert ways("mixed") == (False, True)
 
 
 def test_combining_keeps_every_header_and_value_even_if_names_clash(spark, tmp_path):
