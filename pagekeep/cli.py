@@ -20,7 +20,7 @@ from pagekeep.session import build_session
 from pagekeep.sources.manifests import LINK_HEADER, csv_files_at, read_seeds
 from pagekeep.sources.outputs import ConflictError, Output
 from pagekeep.sources.remote import RemoteArchive
-from pagekeep.sources.stores import open_stores, write_stores
+from pagekeep.sources.stores import extend_stores, open_stores, write_stores
 from pagekeep.sources.warc_writer import check_name
 
 _STORE_HELP = "a folder that the mode store has written"
@@ -80,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("captures", help="the archive's index as a Parquet table")
     mode.add_argument("payloads", help="the Parquet table with its bodies")
     mode.add_argument("store", help="the folder to write")
+    mode.add_argument("--add", action="store_true", help="add the tables to the store instead of replacing it")
     mode.set_defaults(run=_store)
 
     mode = modes.add_parser("deliver", parents=[listing], help="give each list its own manifest and files")
@@ -155,7 +156,8 @@ def _full(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> None:
-    write_stores(spark.read.parquet(args.captures), spark.read.parquet(args.payloads), args.store)
+    write = extend_stores if args.add else write_stores
+    write(spark.read.parquet(args.captures), spark.read.parquet(args.payloads), args.store)
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:

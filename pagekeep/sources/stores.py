@@ -3,10 +3,14 @@
 Both are cut into *shards*, folders of Parquet files whose names can be worked out from what is asked for. A lookup
 lists and opens only its own shards. Each store is an output folder (see `outputs`), so it can grow by further parts
 while it is read. An open store keeps showing the parts that it was opened with.
+
+Each part gives a shard one more folder. Compacting merges the newest parts, in tiers by size, so that their number and
+the times that a row is rewritten both stay near the logarithm of the store's size.
 """
 
 import json
 import math
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable
@@ -24,6 +28,9 @@ from pagekeep.sources.tables import empty_table, require_columns
 
 _ROWS, _LAYOUT = "rows", "layout.json"
 
+# The label of a merged part ends in the number of earlier parts that it leaves in use.
+_MERGED = "merged-after-"
+
 # An index gets a further group of sites for every so many rows in its fullest month.
 _ROWS_PER_SHARD = 2_000_000
 
@@ -46,13 +53,32 @@ class _ShardedStore:
         self._state = self._output.state()
         if not self._state.parts:
             raise ValueError(f"no store has been written to {self._output.uri}")
-        self._layout = json.loads(SparkFolder(spark, self._state.parts[0]).read_text(_LAYOUT))
-        self._folders: dict[str, list[str]] = defaultdict(list)
+        self.parts: list[str] = []
         for part in self._state.parts:
+            if merged := re.search(rf"/{_MERGED}(\d+)-\w+\Z", part):
+                del self.parts[int(merged[1]) :]
+            self.parts.append(part)
+        self._layout = json.loads(SparkFolder(spark, self.parts[0]).read_text(_LAYOUT))
+        self._folders: dict[str, list[str]] = defaultdict(list)
+        for part in self.parts:
             for name in SparkFolder(spark, part).names_in(_ROWS):
                 if name.startswith("shard="):
                     self._folders[name.removeprefix("shard=")].append(f"{part}/{_ROWS}/{name}")
 
+    def compacted(self) -> Self:
+        """The same store, in which each part is larger than all newer ones together. Older parts aren't touched."""
+        sizes = [SparkFolder(self._spark, part).size_of(_ROWS) for part in self.parts]
+        kept = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), None)
+        if kept is None:
+            return self
+        tables = (f"{part}/{_ROWS}" for part in self.parts[kept:])
+        rows = self._spark.read.schema(self._schema).parquet(*tables, recursiveFileLookup=True)
+        return self._extended(rows, f"{_MERGED}{kept}")
+
+    def superseded(self) -> list[str]:
+        """The parts that have been merged or replaced. They can be removed once no older reader is running."""
+        return self._output.superseded() + [part for part in self._state.parts if part not in self.parts]
+
     @classmethod
     def _create(cls, rows: DataFrame, path: str, layout: dict) -> Self:
         with Output(rows.sparkSession, path).publish(replace=True) as part:
@@ -60,9 +86,10 @@ class _ShardedStore:
             SparkFolder(rows.sparkSession, part).write_text(_LAYOUT, json.dumps(layout))
         return cls(rows.sparkSession, path)
 
-    def _extended(self, rows: DataFrame) -> Self:
-        with self._output.draft() as part:
+    def _extended(self, rows: DataFrame, label: str = "run") -> Self:
+        with self._output.draft(label) as part:
             self._write_shards(rows, f"{part}/{_ROWS}", self._layout)
+            SparkFolder(self._spark, part).write_text(_LAYOUT, json.dumps(self._layout))
             if not self._output.commit(part, after=self._state):
                 raise ConflictError(f"{self._output.uri} has changed since it was opened")
         return type(self)(self._spark, self._output.uri)
@@ -70,6 +97,10 @@ class _ShardedStore:
     def _folders_of(self, shards: Iterable[str]) -> list[str]:
         return [folder for shard in sorted(set(shards)) for folder in self._folders.get(shard, ())]
 
+    @property
+    def _schema(self) -> str:
+        return self._layout["schema"]
+
     @staticmethod
     def _write_shards(rows: DataFrame, path: str, layout: dict) -> None:
         raise NotImplementedError
@@ -128,6 +159,7 @@ class PayloadStore(_ShardedStore):
     """
 
     columns = ["file_path", "content"]
+    _schema = "file_path string, content binary"
 
     @classmethod
     def write(cls, payloads: DataFrame, path: str, buckets: int | None = None) -> Self:
@@ -196,6 +228,13 @@ def write_stores(captures: DataFrame, payloads: DataFrame, path: str) -> tuple[C
     return CaptureIndex.write(captures, f"{path}/index"), PayloadStore.write(payloads, f"{path}/files")
 
 
+def extend_stores(captures: DataFrame, payloads: DataFrame, path: str) -> tuple[CaptureIndex, PayloadStore]:
+    """Add to the stores in `path` and compact them. The files go first, so no reader finds a row before its file."""
+    index, files = open_stores(captures.sparkSession, path)
+    files = files.add(payloads).compacted()
+    return index.add(captures).compacted(), files
+
+
 def open_stores(spark: SparkSession, path: str) -> tuple[CaptureIndex, PayloadStore]:
     return CaptureIndex(spark, f"{path}/index"), PayloadStore(spark, f"{path}/files")
 

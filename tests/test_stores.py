@@ -2,6 +2,7 @@
 
 import pytest
 
+from pagekeep import cli
 from pagekeep.operators.balancing import join_contents
 from pagekeep.operators.selection import harvest
 from pagekeep.plans.convert import convert
@@ -102,6 +103,32 @@ def test_stores_grow_without_changing_what_they_hold(spark, odd, tmp_path):
     odd.check("download_week_reset", harvested.drop("redirect_url"))
 
 
+def test_compacting_merges_the_small_parts_and_leaves_the_large_one_and_open_readers_alone(spark, tmp_path):
+    first = grown = PayloadStore.write(numbered_files(spark, 30_000), tmp_path, buckets=2)
+    for start in (30_000, 30_010, 30_020):
+        grown = grown.add(numbered_files(spark, start, start + 10))
+    compact, everything = grown.compacted(), numbered_files(spark, 30_030)
+    assert (compact.parts[:-1], compact.superseded()) == (first.parts, grown.parts[1:])
+    assert compact.compacted() is compact and PayloadStore(spark, tmp_path).parts == compact.parts
+    for store, files in ((grown, 8), (compact, 4)):
+        joined = join_contents(everything.drop("content"), "file_path", store)
+        assert bag(joined) == bag(everything)
+        assert (scan_metrics(joined, "content")["numFiles"], shuffled_columns(joined)) == (files, {"file_path"})
+    with pytest.raises(ConflictError):
+        grown.compacted()
+
+
+def test_the_command_line_adds_to_a_store_and_merges_all_of_it_when_it_has_doubled(spark, odd, tmp_path):
+    CaptureIndex.write(load(spark, odd.path, "captures").limit(0), tmp_path / "index")
+    PayloadStore.write(numbered_files(spark, 0), tmp_path / "files", buckets=2)
+    cli.main(["store", f"{odd.path}/captures.parquet", f"{odd.path}/payloads.parquet", str(tmp_path), "--add"])
+    index, files = open_stores(spark, tmp_path)
+    assert [(len(store.parts), len(store.superseded())) for store in (index, files)] == [(1, 2), (1, 2)]
+    harvested = harvest(load(spark, odd.path, "curated_urls"), index, "week", link_prefix=plain.LINK_PREFIX)
+    odd.check("download_week_reset", harvested.drop("redirect_url"))
+    assert bag(files.holding(load(spark, odd.path, "payloads"))[0]) == bag(list(odd.contents().items()))
+
+
 def test_downloads_and_conversions_take_the_stores_in_place_of_tables(spark, odd, odd_stores, tmp_path):
     (index, files), folder = odd_stores, DownloadFolder(spark, tmp_path / "downloads")
     rows = download_lists(load(spark, odd.path, "list_files"), index, folder, payloads=files, **plain.LIST_FORMAT)
