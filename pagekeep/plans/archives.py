@@ -54,19 +54,17 @@ def build_index(files: DataFrame, output: Output) -> DataFrame:
 
 
 def verify(files: DataFrame) -> DataFrame:
-    """Check the framing, gzip checksums and digests of every file, and give it a `verdict`."""
+    """Check the framing, gzip checksums and digests of every file, with records of any size, and give a `verdict`."""
     claims = {
         "block_claim": header_value(F.col("warc_head"), "WARC-Block-Digest"),
         "body_claim": header_value(F.col("warc_head"), "WARC-Payload-Digest"),
-        "block_sha1": F.sha1(F.concat("http_head", "body")),
-        "body_sha1": F.sha1("body"),
     }
     verdict = """
         CASE WHEN unread_bytes > 0 THEN 'broken' WHEN records = 0 THEN 'empty'
              WHEN bad_blocks + bad_payloads > 0 THEN 'altered' ELSE 'intact' END
     """
     return (
-        scan_warc(files, bodies=True)
+        scan_warc(files, digests=True)
         .withColumns(claims)
         .withColumns({"block_digest": warc_digest("block_sha1"), "body_digest": warc_digest("body_sha1")})
         .groupBy("file_name")

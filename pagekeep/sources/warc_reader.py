@@ -1,14 +1,16 @@
 """Read `.warc.gz` files (WARC 1.0, ISO 28500) that hold one record in each gzip member.
 
 Python only inflates the members and cuts each record into its two heads and its body. Headers are picked out, and
-digests computed, by Spark expressions.
+digests computed, by Spark expressions. A long record that nobody needs whole is checked and digested as it passes by.
 """
 
+import hashlib
+import math
 import os
 import re
 import zlib
 from collections.abc import Iterator
-from typing import Any, BinaryIO
+from typing import Any, BinaryIO, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,10 @@ GZIP_WINDOW = 16 + zlib.MAX_WBITS
 # Sharing out a file takes an extra pass over it, which isn't worth it for the usual size of a gigabyte.
 SPLIT_BYTES = 1 << 30
 
+# A record that inflates to more than this is long.
+HELD_BYTES = 16 << 20
+
+_VERSION_LINE = b"WARC/1.0\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"(?is)\r\nContent-Length:(.*?)\r\n")
@@ -28,54 +34,109 @@ _CHUNK_BYTES = 1 << 14
 
 _SCHEMA = (
     "file_name string, record_offset bigint, record_bytes bigint, unread_bytes bigint, "
-    "warc_head string, http_head binary, body binary, member binary"
+    "warc_head string, http_head binary, body binary, member binary, block_sha1 string, body_sha1 string"
 )
 
 
-def _members(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
-    """Each gzip member as stored and as inflated, up to the first that is cut off or fails its check."""
-    chunk = b""
-    while True:
-        inflater, stored, inflated = zlib.decompressobj(GZIP_WINDOW), [], []
-        while not inflater.eof:
-            chunk = chunk or stream.read(_CHUNK_BYTES)
-            if not chunk:
-                return
-            try:
-                inflated.append(inflater.decompress(chunk))
-            except zlib.error:
-                return
-            stored.append(chunk[: len(chunk) - len(inflater.unused_data)])
-            chunk = inflater.unused_data
-        yield b"".join(stored), b"".join(inflated)
+class _Record(NamedTuple):
+    """The WARC head, the block up to its first blank line, and either the rest of the block or the two digests."""
 
+    warc_head: str
+    http_head: bytes
+    body: bytes | None
+    block_sha1: str | None = None
+    body_sha1: str | None = None
 
-def _cut(record: bytes) -> tuple[str, bytes, bytes] | None:
-    """The WARC head, the block up to its first blank line, and the rest of the block; None if this isn't one record."""
-    head_end = record.find(_BLANK_LINE)
-    if head_end < 0 or not record.startswith(b"WARC/1.0\r\n") or not record.endswith(_BLANK_LINE):
+
+def _block_bounds(beginning: bytes) -> tuple[int, int] | None:
+    """Where the head of a record says that its block starts and ends; None if there is no such head."""
+    head_end = beginning.find(_BLANK_LINE)
+    if head_end < 0 or not beginning.startswith(_VERSION_LINE):
         return None
-    if not all(b":" in line for line in record[:head_end].split(b"\r\n")[1:]):
+    if not all(b":" in line for line in beginning[:head_end].split(b"\r\n")[1:]):
         return None
-    start, end = head_end + len(_BLANK_LINE), len(record) - len(_BLANK_LINE)
-    length = _CONTENT_LENGTH.search(record, 0, start)
-    digits = length[1].strip() if length else b""
-    if not digits.isdigit() or (digits.lstrip(b"0") or b"0") != b"%d" % (end - start):
+    start = head_end + len(_BLANK_LINE)
+    length = _CONTENT_LENGTH.search(beginning, 0, start)
+    digits = length and re.fullmatch(rb"0*(\d{1,19})", length[1].strip())
+    return (start, start + int(digits[1])) if digits else None
+
+
+def _is_unfinished_head(beginning: bytes) -> bool:
+    return _VERSION_LINE.startswith(beginning[: len(_VERSION_LINE)]) and _BLANK_LINE not in beginning
+
+
+def _cut(record: bytes) -> _Record | None:
+    """None if this isn't exactly one record."""
+    bounds = _block_bounds(record)
+    if bounds is None or record[bounds[1] :] != _BLANK_LINE:
         return None
+    start, end = bounds
     blank = record.find(_BLANK_LINE, start, end)
     body_start = end if blank < 0 else blank + len(_BLANK_LINE)
-    return record[:start].decode(errors="replace"), record[start:body_start], record[body_start:end]
+    return _Record(record[:start].decode(errors="replace"), record[start:body_start], record[body_start:end])
+
+
+class _LongRecord:
+    """Takes in a record piece by piece, and keeps only its `beginning`, its last bytes and the state of its digests."""
 
+    def __init__(self, beginning: bytes, start: int, end: int):
+        self._beginning, self._start, self._body_start, self._end = beginning, start, end, end
+        self._seen, self._last = 0, b""
+        self._block_sha1, self._body_sha1 = hashlib.sha1(), hashlib.sha1()
+        self.append(beginning)
 
-def _records(stream: BinaryIO, start: int, end: int) -> Iterator[tuple[bytes, str, bytes, bytes]]:
-    """The member and pieces of each record that starts from `start` to before `end`, up to the first damage."""
-    members, offset = _members(stream), stream.seek(start)
+    def append(self, piece: bytes) -> None:
+        if self._body_start == self._end:
+            at = self._seen - len(self._last)
+            blank = (self._last + piece).find(_BLANK_LINE, max(self._start - at, 0), max(self._end - at, 0))
+            if blank >= 0:
+                self._body_start = at + blank + len(_BLANK_LINE)
+        for digest, start in ((self._block_sha1, self._start), (self._body_sha1, self._body_start)):
+            digest.update(memoryview(piece)[max(start - self._seen, 0) : max(self._end - self._seen, 0)])
+        self._seen += len(piece)
+        self._last = (self._last + piece[-len(_BLANK_LINE) :])[-len(_BLANK_LINE) :]
+
+    def cut(self) -> _Record | None:
+        if (self._seen, self._last) != (self._end + len(_BLANK_LINE), _BLANK_LINE):
+            return None
+        warc_head, http_head = self._beginning[: self._start], self._beginning[self._start : self._body_start]
+        digests = self._block_sha1.hexdigest(), self._body_sha1.hexdigest()
+        return _Record(warc_head.decode(errors="replace"), http_head, None, *digests)
+
+
+def _records(stream: BinaryIO, start: int, end: int, held_bytes: float) -> Iterator[tuple[int, bytes, _Record]]:
+    """The size, gzip member and pieces of each record that starts from `start` to before `end`, up to the first damage.
+
+    A record of over `held_bytes` comes without member and body.
+    """
+    offset, chunk = stream.seek(start), b""
     while offset < end:
-        member, record = next(members, (b"", b""))
-        if (pieces := _cut(record)) is None:
+        inflater, stored, inflated = zlib.decompressobj(GZIP_WINDOW), [], []
+        size, held, limit, long = 0, 0, held_bytes, None
+        while not inflater.eof:
+            if not (chunk := chunk or stream.read(_CHUNK_BYTES)):
+                return
+            try:
+                piece = inflater.decompress(chunk)
+            except zlib.error:
+                return
+            used, chunk = chunk[: len(chunk) - len(inflater.unused_data)], inflater.unused_data
+            size += len(used)
+            if long:
+                long.append(piece)
+                continue
+            stored.append(used)
+            inflated.append(piece)
+            if (held := held + len(piece)) > limit:
+                beginning, limit = b"".join(inflated), 2 * held
+                if bounds := _block_bounds(beginning):
+                    long, stored, inflated = _LongRecord(beginning, *bounds), [], []
+                elif not _is_unfinished_head(beginning):
+                    return
+        if (record := long.cut() if long else _cut(b"".join(inflated))) is None:
             return
-        yield member, *pieces
-        offset += len(member)
+        yield size, b"".join(stored), record
+        offset += size
 
 
 def _gzip_marks(stream: BinaryIO, start: int, end: int) -> Iterator[int]:
@@ -89,7 +150,7 @@ def _gzip_marks(stream: BinaryIO, start: int, end: int) -> Iterator[int]:
 def _first_run(file: dict[str, Any], stream: BinaryIO) -> Iterator[tuple]:
     """Where the first run of records that starts in a range begins and ends, if there is one."""
     for start in _gzip_marks(stream, file["range_start"], file["range_end"]):
-        if length := sum(len(member) for member, *_ in _records(stream, start, file["range_end"])):
+        if length := sum(size for size, *_ in _records(stream, start, file["range_end"], HELD_BYTES)):
             yield file["file_name"], file["folder"], file["file_bytes"], start, start + length
             return
 
@@ -132,29 +193,38 @@ def scan_warc(
     *,
     bodies: bool = False,
     members: bool = False,
+    digests: bool = False,
     padded: bool = False,
     split_bytes: int = SPLIT_BYTES,
+    held_bytes: int = HELD_BYTES,
 ) -> DataFrame:
     """A row for every readable record of a file table, and a closing row for every file or range.
 
     Reading a file stops at its first damaged member. A closing row has no `record_bytes`; its `unread_bytes` says how
     much was left. With `range_start` and `range_end` columns, only the members in that range are read. `body` and
     `member` (the record as it is stored) are filled on request, because Spark can't prune them from Python's output.
-    `padded` keeps the white space around URLs.
+    Without either, a record may have any size, as only about `held_bytes` of it are in memory. `digests` adds the
+    hexadecimal `block_sha1` and `body_sha1`. `padded` keeps the white space around URLs.
     """
+    limit = math.inf if bodies or members else held_bytes
 
     def rows(file: dict[str, Any], stream: BinaryIO) -> Iterator[tuple]:
         offset, end = file.get("range_start", 0), file.get("range_end", stream.seek(0, os.SEEK_END))
-        for member, warc_head, http_head, body in _records(stream, offset, end):
-            wanted = body if bodies else None, member if members else None
-            yield file["file_name"], offset, len(member), None, warc_head, http_head, *wanted
-            offset += len(member)
-        yield file["file_name"], offset, None, end - offset, None, None, None, None
-
+        for size, member, (warc_head, http_head, body, *sha1s) in _records(stream, offset, end, limit):
+            wanted = body if bodies or digests else None, member if members else None
+            yield file["file_name"], offset, size, None, warc_head, http_head, *wanted, *sha1s
+            offset += size
+        yield file["file_name"], offset, None, end - offset, *[None] * 6
+
+    sha1s = {
+        "block_sha1": F.coalesce("block_sha1", F.sha1(F.concat("http_head", "body"))),
+        "body_sha1": F.coalesce("body_sha1", F.sha1("body")),
+    }
+    scan = read_each(_shared_out(files, split_bytes), rows, _SCHEMA, "range_start", "range_end")
     warc_head = F.col("warc_head")
     http_head = F.expr("IF(warc_type = 'response', make_valid_utf8(string(http_head)), NULL)")
     return (
-        read_each(_shared_out(files, split_bytes), rows, _SCHEMA, "range_start", "range_end")
+        (scan.withColumns(sha1s) if digests else scan.drop(*sha1s))
         .withColumns(
             {
                 "warc_type": header_value(warc_head, "WARC-Type"),
@@ -184,7 +254,7 @@ def scan_past_damage(files: DataFrame) -> DataFrame:
         for offset in _gzip_marks(stream, 0, size):
             if offset < reached:
                 continue
-            for member, warc_head, http_head, body in _records(stream, offset, size):
+            for _, member, (warc_head, http_head, body, *_) in _records(stream, offset, size, math.inf):
                 if reached < offset:
                     yield file["file_name"], reached, offset - reached, "lost", None, None
                 yield file["file_name"], offset, len(member), "record", warc_head, http_head + body

@@ -1,12 +1,17 @@
 """Jobs on existing archives, against a plain reader."""
 
 import gzip
+import hashlib
+import io
+import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 from pagekeep.plans import archives
 from pagekeep.plans.convert import convert_files
 from pagekeep.queries.archives import append_to_archives, merge_archives, unpack_archives, verify_archives
+from pagekeep.sources import warc_reader
 from pagekeep.sources.files import list_folder
 from pagekeep.sources.outputs import Output
 from pagekeep.sources.tables import load, load_all
@@ -53,6 +58,38 @@ def test_large_files_are_shared_by_many_tasks_with_the_same_result(spark, odd, t
         assert bag(damage_of(shared)) == bag(damage_of(whole))
 
 
+def test_records_that_are_not_held_whole_get_the_same_places_digests_and_damage(spark, odd, tmp_path):
+    # Stored uncompressed, so that the block's first blank line moves across the end of the first chunk that is read.
+    blocks = [b"x" * size + b"\r\n\r\nbody" for size in range(16_250, 16_384)] + [b"", b"y" * 40_000, b"z\r\n\r\n"]
+    records = [gzip.decompress(plain.warc_member({"WARC-Type": "resource"}, block)) for block in blocks]
+    (tmp_path / "late.warc.gz").write_bytes(b"".join(gzip.compress(record, 0) for record in records))
+    # The damage is made up: a record that is too long, one too short, and one with a wrong end.
+    for number, record in enumerate([records[-2] + b"\r\n\r\n", records[-2][:-9], records[-2][:-1] + b"!"]):
+        (tmp_path / f"damaged{number}.warc.gz").write_bytes(gzip.compress(record, 0))
+    files = list_folder(spark, odd.lay_out("warc_files", tmp_path), recursive=True)
+    held, passing = (scan_warc(files, digests=True, held_bytes=size).drop("http_head", "body") for size in (1 << 30, 1))
+    assert bag(passing) == bag(held)
+
+
+def test_a_very_long_record_is_verified_in_little_memory(spark, tmp_path):
+    body = random.Random(0).randbytes(1 << 20) * 24
+    block = b"HTTP/1.0 200 OK\r\n\r\n" + body
+    for name, claimed in {"altered": b"another body", "intact": body}.items():
+        claims = {"WARC-Block-Digest": block, "WARC-Payload-Digest": claimed}
+        headers = {header: "sha1:" + plain.sha1(content) for header, content in claims.items()}
+        member = plain.warc_member({"WARC-Type": "response"} | headers, block)
+        (tmp_path / name).write_bytes(member)
+    (tmp_path / "broken").write_bytes(member[:-1])
+    verdicts = bag(archives.verify(list_folder(spark, tmp_path)), "file_name", "verdict")
+    assert verdicts == bag([(name, name) for name in ("altered", "intact", "broken")])
+
+    tracemalloc.start()
+    [(size, _, record)] = warc_reader._records(io.BytesIO(member), 0, len(member), held_bytes=100_000)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (size, record.body_sha1) == (len(member), hashlib.sha1(body).hexdigest()) and peak < 1 << 20
+
+
 def test_verify(spark, tables):
     def is_wrong(record, header, content):
         return record.headers.get(header) not in (None, "sha1:" + plain.sha1(content))
