@@ -66,35 +66,47 @@ _BEFORE_A_WORD = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 _BROKEN_ENDS = r"\A[\x80-\xBF]+|(?:[\xC0-\xDF]|[\xE0-\xEF][\x80-\xBF]?|[\xF0-\xF7][\x80-\xBF]{0,2})\z"
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, part_bytes: int = 1 << 17) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_bytes: int = 400, part_bytes: int = 1 << 17, *, keep_first: bool = False
+) -> DataFrame:
     """Remove each byte that is covered by a string of `min_bytes` UTF-8 bytes which also starts anywhere else.
 
     Every occurrence goes, the first too. Matches may overlap or lie in one document, but never cross documents, and
     are judged on the input. Repeated rows are copies of each other. `part_bytes` changes only how the work is split.
 
+    With `keep_first`, a string goes only where it has started before, in the same text or under a lesser `doc_id`. So
+    its first occurrence stays, but for what a later occurrence of any string overlaps. Repeated rows then count as one
+    and all keep the same. A null id counts as -1, and different texts with one id have an arbitrary but fixed order.
+
     Adds `n_bytes`, `removed` (the maximal runs, as `start` and exclusive `end` offsets) and `kept_bytes`. `text`
     becomes the kept bytes without the remains of characters that a removal cut through; a null text stays null.
     """
-    return cut_bytes(docs, find_repeated_bytes(docs, min_bytes, part_bytes))
+    return cut_bytes(docs, find_repeated_bytes(docs, min_bytes, part_bytes, keep_first=keep_first))
 
 
-def remove_repeated_word_passages(docs: DataFrame, min_words: int = 50, part_words: int = 1 << 14) -> DataFrame:
+def remove_repeated_word_passages(
+    docs: DataFrame, min_words: int = 50, part_words: int = 1 << 14, *, keep_first: bool = False
+) -> DataFrame:
     """Like `remove_repeated_passages` with words for tokens, whatever white space is between them.
 
     Words are the runs between ASCII white space. A removed word takes the white space after it along. Adds only
     `removed`, whose offsets count words.
     """
-    return cut_words(docs, find_repeated_words(docs, min_words, part_words))
+    return cut_words(docs, find_repeated_words(docs, min_words, part_words, keep_first=keep_first))
 
 
-def find_repeated_bytes(docs: DataFrame, min_bytes: int = 400, part_bytes: int = 1 << 17) -> DataFrame:
+def find_repeated_bytes(
+    docs: DataFrame, min_bytes: int = 400, part_bytes: int = 1 << 17, *, keep_first: bool = False
+) -> DataFrame:
     """The first half of `remove_repeated_passages`: a stored table of what is to be `removed` from which document."""
-    return _repeats(docs, min_bytes, part_bytes, by_words=False)
+    return _repeats(docs, min_bytes, part_bytes, by_words=False, keep_first=keep_first)
 
 
-def find_repeated_words(docs: DataFrame, min_words: int = 50, part_words: int = 1 << 14) -> DataFrame:
+def find_repeated_words(
+    docs: DataFrame, min_words: int = 50, part_words: int = 1 << 14, *, keep_first: bool = False
+) -> DataFrame:
     """The first half of `remove_repeated_word_passages`."""
-    return _repeats(docs, min_words, part_words, by_words=True)
+    return _repeats(docs, min_words, part_words, by_words=True, keep_first=keep_first)
 
 
 def cut_bytes(docs: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -135,7 +147,7 @@ def cut_words(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     return with_edits(docs, document_key(), repeats, results)
 
 
-def _repeats(docs: DataFrame, depth: int, part_size: int, by_words: bool) -> DataFrame:
+def _repeats(docs: DataFrame, depth: int, part_size: int, by_words: bool, keep_first: bool) -> DataFrame:
     """For each document with a repeated window of `depth` tokens: its key, and the tokens to be `removed`."""
     if depth < 1 or part_size < 4 * depth:
         raise ValueError("a passage can't be empty, and a part must hold four of them")
@@ -143,7 +155,8 @@ def _repeats(docs: DataFrame, depth: int, part_size: int, by_words: bool) -> Dat
     def sort(runs: DataFrame, number: int) -> tuple[DataFrame, int]:
         part = F.pmod(F.xxhash64("id", "check", "start", F.lit(number)), F.col("parts"))
         dealt = runs.withColumn("part", part).repartition("bucket", "part").sortWithinPartitions("bucket", "part")
-        found = map_batches(dealt, partial(_sort_parts, depth=depth, by_words=by_words, next_pass=number + 1), _ROWS)
+        sort_parts = partial(_sort_parts, depth=depth, by_words=by_words, keep_first=keep_first, next_pass=number + 1)
+        found = map_batches(dealt, sort_parts, _ROWS)
         found, measured = materialize_measured(found, "suffixes", unsorted=F.count("bucket"))
         return found, measured["unsorted"]
 
@@ -284,25 +297,19 @@ def _whole_parts(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.R
 
 
 def _sort_parts(
-    batches: Iterable[pa.RecordBatch], depth: int, by_words: bool, next_pass: int
+    batches: Iterable[pa.RecordBatch], depth: int, by_words: bool, keep_first: bool, next_pass: int
 ) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of whole parts. Runs with equal bytes are sorted once and weigh as much as all of them."""
     for runs in _whole_parts(batches, _TOKENS_SORTED_AT_ONCE):
+        if keep_first:
+            # The sort is stable, so the suffix that opens a group, and is handed on, will be its earliest.
+            runs = runs.sort_by([(name, "ascending") for name in ("id", "check", "start")])
         encoded = runs["bytes"].dictionary_encode()
         kinds = encoded.indices.to_numpy()
         tokens = _Tokens.of(encoded.dictionary, by_words)
         offsets = tokens.offsets
-        weights = np.repeat(np.bincount(kinds, runs["copies"].to_numpy()), np.diff(offsets))
-
         ordered, opens = tokens.sorted_suffixes(depth)
-        groups = np.cumsum(opens) - 1
-        repeated = ordered[np.bincount(groups, weights[ordered])[groups] > 1]
-
-        kind, start, size = _stretches(repeated, offsets, depth)
-        found = np.bincount(kind, minlength=len(offsets) - 1)
-        owners = np.repeat(np.arange(len(runs)), found[kinds])
-        chosen = ranges(offsets_of(found)[kinds], found[kinds])
-        yield _rows(runs, owners, start=runs["start"].to_numpy()[owners] + start[chosen], size=size[chosen])
+        yield (_later_occurrences if keep_first else _all_occurrences)(runs, kinds, offsets, ordered, opens, depth)
 
         salted = runs["parts"].to_numpy() > 1
         if salted.any():
@@ -312,6 +319,36 @@ def _sort_parts(
             yield _cut_anew(runs, owners, start, tokens.pieces(kind, start, size), depth, next_pass)
 
 
+def _all_occurrences(
+    runs: pa.RecordBatch, kinds: np.ndarray, offsets: np.ndarray, ordered: np.ndarray, opens: np.ndarray, depth: int
+) -> pa.RecordBatch:
+    """The stretches of the windows that occur twice. Runs of one kind have equal tokens, which lie at its offset."""
+    weights = np.repeat(np.bincount(kinds, runs["copies"].to_numpy()), np.diff(offsets))
+    groups = np.cumsum(opens) - 1
+    repeated = ordered[np.bincount(groups, weights[ordered])[groups] > 1]
+
+    kind, start, size = _stretches(repeated, offsets, depth)
+    found = np.bincount(kind, minlength=len(offsets) - 1)
+    owners = np.repeat(np.arange(len(runs)), found[kinds])
+    chosen = ranges(offsets_of(found)[kinds], found[kinds])
+    return _rows(runs, owners, start=runs["start"].to_numpy()[owners] + start[chosen], size=size[chosen])
+
+
+def _later_occurrences(
+    runs: pa.RecordBatch, kinds: np.ndarray, offsets: np.ndarray, ordered: np.ndarray, opens: np.ndarray, depth: int
+) -> pa.RecordBatch:
+    """Of the first run of each kind, the stretches of the windows that don't open their group; all of any other run."""
+    firsts, starts = np.unique(kinds, return_index=True)[1], runs["start"].to_numpy()
+    others = np.setdiff1d(np.arange(len(runs)), firsts)
+    kind, start, size = _stretches(ordered[~opens], offsets, depth)
+    return _rows(
+        runs,
+        np.concatenate((firsts[kind], others)),
+        start=np.concatenate((starts[firsts[kind]] + start, starts[others])),
+        size=np.concatenate((size, runs["size"].to_numpy()[others])),
+    )
+
+
 def _stretches(suffixes: np.ndarray, offsets: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each sequence of neighbouring `suffixes`: its text, its start there, and the tokens that its windows span."""
     suffixes = np.sort(suffixes)

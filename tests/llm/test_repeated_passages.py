@@ -1,6 +1,7 @@
 import hashlib
 import re
 from collections import Counter
+from collections.abc import Sequence
 
 import numpy as np
 from hypothesis import given, settings
@@ -10,7 +11,7 @@ from pagekeep.llm import queries
 from pagekeep.llm.batches import offsets_of
 from pagekeep.llm.repeated_passages import remove_repeated_passages, remove_repeated_word_passages
 from pagekeep.llm.suffix_sort import anchor_runs, sort_suffixes
-from tests.llm.corpus import by_id, collected, frame, odd_rows, prose, rows_of
+from tests.llm.corpus import ODD_TEXTS, by_id, collected, frame, odd_rows, prose, rows_of
 
 TWO_LETTERS = st.text("ab", max_size=120).map(str.encode)
 
@@ -124,6 +125,34 @@ def test_crowded_buckets_of_words_are_split_and_no_two_words_are_taken_for_one(s
     assert [found[at]["text"] for at in (300, 301)] == texts[300:]
 
 
+def first_occurrences(texts: list[Sequence], depth: int) -> list[list]:
+    """The tokens that are left of each text when every window that has been seen before is taken out."""
+    seen, left = set(), []
+    for tokens in texts:
+        covered = set()
+        for at in range(len(tokens) - depth + 1):
+            if (window := tuple(tokens[at : at + depth])) in seen:
+                covered.update(range(at, at + depth))
+            seen.add(window)
+        left.append([token for at, token in enumerate(tokens) if at not in covered])
+    return left
+
+
+def test_the_first_occurrence_can_be_kept_also_in_crowded_buckets(spark):
+    texts = [f"{prose(100 + at, 9)} {prose(0, 14, 'bb')} {prose(1000 + at % 150, 4)} {at}" for at in range(300)]
+    texts += [prose(7, 30)] * 150 + [f"{prose(8, 20)} | {prose(8, 20)}", "a " * 9000, *ODD_TEXTS]
+    rows, encoded = rows_of(texts), [(text or "").encode() for text in texts]
+    docs = frame(spark, [*rows[::-1], rows[0]])
+
+    found = by_id(remove_repeated_passages(docs, min_bytes=60, part_bytes=2000, keep_first=True))
+    assert [list(found[at]["kept_bytes"]) for at in range(len(rows))] == first_occurrences(encoded, 60)
+
+    found = by_id(remove_repeated_word_passages(docs, min_words=12, part_words=400, keep_first=True))
+    left = [(found[at]["text"] or "").encode().split() for at in range(len(rows))]
+    assert left == first_occurrences([text.split() for text in encoded], 12)
+    assert [found[at]["text"] for at in (0, 300, 301)] == [texts[0], texts[300], ""]
+
+
 def test_odd_rows_by_words(odd_docs, passed_through):
     assert words_left(passed_through(remove_repeated_word_passages(odd_docs))) == without_repeated_words(odd_rows(), 50)
 
