@@ -25,13 +25,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagekeep.llm import batches, max_sketch
 from pagekeep.llm.columns import unicode_text
 from pagekeep.operators.joins import skew_join
 from pagekeep.scratch import materialize, materialize_measured, release, temporary
+from pagekeep.sources.outputs import Output
 from pagekeep.sources.tables import empty_table
 
 _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -53,6 +54,20 @@ class SearchIndex:
     frequencies: DataFrame  # for each `term`, the number of `documents` that hold it
     size: int
 
+    def save(self, path: str) -> None:
+        """Publish the index in the folder `path`, whole or not at all, in place of an older one."""
+        with Output(self.documents.sparkSession, path).publish("index", replace=True) as part:
+            self.documents.write.parquet(f"{part}/documents")
+            self.frequencies.write.parquet(f"{part}/frequencies")
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The index that was last saved in `path`. It stays usable when a newer one is."""
+        output = Output(spark, path)
+        parts = output.parts()
+        documents, frequencies = (output.read(table, parts=parts) for table in ("documents", "frequencies"))
+        return cls(documents, frequencies, documents.count())
+
     def search(self, queries: DataFrame, k: int = 10, key: str = "item_id", block_bytes: int = 2 << 20) -> DataFrame:
         """For the `text` of each query its `k` best documents with a score above 0: `key`, `rank`, `doc_id`, `score`.
 

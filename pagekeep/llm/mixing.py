@@ -82,6 +82,21 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
     return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
+def mix_report(mixed: DataFrame) -> DataFrame:
+    """How the result of `mix_sources` meets each source's `target`.
+
+    `taken` counts words with their repeats, and `miss` is their relative excess, null for a target of 0. Of the
+    source's `documents`, some are `left_out` and some `repeated`.
+    """
+    totals = mixed.groupBy("source", "source_size", "target").agg(
+        F.expr("count(*) AS documents"),
+        F.expr("count_if(copies = 0) AS left_out"),
+        F.expr("count_if(copies > 1) AS repeated"),
+        F.expr("sum(greatest(bigint(size), 0) * copies) AS taken"),
+    )
+    return totals.withColumn("miss", F.try_divide("taken", "target") - 1)
+
+
 def _numbered(ordered: DataFrame, key: Column, name: str) -> DataFrame:
     """Number from 0 the rows of each `key`, which are adjacent within each partition, without bringing them together.
 

@@ -6,21 +6,25 @@ still integers. The covariance is thus rounded once, whatever the mean, the numb
 The driver sees only matrices of the dimensions by themselves.
 """
 
+import json
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagekeep.llm import batches
 from pagekeep.llm.bit_scatter import scatter_matrix
 from pagekeep.llm.columns import with_fields
 from pagekeep.scratch import temporary
+from pagekeep.sources.storage import SparkFolder
 
+_MODEL_FILE = "whitening.json"
 _ENTRIES_AT_ONCE = 1 << 20
 
 # A sum of products of 64-bit numbers can outgrow Spark's decimals, so it travels as two digits of this base.
@@ -36,6 +40,20 @@ class Whitening:
     explained: np.ndarray  # by component: its share of the total variance
     identity_error: float = 0.0  # the largest absolute entry of the whitened vectors' covariance minus the identity
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the fit in the folder `path` without rounding, so that later embeddings get into the same space."""
+        SparkFolder(spark, path).write_text(_MODEL_FILE, json.dumps(asdict(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        if not (text := SparkFolder(spark, path).read_text(_MODEL_FILE)):
+            raise FileNotFoundError(f"no whitening has been saved in {path}")
+        saved = json.loads(text)
+        sums, explained = np.array(saved["sums"], object), np.array(saved["explained"], float)
+        # Laid out by component as in a fresh fit, because the layout decides how products are rounded.
+        projection = np.asfortranarray(np.reshape(saved["projection"], (len(sums), len(explained))))
+        return cls(saved["count"], sums, projection, explained, saved["identity_error"])
+
     def apply(self, rows: DataFrame, column: str = "vector") -> DataFrame:
         """Add `whitened`, with a value for each component, and `deviation`, the exact sum of (count * x - sums)^2.
 

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from pagekeep.llm import max_sketch, queries
 from pagekeep.llm.batches import offsets_of
-from pagekeep.llm.lexical_search import index_documents
+from pagekeep.llm.lexical_search import SearchIndex, index_documents
+from pagekeep.scratch import scratch_scope
 from tests.llm.corpus import ODD_TEXTS, frame, odd_rows, prose, rows_of
 
 ITEMS = "item_id long, text string"
@@ -92,3 +93,15 @@ def test_odd_rows_and_odd_queries(spark, odd_docs):
 @pytest.mark.parametrize("texts, items", [([], [(1, "a")]), ([None, "", "?!"], [(1, "a")]), (["a", "b"], [])])
 def test_no_documents_no_terms_or_no_queries(spark, texts, items):
     assert not found(index_documents(frame(spark, rows_of(texts))).search(spark.createDataFrame(items, ITEMS)))
+
+
+def test_a_saved_index_outlives_its_job_and_the_index_that_replaces_it(spark, no_docs, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        SearchIndex.open(spark, tmp_path)
+    docs, items = rows_of([None, *(prose(at, 20) for at in range(50))]), [(at, prose(at, 5)) for at in range(3)]
+    with scratch_scope():
+        index_documents(frame(spark, docs)).save(tmp_path)
+    saved = SearchIndex.open(spark, tmp_path)
+    index_documents(no_docs).save(tmp_path)
+    assert found(saved.search(spark.createDataFrame(items, ITEMS))) == scored_one_by_one(docs, items, 10)
+    assert SearchIndex.open(spark, tmp_path).size == 0

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from pagekeep.llm import queries
-from pagekeep.llm.mixing import mix_sources, repeat_copies, repeating_weights, with_sizes
+from pagekeep.llm.mixing import mix_report, mix_sources, repeat_copies, repeating_weights, with_sizes
 from tests.llm.corpus import by_id, collected
 
 SIZED, WEIGHTS = "doc_id long, source string, size long", "source string, weight double"
@@ -120,3 +120,15 @@ def test_odd_rows(odd_docs, passed_through):
 
 def test_no_rows(no_docs):
     assert collected(mix_sources(with_sizes(no_docs), repeating_weights(no_docs, [1]))) == []
+
+
+def test_the_report_tells_what_each_source_gave(spark):
+    rows = [(at, source, 10) for at, source in enumerate(["a", None, "unwanted"] * 10)] + [(30, "a", None)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    weights = spark.createDataFrame([("a", 3.0), (None, 1.0)], "source string, weight double")
+    report = {row.source: row[1:] for row in mix_report(mix_sources(sized, weights, budget=2 / 3)).collect()}
+    assert report == {
+        "a": (100, 150, 11, 0, 5, 150, 0),
+        None: (100, 50, 10, 5, 0, 50, 0),
+        "unwanted": (100, 0, 10, 10, 0, 0, None),
+    }

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pagekeep.llm import queries
 from pagekeep.llm.bit_scatter import scatter_matrix
-from pagekeep.llm.whitening import fit_whitening, quantize
+from pagekeep.llm.whitening import Whitening, fit_whitening, quantize
 from tests.llm.corpus import CLASHING, collected
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
@@ -88,3 +88,15 @@ def test_a_deviation_is_exact_up_to_64_bits_and_null_beyond(spark):
     most = math.isqrt(2**63 - 1) // 2
     found = collected(model.apply(quantize(embeddings(spark, [[most], [most + 1], [2**40]]), scale=1)).sort("vec_id"))
     assert [row["deviation"] for row in found] == [(2 * most) ** 2, None, None]
+
+
+@pytest.mark.parametrize("vectors", [[], [[2**62 + at * at % 7, at, -at % 5] for at in range(20)]], ids=len)
+def test_a_saved_fit_whitens_later_vectors_exactly_as_the_original_does(spark, tmp_path, vectors):
+    with pytest.raises(FileNotFoundError):
+        Whitening.open(spark, tmp_path)
+    model = fit_whitening(spark.createDataFrame([(vector,) for vector in vectors], "vector array<long>"))
+    model.save(spark, tmp_path)
+    saved = Whitening.open(spark, tmp_path)
+    later = spark.createDataFrame([([2**62 + 9, 30, 1],), ([1],), (None,)], "vector array<long>")
+    assert saved.apply(later).collect() == model.apply(later).collect()
+    assert (saved.sums.tolist(), saved.identity_error) == ([*map(sum, zip(*vectors))], model.identity_error)
