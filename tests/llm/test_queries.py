@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pagekeep.llm.queries import load_documents
+from pagekeep.llm.queries import language_model_scores, language_predictions, load_documents, toxicity_scores
 from tests.llm.corpus import SCHEMA, by_id, rows_of
 
 
@@ -16,3 +16,23 @@ def test_only_a_table_too_small_for_a_split_on_each_of_four_cores_is_dealt_out(s
     docs = load_documents(spark, str(tmp_path))
     assert by_id(docs) == dict(enumerate(rows))
     assert docs.select(F.spark_partition_id()).distinct().count() == tasks
+
+
+@pytest.mark.parametrize("query", [language_model_scores, toxicity_scores, language_predictions])
+def test_nothing_is_learned_from_the_texts_languages_or_labels_of_held_out_rows(spark, sample, tmp_path, query):
+    def scored(name: str, rows: list[dict]) -> dict[int, dict]:
+        (tmp_path / name).mkdir()
+        table = pa.Table.from_pylist(rows)
+        pq.write_table(table.select(SCHEMA.names), tmp_path / name / "documents.parquet")
+        pq.write_table(table.select(["doc_id", "toxic"]).drop_null(), tmp_path / name / "labels.parquet")
+        return by_id(query(spark, str(tmp_path / name)))
+
+    rows = [row for row in sample.values() if row["n_chars"] < 1_500]
+    before = scored("given", rows)
+    # Made up, to mislead any model that sees it.
+    forged = {"text": "zzyx qwv " * 30, "lang": "forged", "toxic": 1}
+    after = scored("forged", [row | forged if before[row["doc_id"]]["held_out"] else row for row in rows])
+    learned_from = [doc_id for doc_id, row in before.items() if not row["held_out"]]
+    assert 100 < len(learned_from) < len(rows) and len({before[doc_id]["score"] for doc_id in learned_from}) > 1
+    for doc_id in learned_from:
+        assert after[doc_id] == before[doc_id] | {"score": pytest.approx(before[doc_id]["score"], rel=1e-6, abs=1e-6)}
