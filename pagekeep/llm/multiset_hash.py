@@ -1,10 +1,10 @@
 """Fingerprints of texts as multisets of paragraphs, with DataFrame functions alone.
 
-A paragraph's SHA-512 gives a vector of 64 lanes, and a fingerprint is the sum of its paragraphs' vectors modulo 2^32
+A paragraph's SHA-512 gives a vector of 128 lanes, and a fingerprint is the sum of its paragraphs' vectors modulo 2^32
 (after Bellare and Micciancio, "A New Paradigm for Collision-free Hashing", 1997). The order of paragraphs is therefore
 irrelevant, their number of copies is not, and one can be inserted or deleted without seeing the rest of the text.
 
-A lane takes one byte of the digest, centred on zero. Vectors of different paragraphs are thus nearly orthogonal, and
+A lane takes four bits of the digest, centred on zero. Vectors of different paragraphs are thus nearly orthogonal, and
 two fingerprints also tell roughly what share of their paragraphs the texts have in common.
 """
 
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from pagekeep.llm.columns import WORD, let
 
-LANES = 64
+LANES = 128
 _MODULUS = 1 << 32
-_WORD_BYTES = 7
+_WORD_DIGITS = 15
 
 
 def fingerprint(text: Column, separator: str = "\n") -> Column:
@@ -25,15 +25,15 @@ def fingerprint(text: Column, separator: str = "\n") -> Column:
 
     def lanes(digests: Column) -> Column:
         def lane(word: Column, shift: Column) -> Column:
-            def add_byte(total: Column, words: Column) -> Column:
-                return total + F.call_function("shiftright", F.get(words, word), shift).bitwiseAND(255)
+            def add_digit(total: Column, words: Column) -> Column:
+                return total + F.call_function("shiftright", F.get(words, word), shift).bitwiseAND(15)
 
-            # Each byte b counts as the odd number 2b - 255.
-            total, count = F.aggregate(digests, F.lit(0).cast("long"), add_byte), F.size(digests).cast("long")
-            return _wrapped(2 * total - 255 * count)
+            # Each hex digit d counts as the odd number 2d - 15.
+            total, count = F.aggregate(digests, F.lit(0).cast("long"), add_digit), F.size(digests).cast("long")
+            return _wrapped(2 * total - 15 * count)
 
-        words = _constants(number // _WORD_BYTES for number in range(LANES))
-        shifts = _constants(8 * (_WORD_BYTES - 1 - number % _WORD_BYTES) for number in range(LANES))
+        words = _constants(number // _WORD_DIGITS for number in range(LANES))
+        shifts = _constants(4 * (_WORD_DIGITS - 1 - number % _WORD_DIGITS) for number in range(LANES))
         return F.zip_with(words, shifts, lane)
 
     paragraphs = F.filter(F.split(F.coalesce(text, F.lit("")), separator), lambda paragraph: paragraph.rlike(WORD))
@@ -66,7 +66,7 @@ def delete(whole: Column, part: Column) -> Column:
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """An estimate, from 0 to 1 and good to about 0.12, of the share of common paragraphs. Equal fingerprints give 1."""
+    """An estimate, from 0 to 1 and good to about 0.09, of the share of common paragraphs. Equal fingerprints give 1."""
 
     def total(lanes: Column) -> Column:
         return F.aggregate(lanes, F.lit(0.0), lambda so_far, lane: so_far + lane.cast("double") * lane)
@@ -82,13 +82,13 @@ def to_hex(lanes: Column) -> Column:
 
 
 def _digest_words(paragraph: Column) -> Column:
-    """The SHA-512 as numbers of `_WORD_BYTES` bytes, the last filled up with zeros."""
+    """The SHA-512 as numbers of `_WORD_DIGITS` hex digits, the last filled up with zeros."""
 
     def parse(digest: Column) -> Column:
-        pieces = (F.substring(digest, at, 2 * _WORD_BYTES) for at in range(1, 2 * LANES, 2 * _WORD_BYTES))
+        pieces = (F.substring(digest, at, _WORD_DIGITS) for at in range(1, LANES + 1, _WORD_DIGITS))
         return F.array(*(F.conv(piece.cast("string"), 16, 10).cast("long") for piece in pieces))
 
-    return let(F.concat(F.sha2(paragraph, 512), F.lit("00" * _WORD_BYTES)).cast("binary"), parse)
+    return let(F.concat(F.sha2(paragraph, 512), F.lit("0" * _WORD_DIGITS)).cast("binary"), parse)
 
 
 def _constants(numbers: Iterable[int]) -> Column:

@@ -8,8 +8,8 @@ from tests.llm.corpus import by_id, collected
 
 
 def plain_fingerprint(text: str | None) -> list[int]:
-    digests = [hashlib.sha512(line).digest() for line in (text or "").encode().split(b"\n") if line.strip()]
-    return [sum(2 * digest[lane] - 255 for digest in digests) for lane in range(64)]
+    digests = [hashlib.sha512(line).hexdigest() for line in (text or "").encode().split(b"\n") if line.strip()]
+    return [sum(2 * int(digest[lane], 16) - 15 for digest in digests) for lane in range(128)]
 
 
 def of(*paragraphs):
@@ -39,6 +39,14 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     assert found == [1, pytest.approx(0.9, abs=0.05), pytest.approx(0.5, abs=0.2), pytest.approx(0, abs=0.3), 1, 0]
 
 
+def test_likeness_is_good_to_its_stated_error(spark):
+    def text(*names: str):
+        return fingerprint(F.concat_ws("\n", *(F.concat(F.lit(name), "id") for name in names)))
+
+    error = likeness(text("shared", "a", "b"), text("shared", "c", "d")) - 1 / 3
+    assert spark.range(500).select(error.alias("error")).selectExpr("sqrt(avg(error * error))").first()[0] < 0.09
+
+
 def test_odd_rows(odd_docs, passed_through):
     for row in passed_through(with_fingerprints(odd_docs)):
         assert row["fingerprint"] == plain_fingerprint(row["text"])
