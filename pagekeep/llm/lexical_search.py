@@ -11,12 +11,16 @@ and a score is the sum of weight * impact over the query's terms, repeats includ
 
 The index has a row for each document, not a list for each term, so a frequent term is no hot key and no document is
 shuffled. Queries go to the tasks in blocks of bounded size, and a task hands on only its best matches.
+
+An index of many files is searched in *waves*, each of far more files than those before it. A wave starts from the k-th
+scores of the earlier ones, which no final match can be below. Its tasks therefore rescore and hand on few documents in
+all, where each of them would otherwise find k of its own for every query.
 """
 
 import math
 import string
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import pairwise
 from typing import Self
@@ -46,6 +50,7 @@ _LOOKUPS_AT_ONCE = 1 << 23
 _TERM_BYTES = 24
 _BLOCKS_PER_GROUP = 64
 _MERGE_LANES = 256
+_WAVE_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -68,29 +73,40 @@ class SearchIndex:
         documents, frequencies = (output.read(table, parts=parts) for table in ("documents", "frequencies"))
         return cls(documents, frequencies, documents.count())
 
-    def search(self, queries: DataFrame, k: int = 10, key: str = "item_id", block_bytes: int = 2 << 20) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 10, key: str = "item_id", block_bytes: int = 2 << 20, wave_files: int = 128
+    ) -> DataFrame:
         """For the `text` of each query its `k` best documents with a score above 0: `key`, `rank`, `doc_id`, `score`.
 
         Equal scores rank by ascending `doc_id`, null last. A repeated query is answered once, and different texts with
         one key, which may be null, each on their own. A query without a known term gets no rows. The index is read once
-        for each block of queries, which exceeds `block_bytes` by less than one query; results don't depend on that.
+        for each block of queries, which exceeds `block_bytes` by less than one query. The first wave takes up to about
+        `wave_files` of its files. Results depend on neither.
         """
-        if k < 1 or block_bytes < 1:
-            raise ValueError("k and block_bytes must be positive")
-        spark = queries.sparkSession
+        if min(k, block_bytes, wave_files) < 1:
+            raise ValueError("k, block_bytes and wave_files must be positive")
         asked = queries.select(F.col(key).alias("key"), unicode_text().alias("text")).distinct()
         asked = materialize(asked.withColumn("query", F.monotonically_increasing_id()), "queries")
-        found = [empty_table(spark, _MATCHES)]
+        found, waves = [empty_table(queries.sparkSession, _MATCHES)], self.waves(wave_files)
         for block in _blocks(self._weighted_terms(asked), block_bytes):
-            shared = batches.share(spark, block)
-            matches = batches.map_batches(self.documents, partial(_search_partition, shared, k), _MATCHES)
-            # Each task brings k matches for a query, so those of very many tasks are thinned out in lanes first.
-            in_lanes = matches.withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.lit(_MERGE_LANES)))
-            found.append(materialize(_best(in_lanes, k, "query", "lane").select(matches.columns), "matches"))
-            shared.destroy()
+            matches = _search_wave(waves[0], block, k)
+            for wave in waves[1:]:
+                last_places = _best(matches, k, "query").where(F.col("rank") == k).select("query", "score")
+                matches = matches.union(_search_wave(wave, block.reaching(last_places.toArrow()), k))
+            found.append(matches)
         ranked = _best(reduce(DataFrame.union, found), k, "query").join(asked.drop("text"), "query")
         return ranked.select(F.col("key").alias(key), "rank", "doc_id", "score")
 
+    def waves(self, first_files: int) -> list[DataFrame]:
+        """The documents in disjoint shares of growing size. Each is a set of files, and opens no other."""
+        ends = [len(self.documents.inputFiles())]
+        while ends[0] > first_files:
+            ends.insert(0, math.ceil(ends[0] / _WAVE_GROWTH))
+        if len(ends) == 1:
+            return [self.documents]
+        place = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(ends[-1]))
+        return [self.documents.where(place.between(start, end - 1)) for start, end in pairwise([0, *ends])]
+
     def _weighted_terms(self, asked: DataFrame) -> DataFrame:
         """The terms of each query that can add to a score, with their weight times their repeats as `weight`."""
         lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
@@ -140,14 +156,21 @@ class _QueryBlock:
     weights: np.ndarray
     vocabulary: pa.Array
     hashes: np.ndarray
+    least_scores: np.ndarray  # by query
 
     @classmethod
     def of(cls, weighted: pa.Table) -> Self:
         queries, terms, weights = (column.combine_chunks() for column in weighted.sort_by("query").columns)
         queries, counts = np.unique(queries.to_numpy(), return_counts=True)
         terms, offsets = terms.dictionary_encode(), batches.offsets_of(counts)
-        hashes = batches.hashes_of(terms.dictionary)
-        return cls(queries, offsets, terms.indices.to_numpy(), weights.to_numpy(), terms.dictionary, hashes)
+        hashes, least = batches.hashes_of(terms.dictionary), np.ones(len(queries), np.int64)
+        return cls(queries, offsets, terms.indices.to_numpy(), weights.to_numpy(), terms.dictionary, hashes, least)
+
+    def reaching(self, scores: pa.Table) -> Self:
+        """The same block, in which each `query` of `scores` wants no document below its `score`."""
+        least = self.least_scores.copy()
+        least[np.searchsorted(self.queries, scores["query"].to_numpy())] = scores["score"].to_numpy()
+        return replace(self, least_scores=least)
 
     def upper_bounds(self, sketches: pa.Array) -> np.ndarray:
         """By query and document. The sums are whole numbers far below 2^53, so floating point adds them exactly."""
@@ -194,6 +217,17 @@ def _blocks(weighted: DataFrame, block_bytes: int) -> Iterator[_QueryBlock]:
             yield _QueryBlock.of(blocks.where(F.col("block") == block).select("query", "term", "weight").toArrow())
 
 
+def _search_wave(documents: DataFrame, block: _QueryBlock, k: int) -> DataFrame:
+    """A stored table of matches, among which are each query's `k` best of those that reach its least score."""
+    shared = batches.share(documents.sparkSession, block)
+    matches = batches.map_batches(documents, partial(_search_partition, shared, k), _MATCHES)
+    # Each task can bring k matches for a query, as copies tie, so those of many tasks are thinned out in lanes first.
+    in_lanes = matches.withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.lit(_MERGE_LANES)))
+    stored = materialize(_best(in_lanes, k, "query", "lane").select(matches.columns), "matches")
+    shared.destroy()
+    return stored
+
+
 def _best(matches: DataFrame, k: int, *keys: str) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     return matches.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= k)
@@ -251,7 +285,7 @@ def _count_terms(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _search_partition(shared: Broadcast, k: int, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The best matches of one partition. Its thresholds rise from batch to batch, so ever fewer are rescored."""
     block = shared.value
-    best = max_sketch.BestMatches(len(block.queries), k)
+    best = max_sketch.BestMatches(block.least_scores, k)
     # Beside the lookups, a document needs several numbers of eight bytes for each query.
     work = len(block.terms) + 16 * len(block.queries)
     for batch in rows:

@@ -44,13 +44,16 @@ def look_up(cells: np.ndarray, offsets: np.ndarray, hashes: np.ndarray) -> np.nd
 
 
 class BestMatches:
-    """The `k` best documents so far for each query: by falling score, then ascending id, those without last."""
+    """The `k` best documents so far for each query: by falling score, then ascending id, those without last.
+
+    A query wants no document that scores below its entry in `least_scores`.
+    """
 
     _MATCH = np.dtype([("query", np.int64), ("score", np.int64), ("no_id", bool), ("doc_id", np.int64)])
 
-    def __init__(self, queries: int, k: int):
+    def __init__(self, least_scores: np.ndarray, k: int):
         self._k = k
-        self._thresholds = np.ones(queries, np.int64)
+        self._thresholds = np.array(least_scores, np.int64)
         self.matches = np.empty(0, self._MATCH)
 
     def search(

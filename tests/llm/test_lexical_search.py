@@ -13,6 +13,8 @@ from pagekeep.llm.batches import offsets_of
 from pagekeep.llm.lexical_search import SearchIndex, index_documents
 from pagekeep.scratch import scratch_scope
 from tests.llm.corpus import ODD_TEXTS, frame, odd_rows, prose, rows_of
+from tests.support import scan_metrics
+from tests.support import settings as spark_settings
 
 ITEMS = "item_id long, text string"
 IMPACTS = st.dictionaries(st.integers(0, 2**64 - 1), st.integers(0, 1_000_000), min_size=1, max_size=40)
@@ -55,7 +57,8 @@ def test_a_sketch_is_never_below_an_impact(documents, cells_per_term):
     assert (bounds >= [[own.get(term, 0) for own in documents] for term in hashes.tolist()]).all()
 
 
-def test_rescoring_stops_at_the_threshold():
+@pytest.mark.parametrize("least, matches, most_rescored", [(1, 3, 49), (4_998, 2, 30), (5_030, 0, 0)])
+def test_rescoring_stops_at_the_threshold(least, matches, most_rescored):
     draw, rescored = np.random.default_rng(0), []
     scores = draw.permutation(5_000)[None, :]
 
@@ -63,9 +66,9 @@ def test_rescoring_stops_at_the_threshold():
         rescored.extend(documents)
         return scores[asked, documents]
 
-    best = max_sketch.BestMatches(queries=1, k=3)
+    best = max_sketch.BestMatches(np.array([least]), k=3)
     best.search(scores + draw.integers(0, 30, scores.shape), np.ma.array(np.arange(5_000), mask=False), score)
-    assert best.matches["score"].tolist() == [4_999, 4_998, 4_997] and len(rescored) < 50
+    assert best.matches["score"].tolist() == [4_999, 4_998, 4_997][:matches] and len(rescored) <= most_rescored
 
 
 def test_the_sample_agrees_with_scoring_every_document(spark, sample_dir, sample):
@@ -84,6 +87,19 @@ def test_copies_tie_by_id_whatever_the_sketches_and_blocks(spark, cells_per_term
     assert found(result) == scored_one_by_one(docs, items, 4)
 
 
+def test_waves_open_each_file_once_and_lose_neither_ties_nor_rare_matches(spark):
+    docs = rows_of([prose(at, 30) if at % 3 else "the same copy" for at in range(3_000)] + ["rare"])
+    items = [(at, prose(at, 8)) for at in range(30)] + [(30, "copy"), (31, "rare")]
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        index = index_documents(frame(spark, docs, 40))
+        results = [index.search(spark.createDataFrame(items, ITEMS), k=4, wave_files=files) for files in (40, 1)]
+    assert found(results[0]) == found(results[1]) == scored_one_by_one(docs, items, 4)
+
+    waves = [wave.select("doc_id") for wave in index.waves(1)]
+    assert len(waves) == 3 and sum(map(found, waves), Counter()) == Counter((row["doc_id"],) for row in docs)
+    assert sum(scan_metrics(wave, "doc_id")["numFiles"] for wave in waves) == 40
+
+
 def test_odd_rows_and_odd_queries(spark, odd_docs):
     items = [*enumerate(ODD_TEXTS), (3, "one"), (3, "words"), (None, prose(9, 90)), (20, prose(1, 40_000)), (21, "new")]
     result = index_documents(odd_docs).search(spark.createDataFrame(items, ITEMS).selectExpr("*", "1 AS query"), k=20)
