@@ -81,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("payloads", help="the Parquet table with its bodies")
     mode.add_argument("store", help="the folder to write")
     mode.add_argument("--add", action="store_true", help="add the tables to the store instead of replacing it")
+    mode.add_argument("--shipment", help="like --add, but under a name that the store takes only once")
     mode.set_defaults(run=_store)
 
     mode = modes.add_parser("deliver", parents=[listing], help="give each list its own manifest and files")
@@ -156,8 +157,11 @@ def _full(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> None:
-    write = extend_stores if args.add else write_stores
-    write(spark.read.parquet(args.captures), spark.read.parquet(args.payloads), args.store)
+    tables = spark.read.parquet(args.captures), spark.read.parquet(args.payloads)
+    if args.add or args.shipment is not None:
+        extend_stores(*tables, args.store, args.shipment)
+    else:
+        write_stores(*tables, args.store)
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:

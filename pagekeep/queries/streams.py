@@ -5,11 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pagekeep.operators.records import RECORD_SOURCE_COLUMNS, outcome_counts, with_outcome
 from pagekeep.queries.conversions import ARCHIVE_NAME, FALLBACK_DATE, with_body_facts
 from pagekeep.scratch import scratch_output, scratch_path
-from pagekeep.sources.tables import TABLE_LINK_PREFIX, load, load_stream
+from pagekeep.sources.stores import store_inventory, write_stores
+from pagekeep.sources.tables import SCHEMAS, TABLE_LINK_PREFIX, empty_table, load, load_stream
 from pagekeep.sources.warc_writer import open_archive
 from pagekeep.streaming import ingest, monitors
 
 
+def stream_into_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the lookup index and the file store current as captures and files arrive, and show each month's holdings."""
+    names = ("captures", "payloads")
+    stores = write_stores(*(empty_table(spark, SCHEMAS[name]) for name in names), scratch_path(spark, "stores"))
+    for name, store in zip(names, stores):
+        ingest.follow_into_store(load_stream(spark, tables_dir, name), store).awaitTermination()
+    return store_inventory(*(store.latest() for store in stores))
+
+
 def stream_download(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The captures that the lists ask for, noted once as their rows reach the index."""
     output = scratch_output(spark, "followed-index")

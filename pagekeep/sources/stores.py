@@ -5,15 +5,18 @@ lists and opens only its own shards. Each store is an output folder (see `output
 while it is read. An open store keeps showing the parts that it was opened with.
 
 Each part gives a shard one more folder. Compacting merges the newest parts, in tiers by size, so that their number and
-the times that a row is rewritten both stay near the logarithm of the store's size.
+the times that a row is rewritten both stay near the logarithm of the store's size. When a store has doubled, all parts
+are merged, and it gets as many more shards as it then needs. So a lookup costs about the same however far it has grown.
 """
 
+import hashlib
 import json
 import math
 import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable
+from contextlib import suppress
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from pagekeep.functions import times
 from pagekeep.operators.captures import sound_rows
+from pagekeep.operators.joins import skew_join
 from pagekeep.sources.outputs import ConflictError, Output
 from pagekeep.sources.storage import SparkFolder
 from pagekeep.sources.tables import empty_table, require_columns
@@ -65,15 +69,40 @@ class _ShardedStore:
                 if name.startswith("shard="):
                     self._folders[name.removeprefix("shard=")].append(f"{part}/{_ROWS}/{name}")
 
+    @property
+    def uri(self) -> str:
+        return self._output.uri
+
+    def latest(self) -> Self:
+        """The store with all that has been published since it was opened. If nothing has, that takes one lookup."""
+        return self if self._output.state() == self._state else type(self)(self._spark, self.uri)
+
+    def add_once(self, rows: DataFrame, shipment: str) -> Self:
+        """Add `rows` and compact, in a way that is safe to repeat and to run beside other jobs that do the same.
+
+        The name `shipment` is published together with the rows, and the store ignores a name that it has taken before.
+        If another job publishes first, the step that lost is made again on top of its result.
+        """
+        store, label = self, f"shipment-{hashlib.sha256(shipment.encode()).hexdigest()[:32]}"
+        while True:
+            store = store.latest()
+            with suppress(ConflictError):
+                if not any(part.startswith(f"{store.uri}/{label}") for part in store._state.parts):
+                    store = store._extended(store._new_among(rows), label)
+                return store.compacted()
+
     def compacted(self) -> Self:
         """The same store, in which each part is larger than all newer ones together. Older parts aren't touched."""
         sizes = [SparkFolder(self._spark, part).size_of(_ROWS) for part in self.parts]
         kept = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), None)
         if kept is None:
             return self
-        tables = (f"{part}/{_ROWS}" for part in self.parts[kept:])
-        rows = self._spark.read.schema(self._schema).parquet(*tables, recursiveFileLookup=True)
-        return self._extended(rows, f"{_MERGED}{kept}")
+        rows = self._rows_of(self.parts[kept:])
+        return self._extended(rows, f"{_MERGED}{kept}", None if kept else self._layout_for(rows))
+
+    def rows(self) -> DataFrame:
+        """All that the store holds, as a plain table."""
+        return self._rows_of(self.parts)
 
     def superseded(self) -> list[str]:
         """The parts that have been merged or replaced. They can be removed once no older reader is running."""
@@ -86,14 +115,20 @@ class _ShardedStore:
             SparkFolder(rows.sparkSession, part).write_text(_LAYOUT, json.dumps(layout))
         return cls(rows.sparkSession, path)
 
-    def _extended(self, rows: DataFrame, label: str = "run") -> Self:
+    def _extended(self, rows: DataFrame, label: str = "run", layout: dict | None = None) -> Self:
+        """Only a part that leaves no other in use may have a `layout` of its own."""
+        layout = layout or self._layout
         with self._output.draft(label) as part:
-            self._write_shards(rows, f"{part}/{_ROWS}", self._layout)
-            SparkFolder(self._spark, part).write_text(_LAYOUT, json.dumps(self._layout))
+            self._write_shards(rows, f"{part}/{_ROWS}", layout)
+            SparkFolder(self._spark, part).write_text(_LAYOUT, json.dumps(layout))
             if not self._output.commit(part, after=self._state):
                 raise ConflictError(f"{self._output.uri} has changed since it was opened")
         return type(self)(self._spark, self._output.uri)
 
+    def _rows_of(self, parts: list[str]) -> DataFrame:
+        tables = (f"{part}/{_ROWS}" for part in parts)
+        return self._spark.read.schema(self._schema).parquet(*tables, recursiveFileLookup=True)
+
     def _folders_of(self, shards: Iterable[str]) -> list[str]:
         return [folder for shard in sorted(set(shards)) for folder in self._folders.get(shard, ())]
 
@@ -101,6 +136,14 @@ class _ShardedStore:
     def _schema(self) -> str:
         return self._layout["schema"]
 
+    def _new_among(self, rows: DataFrame) -> DataFrame:
+        """What is to be stored when `rows` are added."""
+        raise NotImplementedError
+
+    def _layout_for(self, rows: DataFrame) -> dict:
+        """The layout for these as all rows of the store. It never has fewer shards than the present one."""
+        raise NotImplementedError
+
     @staticmethod
     def _write_shards(rows: DataFrame, path: str, layout: dict) -> None:
         raise NotImplementedError
@@ -116,8 +159,7 @@ class CaptureIndex(_ShardedStore):
     def write(cls, captures: DataFrame, path: str, site_groups: int | None = None) -> Self:
         """Store `captures` in place of an older index. By default, their number decides on the `site_groups`."""
         if site_groups is None:
-            months = sound_rows(captures).groupBy(_month("capture_time")).count()
-            site_groups = math.ceil((months.agg(F.max("count")).first()[0] or 1) / _ROWS_PER_SHARD)
+            site_groups = _site_groups_for(captures)
         if site_groups < 1:
             raise ValueError("there must be at least one group of sites")
         return cls._create(captures, path, {"site_groups": site_groups, "schema": captures.schema.toDDL()})
@@ -128,7 +170,7 @@ class CaptureIndex(_ShardedStore):
 
     def add(self, captures: DataFrame) -> Self:
         """The index with these further rows. Nothing that it holds is rewritten."""
-        return self._extended(captures.to(StructType.fromDDL(self._layout["schema"]).toNullable()))
+        return self._extended(self._new_among(captures))
 
     def reachable(self, requests: DataFrame, reach: int) -> DataFrame:
         """The rows of the shards that hold anything of a request's `host` within `reach` seconds of its `epoch`."""
@@ -143,6 +185,12 @@ class CaptureIndex(_ShardedStore):
             return self._spark.read.schema(self._layout["schema"]).parquet(*folders)
         return empty_table(self._spark, self._layout["schema"])
 
+    def _new_among(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self._schema).toNullable())
+
+    def _layout_for(self, rows: DataFrame) -> dict:
+        return self._layout | {"site_groups": max(self._layout["site_groups"], _site_groups_for(rows))}
+
     @staticmethod
     def _write_shards(rows: DataFrame, path: str, layout: dict) -> None:
         sharded = sound_rows(rows).select(*rows.columns, _index_shard(_month("capture_time"), layout))
@@ -166,8 +214,7 @@ class PayloadStore(_ShardedStore):
         """Store `payloads`, with unique paths, in place of an older store. `buckets` defaults to fit their size."""
         require_columns(payloads, "the payload table", *cls.columns)
         if buckets is None:
-            size = payloads.agg(F.sum(F.length("content"))).first()[0] or 0
-            buckets = min(max(math.ceil(size / _BYTES_PER_BUCKET), _FEWEST_BUCKETS), _MOST_BUCKETS)
+            buckets = max(_buckets_for(payloads), _FEWEST_BUCKETS)
         if not 1 <= buckets <= _MOST_BUCKETS:
             raise ValueError(f"a store has from 1 to {_MOST_BUCKETS} buckets")
         return cls._create(payloads, path, {"buckets": buckets, "table": _table_name()})
@@ -177,10 +224,8 @@ class PayloadStore(_ShardedStore):
         return self._layout["buckets"]
 
     def add(self, payloads: DataFrame) -> Self:
-        """The store with those of `payloads` whose paths it lacks. A stored file never changes."""
-        require_columns(payloads, "the payload table", *self.columns)
-        held, _ = self.holding(payloads.select("file_path"))
-        return self._extended(payloads.join(held.select("file_path"), "file_path", "left_anti"))
+        """The store with those of `payloads` whose paths it lacks, one for each path. A stored file never changes."""
+        return self._extended(self._new_among(payloads))
 
     def holding(self, named: DataFrame, rows: int | None = None) -> tuple[DataFrame, int]:
         """The files of the buckets that can hold a `file_path` of `named`, still bucketed; and how many buckets.
@@ -196,6 +241,17 @@ class PayloadStore(_ShardedStore):
             files = files.where(f"path_hash IN ({', '.join(f'{number}L' for _, number in wanted)})")
         return files.select(self.columns), len(shards)
 
+    def _new_among(self, rows: DataFrame) -> DataFrame:
+        require_columns(rows, "the payload table", *self.columns)
+        held, _ = self.holding(rows.select("file_path"))
+        # Dealt into the store's buckets at once, the contents need no other shuffle on their way in.
+        distinct = rows.select(self.columns).repartition(self.buckets, "file_path").dropDuplicates(["file_path"])
+        return distinct.join(held.select("file_path"), "file_path", "left_anti")
+
+    def _layout_for(self, rows: DataFrame) -> dict:
+        buckets = _buckets_for(rows)
+        return {"buckets": buckets, "table": _table_name()} if buckets > self.buckets else self._layout
+
     def _table(self, folders: list[str]) -> DataFrame:
         """Each folder becomes a partition of the table when it is first wanted, so that no other is ever listed."""
         table, root = self._layout["table"], self._output.uri
@@ -228,17 +284,45 @@ def write_stores(captures: DataFrame, payloads: DataFrame, path: str) -> tuple[C
     return CaptureIndex.write(captures, f"{path}/index"), PayloadStore.write(payloads, f"{path}/files")
 
 
-def extend_stores(captures: DataFrame, payloads: DataFrame, path: str) -> tuple[CaptureIndex, PayloadStore]:
-    """Add to the stores in `path` and compact them. The files go first, so no reader finds a row before its file."""
-    index, files = open_stores(captures.sparkSession, path)
-    files = files.add(payloads).compacted()
-    return index.add(captures).compacted(), files
+def extend_stores(
+    captures: DataFrame, payloads: DataFrame, path: str, shipment: str | None = None
+) -> tuple[CaptureIndex, PayloadStore]:
+    """Add to the stores in `path` and compact them. The files go first, so no reader finds a row before its file.
+
+    A run that names its `shipment` can be repeated after a failure, and then adds only what is still missing.
+    """
+    (index, files), shipment = open_stores(captures.sparkSession, path), shipment or uuid.uuid4().hex
+    files = files.add_once(payloads, shipment)
+    return index.add_once(captures, shipment), files
 
 
 def open_stores(spark: SparkSession, path: str) -> tuple[CaptureIndex, PayloadStore]:
     return CaptureIndex(spark, f"{path}/index"), PayloadStore(spark, f"{path}/files")
 
 
+def store_inventory(index: CaptureIndex, files: PayloadStore) -> DataFrame:
+    """For each `month`: its `index_rows`, those whose named file is stored and is lacking, and their `body_bytes`."""
+    named = index.rows().groupBy(_month("capture_time").alias("month"), "file_path").count()
+    sizes = files.rows().select("file_path", F.length("content").alias("size"))
+    by_month = skew_join(named, sizes, "file_path", "left").groupBy("month")
+    return by_month.agg(
+        F.expr("sum(count) AS index_rows"),
+        F.expr("sum(IF(size IS NULL, 0, count)) AS rows_with_file"),
+        F.expr("sum(IF(size IS NULL AND file_path IS NOT NULL, count, 0)) AS rows_lacking_file"),
+        F.expr("sum(count * coalesce(size, 0)) AS body_bytes"),
+    )
+
+
+def _site_groups_for(captures: DataFrame) -> int:
+    months = sound_rows(captures).groupBy(_month("capture_time")).count()
+    return math.ceil((months.agg(F.max("count")).first()[0] or 1) / _ROWS_PER_SHARD)
+
+
+def _buckets_for(payloads: DataFrame) -> int:
+    size = payloads.agg(F.sum(F.length("content"))).first()[0] or 0
+    return min(math.ceil(size / _BYTES_PER_BUCKET), _MOST_BUCKETS)
+
+
 def _month(valid_time: Column | str) -> Column:
     return F.substring(valid_time, 1, 6)
 

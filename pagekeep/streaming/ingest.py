@@ -1,4 +1,4 @@
-"""Download and convert continuously. Each job takes a stream and appends to its output exactly once."""
+"""Store, download and convert continuously. Each job takes a stream and appends to its output exactly once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,28 @@ from pagekeep.scratch import materialize, scratch_path, scratch_scope, store
 from pagekeep.sources.files import list_folder, tasks_for
 from pagekeep.sources.manifests import MANIFEST_COLUMNS, csv_files_in, read_manifest
 from pagekeep.sources.outputs import Output
+from pagekeep.sources.stores import CaptureIndex, PayloadStore
 from pagekeep.sources.warc_writer import archive_output, frame_records, write_part
 from pagekeep.streaming.sinks import KeyTable, start_publishing, trigger_of
 
 
+def follow_into_store(
+    rows: DataFrame, target: CaptureIndex | PayloadStore, *, every: str | None = None
+) -> StreamingQuery:
+    """Add each row of a stream of captures or payloads to its store once, and keep the store compact.
+
+    Progress is kept in the store's folder, so a store has one stream, which goes on where it left off when it is
+    started again. Other jobs may read the store and add to it meanwhile.
+    """
+
+    def add(batch: DataFrame, batch_no: int) -> None:
+        nonlocal target
+        target = target.add_once(batch, f"micro-batch {batch_no}")
+
+    writer = rows.writeStream.option("checkpointLocation", f"{target.uri}/_progress")
+    return writer.foreachBatch(add).trigger(**trigger_of(every)).start()
+
+
 def follow_index(
     captures: DataFrame,
     seeds: DataFrame,
@@ -57,9 +75,15 @@ def follow_manifests(
     fallback_date: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Convert each row of the stream `manifests` into the archive `name`. Rows without a file go to `skipped`."""
+    """Convert each row of the stream `manifests` into the archive `name`. Rows without a file go to `skipped`.
+
+    If `payloads` is a store, each batch sees all files that have been added to it by then.
+    """
 
     def write(batch: DataFrame, batch_no: int, part: str) -> None:
+        nonlocal payloads
+        if isinstance(payloads, PayloadStore):
+            payloads = payloads.latest()
         framed = frame_records(build_records(batch, payloads), fallback_date)
         conversion = Conversion(write_part(framed, part, F.lit(name), counts=reported_counts()))
         conversion.skipped().select(*batch.columns, "skip_reason").write.parquet(f"{part}/skipped")
