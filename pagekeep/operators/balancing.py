@@ -40,13 +40,15 @@ def with_store_file(payloads: DataFrame) -> tuple[DataFrame, int]:
     """`file_path`, `content`, and the `store_file` that holds the row; and their number, or 0 if unknown."""
     require_columns(payloads, "the payload table", "file_path", "content")
     # The list of a large store's files is counted where it is.
-    files, place = len(payloads._jdf.inputFiles()), F.lit(None).cast("string")
+    files = len(payloads._jdf.inputFiles())
     if files > 1:
         try:
+            # Spark also offers the column for rows that Python has made from the files, and refuses it only when used.
             place = payloads.metadataColumn("_metadata")["file_path"]
+            return payloads.select("file_path", "content", place.alias("store_file")), files
         except AnalysisException:
             files = 0
-    return payloads.select("file_path", "content", place.alias("store_file")), files
+    return payloads.selectExpr("file_path", "content", "string(NULL) AS store_file"), files
 
 
 def stored_paths(payloads: Payloads, named: DataFrame) -> DataFrame:

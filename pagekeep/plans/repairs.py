@@ -116,7 +116,9 @@ def restore(captures: DataFrame, payloads: DataFrame, archive_files: DataFrame,
         restored = store(from_store.unionByName(from_archives).select("file_path", "content"), f"{part}/restored")
         sourced.where("source IN ('ambiguous', 'none')").drop("donor").write.parquet(f"{part}/to_fetch")
         facts = restored.selectExpr("file_path", "bigint(length(content)) body_bytes", "sha2(content, 256) body_sha256")
-        return store(sourced.select("file_path", "source").join(facts, "file_path", "left"), f"{part}/report")
+        # Copies compress so well that Spark would broadcast far more of these rows than it means to.
+        report = sourced.select("file_path", "source").join(facts.hint("merge"), "file_path", "left")
+        return store(report, f"{part}/report")
 
 
 def _chosen(files: DataFrame, plans: DataFrame) -> DataFrame:

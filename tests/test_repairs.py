@@ -118,3 +118,22 @@ def test_with_the_restored_files_in_place_nothing_more_is_restored(spark, output
     restored = output.read("restored")
     assert bag(restored) == bag(list(wanted.items())[:3])
     assert bag(repairs.restore(captures, restored, files, output)) == bag([("gone", "none", None, None)])
+
+
+def test_files_are_restored_from_tables_of_several_parquet_files(spark, output, tmp_path):
+    def spread(table: str, rows: list):
+        frame(spark, table, rows).write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / table))
+        stored = spark.read.parquet(str(tmp_path / table))
+        assert len(stored.inputFiles()) > 1
+        return stored
+
+    def archive(body: bytes) -> bytes:
+        return plain.warc_member({"WARC-Type": "response"}, b"HTTP/1.0 200 OK\r\n\r\n" + body)
+
+    wanted = {"lost": b"twin", "cut": b"first", "absent": b"second", "gone": b"nowhere"}
+    captures = spread("captures", [{"file_path": path, "digest": plain.sha1(body)} for path, body in wanted.items()])
+    payloads = spread("payloads", [("other", b"twin"), ("cut", b"fir")])
+    files = spread("warc_files", [("a.warc.gz", archive(b"first")), ("b.warc.gz", archive(b"second"))])
+    report = repairs.restore(captures, payloads, files, output)
+    assert bag(report, "file_path", "source") == bag(zip(wanted, ["store", "archive", "archive", "none"]))
+    assert bag(output.read("restored")) == bag(list(wanted.items())[:3])
