@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pagekeep.functions.text import stripped
 from pagekeep.functions.times import DAY
 from pagekeep.operators.captures import CAPTURE_KEY, sound_rows
-from pagekeep.operators.joins import skew_join
+from pagekeep.operators.joins import skew_join, weighed
 from pagekeep.operators.seeds import LINK_PREFIX, reach_of, usable_seeds
 from pagekeep.sources.stores import CaptureIndex
 from pagekeep.sources.tables import require_columns
@@ -65,9 +65,11 @@ def selected_rows(
     """The sound `rows` that a request selects, with their `bucket` and the request's page as `prefix`.
 
     A row comes once for each such page, and for each of the requests' `groups`. With `match="exact"` a request selects
-    its own page only.
+    its own page only. This reads `requests`, to tell whether their windows are few enough to be broadcast.
     """
     windows = windows_by_bucket(requests, reach).withColumnRenamed("page", "prefix")
+    used = {*groups, *_CELL, "host", "start_epoch", "end_epoch"}
+    windows = weighed(windows.select([name for name in windows.columns if name in used]))
     rows = rows.withColumn("bucket", bucket_of("epoch", reach))
     if match == "exact":
         cut = rows.withColumn("prefix", F.col("page"))
@@ -90,7 +92,7 @@ def pair_with_requests(requests: DataFrame, selected: DataFrame, reach: int = DA
     """Repeat each row of `selected_rows` for every request that selects it, adding `offset_seconds` from that one."""
     windows = windows_by_bucket(requests, reach).withColumnsRenamed({"page": "prefix", "epoch": "request_epoch"})
     return (
-        skew_join(selected, windows.drop("host"), _CELL)
+        skew_join(selected, weighed(windows.drop("host")), _CELL)
         .where("epoch BETWEEN start_epoch AND end_epoch")
         .withColumn("offset_seconds", F.expr("epoch - request_epoch"))
         .drop("start_epoch", "end_epoch", "request_epoch")

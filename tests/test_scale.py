@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pagekeep.functions.times import DAY, WEEK, time_of
 from pagekeep.operators.joins import skew_join
 from pagekeep.operators.seeds import LINK_PREFIX, requests_of
-from pagekeep.operators.selection import harvest
+from pagekeep.operators.selection import harvest, select_captures
 from pagekeep.queries import captures, conversions, downloads, manifests
 from pagekeep.reports import planning
 from pagekeep.scratch import materialize, release, scratch_scope, shared_folder, temporary
-from tests.support import final_plan, local, settings, shuffled_columns
+from tests.support import bag, final_plan, local, settings, shuffled_columns
 
 # Nothing is small enough to be broadcast, and a few kilobytes make a partition skewed.
 AS_IF_LARGE = {
@@ -52,6 +52,22 @@ def test_a_harvest_splits_a_hot_page_and_pairs_nothing(burst, as_if_large):
     assert len(rows.collect()) == BURST
 
 
+@pytest.mark.parametrize(("links", "is_broadcast"), [(20, True), (20_000, False)])
+def test_windows_are_broadcast_by_their_own_size_not_by_that_of_the_stored_list(spark, links, is_broadcast):
+    url, time = "'site' || id || '.test/' || repeat('a', 500)", "20010203040506"
+    listed = spark.range(links).selectExpr("'games' AS category", f"'{LINK_PREFIX}{time}/' || {url} AS archive_link")
+    seeds = materialize(listed, "seeds")
+    index = spark.range(10).selectExpr(f"{url} AS url_origin", "'200' AS response", "7L AS byte_count")
+    index = index.withColumn("capture_time", F.explode(F.lit([time, "20010206040506"])))
+
+    sizes = planning.category_sizes(seeds, index)
+    pairs = select_captures(requests_of(seeds), index)
+    for result in (sizes, pairs):
+        assert ("BroadcastHashJoin [key_hash" in final_plan(result)) == is_broadcast
+    assert bag(sizes) == bag([("games", "DAY", links, 10, 10, 70), ("games", "WEEK", links, 20, 10, 140)])
+    assert [row.offset_seconds for row in pairs.collect()] == [0] * 10
+
+
 def test_a_hot_page_is_counted_without_pairing(burst):
     assert BURST < DAY
     coverage = planning.coverage(requests_of(burst[0]), burst[1]).drop("archive_link")
