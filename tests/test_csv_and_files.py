@@ -1,5 +1,6 @@
 import csv
 import io
+import os
 import random
 import tracemalloc
 from contextlib import contextmanager
@@ -17,7 +18,7 @@ from pagekeep.plans.convert import publish_combined
 from pagekeep.scratch import materialize
 from pagekeep.sources import csv_files, csv_lines, scans
 from pagekeep.sources.csv_files import measure_csv, read_csv, write_csv
-from pagekeep.sources.files import list_folder, write_files
+from pagekeep.sources.files import OPENING_BYTES, list_folder, write_files
 from pagekeep.sources.manifests import combine_manifests, csv_files_at, read_seeds, write_seeds
 from pagekeep.sources.mirror import read_payloads
 from pagekeep.sources.outputs import Output
@@ -233,6 +234,33 @@ def test_payloads_are_read_whatever_their_names_but_only_inside_the_root(spark,
     assert respelled == bag([("./empty", b""), ("_d//.h", b"1")])
 
 
+def test_small_payloads_are_visited_once_and_larger_ones_are_read_whole(spark, tmp_path):
+    sizes = {"empty": 0, "small": OPENING_BYTES, "larger": OPENING_BYTES + 1, "large": 1 << 20}
+    files = {name: random.Random(size).randbytes(size) for name, size in sizes.items()}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    payloads = read_payloads(frame(spark, "file_path string", zip([*files, "./large", "absent"])), tmp_path)
+    (tmp_path / "small").write_bytes(b"a second visit would see this")
+    assert bag(payloads) == bag(files.items())
+
+
+def test_a_name_without_links_is_looked_up_below_the_root_only(tmp_path, monkeypatch):
+    folder, visited, lstat = Folder(str(tmp_path)), [], os.lstat
+    folder.write("site/page", [b""])
+    monkeypatch.setattr(os, "lstat", lambda path: visited.append(path) or lstat(path))
+    assert folder.encloses("site/page")
+    assert visited == [f"{tmp_path}/site", f"{tmp_path}/site/page"]
+    assert not folder.encloses("site/../../page")
+
+
+def test_a_new_folder_has_the_same_files_after_a_repeated_attempt(spark, tmp_path):
+    files = {"a/b/.h": b"1", "a/é :80?[x]": b"22", "empty": b""}
+    for _ in range(2):
+        write_files(frame(spark, "warc_files", files.items()), tmp_path, is_new=True)
+    saved = (file for file in tmp_path.rglob("*") if file.is_file())
+    assert {str(file.relative_to(tmp_path)): file.read_bytes() for file in saved} == files
+
+
 def test_files_are_never_written_outside_their_folder(spark, tmp_path):
     with pytest.raises(PySparkException, match="not a plain relative path"):
         write_files(frame(spark, "warc_files", [("../escaped", b"")]), tmp_path / "root")
