build_search_index: group words in tasks of bounded size

Symptom: Building the index holds more in a task the more text its scan split has, and so spills on large inputs.
Evidence: The scan sorted a row for every word of its split, each with the file's path, and two joins then shuffled and sorted the postings again: 408 MB shuffled for 0.05 GB of input, 2.4 million postings from 7 tasks.
Fix: Join files to their copies while they are still one row each, group the words in tasks of about 250,000, and count each word's copies from the written postings.
Effect: at 1 GB of input CPU 836 -> 816 s, shuffle 4.99 -> 2.70 GB, spill 0.20 -> 0.00 GB, read 2.17 -> 1.43 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 5036 -> 2779 s, shuffle 33.77 -> 16.16 GB, spill 4.06 -> 0.00 GB, read 15.61 -> 8.59 GB, longest task 59 -> 18 s, peak JVM execution memory of a task 436 -> 478 MB; with hot keys, at 1 GB of input CPU 1333 -> 751 s, shuffle 4.99 -> 2.70 GB, spill 0.20 -> 0.00 GB, read 2.17 -> 1.43 GB, longest task 35 -> 8 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -34,6 +34,7 @@ _SCHEMAS = {
 _LAYOUT = "layout.json"
 _POSTINGS_PER_SHARD = 20_000_000
 _FEWEST_SHARDS = 8
+_WORDS_PER_TASK = 250_000
 
 
 class TextIndex:
@@ -51,15 +52,17 @@ class TextIndex:
         with scratch_scope(), output.publish(replace=True) as part:
             copies, measured = materialize_measured(held_copies(manifest, payloads), "copies", n=F.count("*"))
             by_file = _words_by_file(narrowed_payloads(payloads, copies, measured["n"]))
-            by_file, measured = materialize_measured(by_file, "file-words", n=F.count("*"))
-            shards = max(math.ceil(measured["n"] / _POSTINGS_PER_SHARD), _FEWEST_SHARDS)
-
-            postings = skew_join(copies, by_file, "file_path").select("word", *COPY_KEY, "positions")
-            uses = skew_join(by_file, copies.groupBy("file_path").count(), "file_path")
-            words = uses.groupBy("word").agg(F.sum("count").alias("word_copies"))
-            for table, rows in {"postings": postings, "words": words}.items():
-                sharded = rows.withColumn("shard", _shard(shards)).hint("rebalance", "shard")
-                sharded.sortWithinPartitions("shard", "word").write.parquet(f"{part}/{table}", partitionBy="shard")
+            by_copy, measured = materialize_measured(
+                skew_join(copies, by_file, "file_path").select(*COPY_KEY, "words"),
+                "copy-words",
+                words=F.expr("coalesce(sum(size(words)), 0)"),
+                postings=F.expr("coalesce(sum(size(array_distinct(words))), 0)"),
+            )
+            shards = max(math.ceil(measured["postings"] / _POSTINGS_PER_SHARD), _FEWEST_SHARDS)
+
+            _write_shards(_postings(by_copy, measured["words"]), f"{part}/postings", shards)
+            postings = output.spark.read.schema(_SCHEMAS["postings"]).parquet(f"{part}/postings")
+            _write_shards(postings.groupBy("word").agg(F.count("*").alias("word_copies")), f"{part}/words", shards)
             SparkFolder(output.spark, part).write_text(_LAYOUT, json.dumps({"shards": shards}))
         return cls(output)
 
@@ -93,13 +96,27 @@ class TextIndex:
 
 def _words_by_file(files: DataFrame) -> DataFrame:
     pages = files.where(html.is_markup(F.col("content")))
+    words = html.search_words(html.readable_text(F.col("content")))
+    return computed_once(pages, words=words).select("file_path", "words")
+
+
+def _postings(by_copy: DataFrame, words: int) -> DataFrame:
+    """The `positions` of each word in each copy. The copies hold so many `words` in all.
+
+    A row for every word takes many times the memory of the text, so tasks are sized by words and not by bytes.
+    """
     return (
-        computed_once(pages, words=html.search_words(html.readable_text(F.col("content"))))
-        .select("file_path", F.posexplode("words").alias("earlier", "word"))
-        .groupBy("file_path", "word")
+        by_copy.repartition(max(math.ceil(words / _WORDS_PER_TASK), 1), *COPY_KEY)
+        .select(*COPY_KEY, F.posexplode("words").alias("earlier", "word"))
+        .groupBy("word", *COPY_KEY)
         .agg(F.sort_array(F.collect_list(F.col("earlier") + 1)).alias("positions"))
     )
 
 
+def _write_shards(rows: DataFrame, path: str, shards: int) -> None:
+    sharded = rows.withColumn("shard", _shard(shards)).hint("rebalance", "shard")
+    sharded.sortWithinPartitions("shard", "word").write.parquet(path, partitionBy="shard")
+
+
 def _shard(shards: int) -> Column:
     return F.pmod(F.xxhash64("word"), F.lit(shards))
