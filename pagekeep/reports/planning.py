site_snapshots: search only for requests between two captures

Symptom: Snapshots shuffle far more than they read.
Evidence: 225 MB written and 239 MB read for 0.08 GB of input. Every pair of request and page went through the several shuffles of the nearest-time search, and the pairs were computed twice.
Fix: Pair each request with the page's first and last capture around it, which settles the pair unless the request lies between them. Only those pairs, and the captures of their pages, go on to the search. No broadcast is added.
Effect: at 1 GB of input CPU 859 -> 851 s, shuffle 2.32 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.87 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 201 -> 226 MB; at 6 GB of input CPU 2802 -> 2385 s, shuffle 18.45 -> 12.44 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 5.12 GB, longest task 15 -> 32 s, peak JVM execution memory of a task 772 -> 906 MB; with hot keys, at 1 GB of input CPU 871 -> 891 s, shuffle 2.32 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.87 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 201 -> 226 MB.

@@ -86,15 +86,48 @@ def nearest_good_captures(requests: DataFrame, captures: DataFrame) -> DataFrame
 def snapshots(requests: DataFrame, captures: DataFrame, payloads: DataFrame, period: str = "week") -> DataFrame:
     """For each request and each page under it, the stored capture with status 200 nearest to the request's time.
 
-    Requests are paired with pages, not with captures, so a page captured very often costs a request one row.
+    Requests are paired with pages, not with captures, so a page captured very often costs a request one row. That row
+    has the page's first and last capture around the request's bucket, and only a request between them needs a search.
     """
     reach = reach_of(period)
     candidates = held_rows(selected_rows(requests, sound_rows(captures, "200"), reach), payloads)
     candidates = materialize(candidates.select("prefix", "page", "epoch", "file_path"), "candidates")
-    pages = window_cover(windows_by_bucket(candidates, reach), ["prefix", "page"], reach)
-    wanted = skew_join(pages, _as_points(requests, reach), ["prefix", "bucket"]).where(IS_COVERED)
-    found = _with_nearest_time(join_nearest(wanted, candidates, "page", "file_path"))
-    return found.select("archive_link", "page", "capture_time", "file_path", "offset_seconds")
+    ends = (
+        windows_by_bucket(candidates, reach)
+        .groupBy("prefix", "page", "bucket")
+        .agg(
+            F.min("epoch").alias("first_at"),
+            F.max("epoch").alias("last_at"),
+            F.expr("min(struct(epoch, file_path)).file_path AS first_path"),
+            F.expr("min(struct(-epoch, file_path)).file_path AS last_path"),
+        )
+    )
+    pairs = materialize(
+        skew_join(ends, _as_points(requests, reach), ["prefix", "bucket"])
+        .where(f"epoch BETWEEN first_at - {reach} AND last_at + {reach}")
+        .selectExpr(
+            "archive_link",
+            "prefix",
+            "page",
+            "bucket",
+            "epoch",
+            "CASE WHEN epoch <= first_at THEN first_at WHEN epoch >= last_at THEN last_at END AS nearest_epoch",
+            "CASE WHEN epoch <= first_at THEN first_path WHEN epoch >= last_at THEN last_path END AS file_path",
+        ),
+        "request-pages",
+    )
+    between = pairs.where("nearest_epoch IS NULL").drop("nearest_epoch", "file_path")
+    found = pairs.where("nearest_epoch IS NOT NULL").unionByName(_nearest_within_reach(between, candidates, reach))
+    return _with_nearest_time(found).select("archive_link", "page", "capture_time", "file_path", "offset_seconds")
+
+
+def _nearest_within_reach(pairs: DataFrame, candidates: DataFrame, reach: int) -> DataFrame:
+    """Those `pairs` of request and page that have a candidate within `reach`, with the nearest one."""
+    keys = ["prefix", "page"]
+    candidates = materialize(skew_join(candidates, pairs.select(keys).distinct(), keys, "left_semi"), "searched")
+    pages = window_cover(windows_by_bucket(candidates, reach), keys, reach)
+    wanted = skew_join(pairs, pages, [*keys, "bucket"]).where(IS_COVERED).select(pairs.columns)
+    return join_nearest(wanted, candidates, "page", "file_path")
 
 
 def merged_windows(requests: DataFrame, period: str = "week") -> DataFrame:
