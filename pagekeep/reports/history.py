crawl_visits: reduce pages to counts before joining them to visits

Symptom: Grouping captures into visits shuffles far more than it reads.
Evidence: 182 MB written and read for 0.05 GB of input. Page names went through four shuffles: to drop repeats, to group by day, to meet their visit and to be counted once.
Fix: Drop repeats while grouping by page and day, and note the day on which each page was last seen. That tells whether it is new to a visit, so only counts are joined and summed. No broadcast is added.
Effect: at 1 GB of input CPU 669 -> 578 s, shuffle 1.98 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.26 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 289 -> 168 MB; at 6 GB of input CPU 1954 -> 1559 s, shuffle 12.16 -> 8.40 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 1.55 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 377 -> 470 MB; with hot keys, at 1 GB of input CPU 674 -> 579 s, shuffle 1.98 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.26 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 289 -> 168 MB.

@@ -45,21 +45,32 @@ def vanished(captures: DataFrame) -> DataFrame:
 
 
 def visits(captures: DataFrame, gap_seconds: int = DAY) -> DataFrame:
-    """The crawler's visits to each host: stretches of captures with no pause of more than `gap_seconds`."""
+    """The crawler's visits to each host: stretches of captures with no pause of more than `gap_seconds`.
+
+    A page counts in the first slot of a visit that has it, which its `previous_slot` tells. So pages are reduced to
+    counts before they meet the visits.
+    """
     span = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
-    pages = materialize(
+    counts = materialize(
         sound_rows(captures)
-        .select("host", "page", "url_origin", "epoch")
-        .distinct()
-        .groupBy("host", "page", slot_of("epoch", gap_seconds))
-        .agg(F.min("epoch").alias("first_at"), F.max("epoch").alias("last_at"), F.count("*").alias("captures")),
-        "page-slots",
+        .groupBy("page", slot_of("epoch", gap_seconds))
+        .agg(
+            F.min("epoch").alias("first_at"),
+            F.max("epoch").alias("last_at"),
+            F.size(F.collect_set(F.struct("epoch", "url_origin"))).alias("captures"),
+        )
+        .withColumn("previous_slot", F.lag("slot").over(Window.partitionBy("page").orderBy("slot")))
+        .groupBy(F.substring_index("page", "/", 1).alias("host"), "slot", "previous_slot")
+        .agg(*span, F.sum("captures").alias("captures"), F.count("*").alias("pages")),
+        "slot-counts",
     )
-    slots = with_session_start(pages.groupBy("host", "slot").agg(*span), "host", gap_seconds)
+    slots = with_session_start(counts.groupBy("host", "slot").agg(*span), "host", gap_seconds)
+    slots = slots.select("host", "slot", slot_of("session_start", gap_seconds).alias("first_slot"))
     return (
-        skew_join(pages, slots.select("host", "slot", "session_start"), ["host", "slot"])
-        .groupBy("host", "session_start")
-        .agg(*span, F.sum("captures").alias("captures"), F.count_distinct("page").alias("pages"))
+        # Both sides grow with the index, and the stored counts look far smaller to Spark than they are in memory.
+        skew_join(counts, slots.hint("merge"), ["host", "slot"])
+        .groupBy("host", "first_slot")
+        .agg(*span, F.expr("sum(captures) AS captures"), F.expr("sum(IF(previous_slot >= first_slot, 0, pages)) pages"))
         .select(
             "host",
             time_of(F.col("first_at")).alias("start_time"),
